@@ -29,9 +29,9 @@ def split_fields(line: Column) -> Column:
 
 
 def typed_value(field: Column, data_type: str) -> Column:
-    """The field as a value of the type, or null if it is not one. Integers are plain digits."""
-    value = field.try_cast(data_type)
-    return F.when(field.rlike(_INTEGER), value) if data_type in INTEGER_TYPES else value
+    """The field as a value of the type; null if it is empty or not one. Integers are plain digits."""
+    well_formed = field.rlike(_INTEGER) if data_type in INTEGER_TYPES else field != ""
+    return F.when(well_formed, field.try_cast(data_type))
 
 
 def narrowest_type(field: Column) -> Column:

@@ -1,0 +1,15 @@
+"""Control over how often Spark evaluates an expression."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def once(value: Column) -> Column:
+    """A costly value as a column that is computed once per row.
+
+    Spark copies an ordinary column's expression into every later filter that mentions it. It does
+    not do that with the output of a generator, so this is one that yields a single row.
+    """
+    return F.explode_outer(F.array(value))

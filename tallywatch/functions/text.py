@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,12 +29,6 @@ def as_categories(schema: StructType, names: Iterable[str]) -> dict[str, Column]
     return {name: F.coalesce(as_text(schema, name), F.lit(MISSING)) for name in names}
 
 
-def translate(value: Column, mapping: Mapping[str, str]) -> Column:
-    """What a small fixed mapping holds for the value, or null."""
-    pairs = [F.lit(item) for pair in mapping.items() for item in pair]
-    return F.try_element_at(F.create_map(*pairs), value)
-
-
 def matches_glob(name: Column, pattern: str) -> Column:
     """Whether a name matches a pattern with ``*`` and ``?`` wildcards. Case counts."""
     like = str.maketrans({"*": "%", "?": "_", "%": r"\%", "_": r"\_", "\\": r"\\"})

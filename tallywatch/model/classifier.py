@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.errors import NotFound
-from tallywatch.functions.text import as_text
-from tallywatch.operators.encoding import Dictionary
+from tallywatch.functions.evaluation import once
+from tallywatch.operators.dictionary import Dictionary
 from tallywatch.operators.features import with_many_no
 from tallywatch.operators.frames import require_columns
 from tallywatch.operators.metrics import predicted_class
@@ -47,15 +47,15 @@ class Classifier:
         """Add ``ENCODED`` to raw contacts: the array of numbers that the trees see."""
         complete = with_many_no(rows, self.flags)
         require_columns(complete, *self.features)
-        texts = {name: as_text(complete.schema, name) for name in self.features}
         rates = [F.coalesce(f"{name}_rate", F.lit(self.prior)) for name in self.features]
-        found = self.rates.look_up(complete, texts, "_rate")
+        found = self.rates.look_up(complete, self.features, "_rate")
         return found.select(*rows.columns, F.array(*rates).alias(ENCODED))
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add the ``probability`` of class 1 to encoded rows."""
         output = self.apply_trees(encoded, probabilityCol="_classes")
-        return output.withColumn("probability", vector_to_array("_classes")[1]).drop("_classes")
+        probability = once(F.get(vector_to_array("_classes"), 1))
+        return output.withColumn("probability", probability).drop("_classes")
 
     def apply_trees(self, encoded: DataFrame, **outputs: str) -> DataFrame:
         """Run the trees on encoded rows, for just the named outputs of the Spark ML model."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 import re
 from collections.abc import Sequence
@@ -10,15 +9,16 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywatch.errors import InvalidInput
 from tallywatch.functions.arithmetic import total
+from tallywatch.functions.constants import constant
 from tallywatch.functions.draws import Draws
-from tallywatch.functions.text import as_text
 from tallywatch.model.classifier import ENCODED, VECTOR, Classifier
-from tallywatch.operators.encoding import Dictionary, smoothed_rate, target_counts
+from tallywatch.operators.dictionary import Dictionary
+from tallywatch.operators.encoding import smoothed_rate, target_counts
 from tallywatch.operators.features import MANY_NO, labelled, with_many_no
 from tallywatch.operators.metrics import Ranking
 from tallywatch.operators.staging import stage
@@ -54,9 +54,10 @@ def fit(rows: DataFrame, roles: Roles, boosting: Boosting, draws: Draws) -> Clas
     )
     rates = stage(_category_rates(rows, features, roles.target, prior, boosting.prior_weight))
 
-    texts = {name: as_text(rows.schema, name) for name in features}
-    found = Dictionary(rates.withColumn("entry", F.col("without_fold"))).look_up(rows, texts, "_rates")
-    encoded = F.array(*[F.col(f"{name}_rates")[F.col("_fold")] for name in features])
+    out_of_fold = Dictionary(rates.withColumn("entry", F.col("without_fold")))
+    found = out_of_fold.look_up(rows, features, "_rates")
+    by_fold = F.array(*[f"{name}_rates" for name in features])
+    encoded = F.transform(by_fold, lambda choices: choices[F.col("_fold")])
     matrix = _fixed_layout(found.select("_draw", roles.target, encoded.alias(ENCODED)), size)
     trees = GBTClassifier(
         featuresCol=VECTOR,
@@ -87,7 +88,7 @@ def fit_to_best_round(
             break
         rounds = min(boosting.rounds, 2 * rounds)
     history = history if stop is None else history[: stop + 1]
-    kept = _first_trees(classifier.trees, best_round(history).iteration + 1, rows)
+    kept = _first_trees(rows.sparkSession, classifier.trees, best_round(history).iteration + 1)
     return replace(classifier, trees=kept), history
 
 
@@ -95,7 +96,7 @@ def follow_rounds(
     classifier: Classifier, rows: DataFrame, key: Sequence[str], target: str
 ) -> list[Round]:
     """The exact ROC-AUC and log loss after every round, from a single scoring of the rows."""
-    steps = F.from_json(F.lit(json.dumps(_leaf_log_odds(classifier.trees))), "array<array<double>>")
+    steps = constant(_leaf_log_odds(classifier.trees), "array<array<double>>")
     paths = classifier.apply_trees(classifier.encode(rows), leafCol="_leaves").select(
         *key, target, vector_to_array("_leaves").cast("array<int>").alias("_leaves")
     )
@@ -164,14 +165,13 @@ def _leaf_log_odds(trees: GBTClassificationModel) -> list[list[float]]:
     ]
 
 
-def _first_trees(trees: GBTClassificationModel, count: int, rows: DataFrame) -> GBTClassificationModel:
+def _first_trees(
+    spark: SparkSession, trees: GBTClassificationModel, count: int
+) -> GBTClassificationModel:
     """The model of the first trees. Only the JVM class has a constructor for that."""
     if count == trees.getNumTrees:
         return trees
-    jvm, model = rows.sparkSession._jvm, trees._java_obj
-    first = jvm.java.util.Arrays.copyOf
-    return GBTClassificationModel(
-        jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-            model.uid(), first(model.trees(), count), first(model.treeWeights(), count)
-        )
-    )
+    whole = trees._java_obj
+    constructor = getattr(spark._jvm, "org.apache.spark.ml.classification.GBTClassificationModel")
+    cut = constructor(whole.uid(), whole.trees()[:count], whole.treeWeights()[:count])
+    return GBTClassificationModel(cut)

@@ -11,8 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.functions.constants import translate
 from tallywatch.functions.csv_fields import WIDENING_TYPES, narrowest_type, split_fields, typed_value
-from tallywatch.functions.text import translate
+from tallywatch.functions.evaluation import once
 from tallywatch.operators.features import many_no
 from tallywatch.operators.lookup import Lookup
 from tallywatch.operators.staging import stage
@@ -25,21 +26,20 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str], key: str) -> DataFra
     sound line and otherwise says why it cannot be used. An unreadable header is listed too.
     """
     records = _records(lines, list(types), keep_broken_headers=True)
-    texts = {name: F.nullif(_field(index), F.lit("")) for index, name in enumerate(types)}
-    raw = records.withColumns({f"_raw_{name}": text for name, text in texts.items()})
-    typed = raw.withColumns(
-        {name: typed_value(F.col(f"_raw_{name}"), kind) for name, kind in types.items()}
+    wanted = F.transform("_positions", lambda position: F.get("_fields", position))
+    fields = {name: F.get("_wanted", index) for index, name in enumerate(types)}
+    typed = records.withColumn("_wanted", wanted).withColumns(
+        {name: typed_value(fields[name], kind) for name, kind in types.items()}
     )
     reason = (
         F.when(F.col("_width").isNull(), "no readable header")
         .when(F.col("_fields").isNull(), "broken quotes")
         .when(~_is_complete(), "wrong field count")
-        .when(F.col(f"_raw_{key}").isNull(), f"no {key}")
     )
     for name, kind in types.items():
         if kind != "string":
-            lost = F.col(f"_raw_{name}").isNotNull() & F.col(name).isNull()
-            reason = reason.when(lost, f"{name} is no {kind}")
+            reason = reason.when(F.isnull(name) & (fields[name] != ""), f"{name} is no {kind}")
+    reason = reason.when(F.isnull(key), f"no {key}")
     return typed.select("file_name", "line_no", "line_text", *types, reason.alias("reason"))
 
 
@@ -111,10 +111,7 @@ def _records(
     )
     joined = Lookup(stage(layouts), ["file_name"]).join(lines.where(F.col("line_text") != ""))
     later = (F.col("line_no") > 1) | (F.col("_width").isNull() & keep_broken_headers)
-    # Splitting in a generator makes it happen once per line; a plain column would be copied into
-    # every filter that mentions it.
-    fields = F.explode_outer(F.array(split_fields(F.col("line_text"))))
-    return joined.where(later).withColumn("_fields", fields)
+    return joined.where(later).withColumn("_fields", once(split_fields(F.col("line_text"))))
 
 
 def _field(wanted_index: int) -> Column:

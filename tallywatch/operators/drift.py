@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,14 @@ from tallywatch.operators.frames import completed, for_each
 from tallywatch.operators.lookup import Lookup
 from tallywatch.operators.staging import stage
 from tallywatch.operators.tallies import VALUE, has_value, tally
-from tallywatch.operators.two_sample import SIDES, chi2_p_value, compare, ks_p_value, paired_tally
+from tallywatch.operators.two_sample import (
+    SIDES,
+    chi2_p_value,
+    compare,
+    joint_tally,
+    ks_p_value,
+    paired_tally,
+)
 from tallywatch.roles import Roles
 from tallywatch.settings import Drift
 
@@ -27,9 +34,25 @@ def statistics(
     labels: Sequence[str] = (),
 ) -> DataFrame:
     """The two-sample statistics of the named columns, with a row even for an empty one."""
-    counts = stage(paired_tally(reference, current, numbers, categories, labels))
+    counts = paired_tally(reference, current, numbers=numbers, categories=categories, labels=labels)
     columns = [*numbers, *categories, *labels]
-    return completed(compare(counts), [*SIDES, "n_distinct"], feature=columns)
+    return completed(compare(stage(counts)), [*SIDES, "n_distinct"], feature=columns)
+
+
+def statistics_by_variant(
+    reference: DataFrame, variants: Mapping[str, DataFrame], roles: Roles, tag: str
+) -> DataFrame:
+    """:func:`statistics` of several named tables against one reference, which is counted once."""
+    counts = {name: f"n_variant_{index}" for index, name in enumerate(variants)}
+    tables = {"n_reference": reference} | {counts[name]: rows for name, rows in variants.items()}
+    paired = joint_tally(tables, roles.numerical, roles.categorical, [roles.target]).unpivot(
+        ["feature", *VALUE, "n_reference"],
+        [F.col(count).alias(name) for name, count in counts.items()],
+        tag,
+        "n_current",
+    )
+    measured = compare(stage(paired.where("n_reference + n_current > 0")), [tag])
+    return completed(measured, **{tag: variants, "feature": roles.record})
 
 
 def column_report(reference: DataFrame, current: DataFrame, roles: Roles, rules: Drift) -> DataFrame:

@@ -1,49 +1,26 @@
-"""Replacing categories by codes or by the target's rate within them."""
+"""Replacing categories by the target's rate within them."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.draws import Draws
 from tallywatch.functions.text import as_text
+from tallywatch.operators.dictionary import Dictionary
 from tallywatch.operators.features import labelled
-from tallywatch.operators.frames import union
-from tallywatch.operators.lookup import Lookup, measure
 from tallywatch.operators.staging import rows_per_task, stage
 from tallywatch.operators.tallies import tally
 
-_MAX_BLOCK_BITS = 18
-
-
-class Dictionary:
-    """A staged table of one ``entry`` per ``feature`` and ``text``, null text included.
-
-    Hand-typed and numeric categories keep growing with the data, so its size is measured. A small
-    dictionary is broadcast once for all features. Of a large one, each feature's part is joined on
-    its own, and only the features with very many categories cost a shuffle.
-    """
-
-    def __init__(self, entries: DataFrame):
-        self.entries = entries.select("feature", "text", "entry")
-        self.broadcastable = measure(self.entries).broadcastable
-
-    def look_up(self, rows: DataFrame, texts: Mapping[str, Column], suffix: str) -> DataFrame:
-        """Add ``<feature><suffix>`` for each feature: the entry for its text, or null."""
-        tokens = self.entries.withColumn("_token", _token(F.col("feature"), F.col("text")))
-        for feature, text in texts.items():
-            entry = F.col("entry").alias(feature + suffix)
-            token = _token(F.lit(feature), text)
-            if self.broadcastable:
-                whole = F.broadcast(tokens.select(F.col("_token").alias(f"_{feature}_token"), entry))
-                rows = rows.join(whole, token == F.col(f"_{feature}_token"), "left")
-            else:
-                part = tokens.where(F.col("feature") == feature).select("_token", entry)
-                rows = Lookup(part, ["_token"]).join(rows.withColumn("_token", token))
-        return rows.drop("_token", *[f"_{feature}_token" for feature in texts])
+_COUNTS = ("_size", "_positives")
+# A constant column. The number of earlier rows in its one category gives a row its place.
+_EVERYONE = "_everyone"
 
 
 def smoothed_rate(positives: Column, size: Column, prior: float | None, weight: float) -> Column:
@@ -56,7 +33,7 @@ def target_counts(
 ) -> DataFrame:
     """A tally of labelled rows by category, with the counts ``_size`` and ``_positives``."""
     weighted = rows.withColumns({"_size": F.lit(1), "_positives": F.col(target).cast("int")})
-    return tally(weighted, texts=features, by=by, weights=["_size", "_positives"]).drop("number")
+    return tally(weighted, texts=features, by=by, weights=_COUNTS).drop("number")
 
 
 def target_encode(
@@ -70,8 +47,7 @@ def target_encode(
     prior = training.agg(F.avg(target)).first()[0]
     rate = smoothed_rate(F.col("_positives"), F.col("_size"), prior, weight)
     rates = Dictionary(stage(target_counts(training, features, target).withColumn("entry", rate)))
-    encoded = rates.look_up(rows, {name: as_text(rows.schema, name) for name in features}, "_enc")
-    return encoded.withColumns(
+    return rates.look_up(rows, features, "_enc").withColumns(
         {f"{name}_enc": F.coalesce(f"{name}_enc", F.lit(prior)) for name in features}
     )
 
@@ -83,77 +59,58 @@ def ordered_target_encode(
 
     Returns the key, the target, the row's ``place`` and a ``<feature>_enc`` per feature.
 
-    The shuffled order is cut into blocks of equal size, whatever the categories' sizes. What the
-    earlier blocks hold of a category enters a block as one extra row at its front. That way the
-    rows move once, and all features are then accumulated within their block.
+    The shuffled order is cut into blocks that fit a task, whatever the categories' sizes. A window
+    over the blocks' tallies tells each block what came before it. The rows then move once, to
+    their block, instead of being sorted for every feature.
     """
-    rows = labelled(rows, target)
+    rows, spark = labelled(rows, target), rows.sparkSession
     size, prior = rows.agg(F.count("*"), F.avg(target)).first()
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, size * len(features) / rows_per_task(spark))
-    bits = min(math.ceil(math.log2(tasks)) + 1, _MAX_BLOCK_BITS)
-    # The row's place is the count of earlier rows in a category that holds them all.
-    slots = [*features, "_everyone"]
-    drawn = rows.withColumns({"_draw": draws.bits(), "_everyone": F.lit("")}).withColumn(
-        "_block", F.shiftright("_draw", 64 - bits)
-    )
-
-    def earlier(count: str, window: Window) -> Column:
-        before = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(count).over(before), F.lit(0)).alias(count)
-
-    category = _token(F.col("feature"), F.col("text"))
-    across_blocks = Window.partitionBy("_token").orderBy("_block")
-    inherited = (
-        target_counts(drawn, slots, target, by=["_block"])
-        .withColumn("_token", category)
-        .select(
-            "_block",
-            F.array("_token").alias("_tokens"),
-            earlier("_size", across_blocks),
-            earlier("_positives", across_blocks),
-        )
-        .where("_size > 0")
-    )
-    own = drawn.select(
+    blocks = max(2, spark.sparkContext.defaultParallelism, size / rows_per_task(spark))
+    drawn = rows.select(
         *draws.key,
         target,
-        "_block",
-        "_draw",
-        F.array(*[_token(F.lit(s), as_text(drawn.schema, s)) for s in slots]).alias("_tokens"),
-        F.lit(1).alias("_size"),
-        F.col(target).cast("int").alias("_positives"),
+        *[as_text(rows.schema, name).alias(name) for name in features],
+        F.lit("").alias(_EVERYONE),
+        draws.bits().alias("_draw"),
+        F.shiftright(draws.bits(), 64 - math.ceil(math.log2(blocks))).alias("_block"),
     )
-    within_block = Window.partitionBy("_token", "_block").orderBy(F.asc_nulls_first("_draw"))
-    identity = ["_block", *draws.key, target]
-    history = (
-        union([own, inherited])
-        .repartition(2**bits, "_block")
-        .select("*", F.posexplode("_tokens").alias("_slot", "_token"))
-        .select(
-            *identity,
-            "_draw",
-            "_slot",
-            earlier("_size", within_block),
-            earlier("_positives", within_block),
-        )
-        .where(F.col("_draw").isNotNull())
+    category = Window.partitionBy("feature", "text").orderBy("_block")
+    earlier = category.rowsBetween(Window.unboundedPreceding, -1)
+    inherited = target_counts(drawn, [*features, _EVERYONE], target, by=["_block"]).select(
+        F.col("_block").alias("_heir"),
+        "feature",
+        "text",
+        *[F.coalesce(F.sum(count).over(earlier), F.lit(0)).alias(count) for count in _COUNTS],
     )
-
-    def of_slot(index: int, value: Column) -> Column:
-        return F.max(F.when(F.col("_slot") == index, value))
-
-    rate = smoothed_rate(F.col("_positives"), F.col("_size"), prior, weight)
-    return (
-        history.groupBy(*identity)
-        .agg(
-            of_slot(len(features), F.col("_size") + 1).alias("place"),
-            *[of_slot(index, rate).alias(f"{name}_enc") for index, name in enumerate(features)],
-        )
-        .drop("_block")
-    )
-
-
-def _token(feature: Column, text: Column) -> Column:
-    """One non-null string per feature and category. Null text leaves out the separator."""
-    return F.concat_ws("\x1f", text, feature)
+    kept = [*draws.key, target]
+    encodings = ", ".join(f"`{name}_enc` double" for name in features)
+    schema = f"{rows.select(*kept).schema.toDDL()}, place bigint, {encodings}"
+    encode = _block_encoder(kept, list(features), target, prior, weight)
+    return drawn.groupBy("_block").cogroup(inherited.groupBy("_heir")).applyInArrow(encode, schema)
+
+
+def _block_encoder(
+    kept: list[str], features: list[str], target: str, prior: float, weight: float
+) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The function that encodes one block, given its categories' counts in the earlier blocks."""
+
+    def encode(block: pa.Table, inherited: pa.Table) -> pa.Table:
+        block = block.sort_by("_draw").combine_chunks()
+        labels = block[target].to_pandas().astype(np.int64)
+
+        def earlier(feature: str) -> tuple[np.ndarray, np.ndarray]:
+            known = inherited.filter(pc.equal(inherited["feature"], feature))
+            category = pc.index_in(block[feature], known["text"].combine_chunks()).to_numpy()
+            within = labels.groupby(category)
+            return (
+                known["_size"].to_numpy()[category] + within.cumcount().to_numpy(),
+                known["_positives"].to_numpy()[category] + (within.cumsum() - labels).to_numpy(),
+            )
+
+        columns = {name: block[name] for name in kept} | {"place": earlier(_EVERYONE)[0] + 1}
+        for feature in features:
+            size, positives = earlier(feature)
+            columns[f"{feature}_enc"] = (positives + prior * weight) / (size + weight)
+        return pa.table(columns)
+
+    return encode

@@ -44,13 +44,18 @@ def for_each(rows: DataFrame, **axes: Iterable[Any]) -> DataFrame:
     return rows
 
 
+def grid(spark: SparkSession, **axes: Iterable[Any]) -> DataFrame:
+    """A row for every combination of the listed values."""
+    return for_each(spark.range(1, numPartitions=1).select(), **axes)
+
+
 def completed(result: DataFrame, zero: Sequence[str] = (), **axes: Iterable[Any]) -> DataFrame:
     """Give a result keyed by the listed values a row for every combination of them.
 
     Added rows are null but for the ``zero`` columns. The lists bound the size of the result.
     """
-    grid = for_each(result.sparkSession.range(1, numPartitions=1).select(), **axes)
-    return grid.join(F.broadcast(result), list(axes), "left").fillna(0, list(zero))
+    expected = grid(result.sparkSession, **axes)
+    return expected.join(F.broadcast(result), list(axes), "left").fillna(0, list(zero))
 
 
 def from_records(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -26,13 +26,18 @@ class Size(NamedTuple):
     broadcastable: bool
 
 
-def measure(table: DataFrame) -> Size:
-    """Measure a table's uncompressed size from its actual content."""
-    width = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)).cast("bigint")
-    for field in table.schema:
+def uncompressed_bytes(schema: StructType) -> Column:
+    """Aggregate rows to about the memory that they take up in a broadcast."""
+    width = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(schema)).cast("bigint")
+    for field in schema:
         if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)):
             width += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    count, size = table.agg(F.count("*"), total(width)).first()
+    return total(width)
+
+
+def measure(table: DataFrame) -> Size:
+    """Measure a table from its actual content."""
+    count, size = table.agg(F.count("*"), uncompressed_bytes(table.schema)).first()
     return Size(count, size <= broadcast_bytes(table.sparkSession))
 
 
@@ -43,27 +48,26 @@ class Lookup:
     a key too frequent for one task are dealt over several, each with a copy of the key's entries.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], size: Size | None = None):
         self.table = table
         self.keys = list(keys)
-        self.broadcastable = measure(table).broadcastable
+        self.size = size or measure(table)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the rows to the table: ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
-        if self.broadcastable:
+        if self.size.broadcastable:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        hot = F.broadcast(self._hot_keys(rows))
-        salts = F.coalesce("_salts", F.lit(1))
-        # The salt is the partition's number: it separates even identical rows, and a task that is
-        # run again assigns the same one.
-        salted = rows.join(hot, self.keys, "left").withColumn(
-            "_salt", F.spark_partition_id() % salts
-        )
-        copies = self.table.join(hot, self.keys, "left").withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-        )
-        joined = salted.drop("_salts").join(copies.drop("_salts"), [*self.keys, "_salt"], how)
-        return joined.drop("_salt")
+        hot, salts = F.broadcast(self._hot_keys(rows)), F.coalesce("_salts", F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.join(hot, F.struct(*self.keys) == F.col("_hot_key"), "left")
+            return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
+
+        # A row's salt is its partition's number: that separates even identical rows, and a task
+        # that is run again assigns the same one.
+        dealt = salted(rows, F.spark_partition_id() % salts)
+        copies = salted(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return dealt.join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
         """The keys with more rows than one task should get, and how many tasks each needs.
@@ -74,5 +78,6 @@ class Lookup:
         fraction = min(1.0, _SAMPLED_PER_TASK / limit)
         tasks = F.least(F.ceil(F.count("*") / (fraction * limit)), F.lit(_MAX_SALTS))
         sampled = rows.select(*self.keys).sample(fraction, seed=0)
-        needs = sampled.groupBy(*self.keys).agg(tasks.cast("int").alias("_salts"))
+        key = F.struct(*self.keys).alias("_hot_key")
+        needs = sampled.groupBy(key).agg(tasks.cast("int").alias("_salts"))
         return stage(needs.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS))

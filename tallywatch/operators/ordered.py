@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tallywatch.functions.evaluation import once
 from tallywatch.operators.frames import union
 from tallywatch.operators.lookup import measure
 from tallywatch.operators.staging import rows_per_task, stage
 
 MAX_SLICES = 8192
+_SLICES_PER_CORE = 4
 _SAMPLED_PER_SLICE = 32
 
 
@@ -27,20 +28,19 @@ def running_totals(
     """Accumulate each group's rows in ascending order.
 
     For every column ``c`` of ``sums`` this adds ``c_upto``, its sum up to and including the row,
-    and ``c_total``, its sum over the group. For every ``c`` of ``carried`` it adds ``c_before``,
-    its last non-null value on an earlier row.
+    and ``c_total``, its sum over the group. For every ``c`` of ``carried``, which must rise with
+    the order, it adds ``c_before``: its last non-null value on an earlier row.
 
-    A table that one task can sort gets plain windows. A larger one is cut into ranges of about
-    equal size, which are accumulated in parallel and then corrected by the totals of the ranges
-    before them. Either way the rows are shuffled once. They are read more than once, so they
-    should be staged.
+    Groups that one task can sort get plain windows. A larger one is cut into slices of about equal
+    size, which are accumulated in parallel and then corrected by the totals of the slices before
+    them. Either way the rows are shuffled once. They are read more than once, so they should be
+    staged.
     """
-    size = rows.count()
-    slices = min(math.ceil(size / rows_per_task(rows.sparkSession)), MAX_SLICES)
-    if slices <= 1:
+    edges = _edges(rows, groups, order)
+    if not edges:
         return bounded_running_totals(rows, groups, order, sums, carried)
 
-    sliced = _with_slice(rows, [*groups, *order], slices, size)
+    sliced = _with_slice(rows, [*groups, *order], edges)
     cell = [*groups, "_slice"]
     carry = _carry(sliced, groups, order, sums, carried)
     local = bounded_running_totals(sliced, cell, order, sums, carried)
@@ -103,10 +103,7 @@ class Steps:
         searched = _bisect(
             joined, lambda i: F.get("_steps", i)["start"] <= F.col("_probe"), self.size.rows, "_at"
         )
-        # A generator keeps later filters from being pushed through the search, which would
-        # multiply its expressions at every level.
-        found = F.explode_outer(F.array(F.get("_steps", F.col("_at") - 1)))
-        return searched.select(*rows.columns, found.alias(name))
+        return searched.select(*rows.columns, once(F.get("_steps", F.col("_at") - 1)).alias(name))
 
     def _merge(self, rows: DataFrame, probe: Column, steps: DataFrame, name: str) -> DataFrame:
         # Steps have a null tie-break and so sort first. Rows have a hash, which lets the many rows
@@ -119,20 +116,32 @@ class Steps:
         )
 
 
-def _with_slice(rows: DataFrame, columns: Sequence[str], slices: int, size: int) -> DataFrame:
-    """Add ``_slice``, the number of the row's range in the order of the columns.
+def _edges(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> list[str]:
+    """Where to cut the groups that are too large for a task: at most ``MAX_SLICES`` rows, as JSON.
 
-    The edges come from a sample of bounded size and enter the plan as a literal, so every reading
-    of the rows, a repeated task included, cuts them at the same places.
+    They come from a sample. Any edges give the right totals; good ones give even slices.
     """
-    point = F.struct(*columns)
-    sample = rows.select(*columns).sample(min(1.0, slices * _SAMPLED_PER_SLICE / size), seed=0)
-    stride = min(_SAMPLED_PER_SLICE, math.ceil(size / slices))
-    chosen = F.filter(F.sort_array(F.collect_list(point)), lambda _, i: (i + 1) % stride == 0)
-    count, text = sample.agg(F.size(chosen), F.to_json(chosen)).first()
-    edges = F.from_json(F.lit(text), ArrayType(sample.schema))
-    pointed = rows.withColumn("_point", point)
-    sliced = _bisect(pointed, lambda i: F.get(edges, i) <= F.col("_point"), count, "_slice")
+    spark, size = rows.sparkSession, rows.count()
+    if size <= rows_per_task(spark):
+        return []
+    wanted = max(size / rows_per_task(spark), _SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
+    fraction = min(1.0, min(wanted, MAX_SLICES) * _SAMPLED_PER_SLICE / size)
+    columns = [*groups, *order]
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    sample = rows.select(*columns).sample(fraction, seed=0).withColumn("_place", place)
+    edges = sample.where(F.col("_place") % _SAMPLED_PER_SLICE == 0).orderBy(*columns)
+    return [edge for edge, in edges.limit(MAX_SLICES).select(F.to_json(F.struct(*columns))).collect()]
+
+
+def _with_slice(rows: DataFrame, columns: Sequence[str], edges: Sequence[str]) -> DataFrame:
+    """Add ``_slice``: how many of the edges the row has reached in the order of the columns.
+
+    The edges enter the plan as a literal, so every reading of the rows, a repeated task included,
+    cuts them at the same places.
+    """
+    points = F.from_json(F.lit(f"[{','.join(edges)}]"), ArrayType(rows.select(*columns).schema))
+    pointed = rows.withColumn("_point", F.struct(*columns))
+    sliced = _bisect(pointed, lambda i: F.get(points, i) <= F.col("_point"), len(edges), "_slice")
     return sliced.drop("_point")
 
 
@@ -148,11 +157,7 @@ def _carry(
     Only groups that straddle an edge are listed, so there are at most two rows per slice.
     """
     cells = sliced.groupBy(*groups, "_slice").agg(
-        *[F.sum(name).alias(name) for name in sums],
-        *[
-            F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name)
-            for name in carried
-        ],
+        *[F.sum(name).alias(name) for name in sums], *[F.max(name).alias(name) for name in carried]
     )
     whole = Window.partitionBy(*groups)
     before = whole.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

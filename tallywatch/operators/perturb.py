@@ -34,7 +34,7 @@ from tallywatch.functions.text import as_text
 from tallywatch.operators.distributions import describe
 from tallywatch.operators.lookup import Lookup
 from tallywatch.operators.sampling import pick
-from tallywatch.operators.staging import stage
+from tallywatch.operators.staging import concurrently, stage
 from tallywatch.operators.tallies import as_numbers, has_value, in_value_order, tally
 from tallywatch.settings import Rule, Scenario
 
@@ -71,6 +71,17 @@ class _Moments(NamedTuple):
     deviation: float
 
 
+def apply_scenarios(
+    rows: DataFrame, scenarios: Mapping[str, Scenario], target: str, draws: Draws
+) -> dict[str, DataFrame]:
+    """The rows as each of the scenarios would have them, each with draws of its own."""
+    return concurrently(
+        rows.sparkSession,
+        lambda name: apply_scenario(rows, scenarios[name], target, draws.fork(name)),
+        scenarios,
+    )
+
+
 def apply_scenario(rows: DataFrame, scenario: Scenario, target: str, draws: Draws) -> DataFrame:
     """Apply a scenario's feature rules and then, on the changed features, its target rule."""
     rules = applicable_rules(rows, scenario, target, draws.key)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, TimestampNTZType, TimestampType
 
 from tallywatch.functions.arithmetic import holds, ratio, total
-from tallywatch.functions.text import translate
+from tallywatch.functions.constants import translate
 from tallywatch.operators.distributions import describe
 from tallywatch.operators.frames import completed, tagged_union
 from tallywatch.operators.lookup import Lookup

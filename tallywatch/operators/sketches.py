@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.arithmetic import integers_between, quotient, total
-from tallywatch.operators.frames import union
+from tallywatch.operators.frames import grid, union
 from tallywatch.operators.ordered import bounded_running_totals
 from tallywatch.operators.staging import stage
 from tallywatch.operators.tallies import as_numbers
@@ -102,12 +102,14 @@ def distinct_counts(rows: DataFrame, columns: Sequence[str], span: Column, overa
         ).alias(name)
         for name in columns
     ]
+    shards = _sharded(rows.select(span.alias("span"), *hashed), ["span"], sketches)
+    counted_twice = shards.withColumn("span", F.explode(F.array("span", F.lit(overall))))
+    even_if_empty = grid(rows.sparkSession, feature=columns, span=[overall])
     return (
-        _sharded(rows.select(span.alias("span"), *hashed), ["span"], sketches)
-        .withColumn("span", F.explode(F.array("span", F.lit(overall))))
+        union([counted_twice, even_if_empty])
         .groupBy("feature", "span")
         .agg(
-            F.sum("sketch.size").alias("n_values"),
+            total("sketch.size").alias("n_values"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch.registers")).alias("n_distinct"),
         )
     )

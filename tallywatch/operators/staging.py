@@ -21,7 +21,7 @@ Result = TypeVar("Result")
 
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows may be left to one task before a group is split."""
-    return int(spark.conf.get(ROWS_PER_TASK, "500000"))
+    return int(spark.conf.get(ROWS_PER_TASK, "250000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -44,8 +44,8 @@ def stage(rows: DataFrame) -> DataFrame:
 
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Do independent pieces of work side by side, so that their Spark jobs share the cluster."""
+) -> dict[Item, Result]:
+    """Do the work for each item side by side, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
+        started = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+        return {item: future.result() for item, future in started.items()}

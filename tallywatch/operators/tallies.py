@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructType
 
 from tallywatch.errors import InvalidInput
+from tallywatch.functions.constants import constant
 from tallywatch.functions.text import as_text
 from tallywatch.operators.frames import require_columns, union
 from tallywatch.operators.ordered import running_totals
@@ -39,16 +40,17 @@ def tally(
     require_columns(rows, *numbers, *texts)
     counts = [F.sum(name).alias(name) for name in weights] or [F.count("*").alias("n")]
 
-    def count(values: list[Column], slot: str) -> DataFrame:
-        melted = rows.unpivot([*by, *weights], values, "feature", slot)
-        return melted.groupBy(*by, "feature", slot).agg(*counts)
+    def count(names: Sequence[str], values: Sequence[Column], slot: str) -> DataFrame:
+        melted = rows.select(*by, *weights, F.posexplode(F.array(*values)).alias("feature", slot))
+        counted = melted.groupBy(*by, "feature", slot).agg(*counts)
+        return counted.withColumn("feature", constant(list(names), "array<string>")[F.col("feature")])
 
     parts = []
     if numbers:
-        counted = count(as_numbers(rows.schema, numbers), "number")
+        counted = count(numbers, as_numbers(rows.schema, numbers), "number")
         parts.append(counted.withColumn("text", F.lit(None).cast("string")))
     if texts:
-        counted = count([as_text(rows.schema, name).alias(name) for name in texts], "text")
+        counted = count(texts, [as_text(rows.schema, name) for name in texts], "text")
         parts.append(counted.withColumn("number", F.lit(None).cast("bigint")))
     return union(parts)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,33 +23,35 @@ from tallywatch.operators.tallies import VALUE, has_value, mass, tally
 SIDES = ("n_reference", "n_current")
 
 
-def paired_tally(
-    reference: DataFrame,
-    current: DataFrame,
+def joint_tally(
+    tables: Mapping[str, DataFrame],
     numbers: Sequence[str] = (),
     categories: Sequence[str] = (),
     labels: Sequence[str] = (),
-    by: Sequence[str] = (),
 ) -> DataFrame:
-    """A tally of both tables, with the counts ``n_reference`` and ``n_current``.
+    """One tally of several tables, with a count column under each one's name.
 
     Nulls among ``categories`` count as ``missing``. Among ``numbers`` and ``labels``, which are
     otherwise compared like categories, they are left out.
     """
 
-    def side(rows: DataFrame, own: str) -> DataFrame:
+    def prepared(own: str, rows: DataFrame) -> DataFrame:
         require_columns(rows, *numbers, *categories, *labels)
         texts = as_categories(rows.schema, categories)
         texts.update({name: as_text(rows.schema, name) for name in labels})
         return rows.select(
-            *by,
             *numbers,
             *[text.alias(name) for name, text in texts.items()],
-            *[F.lit(int(count == own)).alias(count) for count in SIDES],
+            *[F.lit(int(count == own)).alias(count) for count in tables],
         )
 
-    both = union([side(reference, "n_reference"), side(current, "n_current")])
-    return tally(both, numbers, [*categories, *labels], by, SIDES).where(has_value())
+    stacked = union(prepared(name, rows) for name, rows in tables.items())
+    return tally(stacked, numbers, [*categories, *labels], weights=list(tables)).where(has_value())
+
+
+def paired_tally(reference: DataFrame, current: DataFrame, **columns: Sequence[str]) -> DataFrame:
+    """The :func:`joint_tally` of two tables, with the counts ``n_reference`` and ``n_current``."""
+    return joint_tally(dict(zip(SIDES, (reference, current))), **columns)
 
 
 def compare(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -45,7 +45,7 @@ def current_batch_drifted(spark: SparkSession, data_dir: str, settings: Settings
     workspace, options = Workspace(spark, data_dir, settings), settings.batch
     draws = workspace.draws.fork("batch")
     batch = sample(
-        stored_reference(workspace),
+        reference_rows(workspace),
         draws,
         lambda size: math.floor(exact_share(size, options.drifted_share)),
     )
@@ -69,14 +69,20 @@ def current_table_merge(spark: SparkSession, data_dir: str, settings: Settings =
     return latest.delivered_contacts(contacts.read(), roles)
 
 
-def stored_reference(workspace: Workspace) -> DataFrame:
-    """The reference table, frozen from ``train_contacts`` if there is none yet."""
+def reference_rows(workspace: Workspace) -> DataFrame:
+    """The stored reference table, or ``train_contacts`` while there is none."""
     table = workspace.table("reference")
     if table.exists():
         return table.read()
     if not workspace.has("train_contacts"):
-        raise NotFound(f"there is no reference table, and nothing in {workspace.data} to build it from")
-    return table.replace(workspace.read("train_contacts"))
+        raise NotFound(f"there is no reference table, and no source for one in {workspace.data}")
+    return workspace.read("train_contacts")
+
+
+def stored_reference(workspace: Workspace) -> DataFrame:
+    """The stored reference table, frozen from ``train_contacts`` if there is none yet."""
+    table, rows = workspace.table("reference"), reference_rows(workspace)
+    return rows if table.exists() else table.replace(rows)
 
 
 def contact_ledger(workspace: Workspace) -> Ledger:

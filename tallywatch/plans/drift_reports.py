@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -33,19 +34,19 @@ def drift_all_reports(spark: SparkSession, data_dir: str, settings: Settings = D
     reference, current, roles = _aligned(workspace)
     target = F.col("column_name") == roles.target
 
-    def publish(**reports) -> list[DataFrame]:
+    def publish(**reports: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         return concurrently(spark, lambda name: workspace.report(name, reports[name]()), reports)
 
     quality = {"data_quality": lambda: side_by_side(reference, current, roles)}
-    columns, *_ = publish(
+    columns = publish(
         data_drift=lambda: drift.column_report(reference, current, roles, rules),
         **(quality if rules.quality_report else {}),
-    )
-    verdict, *_ = publish(
+    )["data_drift"]
+    verdict = publish(
         drift_verdict=lambda: drift.verdict(columns, roles.target, rules),
         target_drift=lambda: columns.where(target),
         drift_tests=lambda: drift.as_tests(columns, rules),
-    )
+    )["drift_verdict"]
     found = verdict.first()
     alerts = _alerts(found)
     for alert in alerts:

@@ -9,7 +9,7 @@ from tallywatch.functions.arithmetic import holds, ratio
 from tallywatch.functions.text import as_categories
 from tallywatch.operators import drift, two_sample
 from tallywatch.operators.baselines import CategoryBaseline, NumberBaseline
-from tallywatch.operators.encoding import Dictionary
+from tallywatch.operators.dictionary import Dictionary
 from tallywatch.operators.frames import common_columns, for_each, tagged_union
 from tallywatch.operators.staging import stage
 from tallywatch.operators.tallies import in_value_order
@@ -68,21 +68,19 @@ def proportion_z_drift(spark: SparkSession, data_dir: str, settings: Settings =
     roles = settings.roles
     counts = {name: two_sample.rate_counts(name, "yes", "no") for name in roles.flags}
     counts[roles.target] = two_sample.rate_counts(roles.target)
-    aggregates = [
-        F.struct(hits.alias("hits"), size.alias("size")).alias(name)
-        for name, (hits, size) in counts.items()
-    ]
-    reference, current = (
-        rows.agg(*aggregates).unpivot([], None, "column_name", side)
-        for side, rows in zip(("reference", "current"), _sides(spark, data_dir, settings))
-    )
-    before = F.col("reference.hits"), F.col("reference.size")
-    now = F.col("current.hits"), F.col("current.size")
-    both = reference.join(current, "column_name")
+
+    def rates(rows: DataFrame, side: str) -> DataFrame:
+        columns = [F.struct(F.lit(name), *aggregates) for name, aggregates in counts.items()]
+        listed = rows.agg(F.array(*columns).alias("columns"))
+        return listed.select(F.inline("columns").alias("column_name", f"hits_{side}", f"n_{side}"))
+
+    reference, current = _sides(spark, data_dir, settings)
+    both = rates(reference, "reference").join(rates(current, "current"), "column_name")
+    before = F.col("hits_reference"), F.col("n_reference")
+    now = F.col("hits_current"), F.col("n_current")
     return two_sample.with_rate_test(both, before, now, settings.drift.p_value).select(
         "column_name",
-        F.col("reference.size").alias("n_reference"),
-        F.col("current.size").alias("n_current"),
+        *SIDES,
         ratio(*before).alias("rate_reference"),
         ratio(*now).alias("rate_current"),
         "z",
@@ -124,7 +122,8 @@ def drift_inputs(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     if not roles.text:
         return both
     codes = Dictionary(stage(_joint_codes(reference, current, roles)))
-    coded = codes.look_up(both, as_categories(both.schema, roles.text), "_code")
+    filled = both.withColumns(as_categories(both.schema, roles.text))
+    coded = codes.look_up(filled, roles.text, "_code")
     return coded.withColumns({name: F.col(f"{name}_code") for name in roles.text}).select(both.columns)
 
 

@@ -110,7 +110,7 @@ def eda_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     def publish(name: str) -> DataFrame:
         return _figures(workspace.report(f"eda/{name}", sections[name]()), settings.roles.target)
 
-    return tagged_union("section", dict(zip(sections, concurrently(spark, publish, sections))))
+    return tagged_union("section", concurrently(spark, publish, sections))
 
 
 def _training(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

@@ -5,36 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.operators import drift, two_sample
-from tallywatch.operators.frames import completed, for_each, tagged_union
-from tallywatch.operators.perturb import applicable_rules, apply_scenario, perturb
-from tallywatch.operators.staging import concurrently, stage
-from tallywatch.plans.datasets import stored_reference
+from tallywatch.operators import drift
+from tallywatch.operators.frames import tagged_union
+from tallywatch.operators.perturb import applicable_rules, apply_scenarios, perturb
+from tallywatch.operators.staging import concurrently
+from tallywatch.plans.datasets import reference_rows, stored_reference
 from tallywatch.settings import DEFAULTS, Rule, Settings
 from tallywatch.sources.workspace import Workspace
 
 
 def drift_scenarios_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write a drifted copy of the reference for each configured scenario, as ``scenarios/<name>``."""
-    return tagged_union("scenario", _build_scenarios(Workspace(spark, data_dir, settings)))
+    workspace = Workspace(spark, data_dir, settings)
+    drifted = apply_scenarios(
+        stored_reference(workspace), settings.scenarios, settings.roles.target, workspace.draws
+    )
+
+    def store(name: str) -> DataFrame:
+        return workspace.table(f"scenarios/{name}").replace(drifted[name])
+
+    return tagged_union("scenario", concurrently(spark, store, drifted))
 
 
 def drift_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the drift distances on every scenario, to see which injected changes they catch."""
-    workspace, roles, by = Workspace(spark, data_dir, settings), settings.roles, ["scenario"]
-    drifted = tagged_union("scenario", _build_scenarios(workspace))
-    reference = stored_reference(workspace)
-    counts = two_sample.paired_tally(
-        for_each(reference, scenario=settings.scenarios),
-        drifted,
-        roles.numerical,
-        roles.categorical,
-        [roles.target],
-        by,
-    )
-    measured = completed(
-        two_sample.compare(stage(counts), by), scenario=settings.scenarios, feature=roles.record
-    )
+    workspace, roles = Workspace(spark, data_dir, settings), settings.roles
+    reference = reference_rows(workspace)
+    drifted = apply_scenarios(reference, settings.scenarios, roles.target, workspace.draws)
+    measured = drift.statistics_by_variant(reference, drifted, roles, "scenario")
     injected = F.lit(False)
     for name, scenario in settings.scenarios.items():
         columns = applicable_rules(reference, scenario, roles.target, [roles.key])
@@ -97,17 +95,6 @@ def perturb_conditional_shift(spark: SparkSession, data_dir: str, settings: Sett
     return changed.withColumnRenamed("picked", "above_median").drop("duration")
 
 
-def _build_scenarios(workspace: Workspace) -> dict[str, DataFrame]:
-    reference, settings = stored_reference(workspace), workspace.settings
-
-    def build(name: str) -> DataFrame:
-        draws = workspace.draws.fork(name)
-        drifted = apply_scenario(reference, settings.scenarios[name], settings.roles.target, draws)
-        return workspace.table(f"scenarios/{name}").replace(drifted)
-
-    return dict(zip(settings.scenarios, concurrently(workspace.spark, build, settings.scenarios)))
-
-
 def _all_numbers(workspace: Workspace, rule: Rule) -> DataFrame:
     """The training table's key and its numerical features, each disturbed by the rule."""
     roles = workspace.settings.roles

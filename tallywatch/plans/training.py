@@ -117,7 +117,7 @@ def _cross_validate(workspace: Workspace, folds: int, seed: int) -> tuple[list[C
         outcomes = metrics.outcomes(scored, ["fold"], target, "probability")
         return classifier, stage(metrics.score_tally(outcomes, ["fold"]))
 
-    classifiers, tallies = zip(*concurrently(workspace.spark, hold_out, numbers))
+    classifiers, tallies = zip(*concurrently(workspace.spark, hold_out, numbers).values())
     summary = metrics.Ranking(union(tallies), ["fold"]).summary()
     sizes = ["n_rows", "n_positive"]
     overall = completed(summary, sizes, fold=numbers).agg(

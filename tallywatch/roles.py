@@ -7,6 +7,8 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructType
 
+from tallywatch.errors import InvalidInput
+
 # The features of a contact and their types, in table order.
 CONTACT_FEATURES = {
     "age": "int",
@@ -42,6 +44,12 @@ class Roles:
     numerical: tuple[str, ...] = ("age", "balance", "duration", "campaign", "pdays", "previous")
     flags: tuple[str, ...] = ("credit_default", "housing", "loan")
 
+    def __post_init__(self) -> None:
+        if unknown := [name for name in self.numerical if name not in self.features]:
+            raise InvalidInput(f"numerical columns must be features: {', '.join(unknown)}")
+        if len(self.flags) != 3:
+            raise InvalidInput(f"many_no is made from three flags, not {len(self.flags)}")
+
     @property
     def categorical(self) -> tuple[str, ...]:
         """The features that are not numerical."""

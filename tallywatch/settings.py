@@ -6,6 +6,7 @@ import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, is_dataclass
 from datetime import date
+from pathlib import Path
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -13,6 +14,12 @@ from tallywatch.errors import InvalidInput
 from tallywatch.roles import Roles
 
 
+def _require_positive(section: object, *names: str) -> None:
+    for name in names:
+        if getattr(section, name) <= 0:
+            raise InvalidInput(f"{name} must be positive, not {getattr(section, name)}")
+
+
 @dataclass(frozen=True)
 class Splitting:
     """How labelled rows are divided for training, model selection and cross-validation."""
@@ -24,6 +31,9 @@ class Splitting:
     ensemble_folds: int = 2
     ensemble_seed: int = 0
 
+    def __post_init__(self) -> None:
+        _require_positive(self, "test_share", "validation_share")
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -40,6 +50,9 @@ class Boosting:
     min_leaf_rows: int = 20
     prior_weight: float = 50.0
 
+    def __post_init__(self) -> None:
+        _require_positive(self, *vars(self))
+
 
 @dataclass(frozen=True)
 class Gates:
@@ -77,6 +90,9 @@ class Drift:
     history_since: date | None = None
     history_until: date | None = None
 
+    def __post_init__(self) -> None:
+        _require_positive(self, "reference_days", "current_days")
+
 
 @dataclass(frozen=True)
 class Exploration:
@@ -175,14 +191,20 @@ class Settings:
     batch: Batch = Batch()
     scenarios: Mapping[str, Scenario] = field(default_factory=STANDARD_SCENARIOS.copy)
 
+    def __post_init__(self) -> None:
+        _require_positive(self, "merge_loads")
+
 
 DEFAULTS = Settings()
 
 
 def load_settings(path: str) -> Settings:
     """Read a TOML file laid out like :class:`Settings`. What it leaves out keeps its default."""
-    with open(path, "rb") as file:
-        return _convert(tomllib.load(file), Settings, "settings")
+    try:
+        document = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise InvalidInput(f"cannot read {path}: {error}") from error
+    return _convert(document, Settings, "settings")
 
 
 def _convert(value: Any, expected: Any, where: str) -> Any:
@@ -194,9 +216,11 @@ def _convert(value: Any, expected: Any, where: str) -> Any:
         hints = get_type_hints(expected)
         if unknown := sorted(set(value) - set(hints)):
             raise InvalidInput(f"{where} has unknown keys: {', '.join(unknown)}")
-        return expected(
-            **{key: _convert(item, hints[key], f"{where}.{key}") for key, item in value.items()}
-        )
+        given = {key: _convert(item, hints[key], f"{where}.{key}") for key, item in value.items()}
+        try:
+            return expected(**given)
+        except TypeError as error:
+            raise InvalidInput(f"{where} is incomplete: {error}") from error
     if origin is Mapping and isinstance(value, dict):
         return {key: _convert(item, arguments[1], f"{where}.{key}") for key, item in value.items()}
     if origin is tuple and isinstance(value, list):

@@ -48,9 +48,10 @@ class Ledger:
         return self.table.append(self._increment(rows).sortWithinPartitions(*self.keys), number)
 
     def compact(self) -> None:
-        """Replace the increments by their merged rows, laid out in key order."""
+        """Replace the increments by their merged rows."""
         if len(commits := self.table.live()) > 1:
-            self.table.replace(self._merged(commits).orderBy(*self.keys), commits[-1].number)
+            merged = self._merged(commits).sortWithinPartitions(*self.keys)
+            self.table.replace(merged, commits[-1].number)
 
     def update(self, rows: DataFrame, number: int, scope: Sequence[str]) -> Change:
         """Store increment ``number`` and tell what it did to the groups that it touches.

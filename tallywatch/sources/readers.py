@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.errors import InvalidInput, NotFound
+from tallywatch.functions.csv_fields import INTEGER_TYPES
 from tallywatch.operators.lookup import Lookup
 from tallywatch.operators.staging import stage
 from tallywatch.sources.locations import Location
@@ -19,8 +20,8 @@ SUFFIXES = (".parquet", ".csv")
 def read_table(path: Location, types: Mapping[str, str] | None = None) -> DataFrame:
     """Read a Parquet or CSV file or folder by its suffix, or a table stored by a job.
 
-    CSV needs a header. Its column types are inferred from all rows; ``types`` settles those of
-    the columns it names wherever inference alone would give text or a zoned timestamp.
+    CSV needs a header. Its columns get their declared ``types``, except that integers with
+    fractions stay doubles. The types of other columns are inferred from all rows.
     """
     if not path.exists():
         raise NotFound(f"there is no table at {path}")
@@ -41,8 +42,7 @@ def read_stream(path: Location, types: Mapping[str, str], max_bytes_per_trigger:
         raise InvalidInput(f"cannot follow {path}: streams are read from Parquet files")
     # The file source wants a folder or a glob, so a single file is named by a one-item glob.
     uri = path.uri.removesuffix(path.name) + f"{{{path.name}}}" if path.is_file() else path.uri
-    schema = ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())
-    reader = path.spark.readStream.schema(schema)
+    reader = path.spark.readStream.schema(_schema(types))
     return reader.option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(uri)
 
 
@@ -80,8 +80,12 @@ def read_lines(folder: Location, pattern: str) -> DataFrame:
 def _read_csv(path: Location, types: Mapping[str, str]) -> DataFrame:
     options = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
     inferred = path.spark.read.csv(path.uri, inferSchema=True, **options)
-    schema = ", ".join(
-        f"`{name}` {types.get(name, found) if found in ('string', 'timestamp') else found}"
-        for name, found in inferred.dtypes
-    )
-    return path.spark.read.csv(path.uri, schema=schema, **options)
+    chosen = {}
+    for name, found in inferred.dtypes:
+        declared = types.get(name, found)
+        chosen[name] = found if found == "double" and declared in INTEGER_TYPES else declared
+    return path.spark.read.csv(path.uri, schema=_schema(chosen), **options)
+
+
+def _schema(types: Mapping[str, str]) -> str:
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallywatch.functions.calendar import hour_number, hour_start
 from tallywatch.operators.baselines import CategoryBaseline, NumberBaseline, RateBaseline
 from tallywatch.operators.drift import with_verdict
+from tallywatch.operators.staging import stage
 from tallywatch.settings import DEFAULTS, Settings
 from tallywatch.sources.workspace import Workspace
 from tallywatch.streaming.monitor import Monitor
@@ -39,7 +40,9 @@ def stream_weekly_target_drift(spark: SparkSession, data_dir: str, settings: Set
     monitor = Monitor(workspace, "weekly_target_drift", ["window_start"])
 
     def handle(changed: DataFrame, number: int) -> None:
-        tested = baseline.compare(changed.where("n_labelled > 0"), rules.target_p_value)
+        # Spark saves its state only if the batch is computed, which a replayed write would skip.
+        counts = stage(changed).where("n_labelled > 0")
+        tested = baseline.compare(counts, rules.target_p_value)
         start = F.col("window.start").alias("window_start")
         monitor.results.add(tested.select(start, "n_labelled", "positive_rate", "z", "drifted"), number)
 
