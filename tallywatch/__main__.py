@@ -7,10 +7,9 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
-
 from tallywatch.errors import TallywatchError
 from tallywatch.jobs import all_jobs
+from tallywatch.session import session_builder
 from tallywatch.settings import DEFAULTS, load_settings
 
 
@@ -34,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         settings = load_settings(options.config) if options.config else DEFAULTS
         settings = replace(settings, output_dir=options.output or settings.output_dir)
-        spark = SparkSession.builder.appName(f"tallywatch {options.job}").getOrCreate()
+        spark = session_builder(f"tallywatch {options.job}").getOrCreate()
         result = jobs[options.job](spark, options.data, settings)
     except TallywatchError as error:
         parser.exit(1, f"tallywatch: {error}\n")

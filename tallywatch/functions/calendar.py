@@ -14,6 +14,11 @@ def day_number(moment: Column) -> Column:
     return F.unix_date(moment.cast("date"))
 
 
+def day_start(day: Column) -> Column:
+    """The zone-less timestamp at which a numbered day begins."""
+    return F.date_from_unix_date(day).cast("timestamp_ntz")
+
+
 def hour_number(moment: Column) -> Column:
     """Clock hours since 1970-01-01 00:00."""
     return day_number(moment).cast("bigint") * 24 + F.hour(moment)

@@ -105,12 +105,9 @@ def save(classifier: Classifier, store: Commits, **training: Any) -> Commit:
 
 def load(store: Commits, version: int | None = None) -> SavedClassifier:
     """Load a version of the classifier, by default the newest."""
-    if version is None:
-        commit = store.latest() if store.exists() else None
-    else:
-        commit = store.find(version, whole=True)
-    if commit is None:
+    if not store.exists():
         raise NotFound(f"there is no saved model in {store.folder}; run train_model first")
+    commit = store.version(version)
     folder, details = commit.folder, commit.details
     return SavedClassifier(
         features=tuple(details["features"]),

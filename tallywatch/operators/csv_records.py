@@ -16,7 +16,7 @@ from tallywatch.functions.csv_fields import WIDENING_TYPES, narrowest_type, spli
 from tallywatch.functions.evaluation import once
 from tallywatch.operators.features import many_no
 from tallywatch.operators.lookup import Lookup
-from tallywatch.operators.staging import stage
+from tallywatch.operators.staging import spread, stage
 
 
 def parse_lines(lines: DataFrame, types: Mapping[str, str], key: str) -> DataFrame:
@@ -109,7 +109,7 @@ def _records(
         F.size("_names").alias("_width"),
         F.array(*positions).cast("array<int>").alias("_positions"),
     )
-    joined = Lookup(stage(layouts), ["file_name"]).join(lines.where(F.col("line_text") != ""))
+    joined = Lookup(stage(layouts), ["file_name"]).join(spread(lines).where("line_text <> ''"))
     later = (F.col("line_no") > 1) | (F.col("_width").isNull() & keep_broken_headers)
     return joined.where(later).withColumn("_fields", once(split_fields(F.col("line_text"))))
 

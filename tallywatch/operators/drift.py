@@ -1,27 +1,20 @@
-"""Drift verdicts: choosing a test for each column, and following drift through time."""
+"""Drift distances between whole tables, and between windows that move through time."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.arithmetic import holds, integers_between
-from tallywatch.functions.calendar import day_number
+from tallywatch.functions.calendar import day_number, day_start
 from tallywatch.functions.text import as_categories
-from tallywatch.operators.frames import completed, for_each
+from tallywatch.operators.frames import completed, for_each, tagged_union
 from tallywatch.operators.lookup import Lookup
 from tallywatch.operators.staging import stage
 from tallywatch.operators.tallies import VALUE, has_value, tally
-from tallywatch.operators.two_sample import (
-    SIDES,
-    chi2_p_value,
-    compare,
-    joint_tally,
-    ks_p_value,
-    paired_tally,
-)
+from tallywatch.operators.two_sample import SIDES, compare, paired
 from tallywatch.roles import Roles
 from tallywatch.settings import Drift
 
@@ -31,89 +24,24 @@ def statistics(
     current: DataFrame,
     numbers: Sequence[str] = (),
     categories: Sequence[str] = (),
-    labels: Sequence[str] = (),
 ) -> DataFrame:
     """The two-sample statistics of the named columns, with a row even for an empty one."""
-    counts = paired_tally(reference, current, numbers=numbers, categories=categories, labels=labels)
-    columns = [*numbers, *categories, *labels]
-    return completed(compare(stage(counts)), [*SIDES, "n_distinct"], feature=columns)
+    sides = [tally(rows, numbers, categories) for rows in (reference, current)]
+    measured = compare(stage(paired(*sides, filled=categories)))
+    return completed(measured, [*SIDES, "n_distinct"], feature=[*numbers, *categories])
 
 
 def statistics_by_variant(
     reference: DataFrame, variants: Mapping[str, DataFrame], roles: Roles, tag: str
 ) -> DataFrame:
-    """:func:`statistics` of several named tables against one reference, which is counted once."""
-    counts = {name: f"n_variant_{index}" for index, name in enumerate(variants)}
-    tables = {"n_reference": reference} | {counts[name]: rows for name, rows in variants.items()}
-    paired = joint_tally(tables, roles.numerical, roles.categorical, [roles.target]).unpivot(
-        ["feature", *VALUE, "n_reference"],
-        [F.col(count).alias(name) for name, count in counts.items()],
-        tag,
-        "n_current",
-    )
-    measured = compare(stage(paired.where("n_reference + n_current > 0")), [tag])
+    """The statistics of several named tables against one reference, which is counted once."""
+    columns = roles.numerical, [*roles.categorical, roles.target]
+    baseline = for_each(tally(reference, *columns), **{tag: variants})
+    others = tagged_union(tag, {name: tally(rows, *columns) for name, rows in variants.items()})
+    measured = compare(stage(paired(baseline, others, roles.categorical, [tag])), [tag])
     return completed(measured, **{tag: variants, "feature": roles.record})
 
 
-def column_report(reference: DataFrame, current: DataFrame, roles: Roles, rules: Drift) -> DataFrame:
-    """Judge each feature, and the target if both sides have it, by the test that suits it.
-
-    ======================  ===================  ==================
-    column                  small reference      large reference
-    ======================  ===================  ==================
-    continuous              ``ks``               ``wasserstein``
-    discrete                ``chi2``, or ``z``   ``jensen_shannon``
-    ======================  ===================  ==================
-
-    ``score`` is a p-value for a small reference and a distance for a large one.
-    """
-    labels = [roles.target] if roles.target in set(reference.columns) & set(current.columns) else []
-    measured = statistics(reference, current, roles.numerical, roles.categorical, labels)
-    feature, distinct, score = F.col("feature"), F.col("n_distinct"), F.col("score")
-    continuous = feature.isin(list(roles.numerical)) & (distinct > rules.max_discrete_values)
-    if reference.count() > rules.max_rows_for_tests:
-        name = F.when(continuous, "wasserstein").otherwise("jensen_shannon")
-        result = F.when(continuous, F.col("normed_wasserstein")).otherwise(F.col("jensen_shannon"))
-        threshold = F.lit(rules.distance)
-        drifted = score >= F.col("threshold")
-    else:
-        # With two values the chi-square test is the two-proportion z test.
-        name = F.when(continuous, "ks").when(distinct <= 2, "z").otherwise("chi2")
-        result = F.when(continuous, ks_p_value()).otherwise(chi2_p_value())
-        threshold = F.when(feature == roles.target, rules.target_p_value).otherwise(rules.p_value)
-        drifted = score < F.col("threshold")
-    return measured.select(
-        feature.alias("column_name"),
-        name.alias("test_name"),
-        result.alias("score"),
-        threshold.alias("threshold"),
-    ).withColumn("drifted", holds(drifted))
-
-
-def as_tests(report: DataFrame, rules: Drift) -> DataFrame:
-    """A stored column report as pass or fail tests, with one more for the table as a whole."""
-    columns = report.select(
-        F.col("column_name").alias("subject"), "test_name", "score", (~F.col("drifted")).alias("passed")
-    )
-    share = _drifted_share()
-    return columns.union(
-        report.agg(F.lit("dataset"), F.lit("drift_share"), share, share < rules.dataset_share)
-    )
-
-
-def verdict(report: DataFrame, target: str, rules: Drift) -> DataFrame:
-    """A column report in one row: which features drifted, whether the table and target did."""
-    is_target, drifted = F.col("column_name") == target, F.col("drifted")
-    names = F.sort_array(F.collect_list(F.when(drifted & ~is_target, F.col("column_name"))))
-    return report.agg(
-        F.array_join(names, ",").alias("drifted_features"),
-        _drifted_share().alias("drift_score"),
-        (_drifted_share() >= rules.dataset_share).alias("data_drift_detected"),
-        F.max(F.when(is_target, F.col("score"))).alias("target_drift_score"),
-        F.bool_or(is_target & drifted).alias("target_drift_detected"),
-    )
-
-
 def with_distance(measured: DataFrame, roles: Roles, rules: Drift) -> DataFrame:
     """Add ``distance`` and ``drifted`` to two-sample statistics, by each feature's role alone."""
     numerical = F.col("feature").isin(list(roles.numerical))
@@ -126,31 +54,38 @@ def with_verdict(rows: DataFrame, distance: str, rules: Drift) -> DataFrame:
     return rows.withColumn("drifted", holds(F.col(distance) >= rules.distance))
 
 
-def latest_windows(rows: DataFrame, moment: str, rules: Drift) -> DataFrame:
-    """The rows of the table's last days, with their ``window_name``.
+def latest_windows(rows: DataFrame, moment: str, rules: Drift, tag: str) -> DataFrame:
+    """The rows of the table's last days, tagged ``current`` or ``reference``.
 
     ``current`` ends on the latest date in the table, and ``reference`` ends the day before
     ``current`` begins.
     """
-    day = day_number(F.col(moment))
-    age = F.lit(rows.agg(F.max(day)).first()[0]).cast("int") - day
-    name = F.when(age < rules.current_days, "current").otherwise("reference")
-    recent = rows.where(age < rules.current_days + rules.reference_days)
-    return recent.withColumn("window_name", name)
+    time = F.col(moment)
+    last_day = F.lit(rows.agg(day_number(F.max(time))).first()[0]).cast("int")
+    first_current_day = last_day - (rules.current_days - 1)
+    name = F.when(time >= day_start(first_current_day), "current").otherwise("reference")
+    recent = rows.where(time >= day_start(first_current_day - rules.reference_days))
+    return recent.withColumn(tag, name)
 
 
 def history(rows: DataFrame, moment: str, roles: Roles, rules: Drift) -> DataFrame:
     """The distances between the two latest windows as they stood on each date in the table.
 
-    The rows are read once, into a tally per day.
+    The rows that the dates from ``history_since`` to ``history_until`` need are read once, into a
+    tally per day.
     """
-    reach = rules.current_days + rules.reference_days - 1
-    dated = rows.withColumns(
-        {"_day": day_number(F.col(moment)), **as_categories(rows.schema, roles.categorical)}
-    )
-    needed = dated.where(_within_backfill(rules, days_before=reach))
-    daily = stage(tally(needed, roles.numerical, roles.categorical, ["_day"]))
-    check_days = stage(daily.select("_day").where(_within_backfill(rules)).distinct())
+    time, checked = F.col(moment), F.lit(True)
+    rows = rows.where(time.isNotNull())
+    if rules.history_since:
+        since = day_number(F.lit(rules.history_since))
+        rows = rows.where(time >= day_start(since - rules.current_days - rules.reference_days + 1))
+        checked = F.col("_day") >= since
+    if rules.history_until:
+        rows = rows.where(time < day_start(day_number(F.lit(rules.history_until)) + 1))
+
+    dated = rows.withColumns({"_day": day_number(time), **as_categories(rows.schema, roles.categorical)})
+    daily = stage(tally(dated, roles.numerical, roles.categorical, ["_day"]))
+    check_days = stage(daily.select("_day").where(checked).distinct())
     sliding = _sliding_counts(daily.where(has_value()), rules)
     counts = stage(Lookup(check_days, ["_day"]).join(sliding, "left_semi"))
     measured = for_each(check_days, feature=roles.features).join(
@@ -161,20 +96,6 @@ def history(rows: DataFrame, moment: str, roles: Roles, rules: Drift) -> DataFra
     )
 
 
-def _drifted_share() -> Column:
-    return F.avg(F.col("drifted").cast("int"))
-
-
-def _within_backfill(rules: Drift, days_before: int = 0) -> Column:
-    day = F.col("_day")
-    wanted = day.isNotNull()
-    if rules.history_since:
-        wanted &= day >= day_number(F.lit(rules.history_since)) - days_before
-    if rules.history_until:
-        wanted &= day <= day_number(F.lit(rules.history_until))
-    return wanted
-
-
 def _sliding_counts(daily: DataFrame, rules: Drift) -> DataFrame:
     """Turn a tally per day into a paired tally of the two windows that end on each day.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.arithmetic import holds
+from tallywatch.operators.lookup import Lookup
 from tallywatch.operators.metrics import Ranking, is_usable
 from tallywatch.settings import Gates
 
@@ -40,9 +41,8 @@ def judge_challengers(log: DataFrame, registry: DataFrame, key: str, gates: Gate
         entry = F.struct(F.lit(side).alias("side"), "y_true", "y_pred_proba")
         return latest_predictions(rows, key).select(key, "model_id", entry.alias(side))
 
-    contests = entries(usable.join(challengers, "model_id", "left_semi"), CHALLENGER).join(
-        entries(usable.where(is_champion), CHAMPION).drop("model_id"), key
-    )
+    attempts = entries(Lookup(challengers, ["model_id"]).join(usable, "left_semi"), CHALLENGER)
+    contests = attempts.join(entries(usable.where(is_champion), CHAMPION).drop("model_id"), key)
     scored = contests.select("model_id", F.inline(F.array(CHALLENGER, CHAMPION)))
     summary = Ranking.of(scored, ["model_id", "side"], "y_true", "y_pred_proba").summary()
 

@@ -10,10 +10,8 @@ from pyspark.sql.types import IntegralType, StringType, TimestampNTZType, Timest
 
 from tallywatch.functions.arithmetic import holds, ratio, total
 from tallywatch.functions.constants import translate
-from tallywatch.operators.distributions import describe
-from tallywatch.operators.frames import completed, tagged_union
+from tallywatch.operators.frames import completed
 from tallywatch.operators.lookup import Lookup
-from tallywatch.operators.staging import stage
 from tallywatch.operators.tallies import has_value, tally, tally_as_stored, value_text
 from tallywatch.roles import Roles
 from tallywatch.settings import Gates
@@ -157,29 +155,3 @@ def data_dictionary(rows: DataFrame, roles: Roles, specs: DataFrame, max_listed:
         "max_value",
         F.when(listed, F.coalesce("categories", F.array())).alias("categories"),
     )
-
-
-def side_by_side(reference: DataFrame, current: DataFrame, roles: Roles) -> DataFrame:
-    """Profile two tables column by column: nulls, distinct and top values, numeric statistics."""
-    sides = {"reference": reference, "current": current}
-    columns = [name for name in roles.record if name in reference.columns]
-    others = [name for name in columns if name not in roles.numerical]
-    both = tagged_union("side", {side: rows.select(*columns) for side, rows in sides.items()})
-    counts = stage(tally(both, roles.numerical, others, by=["side"]))
-    frequency = F.struct((-F.col("n")).alias("rarity"), value_text().alias("value"))
-    general = counts.groupBy("side", "feature").agg(
-        F.sum("n").alias("n_rows"),
-        F.sum(F.when(~has_value(), F.col("n"))).alias("n_null"),
-        F.count_if(has_value()).alias("n_distinct"),
-        F.min(F.when(has_value(), frequency)).alias("top"),
-    )
-    profiles = general.join(F.broadcast(describe(counts, ["side"])), ["side", "feature"], "left")
-    sizes = ["n_rows", "n_null", "n_distinct"]
-    return completed(profiles, sizes, side=sides, feature=columns).select(
-        "side",
-        F.col("feature").alias("column_name"),
-        *sizes,
-        F.col("top.value").alias("top_value"),
-        (-F.col("top.rarity")).alias("top_count"),
-        *["min_value", "max_value", "mean_value", "std_value", "q1", "q2", "q3"],
-    )

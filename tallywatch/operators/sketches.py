@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.arithmetic import integers_between, quotient, total
 from tallywatch.operators.frames import grid, union
-from tallywatch.operators.ordered import bounded_running_totals
+from tallywatch.operators.ordered import bounded_running_totals, running_totals
 from tallywatch.operators.staging import stage
-from tallywatch.operators.tallies import as_numbers
-from tallywatch.operators.two_sample import SIDES, compare
+from tallywatch.operators.tallies import as_numbers, has_value, tally
+from tallywatch.operators.two_sample import compare, paired
 
 # Every task emits a sketch per group. They are merged in this many shards first, so that no task
 # has to merge the sketches of all the others.
 _SHARDS = 128
 _RANK_ACCURACY = 10_000
+# The quantile sketch holds doubles, which from here on cannot tell integers apart.
+_EXACT_DOUBLES = 2.0**53
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _LOG2_REGISTERS = 14
 
@@ -69,15 +71,16 @@ def compare_profiles(reference: DataFrame, groups: DataFrame, by: Sequence[str])
     The reference's size is fixed by its number of points, so it can be repeated for every group.
     """
     repeated = groups.select(*by, "feature").distinct().join(F.broadcast(reference), "feature")
-    sides = [rows.withColumnRenamed("n", side) for side, rows in zip(SIDES, (repeated, groups))]
-    paired = union(sides).groupBy(*by, "feature", "number").agg(*[total(s).alias(s) for s in SIDES])
-    return compare(stage(paired.withColumn("text", F.lit(None).cast("string"))), by)
+    no_text = F.lit(None).cast("string")
+    return compare(stage(paired(repeated.withColumn("text", no_text), groups, by=by)), by)
 
 
 def percentiles(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
-    """Percentiles 1 to 99 of each column, within 0.1% in rank."""
-    counts = approximate_tally(rows, numbers, points=2048)
-    totals = bounded_running_totals(counts, ["feature"], ["number"], ["n"])
+    """Percentiles 1 to 99 of each column: values that occur, within 0.1% of the exact rank."""
+    counts = stage(approximate_tally(rows, numbers, points=2048))
+    if not counts.where(F.abs(F.col("number").cast("double")) >= _EXACT_DOUBLES).isEmpty():
+        counts = stage(tally(rows, numbers).where(has_value()))
+    totals = running_totals(counts, ["feature"], ["number"], ["n"])
     upto, size = F.col("n_upto"), F.col("n_total")
     first = quotient((upto - F.col("n")) * 100, size) + 1
     last = F.least(quotient(upto * 100, size), F.lit(99))

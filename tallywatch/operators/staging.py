@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +16,7 @@ from tallywatch.sources.locations import Temporary, shared_folder
 ROWS_PER_TASK = "spark.tallywatch.rowsPerTask"
 BROADCAST_BYTES = "spark.tallywatch.broadcastBytes"
 _CONCURRENT_JOBS = 5
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("staging scope", default=None)
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -33,15 +36,36 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for a plan that reads them several times.
 
     They are written as Parquet to the shared folder, where they survive the loss of executors,
-    can be counted from the file footers and read by column. They last as long as the application.
+    can be counted from the file footers and read by column. They last as long as the application,
+    or as the enclosing :func:`staging_scope`.
     """
     spark = rows.sparkSession
     folder = Temporary(shared_folder(spark) / "staged")
     rows.write.parquet(folder.uri)
-    folder.remove_on_exit()
+    if (scope := _SCOPE.get()) is None:
+        folder.remove_on_exit()
+    else:
+        scope.callback(folder.remove)
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove what the block stages when it ends, so that a long-lived stream leaves no trail."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan over all cores before costly work on each row, if it would leave most idle.
+
+    Spark sizes a scan's tasks by compressed bytes, so this only ever shuffles a small input.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.arithmetic import difference, holds, ratio
+from tallywatch.functions.arithmetic import difference, holds, ratio, total
 from tallywatch.functions.distances import divergence_term, in_deviations, jensen_shannon_distance
 from tallywatch.functions.significance import (
     chi_square_p_value,
@@ -15,43 +15,25 @@ from tallywatch.functions.significance import (
     normal_p_value,
     two_proportion_z,
 )
-from tallywatch.functions.text import as_categories, as_text
-from tallywatch.operators.frames import require_columns, union
+from tallywatch.functions.text import MISSING
+from tallywatch.operators.frames import union
 from tallywatch.operators.ordered import running_totals
-from tallywatch.operators.tallies import VALUE, has_value, mass, tally
+from tallywatch.operators.tallies import VALUE, has_value, mass
 
 SIDES = ("n_reference", "n_current")
 
 
-def joint_tally(
-    tables: Mapping[str, DataFrame],
-    numbers: Sequence[str] = (),
-    categories: Sequence[str] = (),
-    labels: Sequence[str] = (),
+def paired(
+    reference: DataFrame, current: DataFrame, filled: Sequence[str] = (), by: Sequence[str] = ()
 ) -> DataFrame:
-    """One tally of several tables, with a count column under each one's name.
+    """Set two tallies side by side, as the counts ``n_reference`` and ``n_current``.
 
-    Nulls among ``categories`` count as ``missing``. Among ``numbers`` and ``labels``, which are
-    otherwise compared like categories, they are left out.
+    The nulls of the ``filled`` features count as the category ``missing``; others are left out.
     """
-
-    def prepared(own: str, rows: DataFrame) -> DataFrame:
-        require_columns(rows, *numbers, *categories, *labels)
-        texts = as_categories(rows.schema, categories)
-        texts.update({name: as_text(rows.schema, name) for name in labels})
-        return rows.select(
-            *numbers,
-            *[text.alias(name) for name, text in texts.items()],
-            *[F.lit(int(count == own)).alias(count) for count in tables],
-        )
-
-    stacked = union(prepared(name, rows) for name, rows in tables.items())
-    return tally(stacked, numbers, [*categories, *labels], weights=list(tables)).where(has_value())
-
-
-def paired_tally(reference: DataFrame, current: DataFrame, **columns: Sequence[str]) -> DataFrame:
-    """The :func:`joint_tally` of two tables, with the counts ``n_reference`` and ``n_current``."""
-    return joint_tally(dict(zip(SIDES, (reference, current))), **columns)
+    sides = [counts.withColumnRenamed("n", side) for side, counts in zip(SIDES, (reference, current))]
+    text = F.coalesce("text", F.when(F.col("feature").isin(list(filled)), MISSING))
+    values = union(sides).withColumn("text", text).where(has_value())
+    return values.groupBy(*by, "feature", *VALUE).agg(*[total(side).alias(side) for side in SIDES])
 
 
 def compare(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -45,7 +45,7 @@ def daily_training_run(spark: SparkSession, data_dir: str, settings: Settings =
 def _run(workspace: Workspace, stages: _Stages) -> DataFrame:
     raw = stages.attempt("ingest", lambda: ingest(workspace))
     lines = {name: raw.summary[name] for name in ("n_ingested", "n_rejected", "n_missing")}
-    stages.note("ingest", **lines, output=workspace.table("ingested").latest().folder.uri)
+    stages.note("ingest", **lines, output=workspace.table("ingested").version().folder.uri)
 
     split = stages.attempt("transform", lambda: build_split(workspace, raw.accepted, LINE_KEY, raw.origin))
     sets = {name: split.summary[name] for name in ("n_train", "n_test")}

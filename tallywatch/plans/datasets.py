@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.errors import NotFound
-from tallywatch.functions.calendar import hour_number
+from tallywatch.functions.calendar import hour_number, hour_start
 from tallywatch.operators import latest
 from tallywatch.operators.perturb import apply_scenario
 from tallywatch.operators.sampling import exact_share, sample
@@ -93,8 +94,10 @@ def contact_ledger(workspace: Workspace) -> Ledger:
 
 def _in_loads(rows: DataFrame, moment: str, loads: int) -> Iterator[DataFrame]:
     """The rows in consecutive, equally long spans of time."""
-    hour = hour_number(F.col(moment))
-    first, last = (bound or 0 for bound in rows.agg(F.min(hour), F.max(hour)).first())
-    span = math.ceil((last - first + 1) / loads)
-    for start in range(first, first + loads * span, span):
-        yield rows.where(hour.between(start, start + span - 1))
+    time = F.col(moment)
+    bounds = rows.agg(hour_number(F.min(time)), hour_number(F.max(time))).first()
+    first, last = (hour or 0 for hour in bounds)
+    hours = math.ceil((last - first + 1) / loads)
+    cuts = [hour_start(F.lit(first + load * hours)) for load in range(loads + 1)]
+    for start, end in pairwise(cuts):
+        yield rows.where((time >= start) & (time < end))

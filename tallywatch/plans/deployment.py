@@ -11,6 +11,7 @@ from tallywatch.operators import promotion
 from tallywatch.operators.frames import from_records, union
 from tallywatch.operators.latest import latest_rows
 from tallywatch.operators.metrics import is_usable
+from tallywatch.operators.staging import spread
 from tallywatch.plans.preparation import stored_split
 from tallywatch.plans.training import saved_model, train
 from tallywatch.settings import DEFAULTS, Settings
@@ -22,7 +23,7 @@ _REGISTRY_SCHEMA = "model_id bigint, stage string, registered_at timestamp_ntz,
 def batch_scoring(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score every row of the feed with the saved classifier, into the table ``scores``."""
     workspace, roles = Workspace(spark, data_dir, settings), settings.roles
-    scored = saved_model(workspace).score(workspace.read("current_contacts"))
+    scored = saved_model(workspace).score(spread(workspace.read("current_contacts")))
     columns = [roles.key, "received_at", roles.target, "probability", "predicted"]
     return workspace.table("scores").replace(scored.select(*columns))
 
@@ -53,7 +54,7 @@ def train_and_promote(spark: SparkSession, data_dir: str, settings: Settings = D
     log = union([workspace.read("predictions"), *([trials.read()] if trials.exists() else [])])
     defended = log.where((F.col("model_id") == F.lit(champion)) & is_usable("y_true", "y_pred_proba"))
     # Contacts are scored before they are matched, so that only their scores are shuffled.
-    scores = classifier.score(workspace.read("current_contacts"))
+    scores = classifier.score(spread(workspace.read("current_contacts")))
     latest_scores = scores.groupBy(key).agg(F.max_by("probability", "received_at").alias("y_pred_proba"))
     labels = latest_rows(defended.select(key, "scored_at", "y_true"), [key], "scored_at")
     trial = trials.append(labels.join(latest_scores, key).withColumn("model_id", F.lit(model_id).cast("bigint")))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +10,8 @@ from pyspark.sql import functions as F
 from tallywatch.functions.calendar import week_start
 from tallywatch.operators import drift, sketches
 from tallywatch.operators.baselines import RateBaseline
-from tallywatch.operators.frames import common_columns
-from tallywatch.operators.quality import side_by_side
+from tallywatch.operators.comparison import Comparison, as_tests, verdict
 from tallywatch.operators.staging import concurrently
-from tallywatch.roles import Roles
 from tallywatch.settings import DEFAULTS, Settings
 from tallywatch.sources.ledger import Upserts
 from tallywatch.sources.workspace import Workspace
@@ -31,48 +28,42 @@ def drift_all_reports(spark: SparkSession, data_dir: str, settings: Settings = D
     The verdict and an alert for each kind of drift found also go to the run log.
     """
     workspace, rules = Workspace(spark, data_dir, settings), settings.drift
-    reference, current, roles = _aligned(workspace)
-    target = F.col("column_name") == roles.target
-
-    def publish(**reports: Callable[[], DataFrame]) -> dict[str, DataFrame]:
-        return concurrently(spark, lambda name: workspace.report(name, reports[name]()), reports)
-
-    quality = {"data_quality": lambda: side_by_side(reference, current, roles)}
-    columns = publish(
-        data_drift=lambda: drift.column_report(reference, current, roles, rules),
-        **(quality if rules.quality_report else {}),
-    )["data_drift"]
-    verdict = publish(
-        drift_verdict=lambda: drift.verdict(columns, roles.target, rules),
-        target_drift=lambda: columns.where(target),
-        drift_tests=lambda: drift.as_tests(columns, rules),
-    )["drift_verdict"]
-    found = verdict.first()
+    comparison, target = _compare(workspace), settings.roles.target
+    columns = workspace.report("data_drift", comparison.drift(rules))
+    reports = {
+        "drift_verdict": verdict(columns, target, rules),
+        "target_drift": columns.where(F.col("column_name") == target),
+        "drift_tests": as_tests(columns, rules),
+    }
+    if rules.quality_report:
+        reports["data_quality"] = comparison.quality()
+    stored = concurrently(spark, lambda name: workspace.report(name, reports[name]), reports)
+
+    found = stored["drift_verdict"].first()
     alerts = _alerts(found)
     for alert in alerts:
         log.warning("%s", alert)
     workspace.record("drift", **found.asDict(), alerts=alerts)
-    return verdict
+    return stored["drift_verdict"]
 
 
 def data_drift_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report each column's drift, by the test that suits its role, values and sample size."""
     workspace = Workspace(spark, data_dir, settings)
-    return workspace.report("data_drift", drift.column_report(*_aligned(workspace), settings.drift))
+    return workspace.report("data_drift", _compare(workspace).drift(settings.drift))
 
 
 def data_quality_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Profile the reference and the feed side by side."""
     workspace = Workspace(spark, data_dir, settings)
-    return workspace.report("data_quality", side_by_side(*_aligned(workspace)))
+    return workspace.report("data_quality", _compare(workspace).quality())
 
 
 def drift_tests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run pass or fail drift tests on the unlabelled ``test_contacts`` before it is scored."""
     workspace = Workspace(spark, data_dir, settings)
-    judged = drift.column_report(*_aligned(workspace, "test_contacts"), settings.drift)
-    columns = workspace.report("unlabelled_drift", judged)
-    return workspace.report("unlabelled_drift_tests", drift.as_tests(columns, settings.drift))
+    columns = _compare(workspace, "test_contacts").drift(settings.drift)
+    return workspace.report("unlabelled_drift_tests", as_tests(columns, settings.drift))
 
 
 def target_drift_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -87,9 +78,8 @@ def target_drift_report(spark: SparkSession, data_dir: str, settings: Settings =
 def drift_time_windows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report the drift of the feed's last days against the weeks before them."""
     feed = Workspace(spark, data_dir, settings).read("current_contacts")
-    recent = drift.latest_windows(feed, "contacted_at", settings.drift)
-    earlier, latest = (recent.where(F.col("window_name") == w) for w in ("reference", "current"))
-    return drift.column_report(earlier, latest, settings.roles, settings.drift).drop("threshold")
+    recent = drift.latest_windows(feed, "contacted_at", settings.drift, tag="side")
+    return Comparison(recent, settings.roles).drift(settings.drift).drop("threshold")
 
 
 def drift_history_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -128,8 +118,7 @@ def weekly_drift(workspace: Workspace) -> DataFrame:
     """Each week's Kolmogorov-Smirnov statistics, within 0.01, from the stored profiles."""
     reference, by = workspace.table("profiles/reference").read(), ["week_start"]
     days = _daily_profiles(workspace).read().withColumn("week_start", week_start(F.col("day")))
-    weeks = days.groupBy(*by, "feature", "number").agg(F.sum("n").alias("n"))
-    return sketches.compare_profiles(reference, weeks, by).select(
+    return sketches.compare_profiles(reference, days, by).select(
         *by, "feature", "n_reference", "n_current", F.col("ks").alias("statistic")
     )
 
@@ -138,10 +127,8 @@ def _daily_profiles(workspace: Workspace) -> Upserts:
     return Upserts(workspace.table("profiles/daily"), ["day"])
 
 
-def _aligned(
-    workspace: Workspace, name: str = "current_contacts"
-) -> tuple[DataFrame, DataFrame, Roles]:
-    """The reference and a current table, cut to their common columns, and those columns' roles.
+def _compare(workspace: Workspace, name: str = "current_contacts") -> Comparison:
+    """The comparison of a current table with the reference.
 
     If the current table is absent, the stored monitoring batch stands in for it.
     """
@@ -151,14 +138,13 @@ def _aligned(
         current = batch.read()
     else:
         current = workspace.read(name)
-    reference, current = common_columns(reference, current)
-    return reference, current, workspace.settings.roles.fitted_to(reference.schema)
+    return Comparison.of(reference, current, workspace.settings.roles)
 
 
-def _alerts(verdict: Row) -> list[str]:
-    alerts = [f"feature drift: {name}" for name in verdict.drifted_features.split(",") if name]
-    if verdict.data_drift_detected:
-        alerts.append(f"data drift: {verdict.drift_score:.0%} of the columns have moved")
-    if verdict.target_drift_detected:
-        alerts.append(f"target drift: score {verdict.target_drift_score:.4g}")
+def _alerts(found: Row) -> list[str]:
+    alerts = [f"feature drift: {name}" for name in found.drifted_features.split(",") if name]
+    if found.data_drift_detected:
+        alerts.append(f"data drift: {found.drift_score:.0%} of the columns have moved")
+    if found.target_drift_detected:
+        alerts.append(f"target drift: score {found.target_drift_score:.4g}")
     return alerts

@@ -12,7 +12,7 @@ from tallywatch.operators.baselines import CategoryBaseline, NumberBaseline
 from tallywatch.operators.dictionary import Dictionary
 from tallywatch.operators.frames import common_columns, for_each, tagged_union
 from tallywatch.operators.staging import stage
-from tallywatch.operators.tallies import in_value_order
+from tallywatch.operators.tallies import in_value_order, tally
 from tallywatch.operators.two_sample import SIDES
 from tallywatch.roles import Roles
 from tallywatch.settings import DEFAULTS, Settings
@@ -133,7 +133,8 @@ def _sides(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[Data
 
 
 def _joint_codes(reference: DataFrame, current: DataFrame, roles: Roles) -> DataFrame:
-    counts = stage(two_sample.paired_tally(reference, current, categories=roles.text))
+    sides = [tally(rows, texts=roles.text) for rows in (reference, current)]
+    counts = stage(two_sample.paired(*sides, filled=roles.text))
     code = (F.col("place") - 1).alias("entry")
     return in_value_order(counts).select("feature", "text", code, *SIDES)
 

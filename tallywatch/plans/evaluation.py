@@ -88,7 +88,7 @@ def performance_gate(spark: SparkSession, data_dir: str, settings: Settings = DE
 def performance_by_window(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare each model's last days with the weeks before, and alert where it has degraded."""
     workspace, by = Workspace(spark, data_dir, settings), [*MODEL, "window_name"]
-    recent = latest_windows(workspace.read("predictions"), "scored_at", settings.drift)
+    recent = latest_windows(workspace.read("predictions"), "scored_at", settings.drift, "window_name")
     summary = Ranking.of(recent, by, LABEL, SCORE).summary()
     report = summary.select(
         *by,

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywatch.errors import InvalidInput, NotFound
+from tallywatch.errors import InvalidInput
 from tallywatch.functions.draws import Draws
 from tallywatch.functions.text import as_categories
 from tallywatch.operators import encoding, sampling
@@ -127,7 +127,7 @@ def build_split(workspace: Workspace, contacts: DataFrame, key: Sequence[str], o
     settings, roles = workspace.settings, workspace.settings.roles
     table, splitting = _split_table(workspace), settings.splitting
     recipe = repr((origin, settings.seed, splitting.test_share, splitting.stratify, roles))
-    reused = table.exists() and table.latest().details["recipe"] == recipe
+    reused = table.exists() and table.version().details["recipe"] == recipe
     if not reused:
         require_columns(contacts, *key, roles.target)
         enriched = with_many_no(contacts, roles.flags)
@@ -135,7 +135,7 @@ def build_split(workspace: Workspace, contacts: DataFrame, key: Sequence[str], o
         rows = _assign_sets(ordered, Draws(key, settings.seed), settings)
         summary = _summarise(rows, roles.target)
         table.replace(rows, recipe=recipe, key=list(key), target=roles.target, summary=summary)
-    split = Split(table.read(), table.latest(), reused)
+    split = Split(table.read(), table.version(), reused)
     workspace.record("transform", reused=reused, **split.summary)
     return split
 
@@ -145,9 +145,7 @@ def stored_split(workspace: Workspace, version: int | None = None) -> Split:
     table = _split_table(workspace)
     if version is None and not table.exists():
         return _split_training_table(workspace)
-    commit = table.latest() if version is None else table.find(version, whole=True)
-    if commit is None:
-        raise NotFound(f"version {version} of the split is no longer in {table.folder}")
+    commit = table.version(version)
     return Split(table.read_commits([commit]), commit, reused=True)
 
 

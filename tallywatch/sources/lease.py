@@ -42,4 +42,4 @@ def exclusive_run(folder: Location, lease_seconds: float = LEASE_SECONDS) -> Ite
     finally:
         finished.set()
         renewal.join()
-        own.remove_file()
+        own.remove()

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Sequence
-from functools import reduce
-from typing import NamedTuple
+from functools import partial, reduce
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.operators.lookup import Lookup
 from tallywatch.operators.staging import stage
-from tallywatch.sources.tables import Commit, Table
+from tallywatch.sources.tables import REVISION, Commit, Table, newest_revision
 
-COMPACT_AFTER = 32
+COMPACT_AFTER = 16
 _KEY_RANGES = 64
 
 
@@ -29,52 +29,67 @@ class Ledger:
     """A table whose increments are folded together by ``merge`` when it is read.
 
     ``merge`` reduces rows to one per key, and must give the same result on its own output as on
-    the rows behind it, as sums and maxima do. Every so often the increments are compacted.
+    the rows behind it, as sums and maxima do. Whenever ``COMPACT_AFTER`` commits of one size have
+    gathered they become one of the next size, so a row is rewritten only a few times in all.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, table: Table, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame], **details: Any
+    ):
         self.table = table
         self.keys = list(keys)
         self.merge = merge
+        self.details = details
 
     def read(self) -> DataFrame:
         """The merged rows."""
-        return self._merged(self.table.live())
+        commits = self.table.live()
+        rows = self.table.read_commits(commits)
+        return (rows if len(commits) == 1 else self.merge(rows)).drop(REVISION)
 
     def add(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Store an increment, once per ``number``, and read it back."""
-        if len(self.table.live()) >= COMPACT_AFTER:
-            self.compact()
-        return self.table.append(self._increment(rows).sortWithinPartitions(*self.keys), number)
-
-    def compact(self) -> None:
-        """Replace the increments by their merged rows."""
-        if len(commits := self.table.live()) > 1:
-            merged = self._merged(commits).sortWithinPartitions(*self.keys)
-            self.table.replace(merged, commits[-1].number)
+        number = self.table.next_number() if number is None else number
+        recent = self.table.live(before=number)[-COMPACT_AFTER:]
+        if len(recent) == COMPACT_AFTER and len({c.number - c.first for c in recent}) == 1:
+            self.compact(recent)
+            return self.add(rows, number)
+        increment = self._increment(rows, number).sortWithinPartitions(*self.keys)
+        return self.table.append(increment, number, **self.details).drop(REVISION)
+
+    def compact(self, commits: Sequence[Commit] = ()) -> None:
+        """Replace consecutive commits, by default all of them, by their merged rows."""
+        if len(commits := commits or self.table.live()) > 1:
+            merged = self.merge(self.table.read_commits(commits)).sortWithinPartitions(*self.keys)
+            self.table.write(merged, commits[0].first, commits[-1].number, **self.details)
+
+    def matching(self, wanted: DataFrame, before: int) -> DataFrame | None:
+        """The merged rows that some keys had before an increment; None if it is the first.
+
+        ``wanted`` holds leading key columns, the first an integer. Only the stretches of the table
+        that hold those keys are read.
+        """
+        if not (earlier := self.table.live(before)):
+            return None
+        keys = stage(wanted.distinct())
+        nearby = self.table.read_commits(earlier).where(_covering_ranges(keys, self.keys[0]))
+        return self.merge(Lookup(keys, keys.columns).join(nearby, "left_semi"))
 
     def update(self, rows: DataFrame, number: int, scope: Sequence[str]) -> Change:
         """Store increment ``number`` and tell what it did to the groups that it touches.
 
-        ``scope`` names the leading keys that make up a group, the first an integer. Only the
-        stretches of the table that hold those groups are read. Doing the same update again, as a
+        ``scope`` names the leading keys that make up a group. Doing the same update again, as a
         restarted stream does, gives the same answer.
         """
         added = self.add(rows, number)
-        if not (earlier := self.table.live(before=number)):
+        if (known := self.matching(added.select(*scope), number)) is None:
             return Change(added.limit(0), added)
-        groups = stage(added.select(*scope).distinct())
-        nearby = self.table.read_commits(earlier).where(covering_ranges(groups, scope[0]))
-        before = stage(self.merge(Lookup(groups, scope).join(nearby, "left_semi")))
+        before = stage(known)
         return Change(before, stage(self.merge(before.unionByName(added))))
 
-    def _increment(self, rows: DataFrame) -> DataFrame:
+    def _increment(self, rows: DataFrame, number: int) -> DataFrame:
         return self.merge(rows)
 
-    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
-        rows = self.table.read_commits(commits)
-        return rows if len(commits) == 1 else self.merge(rows)
-
 
 class Counts(Ledger):
     """A ledger in which every column but the keys adds up."""
@@ -91,26 +106,13 @@ class Upserts(Ledger):
     """A ledger in which the rows added last for a key replace all its earlier ones."""
 
     def __init__(self, table: Table, keys: Sequence[str]):
-        super().__init__(table, keys, self._newest)
-
-    def read(self) -> DataFrame:
-        """Each key's newest rows."""
-        return super().read().drop("_revision")
-
-    def add(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Insert or replace the rows of some keys, once per ``number``, and read them back."""
-        return super().add(rows, number).drop("_revision")
-
-    def _increment(self, rows: DataFrame) -> DataFrame:
-        revision = max((commit.number + 1 for commit in self.table.live()), default=0)
-        return rows.withColumn("_revision", F.lit(revision).cast("bigint"))
+        super().__init__(table, keys, partial(newest_revision, keys=keys), upsert_keys=list(keys))
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_revision")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+    def _increment(self, rows: DataFrame, number: int) -> DataFrame:
+        return rows.withColumn(REVISION, F.lit(number).cast("bigint"))
 
 
-def covering_ranges(keys: DataFrame, column: str) -> Column:
+def _covering_ranges(keys: DataFrame, column: str) -> Column:
     """A condition of a few ranges that hold all the keys, by which Parquet can skip the rest."""
     key = F.col(column)
     low, high = keys.agg(F.min(key), F.max(key)).first()

@@ -86,9 +86,9 @@ class Temporary(Location):
     def __init__(self, folder: Location):
         super().__init__(folder.spark, f"{folder}/{uuid.uuid4().hex}")
 
-    def remove_file(self) -> None:
-        """Remove the entry, if it is a file."""
-        self._file_system.delete(self._path, False)
+    def remove(self) -> None:
+        """Remove the entry."""
+        self._file_system.delete(self._path, True)
 
     def remove_on_exit(self) -> None:
         """Have the entry removed when the Spark application ends."""

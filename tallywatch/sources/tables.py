@@ -8,6 +8,7 @@ it, and nothing is ever deleted or overwritten.
 from __future__ import annotations
 
 import json
+import math
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -15,23 +16,25 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywatch.errors import NotFound
+from tallywatch.errors import InvalidInput, NotFound
 from tallywatch.sources.locations import Location
 
-_COMMIT_NAME = re.compile(r"(\d+)-(part|whole)-[0-9a-f]+")
+REVISION = "_revision"
+_COMMIT_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
 _DETAILS = "_details.json"
 _SEAL = "_SEALED"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One write. A ``whole`` commit supersedes the earlier ones; any other adds to them."""
+    """One write. It stands for the writes numbered ``first`` to ``number``, and supersedes them."""
 
+    first: int
     number: int
-    whole: bool
     folder: Location
 
     @cached_property
@@ -54,48 +57,40 @@ class Commits:
         """Whether anything was ever written in full."""
         return bool(self.live())
 
-    def live(self, before: int | None = None) -> list[Commit]:
+    def live(self, before: float = math.inf) -> list[Commit]:
         """The commits that make up the content, now or before a commit number; oldest first."""
+        found = [
+            Commit(int(match[1]), int(match[2]), child)
+            for child in self.folder.children()
+            if (match := _COMMIT_NAME.fullmatch(child.name))
+        ]
         live = []
-        for commit in self._newest_first():
-            if (before is None or commit.number < before) and commit.is_sealed():
+        for commit in sorted(found, key=lambda commit: (-commit.number, commit.first)):
+            if commit.number < before and commit.is_sealed():
                 live.append(commit)
-                if commit.whole:
-                    break
+                before = commit.first
         return live[::-1]
 
-    def latest(self) -> Commit:
-        """The newest finished commit."""
-        if not (live := self.live()):
-            raise NotFound(f"nothing complete is stored in {self.folder}")
+    def version(self, number: int | None = None) -> Commit:
+        """The finished commit of that number, by default the newest."""
+        live = self.live() if number is None else self.live(before=number + 1)
+        if not live or number not in (None, live[-1].number):
+            raise NotFound(f"version {number or 0} is not stored in {self.folder}")
         return live[-1]
 
-    def find(self, number: int, whole: bool) -> Commit | None:
-        """The finished commit of that number and kind, superseded or not."""
-        wanted = (c for c in self._newest_first() if (c.number, c.whole) == (number, whole))
-        return next((commit for commit in wanted if commit.is_sealed()), None)
+    def next_number(self) -> int:
+        """The number that follows the newest finished commit's."""
+        return max((commit.number + 1 for commit in self.live()), default=0)
 
     def commit(
-        self,
-        write: Callable[[Location], dict[str, Any]],
-        whole: bool = True,
-        number: int | None = None,
+        self, write: Callable[[Location], dict[str, Any]], first: int = 0, number: int | None = None
     ) -> Commit:
         """Let ``write`` fill a new folder, record the details it returns and seal the folder."""
-        if number is None:
-            number = max((commit.number for commit in self._newest_first()), default=-1) + 1
-        folder = self.folder / f"{number:08d}-{'whole' if whole else 'part'}-{uuid.uuid4().hex[:8]}"
+        number = self.next_number() if number is None else number
+        folder = self.folder / f"{first:08d}-{number:08d}-{uuid.uuid4().hex[:8]}"
         (folder / _DETAILS).write_text(json.dumps(write(folder)))
         (folder / _SEAL).write_text("")
-        return Commit(number, whole, folder)
-
-    def _newest_first(self) -> list[Commit]:
-        found = [
-            Commit(int(match[1]), match[2] == "whole", child)
-            for child in self.folder.children()
-            if (match := _COMMIT_NAME.fullmatch(child.name))
-        ]
-        return sorted(found, key=lambda commit: (commit.number, commit.whole), reverse=True)
+        return Commit(first, number, folder)
 
 
 class Table(Commits):
@@ -106,17 +101,35 @@ class Table(Commits):
         self.partition_by = list(partition_by)
 
     def read(self) -> DataFrame:
-        """The table's rows."""
-        return self.read_commits(self.live())
-
-    def replace(self, rows: DataFrame, number: int | None = None, **details: Any) -> DataFrame:
+        """The table's rows. Of rows that were upserted, those are each key's newest."""
+        commits = self.live()
+        rows = self.read_commits(commits)
+        if len(commits) > 1 and (keys := commits[-1].details.get("upsert_keys")):
+            rows = newest_revision(rows, keys)
+        return rows.drop(REVISION)
+
+    def replace(self, rows: DataFrame, **details: Any) -> DataFrame:
         """Make the rows the table's whole content, and read them back."""
-        return self.read_commits([self._write(rows, True, number, details)])
+        return self.write(rows, 0, self.next_number(), **details)
+
+    def append(self, rows: DataFrame, number: int | None = None, **details: Any) -> DataFrame:
+        """Add the rows and read them back. Repeating the last ``number`` adds nothing."""
+        following = self.next_number()
+        number = following if number is None else number
+        if number == following - 1:
+            return self.read_commits([self.version()])
+        if number < following:
+            raise InvalidInput(f"{self.folder} is already past write {number}; was a checkpoint lost?")
+        return self.write(rows, number, number, **details)
+
+    def write(self, rows: DataFrame, first: int, number: int, **details: Any) -> DataFrame:
+        """Commit the rows as the writes ``first`` to ``number``, and read them back."""
+
+        def fill(folder: Location) -> dict[str, Any]:
+            rows.write.parquet(folder.uri, partitionBy=self.partition_by or None)
+            return {"schema": rows.schema.jsonValue(), "partition_by": self.partition_by, **details}
 
-    def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Add the rows and read them back. A ``number`` already added is not added again."""
-        done = None if number is None else self.find(number, whole=False)
-        return self.read_commits([done or self._write(rows, False, number, {})])
+        return self.read_commits([self.commit(fill, first, number)])
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of some of the table's commits."""
@@ -131,11 +144,8 @@ class Table(Commits):
         # Spark discovers partitions under one root folder at a time.
         return reduce(DataFrame.unionByName, map(reader.parquet, folders)).select(*schema.names)
 
-    def _write(
-        self, rows: DataFrame, whole: bool, number: int | None, details: dict[str, Any]
-    ) -> Commit:
-        def write(folder: Location) -> dict[str, Any]:
-            rows.write.parquet(folder.uri, partitionBy=self.partition_by or None)
-            return {"schema": rows.schema.jsonValue(), "partition_by": self.partition_by, **details}
 
-        return self.commit(write, whole, number)
+def newest_revision(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, the rows with its highest ``REVISION``."""
+    age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(REVISION)))
+    return rows.withColumn("_age", age).where("_age = 1").drop("_age")

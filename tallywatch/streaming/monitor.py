@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from tallywatch.operators.staging import staging_scope
 from tallywatch.sources.ledger import Counts, Upserts
 from tallywatch.sources.tables import Table
 from tallywatch.sources.workspace import Workspace
@@ -38,7 +39,7 @@ class StreamJob:
         """Pass each micro-batch and its number to ``handle``, from where the last run stopped."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
-            stream.writeStream.foreachBatch(handle)
+            stream.writeStream.foreachBatch(staging_scope()(handle))
             .outputMode(mode)
             .option("checkpointLocation", (self.folder / "checkpoint").uri)
             .trigger(**trigger)

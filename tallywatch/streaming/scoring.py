@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.model.classifier import SavedClassifier, load
+from tallywatch.operators.staging import spread
 from tallywatch.plans.training import model_store, saved_model
 from tallywatch.settings import DEFAULTS, Settings
-from tallywatch.sources.ledger import covering_ranges
+from tallywatch.sources.ledger import Ledger
 from tallywatch.sources.tables import Commits
 from tallywatch.sources.workspace import Workspace
 from tallywatch.streaming.monitor import StreamJob
@@ -20,15 +21,15 @@ def stream_scoring(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """
     workspace, roles = Workspace(spark, data_dir, settings), settings.roles
     job, delivery = StreamJob(workspace, "scoring"), [roles.key, "received_at"]
-    classifier, scores = _pinned_model(workspace, job), job.table("scores")
+    classifier = _pinned_model(workspace, job)
+    scores = Ledger(job.table("scores"), delivery, merge=lambda distinct: distinct)
 
     def handle(batch: DataFrame, number: int) -> None:
-        scored = classifier.score(batch).select(*delivery, roles.target, "probability", "predicted")
-        fresh = scored.dropDuplicates(delivery)
-        if earlier := scores.live(before=number):
-            nearby = scores.read_commits(earlier).where(covering_ranges(batch, roles.key))
-            fresh = fresh.join(nearby, delivery, "left_anti")
-        scores.append(fresh.sortWithinPartitions(*delivery), number)
+        scored = classifier.score(spread(batch))
+        fresh = scored.select(*delivery, roles.target, "probability", "predicted").dropDuplicates(delivery)
+        if (seen := scores.matching(batch.select(*delivery), before=number)) is not None:
+            fresh = fresh.join(seen, delivery, "left_anti")
+        scores.add(fresh, number)
 
     job.run(workspace.stream("current_contacts", [*delivery, *roles.record]), handle)
     return scores.read()
@@ -38,7 +39,7 @@ def _pinned_model(workspace: Workspace, job: StreamJob) -> SavedClassifier:
     """The model that the stream began with. A resumed stream does not switch to a newer one."""
     pin = Commits(job.folder / "model_version")
     if pin.exists():
-        return load(model_store(workspace), pin.latest().details["version"])
+        return load(model_store(workspace), pin.version().details["version"])
     classifier = saved_model(workspace)
     pin.commit(lambda _: {"version": classifier.commit.number})
     return classifier

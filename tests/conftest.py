@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tallywatch import Settings
 from tallywatch.operators.staging import BROADCAST_BYTES, ROWS_PER_TASK
+from tallywatch.session import session_builder
 from tests import made_up
 
 
@@ -17,11 +18,12 @@ from tests import made_up
 def spark() -> SparkSession:
     """A local session. Its time zone has daylight saving time, which no result may depend on."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tallywatch tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Santiago")
         .config("spark.driver.memory", "4g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -48,7 +48,7 @@ def test_merging_ignores_cuts_order_repeats_and_stops(spark, awkward_dir, tmp_pa
     size = stored.read().count()
 
     def stop_before_sealing(table, write, *_):
-        write(table.folder / "00000001-part-0")
+        write(table.folder / "00000001-00000001-0")
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywatch.errors import InvalidInput, NotFound, RunInProgress
-from tallywatch.operators.staging import stage
+from tallywatch.operators.staging import stage, staging_scope
 from tallywatch.sources import ledger
 from tallywatch.sources.lease import exclusive_run
 from tallywatch.sources.ledger import Counts, Upserts
@@ -64,14 +64,16 @@ def test_partitioned_and_empty_commits_keep_the_schema(spark, folder):
 def test_counts_add_up_once_across_replays_and_compactions(spark, folder, monkeypatch):
     monkeypatch.setattr(ledger, "COMPACT_AFTER", 2)
     counts = Counts(Table(folder / "counts"), ["key"])
-    for number in range(3):
+    for number in range(5):
         batch = frame(spark, key=[-(2**63), -(2**63), 2**63 - 1 - number], n=[1, 1, 5])
         for _ in range(2):
             before, after = counts.update(batch, number, ["key"])
             assert rows_of(before) == [(-(2**63), 2 * number)][:number]
             assert rows_of(after) == [(-(2**63), 2 * number + 2), (2**63 - 1 - number, 5)]
-    assert [row[1] for row in rows_of(counts.read())] == [6, 5, 5, 5]
-    assert len(counts.table.live()) <= 2
+    assert [row[1] for row in rows_of(counts.read())] == [10, 5, 5, 5, 5, 5]
+    assert [(commit.first, commit.number) for commit in counts.table.live()] == [(0, 3), (4, 4)]
+    with pytest.raises(InvalidInput, match="checkpoint"):
+        counts.add(batch, 0)
 
 
 def test_upserts_replace_all_rows_of_a_key(spark, folder):
@@ -81,10 +83,15 @@ def test_upserts_replace_all_rows_of_a_key(spark, folder):
     upserts.compact()
     upserts.add(frame(spark, key=[3, 3], value=["f", "g"]))
     assert rows_of(upserts.read()) == [(1, "d"), (2, "c"), (3, "f"), (3, "g")]
+    assert rows_of(read_table(folder / "latest")) == rows_of(upserts.read())
 
 
-def test_staged_rows_lie_in_the_shared_folder(spark):
-    assert all(shared_folder(spark).uri in file for file in stage(spark.range(3)).inputFiles())
+def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):
+    with staging_scope():
+        passing = stage(spark.range(3)).inputFiles()[0]
+    lasting = stage(spark.range(3)).inputFiles()[0]
+    assert shared_folder(spark).uri in lasting and Location(spark, lasting).exists()
+    assert not Location(spark, passing).exists()
 
 
 def test_one_run_at_a_time_for_as_long_as_it_lives(folder):
