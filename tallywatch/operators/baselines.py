@@ -15,7 +15,7 @@ from tallywatch.functions.arithmetic import ratio, total
 from tallywatch.functions.distances import divergence_term, in_deviations, jensen_shannon_distance
 from tallywatch.functions.text import as_categories
 from tallywatch.operators.lookup import Lookup
-from tallywatch.operators.ordered import Steps, running_totals
+from tallywatch.operators.ordered import running_totals, steps_in_force
 from tallywatch.operators.staging import stage
 from tallywatch.operators.tallies import has_value, mass, tally
 from tallywatch.operators.two_sample import rate_counts, with_rate_test
@@ -87,8 +87,7 @@ class NumberBaseline:
             F.max("number").alias("reference_max"),
             F.sqrt(F.sum(F.col("n") * off_mean * off_mean) / F.sum("n")).alias("deviation"),
         )
-        steps = curves.select("feature", "number", "share_below", "share_upto", "moment_upto")
-        self.steps = Steps(steps, ["feature"])
+        self.steps = curves.select("feature", "number", "share_below", "share_upto", "moment_upto")
 
     def count(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Each group's tally of the features, without nulls."""
@@ -100,40 +99,18 @@ class NumberBaseline:
         Let D(x) be the signed area up to x between the reference's curve and the group's. The
         distance is D's total rise and fall, and D turns only where the curves cross: it peaks
         where a step of the group overtakes the reference, and bottoms out where the reference
-        catches up. Each of the group's values needs two look-ups to tell whether either happens.
+        catches up. So the reference is looked up at the group's values, and at those few crossings.
         """
         groups = [*by, "feature"]
-        value, below, upto = F.col("number"), F.col("share_below"), F.col("share_upto")
-        curves = _distribution(counts, groups)
-        curves = self.steps.as_of(curves, value, start=value, name="at_value")
-        curves = self.steps.as_of(curves, -below, start=-upto, name="at_level")
-
-        def reference_at_value(field: str) -> Column:
-            return F.coalesce(f"at_value.{field}", F.lit(0.0))
-
-        def signed_area(x: Column, share: Column, moment: Column) -> Column:
-            return x * (share - below) - (moment - F.col("moment_below"))
-
-        reference_upto = reference_at_value("share_upto")
-        reference_below = F.when(
-            F.col("at_value.number") == value, F.col("at_value.share_below")
-        ).otherwise(reference_upto)
-        peak = F.when(
-            (below <= reference_upto) & (reference_upto < upto),
-            signed_area(value, reference_upto, reference_at_value("moment_upto")),
-        )
-        caught_up_at = F.col("at_level.number")
-        trough = F.when(
-            (F.col("number_before") < caught_up_at) & (caught_up_at <= value),
-            signed_area(caught_up_at, F.col("at_level.share_upto"), F.col("at_level.moment_upto")),
-        )
-        widest_gap = F.greatest(F.abs(reference_upto - upto), F.abs(reference_below - below))
-        turns = curves.groupBy(*groups).agg(
-            F.sum("n").alias("n_values"),
-            F.max(widest_gap).alias("ks"),
-            (2 * (total(peak) - total(trough))).alias("swings"),
-            F.max("mean").alias("mean"),
-            F.max("number").alias("max"),
+        stretches = stage(self._stretches(counts, groups))
+        crossings = stretches.where(F.col("at").isNotNull())
+        by_level = self.steps.withColumn("at", -F.col("share_upto"))
+        caught_up = Lookup(steps_in_force(crossings, by_level, ["feature"]), ["feature", "at"])
+        trough = _signed_area(F.col("step.number"), "step", -F.col("at"), F.col("moment"))
+        turns = caught_up.join(stretches).groupBy(*groups).agg(
+            F.sum("n_values").alias("n_values"),
+            (2 * (total("peaks") - total(trough))).alias("swings"),
+            *[F.max(name).alias(name) for name in ("ks", "mean", "max")],
         )
         # D ends at the difference of the means, falling if the reference has the longer tail.
         end = F.col("mean") - F.col("reference_mean")
@@ -146,6 +123,44 @@ class NumberBaseline:
             distance.alias("normed_distance"),
         )
 
+    def _stretches(self, counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+        """Sum up each group's values, keeping apart those before which the reference catches up.
+
+        For these, ``at`` is minus the share that is caught up with, and ``moment`` the group's.
+        """
+        value, below, upto = F.col("number"), F.col("share_below"), F.col("share_upto")
+        found = steps_in_force(
+            counts.withColumn("at", value), self.steps.withColumn("at", value), ["feature"]
+        )
+        by_value, curves = Lookup(found, ["feature", "at"]), _distribution(counts, groups)
+        for name, at in ("here", value), ("previous", F.col("number_before")):
+            curves = by_value.join(curves.withColumn("at", at)).withColumnRenamed("step", name)
+
+        reference_upto = _field("here", "share_upto")
+        reference_below = F.when(F.col("here.number") == value, F.col("here.share_below")).otherwise(reference_upto)
+        overtakes = (below <= reference_upto) & (reference_upto < upto)
+        is_caught = (_field("previous", "share_upto") < below) & (below <= reference_upto)
+        peak = _signed_area(value, "here", below, F.col("moment_below"))
+        widest_gap = F.greatest(F.abs(reference_upto - upto), F.abs(reference_below - below))
+        return curves.groupBy(*groups, F.when(is_caught, -below).alias("at")).agg(
+            F.sum("n").alias("n_values"),
+            F.max(widest_gap).alias("ks"),
+            F.sum(F.when(overtakes, peak)).alias("peaks"),
+            F.max("moment_below").alias("moment"),
+            F.max("mean").alias("mean"),
+            F.max("number").alias("max"),
+        )
+
+
+def _field(step: str, name: str) -> Column:
+    """A share or moment of a step of the reference; 0 before its first step."""
+    return F.coalesce(f"{step}.{name}", F.lit(0.0))
+
+
+def _signed_area(x: Column, step: str, share: Column, moment: Column) -> Column:
+    """The area up to x under the reference's curve, at that step, less that under a group's."""
+    return x * (_field(step, "share_upto") - share) - (_field(step, "moment_upto") - moment)
+
 
 def _distribution(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The empirical distribution function just below and at each value of a staged tally.

@@ -1,4 +1,4 @@
-"""Exact running totals and as-of joins that never leave a large group to one task."""
+"""Exact running totals and as-of look-ups that never leave a large group to one task."""
 
 from __future__ import annotations
 
@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallywatch.functions.evaluation import once
+from tallywatch.functions.constants import constant
 from tallywatch.operators.frames import union
-from tallywatch.operators.lookup import measure
 from tallywatch.operators.staging import rows_per_task, stage
 
 MAX_SLICES = 8192
@@ -42,7 +41,7 @@ def running_totals(
 
     sliced = _with_slice(rows, [*groups, *order], edges)
     cell = [*groups, "_slice"]
-    carry = _carry(sliced, groups, order, sums, carried)
+    carry = _carry(sliced, groups, sums, carried)
     local = bounded_running_totals(sliced, cell, order, sums, carried)
     corrected = {}
     for name in sums:
@@ -76,44 +75,18 @@ def bounded_running_totals(
     )
 
 
-class Steps:
-    """A staged table of step functions, one per group, to look values up in."""
-
-    def __init__(self, table: DataFrame, groups: Sequence[str]):
-        self.table = table
-        self.groups = list(groups)
-        self.size = measure(table)
-
-    def as_of(self, rows: DataFrame, probe: Column, start: Column, name: str) -> DataFrame:
-        """Add the struct ``name``: the step of the row's group in force at its ``probe`` value.
-
-        That is the step with the greatest ``start`` not above the probe, or null without one.
-        Small steps are broadcast as sorted arrays and searched in place. Large ones are sorted
-        in among the rows.
-        """
-        fields = [column for column in self.table.columns if column not in self.groups]
-        steps = self.table.select(*self.groups, F.struct(start.alias("start"), *fields).alias(name))
-        if self.size.broadcastable:
-            return self._search(rows, probe, steps, name)
-        return self._merge(rows, probe, steps, name)
-
-    def _search(self, rows: DataFrame, probe: Column, steps: DataFrame, name: str) -> DataFrame:
-        packed = steps.groupBy(*self.groups).agg(F.sort_array(F.collect_list(name)).alias("_steps"))
-        joined = rows.withColumn("_probe", probe).join(F.broadcast(packed), self.groups, "left")
-        searched = _bisect(
-            joined, lambda i: F.get("_steps", i)["start"] <= F.col("_probe"), self.size.rows, "_at"
-        )
-        return searched.select(*rows.columns, once(F.get("_steps", F.col("_at") - 1)).alias(name))
-
-    def _merge(self, rows: DataFrame, probe: Column, steps: DataFrame, name: str) -> DataFrame:
-        # Steps have a null tie-break and so sort first. Rows have a hash, which lets the many rows
-        # that may probe one value fall into different slices.
-        probes = rows.withColumns({"_probe": probe, "_tie": F.xxhash64(*rows.columns)})
-        merged = stage(union([probes, steps.withColumn("_probe", F.col(name)["start"])]))
-        filled = running_totals(merged, self.groups, ["_probe", "_tie"], carried=[name])
-        return filled.where(F.col("_tie").isNotNull()).select(
-            *rows.columns, F.col(f"{name}_before").alias(name)
-        )
+def steps_in_force(probes: DataFrame, steps: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """An as-of look-up: the ``step`` in force at each distinct ``at`` of each group of the probes.
+
+    That is the group's row of ``steps`` with the greatest ``at`` not above the probe's, as a
+    struct, or null without one. Probes are made distinct and sorted in among the steps, so the work
+    is their sum, not their product. The result is staged, for joining rows to.
+    """
+    step = F.struct("at", *steps.drop(*groups, "at").columns)
+    distinct = probes.select(*groups, "at").distinct().withColumn("_is_probe", F.lit(True))
+    merged = stage(union([distinct, steps.select(*groups, "at", step.alias("step"))]))
+    filled = running_totals(merged, groups, ["at", "_is_probe"], carried=["step"])
+    return stage(filled.where("_is_probe").select(*groups, "at", F.col("step_before").alias("step")))
 
 
 def _edges(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> list[str]:
@@ -140,17 +113,12 @@ def _with_slice(rows: DataFrame, columns: Sequence[str], edges: Sequence[str]) -
     cuts them at the same places.
     """
     points = F.from_json(F.lit(f"[{','.join(edges)}]"), ArrayType(rows.select(*columns).schema))
-    pointed = rows.withColumn("_point", F.struct(*columns))
-    sliced = _bisect(pointed, lambda i: F.get(points, i) <= F.col("_point"), len(edges), "_slice")
-    return sliced.drop("_point")
+    reached = _bisect(lambda i: F.get(points, i) <= F.struct(*columns), len(edges))
+    return rows.withColumn("_slice", reached)
 
 
 def _carry(
-    sliced: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[str],
-    sums: Sequence[str],
-    carried: Sequence[str],
+    sliced: DataFrame, groups: Sequence[str], sums: Sequence[str], carried: Sequence[str]
 ) -> DataFrame:
     """What each slice of a group inherits from the others.
 
@@ -170,14 +138,9 @@ def _carry(
     ).where("_cells > 1")
 
 
-def _bisect(rows: DataFrame, passed: Callable[[Column], Column], length: int, name: str) -> DataFrame:
-    """Add ``name``: for how many leading indexes of a sorted array ``passed`` is true.
-
-    The binary search is unrolled into one projection per level, so it stays in generated code.
-    """
-    rows = rows.withColumn(name, F.lit(0))
-    at = F.col(name)
-    for level in reversed(range(length.bit_length())):
-        stride = 2**level
-        rows = rows.withColumn(name, F.when(passed(at + (stride - 1)), at + stride).otherwise(at))
-    return rows
+def _bisect(passed: Callable[[Column], Column], length: int) -> Column:
+    """For how many leading indexes of a sorted array ``passed`` is true, by binary search."""
+    strides = constant([2**level for level in reversed(range(length.bit_length()))], "array<int>")
+    return F.aggregate(
+        strides, F.lit(0), lambda at, stride: F.when(passed(at + stride - 1), at + stride).otherwise(at)
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallywatch.operators.baselines import NumberBaseline
 from tallywatch.operators.dictionary import Dictionary
 from tallywatch.operators.lookup import Lookup, measure
-from tallywatch.operators.ordered import Steps, running_totals
+from tallywatch.operators.ordered import running_totals, steps_in_force
 from tallywatch.operators.staging import BROADCAST_BYTES, ROWS_PER_TASK, stage
 from tests import brute_force
 from tests.comparing import assert_same_rows
@@ -83,13 +83,12 @@ def test_a_few_long_rows_are_too_large_to_broadcast(spark):
     assert measure(frame(session, text=["long" * 100] * 3)) == (3, False)
 
 
-def test_as_of_finds_the_step_in_force(either):
-    steps = Steps(frame(either, group=["a", "a", "a", "b"], at=[10, 20, 30, 0]), ["group"])
-    probes = [("a", 9), ("a", 10), ("a", 29), ("a", 99), ("c", 50), *[("a", 20)] * 99]
-    groups, xs = map(list, zip(*probes))
-    rows = frame(either, group=groups, x=xs, serial=list(range(len(xs))))
-    found = steps.as_of(rows, F.col("x"), F.col("at"), "step").orderBy("serial").select("step.at")
-    assert [row.at for row in found.collect()] == [None, 10, 20, 30, None, *[20] * 99]
+def test_each_probe_finds_the_step_in_force(either):
+    steps = frame(either, group=["a", "a", "a", "b"], at=[10, 20, 300, 0], name=list("xyzw"))
+    probes = frame(either, group=["a"] * 800 + ["c"], at=[*range(400), *range(400), 50])
+    found = steps_in_force(probes, steps, ["group"]).orderBy("group", "at").select("step.name")
+    expected = [None] * 10 + ["x"] * 10 + ["y"] * 280 + ["z"] * 100 + [None]
+    assert [row.name for row in found.collect()] == expected
 
 
 def test_dictionary_keeps_null_empty_and_look_alike_values_apart(either):
