@@ -29,7 +29,7 @@ def split_fields(line: Column) -> Column:
 
 
 def typed_value(field: Column, data_type: str) -> Column:
-    """The field as a value of the type; null if it is empty or not one. Integers are plain digits."""
+    """The field as a value of the type, or null if it is empty or no such value."""
     well_formed = field.rlike(_INTEGER) if data_type in INTEGER_TYPES else field != ""
     return F.when(well_formed, field.try_cast(data_type))
 

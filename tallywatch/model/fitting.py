@@ -157,7 +157,7 @@ def _fixed_layout(matrix: DataFrame, size: int) -> DataFrame:
 
 
 def _leaf_log_odds(trees: GBTClassificationModel) -> list[list[float]]:
-    """What each leaf adds to the log odds, by tree and in the order in which leaves are numbered."""
+    """What each leaf adds to the log odds, by tree and leaf number."""
     listings = re.split(r"Tree \d+ \(weight", trees.toDebugString)[1:]
     return [
         [2 * weight * float(value) for value in re.findall(r"Predict: (\S+)", listing)]

@@ -137,7 +137,8 @@ class NumberBaseline:
             curves = by_value.join(curves.withColumn("at", at)).withColumnRenamed("step", name)
 
         reference_upto = _field("here", "share_upto")
-        reference_below = F.when(F.col("here.number") == value, F.col("here.share_below")).otherwise(reference_upto)
+        is_shared = F.col("here.number") == value
+        reference_below = F.when(is_shared, F.col("here.share_below")).otherwise(reference_upto)
         overtakes = (below <= reference_upto) & (reference_upto < upto)
         is_caught = (_field("previous", "share_upto") < below) & (below <= reference_upto)
         peak = _signed_area(value, "here", below, F.col("moment_below"))

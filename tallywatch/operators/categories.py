@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.text import as_text
@@ -61,11 +61,11 @@ def crosstabs(rows: DataFrame, pairs: Sequence[Sequence[str]]) -> DataFrame:
     pair = ["row_feature", "column_feature"]
     cell = [*pair, "row_category", "column_category"]
 
-    def cell_of(first: str, second: str):
-        parts = F.lit(first), F.lit(second), as_text(rows.schema, first), as_text(rows.schema, second)
+    def cell_of(names: Sequence[str]) -> Column:
+        parts = [*map(F.lit, names), *[as_text(rows.schema, name) for name in names]]
         return F.struct(*[part.alias(name) for part, name in zip(parts, cell)])
 
-    cells = rows.select(F.inline(F.array(*[cell_of(*names) for names in pairs]))).dropna()
+    cells = rows.select(F.inline(F.array(*map(cell_of, pairs)))).dropna()
     filled = stage(cells.groupBy(*cell).agg(F.count("*").alias("n_rows")))
     lines = filled.groupBy(*pair, "row_category").agg(F.sum("n_rows").alias("line_total"))
     columns = filled.select(*pair, "column_category").distinct()
@@ -87,7 +87,8 @@ def _grid(lines: DataFrame, columns: DataFrame, pair: list[str]) -> DataFrame:
     every_strip = F.explode(F.sequence(F.lit(0), F.lit(strips - 1)))
 
     def tiled(axis: DataFrame, category: str, own: str, other: str) -> DataFrame:
-        return axis.withColumn(own, F.pmod(F.hash(category), F.lit(strips))).withColumn(other, every_strip)
+        strip = F.pmod(F.hash(category), F.lit(strips))
+        return axis.withColumn(own, strip).withColumn(other, every_strip)
 
     across = tiled(lines, "row_category", "_down", "_across")
     down = tiled(columns, "column_category", "_across", "_down")

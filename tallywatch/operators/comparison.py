@@ -56,19 +56,20 @@ class Comparison:
         continuous = feature.isin(list(roles.numerical)) & (distinct > rules.max_discrete_values)
         if reference_rows > rules.max_rows_for_tests:
             name = F.when(continuous, "wasserstein").otherwise("jensen_shannon")
-            score = F.when(continuous, F.col("normed_wasserstein")).otherwise(F.col("jensen_shannon"))
+            if_continuous, if_discrete = F.col("normed_wasserstein"), F.col("jensen_shannon")
             threshold = F.lit(rules.distance)
             drifted = F.col("score") >= F.col("threshold")
         else:
             # With two values the chi-square test is the two-proportion z test.
             name = F.when(continuous, "ks").when(distinct <= 2, "z").otherwise("chi2")
-            score = F.when(continuous, ks_p_value()).otherwise(chi2_p_value())
-            threshold = F.when(feature == roles.target, rules.target_p_value).otherwise(rules.p_value)
+            if_continuous, if_discrete = ks_p_value(), chi2_p_value()
+            is_target = feature == roles.target
+            threshold = F.when(is_target, rules.target_p_value).otherwise(rules.p_value)
             drifted = F.col("score") < F.col("threshold")
         scored = completed(statistics, ["n_distinct"], feature=self.columns).select(
             feature.alias("column_name"),
             name.alias("test_name"),
-            score.alias("score"),
+            F.when(continuous, if_continuous).otherwise(if_discrete).alias("score"),
             threshold.alias("threshold"),
         )
         return scored.withColumn("drifted", holds(drifted))
@@ -98,7 +99,10 @@ class Comparison:
 def as_tests(report: DataFrame, rules: Drift) -> DataFrame:
     """A drift report as pass or fail tests, with one more for the table as a whole."""
     column = F.struct(
-        F.col("column_name").alias("subject"), "test_name", "score", (~F.col("drifted")).alias("passed")
+        F.col("column_name").alias("subject"),
+        "test_name",
+        "score",
+        (~F.col("drifted")).alias("passed"),
     )
     whole = F.struct(
         F.lit("dataset").alias("subject"),

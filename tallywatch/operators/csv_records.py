@@ -12,7 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.constants import translate
-from tallywatch.functions.csv_fields import WIDENING_TYPES, narrowest_type, split_fields, typed_value
+from tallywatch.functions.csv_fields import (
+    WIDENING_TYPES,
+    narrowest_type,
+    split_fields,
+    typed_value,
+)
 from tallywatch.functions.evaluation import once
 from tallywatch.operators.features import many_no
 from tallywatch.operators.lookup import Lookup

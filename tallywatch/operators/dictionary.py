@@ -50,7 +50,8 @@ class Dictionary:
                 known = {row[key_type]: row.entry for row in inline if row[key_type] is not None}
                 entry = translate(key, known, key_type, entry_type)
             if for_null := [row.entry for row in inline if row.text is None]:
-                entry = F.when(key.isNull(), constant(for_null, f"array<{entry_type}>")[0]).otherwise(entry)
+                null_entry = constant(for_null, f"array<{entry_type}>")[0]
+                entry = F.when(key.isNull(), null_entry).otherwise(entry)
             found.append(entry.alias(feature + suffix))
         return joined.select(*rows.columns, *found)
 
@@ -65,7 +66,9 @@ class Dictionary:
     def _long_parts(self) -> dict[str, Size]:
         """The size of each feature's part that is too long for a literal."""
         limit = broadcast_bytes(self.entries.sparkSession)
-        parts = self.entries.groupBy("feature").agg(F.count("*"), uncompressed_bytes(self.entries.schema))
+        parts = self.entries.groupBy("feature").agg(
+            F.count("*"), uncompressed_bytes(self.entries.schema)
+        )
         return {
             feature: Size(count, size <= limit)
             for feature, count, size in parts.collect()

@@ -46,18 +46,22 @@ def describe(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     constant = (F.col("min_value") == F.col("max_value")) | (m2 == 0)
     skew = F.sqrt(n * (n - 1)) / (n - 2) * m3 / m2**1.5
     kurtosis = (n - 1) / ((n - 2) * (n - 3)) * ((n + 1) * (m4 / m2**2 - 3) + 6)
+
+    def shape(statistic: Column, needs: int) -> Column:
+        return F.when(n >= needs, F.when(constant, 0.0).otherwise(statistic))
+
     return summary.select(
         *groups,
         "n_values",
         "mean_value",
-        F.when(n >= 2, F.when(constant, 0.0).otherwise(F.sqrt(m2 * n / (n - 1)))).alias("std_value"),
+        shape(F.sqrt(m2 * n / (n - 1)), needs=2).alias("std_value"),
         "min_value",
         "q1",
         "q2",
         "q3",
         "max_value",
-        F.when(n >= 3, F.when(constant, 0.0).otherwise(skew)).alias("skew"),
-        F.when(n >= 4, F.when(constant, 0.0).otherwise(kurtosis)).alias("excess_kurtosis"),
+        shape(skew, needs=3).alias("skew"),
+        shape(kurtosis, needs=4).alias("excess_kurtosis"),
     )
 
 
@@ -146,7 +150,8 @@ def densities(counts: DataFrame, target: str, points: int) -> DataFrame:
         .groupBy(*groups, "point_no")
         .agg(F.sum(F.col("n") * F.exp(-z * z / 2)).alias("height"))
     )
-    x = F.when(point == points - 1, F.col("max_value")).otherwise(F.col("min_value") + point * spacing)
+    inner_x = F.col("min_value") + point * spacing
+    x = F.when(point == points - 1, F.col("max_value")).otherwise(inner_x)
     scale = F.col("n_values") * bandwidth * math.sqrt(math.tau)
     grid = curves.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     return grid.join(F.broadcast(heights), [*groups, "point_no"], "left").select(

@@ -83,7 +83,9 @@ def history(rows: DataFrame, moment: str, roles: Roles, rules: Drift) -> DataFra
     if rules.history_until:
         rows = rows.where(time < day_start(day_number(F.lit(rules.history_until)) + 1))
 
-    dated = rows.withColumns({"_day": day_number(time), **as_categories(rows.schema, roles.categorical)})
+    dated = rows.withColumns(
+        {"_day": day_number(time), **as_categories(rows.schema, roles.categorical)}
+    )
     daily = stage(tally(dated, roles.numerical, roles.categorical, ["_day"]))
     check_days = stage(daily.select("_day").where(checked).distinct())
     sliding = _sliding_counts(daily.where(has_value()), rules)

@@ -38,7 +38,9 @@ def with_many_no(rows: DataFrame, flags: Sequence[str]) -> DataFrame:
     return rows.withColumn(MANY_NO, many_no([F.col(name) for name in flags]))
 
 
-def separate_target(rows: DataFrame, key: Sequence[str], target: str) -> tuple[DataFrame, DataFrame]:
+def separate_target(
+    rows: DataFrame, key: Sequence[str], target: str
+) -> tuple[DataFrame, DataFrame]:
     """The features and the target as two tables that pair up by key."""
     require_columns(rows, *key, target)
     return rows.drop(target), rows.select(*key, target)

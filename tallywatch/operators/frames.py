@@ -58,6 +58,8 @@ def completed(result: DataFrame, zero: Sequence[str] = (), **axes: Iterable[Any]
     return expected.join(F.broadcast(result), list(axes), "left").fillna(0, list(zero))
 
 
-def from_records(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+def from_records(
+    spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str
+) -> DataFrame:
     """A table of a few records whose fields are in the order of the schema."""
     return spark.createDataFrame(pa.Table.from_pylist(list(records)), schema)

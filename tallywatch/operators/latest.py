@@ -49,7 +49,8 @@ def contact_updates(deliveries: DataFrame, reports: DataFrame, roles: Roles) ->
 def merge_contacts(updates: DataFrame, roles: Roles) -> DataFrame:
     """Keep each key's latest delivery and latest report. A report can wait for its delivery."""
     return updates.groupBy(roles.key).agg(
-        F.max_by("delivery", "delivery.received_at").alias("delivery"), F.max("report").alias("report")
+        F.max_by("delivery", "delivery.received_at").alias("delivery"),
+        F.max("report").alias("report"),
     )
 
 

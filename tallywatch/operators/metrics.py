@@ -193,7 +193,8 @@ def _with_class_metrics(counts: DataFrame) -> DataFrame:
     def weighted(metric) -> Column:
         classes = ((tp, tp + fn, tp + fp), (tn, tn + fp, tn + fn))
         parts = [
-            true * F.coalesce(metric(right, true, said), F.lit(0.0)) for right, true, said in classes
+            true * F.coalesce(metric(right, true, said), F.lit(0.0))
+            for right, true, said in classes
         ]
         return ratio(sum(parts), size)
 

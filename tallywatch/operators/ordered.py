@@ -86,7 +86,9 @@ def steps_in_force(probes: DataFrame, steps: DataFrame, groups: Sequence[str]) -
     distinct = probes.select(*groups, "at").distinct().withColumn("_is_probe", F.lit(True))
     merged = stage(union([distinct, steps.select(*groups, "at", step.alias("step"))]))
     filled = running_totals(merged, groups, ["at", "_is_probe"], carried=["step"])
-    return stage(filled.where("_is_probe").select(*groups, "at", F.col("step_before").alias("step")))
+    return stage(
+        filled.where("_is_probe").select(*groups, "at", F.col("step_before").alias("step"))
+    )
 
 
 def _edges(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> list[str]:
@@ -97,13 +99,17 @@ def _edges(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> list
     spark, size = rows.sparkSession, rows.count()
     if size <= rows_per_task(spark):
         return []
-    wanted = max(size / rows_per_task(spark), _SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
+    wanted = max(
+        size / rows_per_task(spark), _SLICES_PER_CORE * spark.sparkContext.defaultParallelism
+    )
     fraction = min(1.0, min(wanted, MAX_SLICES) * _SAMPLED_PER_SLICE / size)
     columns = [*groups, *order]
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     sample = rows.select(*columns).sample(fraction, seed=0).withColumn("_place", place)
     edges = sample.where(F.col("_place") % _SAMPLED_PER_SLICE == 0).orderBy(*columns)
-    return [edge for edge, in edges.limit(MAX_SLICES).select(F.to_json(F.struct(*columns))).collect()]
+    return [
+        edge for edge, in edges.limit(MAX_SLICES).select(F.to_json(F.struct(*columns))).collect()
+    ]
 
 
 def _with_slice(rows: DataFrame, columns: Sequence[str], edges: Sequence[str]) -> DataFrame:
@@ -142,5 +148,7 @@ def _bisect(passed: Callable[[Column], Column], length: int) -> Column:
     """For how many leading indexes of a sorted array ``passed`` is true, by binary search."""
     strides = constant([2**level for level in reversed(range(length.bit_length()))], "array<int>")
     return F.aggregate(
-        strides, F.lit(0), lambda at, stride: F.when(passed(at + stride - 1), at + stride).otherwise(at)
+        strides,
+        F.lit(0),
+        lambda at, stride: F.when(passed(at + stride - 1), at + stride).otherwise(at),
     )

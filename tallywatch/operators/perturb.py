@@ -166,7 +166,9 @@ def _problem(rows: DataFrame, column: str, rule: Rule, key: Sequence[str]) -> st
 
 def _touched_rows(rows: DataFrame, rules: Mapping[str, Rule], draws: Draws) -> dict[str, Column]:
     """For each column, the condition under which its rule applies to a row."""
-    shares = {column: _strength(rule) for column, rule in rules.items() if KINDS[rule.kind].picks_rows}
+    shares = {
+        column: _strength(rule) for column, rule in rules.items() if KINDS[rule.kind].picks_rows
+    }
     touched = dict.fromkeys(rules, F.lit(True)) | pick(rows, draws, shares)
     for column, rule in rules.items():
         if rule.kind == "conditional_shift":
@@ -197,7 +199,9 @@ def _moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, _Moments]:
     }
 
 
-def _new_number(rows: DataFrame, column: str, rule: Rule, moments: _Moments, draws: Draws) -> Column:
+def _new_number(
+    rows: DataFrame, column: str, rule: Rule, moments: _Moments, draws: Draws
+) -> Column:
     value, strength = F.col(column), _strength(rule)
     mean, deviation = moments
     match rule.kind:

@@ -47,7 +47,9 @@ def judge_challengers(log: DataFrame, registry: DataFrame, key: str, gates: Gate
     summary = Ranking.of(scored, ["model_id", "side"], "y_true", "y_pred_proba").summary()
 
     def gain(metric: str) -> Column:
-        new, old = (F.max(F.when(F.col("side") == s, F.col(metric))) for s in (CHALLENGER, CHAMPION))
+        new, old = (
+            F.max(F.when(F.col("side") == s, F.col(metric))) for s in (CHALLENGER, CHAMPION)
+        )
         return new - old
 
     gains = summary.groupBy("model_id").agg(

@@ -50,7 +50,9 @@ def pick(rows: DataFrame, draws: Draws, shares: Mapping[str, float]) -> dict[str
     drawn = rows.unpivot([], [bits[name].alias(name) for name in shares], "pile", "draw")
     cutoffs = _cutoffs(
         drawn,
-        lambda sizes: {name: [math.floor(exact_share(n, shares[name]))] for name, n in sizes.items()},
+        lambda sizes: {
+            name: [math.floor(exact_share(n, shares[name]))] for name, n in sizes.items()
+        },
     )
     return {name: _part(bits[name], cutoffs[name]) == 0 for name in shares}
 

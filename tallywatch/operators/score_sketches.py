@@ -19,7 +19,9 @@ _BIN_SHARE = 0.007
 _BIN_BITS = 30
 
 
-def approximate_score_tally(rows: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:
+def approximate_score_tally(
+    rows: DataFrame, by: Sequence[str], label: str, score: str
+) -> DataFrame:
     """A score tally of bounded size per group, whose rates in both classes are within 0.0011."""
     usable = rows.where(is_usable(label, score))
     counts = approximate_tally(usable, [score], _SKETCH_POINTS, [*by, label])

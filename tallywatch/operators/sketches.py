@@ -92,7 +92,9 @@ def percentiles(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
     )
 
 
-def distinct_counts(rows: DataFrame, columns: Sequence[str], span: Column, overall: str) -> DataFrame:
+def distinct_counts(
+    rows: DataFrame, columns: Sequence[str], span: Column, overall: str
+) -> DataFrame:
     """Each column's exact ``n_values`` and estimated ``n_distinct``, per span and overall.
 
     The overall figure is the union of the spans' sketches, so the rows are read once.

@@ -71,5 +71,7 @@ def concurrently(
 ) -> dict[Item, Result]:
     """Do the work for each item side by side, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        started = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+        started = {
+            item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items
+        }
         return {item: future.result() for item, future in started.items()}

@@ -43,7 +43,9 @@ def tally(
     def count(names: Sequence[str], values: Sequence[Column], slot: str) -> DataFrame:
         melted = rows.select(*by, *weights, F.posexplode(F.array(*values)).alias("feature", slot))
         counted = melted.groupBy(*by, "feature", slot).agg(*counts)
-        return counted.withColumn("feature", constant(list(names), "array<string>")[F.col("feature")])
+        return counted.withColumn(
+            "feature", constant(list(names), "array<string>")[F.col("feature")]
+        )
 
     parts = []
     if numbers:

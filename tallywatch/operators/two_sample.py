@@ -30,7 +30,9 @@ def paired(
 
     The nulls of the ``filled`` features count as the category ``missing``; others are left out.
     """
-    sides = [counts.withColumnRenamed("n", side) for side, counts in zip(SIDES, (reference, current))]
+    sides = [
+        counts.withColumnRenamed("n", side) for side, counts in zip(SIDES, (reference, current))
+    ]
     text = F.coalesce("text", F.when(F.col("feature").isin(list(filled)), MISSING))
     values = union(sides).withColumn("text", text).where(has_value())
     return values.groupBy(*by, "feature", *VALUE).agg(*[total(side).alias(side) for side in SIDES])
@@ -62,8 +64,9 @@ def compare(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     off_mean = F.col("number") - ratio("mass_total", "n_reference_total")
     deviation = F.sqrt(ratio(F.sum(in_reference * off_mean * off_mean), F.sum(in_reference)))
     wasserstein = F.sum(gap_below_value * step_width)
-    # For a table of two rows, the sum over cells of (observed - expected)^2 / expected comes to this.
-    chi2 = F.sum(gap(F.col) ** 2 / (in_reference + in_current)) * F.sum(in_reference) * F.sum(in_current)
+    # For a table of two rows, the sum of (observed - expected)^2 / expected comes to this.
+    imbalance = F.sum(gap(F.col) ** 2 / (in_reference + in_current))
+    chi2 = imbalance * F.sum(in_reference) * F.sum(in_current)
     return steps.groupBy(*groups).agg(
         *[F.sum(side).alias(side) for side in SIDES],
         F.count("*").alias("n_distinct"),

@@ -27,7 +27,9 @@ LINE_KEY = ("file_name", "line_no")
 Result = TypeVar("Result")
 
 
-def daily_training_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_training_run(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Ingest, transform, train and validate in one run, and record how each stage went.
 
     Stages hand their results on through the output folder, which one run holds at a time. A
@@ -47,7 +49,9 @@ def _run(workspace: Workspace, stages: _Stages) -> DataFrame:
     lines = {name: raw.summary[name] for name in ("n_ingested", "n_rejected", "n_missing")}
     stages.note("ingest", **lines, output=workspace.table("ingested").version().folder.uri)
 
-    split = stages.attempt("transform", lambda: build_split(workspace, raw.accepted, LINE_KEY, raw.origin))
+    split = stages.attempt(
+        "transform", lambda: build_split(workspace, raw.accepted, LINE_KEY, raw.origin)
+    )
     sets = {name: split.summary[name] for name in ("n_train", "n_test")}
     status = "success_cached" if split.reused else "success_new"
     stages.note("transform", **sets, status=status, output=split.commit.folder.uri)

@@ -34,14 +34,18 @@ def reference_build(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return table.replace(features.join(labels.drop("reported_at"), roles.key))
 
 
-def current_batch_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def current_batch_build(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Draw the monitoring batch from the reference: a control that should show no drift."""
     workspace = Workspace(spark, data_dir, settings)
     batch = sample(stored_reference(workspace), workspace.draws.fork("batch"), settings.batch.size)
     return workspace.table("current_batch").replace(batch.hint("rebalance"))
 
 
-def current_batch_drifted(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def current_batch_drifted(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Draw a share of the reference as the monitoring batch, and inject mild drift into it."""
     workspace, options = Workspace(spark, data_dir, settings), settings.batch
     draws = workspace.draws.fork("batch")
@@ -54,16 +58,18 @@ def current_batch_drifted(spark: SparkSession, data_dir: str, settings: Settings
     return workspace.table("current_batch").replace(drifted)
 
 
-def current_table_merge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def current_table_merge(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Merge deliveries, corrections and reported labels into a table of one row per contact.
 
     The inputs are taken in ``merge_loads`` loads by time of arrival, each stored on its own, so a
     stop loses only the load under way. They may hold just what is new since the last run.
     """
-    workspace, roles, loads = Workspace(spark, data_dir, settings), settings.roles, settings.merge_loads
+    workspace, roles = Workspace(spark, data_dir, settings), settings.roles
     contacts = contact_ledger(workspace)
-    deliveries = _in_loads(workspace.read("current_contacts"), "received_at", loads)
-    reports = _in_loads(workspace.read("outcomes"), "reported_at", loads)
+    deliveries = _in_loads(workspace.read("current_contacts"), "received_at", settings.merge_loads)
+    reports = _in_loads(workspace.read("outcomes"), "reported_at", settings.merge_loads)
     for load in zip(deliveries, reports):
         contacts.add(latest.contact_updates(*load, roles))
     contacts.compact()
@@ -89,7 +95,9 @@ def stored_reference(workspace: Workspace) -> DataFrame:
 def contact_ledger(workspace: Workspace) -> Ledger:
     """The stored table of each contact's latest delivery and latest label report."""
     roles = workspace.settings.roles
-    return Ledger(workspace.table("contacts"), [roles.key], lambda rows: latest.merge_contacts(rows, roles))
+    return Ledger(
+        workspace.table("contacts"), [roles.key], lambda rows: latest.merge_contacts(rows, roles)
+    )
 
 
 def _in_loads(rows: DataFrame, moment: str, loads: int) -> Iterator[DataFrame]:

@@ -28,14 +28,18 @@ def batch_scoring(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return workspace.table("scores").replace(scored.select(*columns))
 
 
-def promotion_decision(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare each challenger with the champion on the contacts both scored, and say who may rise."""
+def promotion_decision(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Decide which challengers beat the champion on the contacts that both have scored."""
     workspace = Workspace(spark, data_dir, settings)
     log, registry = workspace.read("predictions"), workspace.read("model_versions")
     return promotion.judge_challengers(log, registry, settings.roles.key, settings.gates)
 
 
-def train_and_promote(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def train_and_promote(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Train and register a new model, and make it the champion if it beats the present one.
 
     The new model scores the latest delivery of every contact in the champion's log, and both are
@@ -52,12 +56,18 @@ def train_and_promote(spark: SparkSession, data_dir: str, settings: Settings = D
 
     trials = workspace.table("trial_predictions")
     log = union([workspace.read("predictions"), *([trials.read()] if trials.exists() else [])])
-    defended = log.where((F.col("model_id") == F.lit(champion)) & is_usable("y_true", "y_pred_proba"))
+    defended = log.where(
+        (F.col("model_id") == F.lit(champion)) & is_usable("y_true", "y_pred_proba")
+    )
     # Contacts are scored before they are matched, so that only their scores are shuffled.
     scores = classifier.score(spread(workspace.read("current_contacts")))
-    latest_scores = scores.groupBy(key).agg(F.max_by("probability", "received_at").alias("y_pred_proba"))
+    latest_scores = scores.groupBy(key).agg(
+        F.max_by("probability", "received_at").alias("y_pred_proba")
+    )
     labels = latest_rows(defended.select(key, "scored_at", "y_true"), [key], "scored_at")
-    trial = trials.append(labels.join(latest_scores, key).withColumn("model_id", F.lit(model_id).cast("bigint")))
+    trial = trials.append(
+        labels.join(latest_scores, key).withColumn("model_id", F.lit(model_id).cast("bigint"))
+    )
 
     contenders = registry.where(F.col("model_id").isin(champion, model_id))
     judged = promotion.judge_challengers(union([defended, trial]), contenders, key, settings.gates)

@@ -22,7 +22,9 @@ log = logging.getLogger(__name__)
 PROFILE_POINTS = 512
 
 
-def drift_all_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def drift_all_reports(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compare the feed with the reference, write all monitoring reports and give the verdict.
 
     The verdict and an alert for each kind of drift found also go to the run log.
@@ -47,13 +49,17 @@ def drift_all_reports(spark: SparkSession, data_dir: str, settings: Settings = D
     return stored["drift_verdict"]
 
 
-def data_drift_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def data_drift_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Report each column's drift, by the test that suits its role, values and sample size."""
     workspace = Workspace(spark, data_dir, settings)
     return workspace.report("data_drift", _compare(workspace).drift(settings.drift))
 
 
-def data_quality_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def data_quality_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Profile the reference and the feed side by side."""
     workspace = Workspace(spark, data_dir, settings)
     return workspace.report("data_quality", _compare(workspace).quality())
@@ -66,7 +72,9 @@ def drift_tests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return workspace.report("unlabelled_drift_tests", as_tests(columns, settings.drift))
 
 
-def target_drift_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def target_drift_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Test every delivered batch's target rate against the reference's."""
     workspace = Workspace(spark, data_dir, settings)
     baseline = RateBaseline(workspace.read("train_contacts"), settings.roles.target)
@@ -75,14 +83,18 @@ def target_drift_report(spark: SparkSession, data_dir: str, settings: Settings =
     return workspace.report("batch_target_drift", tested)
 
 
-def drift_time_windows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def drift_time_windows(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Report the drift of the feed's last days against the weeks before them."""
     feed = Workspace(spark, data_dir, settings).read("current_contacts")
     recent = drift.latest_windows(feed, "contacted_at", settings.drift, tag="side")
     return Comparison(recent, settings.roles).drift(settings.drift).drop("threshold")
 
 
-def drift_history_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def drift_history_backfill(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Recompute the windowed drift check for past days, to show when each feature began to move.
 
     Days between ``history_since`` and ``history_until`` replace their rows in the table
@@ -96,7 +108,9 @@ def drift_history_backfill(spark: SparkSession, data_dir: str, settings: Setting
     return history.read()
 
 
-def ks_drift_from_profiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ks_drift_from_profiles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store small daily profiles of the feed and estimate weekly drift from them alone.
 
     A day's profile outlives its rows: days that have left the feed still count in their week.

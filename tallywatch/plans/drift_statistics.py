@@ -28,7 +28,9 @@ def ks_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     return _drifted_by_p_value(tested, settings)
 
 
-def wasserstein_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def wasserstein_drift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Measure each numerical feature's exact Wasserstein distance, in reference deviations."""
     measured = drift.statistics(*_sides(spark, data_dir, settings), settings.roles.numerical)
     distances = measured.select(
@@ -63,7 +65,9 @@ def js_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     return drift.with_verdict(distances, "distance", settings.drift)
 
 
-def proportion_z_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def proportion_z_drift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Test the yes/no columns and the target for a changed rate with the two-proportion z test."""
     roles = settings.roles
     counts = {name: two_sample.rate_counts(name, "yes", "no") for name in roles.flags}
@@ -89,7 +93,9 @@ def proportion_z_drift(spark: SparkSession, data_dir: str, settings: Settings =
     )
 
 
-def batch_numeric_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def batch_numeric_drift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Measure every delivered batch's numerical drift exactly, to find faulty deliveries."""
     reference, feed = _sides(spark, data_dir, settings)
     features, by = settings.roles.numerical, ["batch_id"]
@@ -100,7 +106,9 @@ def batch_numeric_drift(spark: SparkSession, data_dir: str, settings: Settings =
     return drift.with_verdict(complete, "normed_distance", settings.drift)
 
 
-def batch_categorical_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def batch_categorical_drift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Measure every delivered batch's categorical drift and count its unseen categories."""
     reference, feed = _sides(spark, data_dir, settings)
     baseline, by = CategoryBaseline(reference, settings.roles.categorical), ["batch_id"]
@@ -108,7 +116,9 @@ def batch_categorical_drift(spark: SparkSession, data_dir: str, settings: Settin
     return drift.with_verdict(measured, "distance", settings.drift)
 
 
-def joint_category_codes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def joint_category_codes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Build one category dictionary for both tables, showing new and vanished categories."""
     codes = _joint_codes(*_sides(spark, data_dir, settings), settings.roles)
     return codes.withColumnsRenamed({"text": "category", "entry": "code"})
@@ -124,7 +134,8 @@ def drift_inputs(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     codes = Dictionary(stage(_joint_codes(reference, current, roles)))
     filled = both.withColumns(as_categories(both.schema, roles.text))
     coded = codes.look_up(filled, roles.text, "_code")
-    return coded.withColumns({name: F.col(f"{name}_code") for name in roles.text}).select(both.columns)
+    replaced = coded.withColumns({name: F.col(f"{name}_code") for name in roles.text})
+    return replaced.select(*both.columns)
 
 
 def _sides(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:

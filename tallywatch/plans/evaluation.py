@@ -23,12 +23,16 @@ LABEL, SCORE = "y_true", "y_pred_proba"
 DRAWN_INTERVALS = 100
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def confusion_matrix(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Count each model's predictions by true and predicted class."""
     return metrics.confusion_matrix(_confusion_counts(spark, data_dir, settings), MODEL)
 
 
-def weighted_class_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def weighted_class_metrics(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compute each model's precision, recall and F1, averaged over the classes by their size."""
     counts = _confusion_counts(spark, data_dir, settings)
     return counts.select(*MODEL, "n_rows", "weighted_precision", "weighted_recall", "weighted_f1")
@@ -40,7 +44,9 @@ def roc_auc(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -
     return summary.select(*MODEL, "n_positive", "n_negative", "roc_auc")
 
 
-def average_precision(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def average_precision(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compute each model's exact, uninterpolated average precision."""
     summary = _ranking(spark, data_dir, settings).summary()
     return summary.select(*MODEL, "n_rows", "n_positive", "average_precision")
@@ -56,9 +62,13 @@ def pr_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     return _ranking(spark, data_dir, settings).precision_recall_curve()
 
 
-def roc_curve_thinned(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate each model's ROC curve at 101 points that can be drawn, however many scores it has."""
-    counts = score_sketches.approximate_score_tally(_log(spark, data_dir, settings), MODEL, LABEL, SCORE)
+def roc_curve_thinned(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Estimate each model's ROC curve at 101 points, few enough to be drawn."""
+    counts = score_sketches.approximate_score_tally(
+        _log(spark, data_dir, settings), MODEL, LABEL, SCORE
+    )
     return Ranking(stage(counts), MODEL).roc_curve_on_grid(DRAWN_INTERVALS)
 
 
@@ -68,7 +78,9 @@ def roc_auc_approx(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return score_sketches.roc_auc_to_date(log, MODEL, "score_date", LABEL, SCORE)
 
 
-def performance_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def performance_gate(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Check every registered model against the minimum ROC-AUC and accuracy."""
     registry = Workspace(spark, data_dir, settings).read("model_versions")
     ranks_well = holds(F.col("roc_auc") >= settings.gates.min_roc_auc)
@@ -85,10 +97,14 @@ def performance_gate(spark: SparkSession, data_dir: str, settings: Settings = DE
     )
 
 
-def performance_by_window(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def performance_by_window(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compare each model's last days with the weeks before, and alert where it has degraded."""
     workspace, by = Workspace(spark, data_dir, settings), [*MODEL, "window_name"]
-    recent = latest_windows(workspace.read("predictions"), "scored_at", settings.drift, "window_name")
+    recent = latest_windows(
+        workspace.read("predictions"), "scored_at", settings.drift, "window_name"
+    )
     summary = Ranking.of(recent, by, LABEL, SCORE).summary()
     report = summary.select(
         *by,
@@ -114,7 +130,9 @@ def auc_by_batch(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return Lookup(spread, MODEL).join(batches)
 
 
-def ensemble_average(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ensemble_average(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Average the models' latest logged probabilities into one prediction per contact."""
     key = settings.roles.key
     valid = _log(spark, data_dir, settings).where(metrics.is_probability(SCORE))

@@ -25,7 +25,9 @@ _REPORT_KEYS = {
 }
 
 
-def describe_numeric(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def describe_numeric(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Describe each numerical training feature exactly: moments, range and quartiles."""
     features = settings.roles.numerical
     counts = stage(tally(_training(spark, data_dir, settings), features))
@@ -38,19 +40,25 @@ def box_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     return distributions.box_stats(counts, [settings.roles.target])
 
 
-def box_stats_top_jobs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def box_stats_top_jobs(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compute the box plot of age in each class, for each of the most frequent jobs."""
     return _faceted_boxes(_training(spark, data_dir, settings), settings).drop("feature")
 
 
-def histogram_by_target(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def histogram_by_target(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Build each numerical feature's histogram in both classes, on shared bins."""
     counts = _numbers_by_class(_training(spark, data_dir, settings), settings)
     bins = settings.exploration.histogram_bins
     return distributions.histograms(counts, settings.roles.target, bins)
 
 
-def density_by_target(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def density_by_target(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimate each numerical feature's density curve in each class."""
     counts = _numbers_by_class(_training(spark, data_dir, settings), settings)
     points = settings.exploration.density_points
@@ -63,16 +71,22 @@ def top_categories(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return categories.top_categories(counts, settings.exploration.top_categories)
 
 
-def top_category_filter(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def top_category_filter(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Keep the training rows with one of the most frequent jobs, leaving out the long tail."""
     options = settings.exploration
     rows = _training(spark, data_dir, settings)
     return categories.keep_most_frequent(rows, options.facet, options.top_categories)
 
 
-def crosstab_percent(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def crosstab_percent(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Cross-tabulate the configured pairs of features as row percentages."""
-    return categories.crosstabs(_training(spark, data_dir, settings), settings.exploration.crosstabs)
+    return categories.crosstabs(
+        _training(spark, data_dir, settings), settings.exploration.crosstabs
+    )
 
 
 def value_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -82,13 +96,17 @@ def value_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return categories.value_shares(counts).withColumnRenamed("feature", "column_name")
 
 
-def quantiles_approx(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def quantiles_approx(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimate all percentiles of the feed's numerical features in one pass."""
     feed = Workspace(spark, data_dir, settings).read("current_contacts")
     return sketches.percentiles(feed, settings.roles.numerical)
 
 
-def distinct_counts_approx(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def distinct_counts_approx(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimate the distinct values of the feed's columns, per day of arrival and overall."""
     feed = Workspace(spark, data_dir, settings).read("current_contacts")
     columns = [name for name, kind in feed.dtypes if not kind.startswith("timestamp")]

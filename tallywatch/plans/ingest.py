@@ -30,12 +30,16 @@ class Ingested:
     origin: str
 
 
-def ingest_train_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ingest_train_files(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Load the raw training files into one typed table, and set unreadable lines aside."""
     return ingest(Workspace(spark, data_dir, settings)).accepted
 
 
-def csv_schema_inference(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def csv_schema_inference(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Infer every raw file's column types and roles, to spot exports whose layout has changed."""
     lines = _raw_lines(Workspace(spark, data_dir, settings), "*")
     return csv_records.infer_schemas(lines, settings.roles.by_column)

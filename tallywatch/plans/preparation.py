@@ -53,12 +53,16 @@ class Split:
         return separate_target(rows, self.key, self.commit.details["target"])
 
 
-def transform_dataset(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def transform_dataset(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Add ``many_no`` to the labelled contacts and store them as a train and a test set."""
     return _split_training_table(Workspace(spark, data_dir, settings)).rows
 
 
-def features_as_text(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def features_as_text(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give every feature and ``many_no`` as non-null text, for learners that take categories."""
     roles = settings.roles
     rows = with_many_no(Workspace(spark, data_dir, settings).read("train_contacts"), roles.flags)
@@ -66,7 +70,9 @@ def features_as_text(spark: SparkSession, data_dir: str, settings: Settings = DE
     return rows.withColumns(texts).select(roles.key, *texts)
 
 
-def many_no_distribution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def many_no_distribution(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Count the training rows by ``many_no``, with the target's rate at each score."""
     roles = settings.roles
     rows = with_many_no(Workspace(spark, data_dir, settings).read("train_contacts"), roles.flags)
@@ -84,7 +90,9 @@ def target_encode(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return encoded.select(roles.key, *[f"{name}_enc" for name in roles.features])
 
 
-def ordered_target_encode(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ordered_target_encode(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Encode each training row by the rows shuffled before it, so that none sees its own label."""
     workspace, roles = Workspace(spark, data_dir, settings), settings.roles
     return encoding.ordered_target_encode(
@@ -102,14 +110,18 @@ def random_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return sampling.random_split(rows, workspace.draws, settings.splitting.test_share)
 
 
-def stratified_kfold(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stratified_kfold(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Deal the labelled rows into cross-validation folds with equal class shares."""
     workspace, roles = Workspace(spark, data_dir, settings), settings.roles
     rows = workspace.read("train_contacts").select(roles.key, roles.target)
     return sampling.stratified_folds(rows, roles.target, workspace.draws, settings.splitting.folds)
 
 
-def target_share_by_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def target_share_by_split(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show the class shares overall and in both sets, to confirm that the split keeps them."""
     workspace, target = Workspace(spark, data_dir, settings), settings.roles.target
     rows = _assign_sets(workspace.read("train_contacts"), workspace.draws, settings)
@@ -122,7 +134,9 @@ def target_share_by_split(spark: SparkSession, data_dir: str, settings: Settings
     return counts.withColumn("share", F.col("n_rows") / size)
 
 
-def build_split(workspace: Workspace, contacts: DataFrame, key: Sequence[str], origin: str) -> Split:
+def build_split(
+    workspace: Workspace, contacts: DataFrame, key: Sequence[str], origin: str
+) -> Split:
     """Store the split of the contacts, unless a complete one has the same origin and settings."""
     settings, roles = workspace.settings, workspace.settings.roles
     table, splitting = _split_table(workspace), settings.splitting
@@ -141,7 +155,7 @@ def build_split(workspace: Workspace, contacts: DataFrame, key: Sequence[str], o
 
 
 def stored_split(workspace: Workspace, version: int | None = None) -> Split:
-    """A version of the split, or else the newest, built from ``train_contacts`` if there is none."""
+    """A version of the split, by default the newest; built from ``train_contacts`` if absent."""
     table = _split_table(workspace)
     if version is None and not table.exists():
         return _split_training_table(workspace)

@@ -36,7 +36,9 @@ def duplicate_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return rates.withColumn("passed", holds(F.col("duplicate_rate") <= limit))
 
 
-def batch_quality_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def batch_quality_gate(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Judge every delivered batch, pass the good ones on and hold the others back.
 
     The feed's rows go to the partitions ``route=accepted`` and ``route=quarantine`` of the table
@@ -54,7 +56,9 @@ def batch_quality_gate(spark: SparkSession, data_dir: str, settings: Settings =
     return verdicts.drop("reason")
 
 
-def expected_values_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def expected_values_check(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Count the feed's values that break the ranges and lists declared in ``column_specs``."""
     workspace = Workspace(spark, data_dir, settings)
     feed, specs = workspace.read("current_contacts"), workspace.read("column_specs")
@@ -80,5 +84,7 @@ def _for_each_table(
     results = {}
     for name in CONTACT_TABLES:
         rows = workspace.read(name)
-        results[name] = check(rows, [c for c in workspace.settings.roles.record if c in rows.columns])
+        results[name] = check(
+            rows, [c for c in workspace.settings.roles.record if c in rows.columns]
+        )
     return tagged_union("table_name", results)

@@ -14,8 +14,10 @@ from tallywatch.settings import DEFAULTS, Rule, Settings
 from tallywatch.sources.workspace import Workspace
 
 
-def drift_scenarios_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Write a drifted copy of the reference for each configured scenario, as ``scenarios/<name>``."""
+def drift_scenarios_build(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write a drifted copy of the reference for each scenario, as ``scenarios/<name>``."""
     workspace = Workspace(spark, data_dir, settings)
     drifted = apply_scenarios(
         stored_reference(workspace), settings.scenarios, settings.roles.target, workspace.draws
@@ -46,50 +48,68 @@ def drift_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     )
 
 
-def perturb_gaussian_noise(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def perturb_gaussian_noise(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Blur the numerical features with normal noise of a tenth of their deviation."""
     return _all_numbers(Workspace(spark, data_dir, settings), Rule("gaussian_noise"))
 
 
-def perturb_shift_mean(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def perturb_shift_mean(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Move the numerical features by a fifth of their means."""
     return _all_numbers(Workspace(spark, data_dir, settings), Rule("shift_mean"))
 
 
-def perturb_scale_variance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def perturb_scale_variance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Widen the spread of the numerical features by half, around their means."""
     return _all_numbers(Workspace(spark, data_dir, settings), Rule("scale_variance"))
 
 
-def perturb_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def perturb_outliers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Turn exactly a twentieth of the call durations into far outliers."""
     return _one_column(Workspace(spark, data_dir, settings), "duration", Rule("outlier_injection"))
 
 
-def perturb_category_shift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def perturb_category_shift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give exactly a tenth of the contacts another of the known jobs."""
     return _one_column(Workspace(spark, data_dir, settings), "job", Rule("category_shift"))
 
 
-def perturb_new_category(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def perturb_new_category(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give exactly a twentieth of the contacts a job that has never been seen."""
     return _one_column(Workspace(spark, data_dir, settings), "job", Rule("new_category"))
 
 
-def perturb_label_flip(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def perturb_label_flip(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give exactly a tenth of the contacts another label."""
     workspace = Workspace(spark, data_dir, settings)
     return _one_column(workspace, settings.roles.target, Rule("label_flip"))
 
 
-def perturb_target_noise(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def perturb_target_noise(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Treat the duration as a continuous target and disturb it in exactly a tenth of the rows."""
     changed = _one_column(Workspace(spark, data_dir, settings), "duration", Rule("label_flip"))
     return changed.withColumn("new_duration", F.col("new_duration").cast("double"))
 
 
-def perturb_conditional_shift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Treat the duration as the target and raise it by 30% where the balance is above its median."""
+def perturb_conditional_shift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Treat the duration as the target and raise it by 30% where the balance exceeds its median."""
     rule = Rule("conditional_shift", condition="balance")
     changed = _one_column(Workspace(spark, data_dir, settings), "duration", rule)
     return changed.withColumnRenamed("picked", "above_median").drop("duration")

@@ -8,7 +8,8 @@ WITH feed AS (
     SELECT false AS is_reference, * FROM feed
 ), observations AS (
     SELECT batch_id, is_reference, feature, coalesce(value, 'missing') AS value
-    FROM (SELECT batch_id, is_reference, COLUMNS(* EXCLUDE (batch_id, is_reference))::VARCHAR FROM (
+    FROM (SELECT batch_id, is_reference,
+        COLUMNS(* EXCLUDE (batch_id, is_reference))::VARCHAR FROM (
         SELECT batch_id, is_reference,
             job, marital, education, credit_default, housing, loan, contact,
             contact_day, contact_month, poutcome

@@ -1,7 +1,8 @@
 -- Each raw file's columns with their inferred types and roles.
 WITH lines AS (
     SELECT file_name, line_no,
-        CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+') THEN list_transform(
+        CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+')
+        THEN list_transform(
             regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1),
             lambda field: if(field[1] = '"', replace(field[2:-2], '""', '"'), field)
         ) END AS fields

@@ -14,6 +14,7 @@ WITH cells AS (
     SELECT feature, y, point_no::INT AS point_no, low + point_no * span / 199 AS x, bandwidth
     FROM curves, range(200) AS points (point_no)
 )
-SELECT grid.*, avg(exp(-pow((x - value) / bandwidth, 2) / 2) / bandwidth / sqrt(2 * pi())) AS density
+SELECT grid.*,
+    avg(exp(-pow((x - value) / bandwidth, 2) / 2) / bandwidth / sqrt(2 * pi())) AS density
 FROM grid JOIN cells USING (feature, y)
 GROUP BY ALL

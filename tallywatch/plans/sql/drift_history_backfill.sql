@@ -12,7 +12,8 @@ WITH dates AS (
     UNPIVOT INCLUDE NULLS (value FOR feature IN (age, balance, duration, campaign, pdays, previous))
     UNION ALL
     SELECT check_date, is_reference, feature, coalesce(value, 'missing') AS value
-    FROM (SELECT check_date, is_reference, COLUMNS(* EXCLUDE (check_date, is_reference))::VARCHAR FROM (
+    FROM (SELECT check_date, is_reference,
+        COLUMNS(* EXCLUDE (check_date, is_reference))::VARCHAR FROM (
         SELECT check_date, is_reference,
             job, marital, education, credit_default, housing, loan, contact,
             contact_day, contact_month, poutcome

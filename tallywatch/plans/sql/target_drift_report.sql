@@ -1,6 +1,7 @@
 -- Each batch's target rate, tested against the reference's.
 WITH reference AS (
-    SELECT count(*) FILTER (y = 1) AS reference_hits, count(*) FILTER (y IN (0, 1)) AS reference_size
+    SELECT count(*) FILTER (y = 1) AS reference_hits,
+        count(*) FILTER (y IN (0, 1)) AS reference_size
     FROM train_contacts
 ), batches AS (
     SELECT batch_id, count(*) FILTER (y = 1) AS hits, count(*) FILTER (y IN (0, 1)) AS size

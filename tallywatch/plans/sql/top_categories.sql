@@ -7,7 +7,8 @@ WITH cells AS (
         FROM train_contacts
     )) UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(*)))
 )
-SELECT feature, row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, value)::INT AS place,
+SELECT feature,
+    row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, value)::INT AS place,
     value AS category, count(*) AS n_rows,
     100 * count(*) / (SELECT count(*) FROM train_contacts) AS pct_of_rows
 FROM cells

@@ -21,11 +21,13 @@ from tallywatch.sources.workspace import Workspace
 
 
 def train_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Train the classifier on the stored split, save it, and score both sets with the saved model."""
+    """Train the classifier on the stored split, save it, and score both sets with it."""
     workspace = Workspace(spark, data_dir, settings)
     split = stored_split(workspace)
     scored = train(workspace, split).score(split.rows)
-    return scored.select(*split.key, settings.roles.target, "split_name", "probability", "predicted")
+    return scored.select(
+        *split.key, settings.roles.target, "split_name", "probability", "predicted"
+    )
 
 
 def best_iteration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -46,7 +48,9 @@ def cv_auc_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return workspace.report("cross_validation", folds.withColumn("passed", holds(passed)))
 
 
-def cv_ensemble_predictions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cv_ensemble_predictions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Train a model per fold and average their predictions for the unlabelled ``test_contacts``."""
     workspace, options = Workspace(spark, data_dir, settings), settings.splitting
     classifiers, folds = _cross_validate(workspace, options.ensemble_folds, options.ensemble_seed)
@@ -104,7 +108,9 @@ def model_store(workspace: Workspace) -> Commits:
     return Commits(workspace.output / "model")
 
 
-def _cross_validate(workspace: Workspace, folds: int, seed: int) -> tuple[list[Classifier], DataFrame]:
+def _cross_validate(
+    workspace: Workspace, folds: int, seed: int
+) -> tuple[list[Classifier], DataFrame]:
     """Fit a model without each fold, side by side, and judge it on that fold."""
     settings, target = workspace.settings, workspace.settings.roles.target
     draws, numbers = Draws([settings.roles.key], seed), range(1, folds + 1)
@@ -127,4 +133,6 @@ def _cross_validate(workspace: Workspace, folds: int, seed: int) -> tuple[list[C
         F.stddev_pop("roc_auc").alias("std_auc"),
     )
     report = overall.select("*", F.inline("folds"))
-    return list(classifiers), report.select("fold", *sizes, "n_total", "roc_auc", "mean_auc", "std_auc")
+    return list(classifiers), report.select(
+        "fold", *sizes, "n_total", "roc_auc", "mean_auc", "std_auc"
+    )

@@ -34,7 +34,11 @@ class Ledger:
     """
 
     def __init__(
-        self, table: Table, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame], **details: Any
+        self,
+        table: Table,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+        **details: Any,
     ):
         self.table = table
         self.keys = list(keys)

@@ -43,7 +43,9 @@ class Location:
         """What the folder holds; nothing if it does not exist."""
         if not self.exists():
             return []
-        return [self / item.getPath().getName() for item in self._file_system.listStatus(self._path)]
+        return [
+            self / item.getPath().getName() for item in self._file_system.listStatus(self._path)
+        ]
 
     def modified_at(self) -> float | None:
         """Seconds since the epoch by the file system's clock, or None if nothing is here."""

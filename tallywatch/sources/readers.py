@@ -69,7 +69,9 @@ def read_lines(folder: Location, pattern: str) -> DataFrame:
         F.count("*").alias("n_lines"), F.max("serial").alias("last_serial")
     )
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
-    offsets = splits.select("file_name", "split", (last_line_no - F.col("last_serial")).alias("shift"))
+    offsets = splits.select(
+        "file_name", "split", (last_line_no - F.col("last_serial")).alias("shift")
+    )
     return (
         Lookup(stage(offsets), ["file_name", "split"])
         .join(lines)

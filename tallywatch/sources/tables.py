@@ -119,7 +119,9 @@ class Table(Commits):
         if number == following - 1:
             return self.read_commits([self.version()])
         if number < following:
-            raise InvalidInput(f"{self.folder} is already past write {number}; was a checkpoint lost?")
+            raise InvalidInput(
+                f"{self.folder} is already past write {number}; was a checkpoint lost?"
+            )
         return self.write(rows, number, number, **details)
 
     def write(self, rows: DataFrame, first: int, number: int, **details: Any) -> DataFrame:

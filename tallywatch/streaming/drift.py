@@ -14,26 +14,33 @@ from tallywatch.sources.workspace import Workspace
 from tallywatch.streaming.monitor import Monitor
 
 
-def stream_hourly_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_hourly_drift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Check each hour's calls for categorical drift as they arrive."""
     workspace = Workspace(spark, data_dir, settings)
     baseline = CategoryBaseline(workspace.read("train_contacts"), settings.roles.categorical)
     return _watch_hours(workspace, "hourly_drift", baseline, "n_rows", "distance")
 
 
-def stream_hourly_numeric_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_hourly_numeric_drift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Check each hour's calls for numerical drift as they arrive."""
     workspace = Workspace(spark, data_dir, settings)
     baseline = NumberBaseline(workspace.read("train_contacts"), settings.roles.numerical)
     return _watch_hours(workspace, "hourly_numeric_drift", baseline, "n_values", "normed_distance")
 
 
-def stream_weekly_target_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_weekly_target_drift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Test the arriving target rate against the reference, over weeks that slide by a day.
 
     The state is two counters per calendar day, so Spark's own state store can keep all of it.
     """
-    workspace, target, rules = Workspace(spark, data_dir, settings), settings.roles.target, settings.drift
+    workspace = Workspace(spark, data_dir, settings)
+    target, rules = settings.roles.target, settings.drift
     baseline = RateBaseline(workspace.read("train_contacts"), target)
     feed = workspace.stream("current_contacts", ["contacted_at", target])
     week = F.window("contacted_at", f"{rules.current_days} days", "1 day")
@@ -44,7 +51,9 @@ def stream_weekly_target_drift(spark: SparkSession, data_dir: str, settings: Set
         counts = stage(changed).where("n_labelled > 0")
         tested = baseline.compare(counts, rules.target_p_value)
         start = F.col("window.start").alias("window_start")
-        monitor.results.add(tested.select(start, "n_labelled", "positive_rate", "z", "drifted"), number)
+        monitor.results.add(
+            tested.select(start, "n_labelled", "positive_rate", "z", "drifted"), number
+        )
 
     monitor.run(baseline.count(feed, [week]), handle, mode="update")
     return monitor.results.read()
@@ -59,7 +68,9 @@ def _watch_hours(
 ) -> DataFrame:
     """Keep a tally per hour, and judge an hour again whenever rows arrive for it."""
     feed = workspace.stream("current_contacts", ["contacted_at", *baseline.features])
-    timed = feed.dropna(subset="contacted_at").withColumn("_hour", hour_number(F.col("contacted_at")))
+    timed = feed.dropna(subset="contacted_at").withColumn(
+        "_hour", hour_number(F.col("contacted_at"))
+    )
     monitor, hour = Monitor(workspace, name, ["hour_start"]), ["_hour"]
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -68,7 +79,9 @@ def _watch_hours(
         measured = baseline.compare(totals, hour).select(
             hour_start(F.col("_hour")).alias("hour_start"), "feature", size, distance
         )
-        verdicts = monitor.results.add(with_verdict(measured, distance, workspace.settings.drift), number)
+        verdicts = monitor.results.add(
+            with_verdict(measured, distance, workspace.settings.drift), number
+        )
         features = F.sort_array(F.collect_list("feature")).alias("drifted_features")
         monitor.alert(verdicts.where("drifted").groupBy("hour_start").agg(features), number)
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.calendar import day_number
 from tallywatch.operators import metrics
+from tallywatch.operators.features import labelled
 from tallywatch.operators.frames import union
 from tallywatch.operators.latest import latest_labels
-from tallywatch.operators.features import labelled
 from tallywatch.roles import Roles
 from tallywatch.settings import DEFAULTS, Settings
 from tallywatch.sources.ledger import Ledger
@@ -17,7 +17,9 @@ from tallywatch.sources.workspace import Workspace
 from tallywatch.streaming.monitor import Monitor
 
 
-def stream_performance_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_performance_alerts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Track each model's daily accuracy and exact ROC-AUC, and alert when either is too low."""
     workspace, by = Workspace(spark, data_dir, settings), ["day", "model_id"]
     log = workspace.stream("predictions", ["model_id", "scored_at", "y_true", "y_pred_proba"])
@@ -38,7 +40,9 @@ def stream_performance_alerts(spark: SparkSession, data_dir: str, settings: Sett
     return monitor.results.read()
 
 
-def stream_late_label_confusion(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_late_label_confusion(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Keep each model's confusion counts current while predictions and labels arrive apart.
 
     What is known about each contact is stored. For the contacts that a batch mentions, what they

@@ -13,7 +13,9 @@ from tallywatch.sources.workspace import Workspace
 from tallywatch.streaming.monitor import Monitor
 
 
-def stream_hourly_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_hourly_quality(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Watch each hour's arrivals for missing data and for contacts that are delivered again.
 
     Each contact's earliest hour is remembered. If an even earlier delivery turns up, the credit
@@ -49,7 +51,9 @@ def _judge_hours(totals: DataFrame, null_counts: list[str], settings: Settings)
     size, gates = F.col("n_rows"), settings.gates
     redelivered = size - F.coalesce("n_first", F.lit(0))
     worst_null_rate = F.array_max(F.array(*null_counts)) / size
-    alert = (worst_null_rate > gates.max_null_rate) | (redelivered / size > gates.max_duplicate_rate)
+    alert = (worst_null_rate > gates.max_null_rate) | (
+        redelivered / size > gates.max_duplicate_rate
+    )
     return totals.select(
         hour_start(F.col("hour")).alias("hour_start"),
         "n_rows",

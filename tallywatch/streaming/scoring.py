@@ -26,7 +26,7 @@ def stream_scoring(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
     def handle(batch: DataFrame, number: int) -> None:
         scored = classifier.score(spread(batch))
-        fresh = scored.select(*delivery, roles.target, "probability", "predicted").dropDuplicates(delivery)
+        fresh = scored.drop(*roles.features).dropDuplicates(delivery)
         if (seen := scores.matching(batch.select(*delivery), before=number)) is not None:
             fresh = fresh.join(seen, delivery, "left_anti")
         scores.add(fresh, number)

@@ -1,6 +1,7 @@
 -- Each model's predictions by their contact's latest label.
 WITH labels AS (
-    SELECT DISTINCT ON (id) id, y FROM outcomes WHERE y IN (0, 1) ORDER BY id, reported_at DESC, y DESC
+    SELECT DISTINCT ON (id) id, y FROM outcomes WHERE y IN (0, 1)
+    ORDER BY id, reported_at DESC, y DESC
 )
 SELECT model_id,
     count(*) FILTER (y = 0 AND y_pred_proba <= 0.5) AS tn,

@@ -1,6 +1,7 @@
 -- The target rate of each sliding week, tested against the reference's.
 WITH reference AS (
-    SELECT count(*) FILTER (y = 1) AS reference_hits, count(*) FILTER (y IN (0, 1)) AS reference_size
+    SELECT count(*) FILTER (y = 1) AS reference_hits,
+        count(*) FILTER (y IN (0, 1)) AS reference_size
     FROM train_contacts
 ), weeks AS (
     SELECT (contacted_at::DATE - back::INT)::TIMESTAMP AS window_start,

@@ -11,7 +11,9 @@ import pyarrow as pa
 import tallywatch
 
 STATEMENTS = {
-    file.stem: file.read_text() for file in sorted(Path(tallywatch.__file__).parent.glob("*/sql/*.sql"))
+    file.stem: file.read_text() for file in sorted(
+        Path(tallywatch.__file__).parent.glob("*/sql/*.sql")
+    )
 }
 
 

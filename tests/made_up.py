@@ -64,7 +64,7 @@ def csv_line(**fields) -> str:
 
 @cache
 def awkward_tables() -> dict[str, pa.Table]:
-    """All inputs, with hot keys, ties, extreme numbers and constant, empty and long-tailed columns."""
+    """All inputs, with hot keys, ties, extremes, and constant, empty and long-tailed columns."""
     rng = random.Random(1)
     return {
         "train_contacts": table([{"id": 3 * n - 50, **_contact(rng)} for n in range(1100)]),
@@ -87,7 +87,9 @@ def awkward_tables() -> dict[str, pa.Table]:
                 "description": ["Years", None, "Other loan", "Took it", None, "Misspelt", None],
                 "min_allowed": pa.array([18, 0, None, 1, 0, 0, None], pa.int64()),
                 "max_allowed": pa.array([60, 0, None, None, 0, 0, 5000], pa.int64()),
-                "allowed_values": [["20", "020"], ["", None, "office"], [], ["0"], None, None, None],
+                "allowed_values": [
+                    ["20", "020"], ["", None, "office"], [], ["0"], None, None, None
+                ],
             }
         ),
     }
@@ -147,7 +149,9 @@ def _deliveries(rng: random.Random) -> list[dict]:
 
 
 def _outcome(rng: random.Random) -> dict:
-    return {"id": _some_id(rng), "y": rng.choice([0, 1, 0, 1, None, 2]), "reported_at": _moment(rng)}
+    return {
+        "id": _some_id(rng), "y": rng.choice([0, 1, 0, 1, None, 2]), "reported_at": _moment(rng)
+    }
 
 
 def _predictions(rng: random.Random) -> list[dict]:
@@ -171,7 +175,9 @@ def _predictions(rng: random.Random) -> list[dict]:
 
 def _raw_lines() -> list[dict]:
     odd_integers = ["", '""', '"5"', "007", "-0", "+5", " 5", "5 ", "5.0", "1e3", "٥", "-", 2**31]
-    odd_texts = ['"a,b"', '"a""b"', '""""', 'a"b', '"a"b', ' "a"', '"open', '"' + 'x""' * 9000 + '"']
+    odd_texts = [
+        '"a,b"', '"a""b"', '""""', 'a"b', '"a"b', ' "a"', '"open', '"' + 'x""' * 9000 + '"'
+    ]
     files = {
         "train_1.csv": [
             HEADER,

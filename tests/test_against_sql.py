@@ -43,7 +43,9 @@ def results(request):
         return JOBS[name](session, data_dir).toArrow(), run_sql(STATEMENTS[name], data_dir)
 
     pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(run, *map(request.getfixturevalue, case[:2]), case[2]) for case in cases}
+    yield {
+        case: pool.submit(run, *map(request.getfixturevalue, case[:2]), case[2]) for case in cases
+    }
     pool.shutdown(cancel_futures=True)
 
 

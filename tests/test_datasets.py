@@ -25,24 +25,33 @@ def test_the_reference_falls_back_to_the_labelled_table(spark, tmp_path):
     with pytest.raises(NotFound, match="no source"):
         datasets.reference_build(spark, str(tmp_path))
     made_up.write(tmp_path, {name: TABLES[name] for name in ("train_contacts", "test_contacts")})
-    assert_same_rows(datasets.reference_build(spark, str(tmp_path)).toArrow(), TABLES["train_contacts"])
+    assert_same_rows(
+        datasets.reference_build(spark, str(tmp_path)).toArrow(), TABLES["train_contacts"]
+    )
 
 
 def test_features_and_targets_may_be_csv_files(spark, tmp_path):
     (tmp_path / "test_contacts.csv").write_text("id,age\n1,30\n2,40\n3,50\n")
     (tmp_path / "outcomes.csv").write_text(
-        "y,id,reported_at\n1,2,2025-01-02 00:00:00\n0,2,2025-01-01 00:00:00\n0,1,2025-01-01 00:00:00\n"
+        "y,id,reported_at\n1,2,2025-01-02 00:00:00\n"
+        "0,2,2025-01-01 00:00:00\n0,1,2025-01-01 00:00:00\n"
     )
     reference = datasets.reference_build(spark, str(tmp_path))
     assert sorted(map(tuple, reference.collect())) == [(1, 30, 0), (2, 40, 1)]
 
 
-def test_merging_ignores_cuts_order_repeats_and_stops(spark, awkward_dir, tmp_path, settings, monkeypatch):
+def test_merging_ignores_cuts_order_repeats_and_stops(
+    spark, awkward_dir, tmp_path, settings, monkeypatch
+):
     settings = replace(settings, merge_loads=1)
     deliveries = TABLES["current_contacts"].sort_by([("received_at", "descending")])
     reports = TABLES["outcomes"].sort_by([("reported_at", "descending")])
-    newer = made_up.write(tmp_path / "newer", {"current_contacts": deliveries[:200], "outcomes": reports[:300]})
-    older = made_up.write(tmp_path / "older", {"current_contacts": deliveries[150:], "outcomes": reports[300:]})
+    newer = made_up.write(
+        tmp_path / "newer", {"current_contacts": deliveries[:200], "outcomes": reports[:300]}
+    )
+    older = made_up.write(
+        tmp_path / "older", {"current_contacts": deliveries[150:], "outcomes": reports[300:]}
+    )
     datasets.current_table_merge(spark, newer, settings)
     stored = datasets.contact_ledger(Workspace(spark, newer, settings))
     size = stored.read().count()

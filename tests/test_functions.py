@@ -29,15 +29,21 @@ def test_normal_tail(spark):
 
 
 def test_chi_square_tail_from_no_to_millions_of_degrees(spark):
-    rows = frame(spark, x=[0.0, 3.841458821, 18.30703805, 4e6, 1e9, None], dof=[0, 1, 10, 4 * 10**6, 3, 2])
+    rows = frame(
+        spark, x=[0.0, 3.841458821, 18.30703805, 4e6, 1e9, None], dof=[0, 1, 10, 4 * 10**6, 3, 2]
+    )
     found = values(rows, significance.chi_square_p_value(F.col("x"), F.col("dof")))
     assert found == [1.0, *[pytest.approx(0.05)] * 2, pytest.approx(0.5, abs=1e-3), 0.0, None]
 
 
 def test_kolmogorov_tail_on_both_sides_of_the_series_switch(spark):
     ts = [0.05, 0.5, 0.999, 1.0, 1.358098639, 3.0]
-    found = values(frame(spark, t=ts), significance.kolmogorov_p_value(F.col("t"), F.lit(2), F.lit(2)))
-    series = [2 * sum((-1) ** (k - 1) * math.exp(-2 * k * k * t * t) for k in range(1, 999)) for t in ts]
+    found = values(
+        frame(spark, t=ts), significance.kolmogorov_p_value(F.col("t"), F.lit(2), F.lit(2))
+    )
+    series = [
+        2 * sum((-1) ** (k - 1) * math.exp(-2 * k * k * t * t) for k in range(1, 999)) for t in ts
+    ]
     assert found == pytest.approx(series, rel=1e-12)
     assert found[4] == pytest.approx(0.05)
 
@@ -65,7 +71,8 @@ def test_csv_lines_are_split_strictly(spark):
         'a,b"c': None,
         '"a" ,b': None,
     }
-    assert values(frame(spark, line=list(lines)), split_fields(F.col("line"))) == list(lines.values())
+    found = values(frame(spark, line=list(lines)), split_fields(F.col("line")))
+    assert found == list(lines.values())
 
 
 def test_many_no_truth_table(spark):

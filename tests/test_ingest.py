@@ -44,7 +44,8 @@ def test_rejected_lines_are_kept_with_their_reason(spark, awkward_dir, settings)
     candidates = "line_no > 1 AND line_text <> '' AND file_name GLOB '*train*.csv'"
     expected = run_sql(f"FROM raw_lines WHERE {candidates}", awkward_dir).num_rows
     accepted = result.accepted.toArrow()
-    assert result.summary["n_ingested"] == accepted.num_rows == expected - result.summary["n_rejected"]
+    assert result.summary["n_ingested"] == accepted.num_rows
+    assert result.summary["n_rejected"] == expected - accepted.num_rows
     assert result.summary["n_missing"] == sum(column.null_count for column in accepted.columns)
 
 

@@ -18,7 +18,9 @@ from tests import made_up
 from tests.comparing import STATEMENTS, run_sql
 
 
-def test_a_failed_run_is_reported_and_the_next_one_resumes(spark, medium_dir, settings, monkeypatch):
+def test_a_failed_run_is_reported_and_the_next_one_resumes(
+    spark, medium_dir, settings, monkeypatch
+):
     settings = replace(settings, gates=Gates(min_roc_auc=0.999))
     with monkeypatch.context() as patch, pytest.raises(StageFailed) as failure:
         patch.setattr(daily, "train", lambda *_: 1 / 0)
@@ -33,7 +35,9 @@ def test_a_failed_run_is_reported_and_the_next_one_resumes(spark, medium_dir, se
     assert run.roc_auc > 0.7 and not run.passed
 
     entries = Workspace(spark, medium_dir, settings).run_log().where("job = 'daily_training_run'")
-    failed, resumed = (json.loads(e.details)["stages"] for e in entries.orderBy("logged_at").collect())
+    failed, resumed = (
+        json.loads(e.details)["stages"] for e in entries.orderBy("logged_at").collect()
+    )
     assert [stage["status"] for stage in failed.values()] == ["success", "success_new", "failed"]
     assert failed["train"]["attempts"] == 3
     assert list(resumed) == ["ingest", "transform", "train", "validate"]
@@ -46,10 +50,19 @@ def test_a_second_run_keeps_out_of_a_busy_folder(spark, small_dir, settings):
 
 
 def test_a_better_model_takes_over_and_an_equal_one_does_not(spark, small_dir, tmp_path, settings):
-    tables = {name: pq.read_table(f"{small_dir}/{name}.parquet") for name in ("train_contacts", "current_contacts")}
+    tables = {
+        name: pq.read_table(f"{small_dir}/{name}.parquet")
+        for name in ("train_contacts", "current_contacts")
+    }
     # A champion that gives every contact the same high score.
     log = [
-        {"id": row["id"], "model_id": 1, "scored_at": row["received_at"], "y_pred_proba": 0.9, "y_true": row["y"]}
+        {
+            "id": row["id"],
+            "model_id": 1,
+            "scored_at": row["received_at"],
+            "y_pred_proba": 0.9,
+            "y_true": row["y"],
+        }
         for row in tables["current_contacts"].to_pylist()
     ]
     registry = [{"model_id": 1, "stage": "champion", "registered_at": made_up.START}]

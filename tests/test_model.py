@@ -68,7 +68,8 @@ def test_validation_reports_the_held_out_scores(spark, medium_dir, trained, held
     assert found.passed and found.n_features == 17
 
     workspace = Workspace(spark, medium_dir, trained)
-    for name in "confusion_matrix roc_curve precision_recall_curve feature_importance attributions".split():
+    curves = ["roc_curve", "precision_recall_curve"]
+    for name in ["confusion_matrix", *curves, "feature_importance", "attributions"]:
         assert not workspace.table(f"reports/{name}").read().isEmpty()
     logged = json.loads(workspace.run_log().where("job = 'validate'").first().details)
     assert logged["passed"] and logged["settings"]["depth"] == 6
@@ -80,12 +81,16 @@ def test_validation_goes_on_without_attributions(spark, medium_dir, trained, hel
 
 
 def test_the_three_kinds_of_importance_agree(spark, medium_dir, trained, held_out):
-    ranked = validation.feature_importance_top15(spark, medium_dir, trained).toPandas().sort_values("place")
+    ranked = validation.feature_importance_top15(spark, medium_dir, trained).toPandas()
+    ranked = ranked.sort_values("place")
     assert ranked.place.tolist() == list(range(1, 16)) and ranked.importance.is_monotonic_decreasing
     assert 95 < ranked.importance.sum() < 100.001 and "poutcome" in set(ranked.feature[:3])
 
-    drops = validation.permutation_importance(spark, medium_dir, trained).toPandas().set_index("feature")
-    assert drops.baseline_auc.tolist() == pytest.approx([roc_auc(held_out.y, held_out.probability)] * 17)
+    drops = validation.permutation_importance(spark, medium_dir, trained).toPandas()
+    drops = drops.set_index("feature")
+    assert drops.baseline_auc.tolist() == pytest.approx(
+        [roc_auc(held_out.y, held_out.probability)] * 17
+    )
     assert (drops.n_rows == len(held_out)).all()
     assert (drops.auc_drop[["poutcome", "contact_month"]] > 0.01).all()
 
@@ -99,7 +104,8 @@ def test_the_three_kinds_of_importance_agree(spark, medium_dir, trained, held_ou
 
 
 def test_flipped_labels_degrade_the_model(spark, medium_dir, trained, held_out):
-    found = validation.model_stress_test(spark, medium_dir, trained).toPandas().set_index("scenario")
+    found = validation.model_stress_test(spark, medium_dir, trained).toPandas()
+    found = found.set_index("scenario")
     assert (found.n_rows == len(held_out)).all()
     assert found.roc_auc.baseline == pytest.approx(roc_auc(held_out.y, held_out.probability))
     assert found.auc_drop.baseline == 0 and found.auc_drop.severe_data_drift > -0.02
@@ -108,7 +114,7 @@ def test_flipped_labels_degrade_the_model(spark, medium_dir, trained, held_out):
 
 def test_odd_rows_are_scored_alike_by_either_plan(spark, cramped, awkward_dir, trained, scores):
     usual, shuffled = (
-        deployment.batch_scoring(session, awkward_dir, trained).toArrow().sort_by([(c, "ascending") for c in ("id", "received_at")])
+        deployment.batch_scoring(session, awkward_dir, trained).sort("id", "received_at").toArrow()
         for session in (spark, cramped)
     )
     assert usual.num_rows == made_up.awkward_tables()["current_contacts"].num_rows
@@ -138,13 +144,15 @@ def test_the_fold_ensemble_predicts_labels_that_come_later(spark, medium_dir):
     predicted = training.cv_ensemble_predictions(spark, medium_dir).toPandas().set_index("id")
     assert len(predicted) == len(read(medium_dir, "test_contacts"))
     assert not predicted.probability_1.equals(predicted.probability_2)
-    np.testing.assert_allclose(2 * predicted.probability, predicted.probability_1 + predicted.probability_2)
+    np.testing.assert_allclose(
+        2 * predicted.probability, predicted.probability_1 + predicted.probability_2
+    )
     labels = read(medium_dir, "outcomes").sort_values("reported_at").groupby("id").y.last()
     assert roc_auc(labels.reindex(predicted.index), predicted.probability) > 0.8
 
 
 def test_the_rounds_are_reported_with_the_best_one_marked(spark, small_dir, settings):
-    rounds = training.best_iteration(spark, small_dir, settings).toPandas().set_index("iteration").sort_index()
+    rounds = training.best_iteration(spark, small_dir, settings).sort("iteration").toPandas()
     best = rounds.validation_auc.idxmax()
     assert rounds.is_best.tolist() == [n == best for n in range(5)]
     assert training.saved_model(Workspace(spark, small_dir, settings)).trees.getNumTrees == best + 1
@@ -159,7 +167,9 @@ def test_patience_counts_from_the_best_round_so_far():
 def test_training_stops_early_and_keeps_the_best_round(spark, tmp_path):
     checked = toy_rows(spark, seed=1)
     boosting = Boosting(rounds=500, depth=2, patience=2, learning_rate=0.9)
-    classifier, history = fitting.fit_to_best_round(toy_rows(spark), checked, TOY_ROLES, boosting, DRAWS)
+    classifier, history = fitting.fit_to_best_round(
+        toy_rows(spark), checked, TOY_ROLES, boosting, DRAWS
+    )
     best = fitting.best_round(history)
     assert len(history) == best.iteration + 3
 
@@ -168,7 +178,8 @@ def test_training_stops_early_and_keeps_the_best_round(spark, tmp_path):
     scored = load(store).score(checked).toPandas()
     loss = -np.log(np.where(scored.y == 1, scored.probability, 1 - scored.probability)).mean()
     assert load(store).trees.getNumTrees == best.iteration + 1
-    assert (best.validation_auc, best.validation_loss) == pytest.approx((roc_auc(scored.y, scored.probability), loss))
+    assert best.validation_auc == pytest.approx(roc_auc(scored.y, scored.probability))
+    assert best.validation_loss == pytest.approx(loss)
     assert sum(load(store).importances().values()) == pytest.approx(100)
 
 
@@ -180,7 +191,7 @@ def test_a_column_of_unique_values_leaks_no_labels(spark):
 def test_the_model_does_not_depend_on_row_order(spark):
     rows = toy_rows(spark, 30_000).withColumn("c", F.col("id") % 500)
     first, second = (
-        fitting.fit(table, TOY_ROLES, Boosting(rounds=1), DRAWS).trees.trees[0].toDebugString.split("\n", 1)[1]
+        fitting.fit(table, TOY_ROLES, Boosting(rounds=1), DRAWS).trees.toDebugString.split("\n")[1:]
         for table in (rows, rows.orderBy(F.desc("id")).repartition(3))
     )
     assert first == second
@@ -188,7 +199,9 @@ def test_the_model_does_not_depend_on_row_order(spark):
 
 def test_one_class_trains_and_no_rows_do_not(spark):
     rows = toy_rows(spark, 50).withColumn("y", F.lit(0))
-    classifier, history = fitting.fit_to_best_round(rows, rows, TOY_ROLES, Boosting(rounds=2), DRAWS)
+    classifier, history = fitting.fit_to_best_round(
+        rows, rows, TOY_ROLES, Boosting(rounds=2), DRAWS
+    )
     assert history[0].validation_auc is None and set(classifier.importances().values()) == {0}
     assert classifier.score(rows).where("predicted = 1").isEmpty()
     with pytest.raises(InvalidInput, match="no labelled rows"):
@@ -217,6 +230,10 @@ def test_shapley_values_match_the_sum_over_all_orderings(spark, tmp_path):
     for row in classifier.encode(rows).collect():
         gains = np.zeros(len(classifier.features))
         for order in orderings:
-            worth = [sum(expected(t, 0, row[ENCODED], order[:n]) for t in range(2)) for n in range(5)]
+            worth = [
+                sum(expected(t, 0, row[ENCODED], order[:n]) for t in range(2)) for n in range(5)
+            ]
             gains[list(order)] += np.diff(worth) / len(orderings)
-        np.testing.assert_allclose(found.contribution[row.id][list(classifier.features)], gains, atol=1e-12)
+        np.testing.assert_allclose(
+            found.contribution[row.id][list(classifier.features)], gains, atol=1e-12
+        )

@@ -25,7 +25,9 @@ def test_the_split_keeps_every_labelled_row_as_it_was(spark, awkward_dir, settin
     split = preparation.transform_dataset(spark, awkward_dir, settings)
     assert split.columns == [*TRAINING.column_names[:-1], "many_no", "y", "split_name"]
     assert split.where("split_name = 'test'").count() == math.ceil(len(LABELLED) / 5)
-    assert_same_rows(split.drop("many_no", "split_name").toArrow(), made_up.table([*LABELLED.values()]))
+    assert_same_rows(
+        split.drop("many_no", "split_name").toArrow(), made_up.table([*LABELLED.values()])
+    )
 
     workspace = Workspace(spark, awkward_dir, settings)
     features, targets = preparation.stored_split(workspace).features_and_targets("test")
@@ -33,21 +35,27 @@ def test_the_split_keeps_every_labelled_row_as_it_was(spark, awkward_dir, settin
     logged = json.loads(workspace.run_log().first().details)
     assert features.join(targets, "id").count() == logged["n_test"]
     assert sum(logged["many_no_counts"].values()) == len(LABELLED)
-    assert logged["class_shares"]["test"] == pytest.approx(logged["class_shares"]["train"], abs=0.01)
+    assert logged["class_shares"]["test"] == pytest.approx(
+        logged["class_shares"]["train"], abs=0.01
+    )
 
 
 def test_a_split_is_reused_only_while_it_is_complete_and_up_to_date(spark, awkward_dir, settings):
     contacts = Workspace(spark, awkward_dir, settings).read("train_contacts")
 
     def build(origin="export 1", chosen=settings) -> preparation.Split:
-        return preparation.build_split(Workspace(spark, awkward_dir, chosen), contacts, ["id"], origin)
+        return preparation.build_split(
+            Workspace(spark, awkward_dir, chosen), contacts, ["id"], origin
+        )
 
     first = build()
     assert not first.reused and build().reused
     Path(first.commit.folder.uri, "_SEALED").unlink()
     assert not build().reused
     assert not build("export 2").reused
-    halved = build("export 2", replace(settings, splitting=Splitting(test_share=0.5, stratify=False)))
+    halved = build(
+        "export 2", replace(settings, splitting=Splitting(test_share=0.5, stratify=False))
+    )
     assert not halved.reused and halved.part("test").count() == math.ceil(len(LABELLED) / 2)
 
 
@@ -76,7 +84,9 @@ def test_ordered_encoding_matches_one_pass_through_the_shuffle(spark, cramped, a
     for row in rows:
         for feature in made_up.ROLES.features:
             category = feature, LABELLED[row["id"]][feature]
-            assert math.isclose(row[f"{feature}_enc"], (positives[category] + prior) / (sizes[category] + 1))
+            assert math.isclose(
+                row[f"{feature}_enc"], (positives[category] + prior) / (sizes[category] + 1)
+            )
             sizes[category] += 1
             positives[category] += LABELLED[row["id"]]["y"]
 

@@ -42,7 +42,9 @@ def test_the_stored_batch_stands_in_for_an_absent_feed(spark, tmp_path, settings
 
 
 def test_only_common_columns_are_compared_with_roles_from_their_types(spark, tmp_path, settings):
-    (tmp_path / "train_contacts.csv").write_text("id,size,gone,day,colour\n1,1.5,x,1,red\n2,2.5,x,2,\n")
+    (tmp_path / "train_contacts.csv").write_text(
+        "id,size,gone,day,colour\n1,1.5,x,1,red\n2,2.5,x,2,\n"
+    )
     (tmp_path / "current_contacts.csv").write_text("colour,new,day,size,id\nblue,x,2,7,3\n")
     settings = replace(settings, roles=Roles(features={"day": "int"}, numerical=()))
     inputs = drift_statistics.drift_inputs(spark, str(tmp_path), settings)
@@ -55,7 +57,9 @@ def test_only_common_columns_are_compared_with_roles_from_their_types(spark, tmp
 
 
 def test_a_backfill_replaces_only_its_own_dates(spark, awkward_dir, tmp_path, settings):
-    halved = made_up.write(tmp_path / "halved", {"current_contacts": TABLES["current_contacts"][:300]})
+    halved = made_up.write(
+        tmp_path / "halved", {"current_contacts": TABLES["current_contacts"][:300]}
+    )
     drift_reports.drift_history_backfill(spark, halved, settings)
     since, until = date(2025, 9, 6), date(2025, 9, 8)
     partial = replace(settings, drift=Drift(history_since=since, history_until=until))
@@ -81,7 +85,9 @@ def test_the_exploratory_report_agrees_with_the_single_jobs(spark, awkward_dir,
     figures = exploration.eda_report(spark, awkward_dir, settings).toPandas()
     assert figures.section.nunique() == 8
     assert not figures.duplicated(list(figures.columns.drop("value"))).any()
-    mean_age = figures.query("section == 'summaries' and feature == 'age' and measure == 'mean_value'")
+    mean_age = figures.query(
+        "section == 'summaries' and feature == 'age' and measure == 'mean_value'"
+    )
     assert mean_age.value.item() == pytest.approx(pc.mean(TABLES["train_contacts"]["age"]).as_py())
 
     workspace = Workspace(spark, awkward_dir, settings)

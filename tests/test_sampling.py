@@ -39,7 +39,9 @@ def test_shares_are_read_as_decimals():
         sampling.exact_share(100, 1.5)
 
 
-@pytest.mark.parametrize(("rows", "size"), [(0, 5), (9, 0), (9, 1), (9, 9), (9, 50), (2_000_000, 777_777)])
+@pytest.mark.parametrize(
+    ("rows", "size"), [(0, 5), (9, 0), (9, 1), (9, 9), (9, 50), (2_000_000, 777_777)]
+)
 def test_samples_have_their_exact_size(spark, rows, size):
     assert sampling.sample(spark.range(rows), DRAWS, size).count() == min(rows, size)
 
@@ -97,5 +99,7 @@ def test_the_monitoring_batch_is_an_unchanged_even_sample(spark, medium_dir, set
     assert len(batch) == 500
     assert all(75 <= quarter.sum() <= 175 for quarter in np.array_split(drawn.to_numpy(), 4))
     pd.testing.assert_frame_equal(
-        batch.sort_values("id", ignore_index=True), source[drawn].reset_index(drop=True), check_dtype=False
+        batch.sort_values("id", ignore_index=True),
+        source[drawn].reset_index(drop=True),
+        check_dtype=False,
     )

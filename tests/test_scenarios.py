@@ -67,7 +67,9 @@ def test_the_monitor_catches_what_was_injected(spark, medium_dir, source):
     assert len(found) == 34 and (found.distance[~found.injected] == 0).all()
     injected = found[found.injected].set_index("column_name")
     assert injected.drifted[["duration", "job", "marital", "y"]].all()
-    assert injected.distance.balance == pytest.approx(source.balance.mean() / 2 / source.balance.std(ddof=0))
+    assert injected.distance.balance == pytest.approx(
+        source.balance.mean() / 2 / source.balance.std(ddof=0)
+    )
     assert 1.0 < injected.distance.duration < 1.6 and 0.08 < injected.distance.age < 0.22
 
 
@@ -108,12 +110,15 @@ def test_rules_that_do_not_fit_are_skipped(spark):
 
 def test_the_target_rule_sees_the_changed_features(spark):
     rows = frame(spark, id=[1, 2, 3], x=[1, 2, 3], y=[10, 10, 10])
-    mirrored = Scenario({"x": Rule("scale_variance", -1.0)}, Rule("conditional_shift", 1.0, condition="x"))
+    mirrored = Scenario(
+        {"x": Rule("scale_variance", -1.0)}, Rule("conditional_shift", 1.0, condition="x")
+    )
     assert by_id(apply_scenario(rows, mirrored, "y", DRAWS)).y.tolist() == [20, 10, 10]
 
 
 def test_columns_with_too_few_values_stay_as_they_are(spark):
-    rows = frame(spark, id=[1, 2], one=[5, None], kind=["a", None]).withColumn("none", F.lit(None).cast("int"))
+    rows = frame(spark, id=[1, 2], one=[5, None], kind=["a", None])
+    rows = rows.withColumn("none", F.lit(None).cast("int"))
     rules = {
         "one": Rule("gaussian_noise"),
         "kind": Rule("category_shift", 1.0),
@@ -148,7 +153,9 @@ def test_a_continuous_target_gets_noise(spark, medium_dir, source):
     rows = by_id(scenarios.perturb_target_noise(spark, medium_dir))
     assert rows.picked.sum() == len(source) // 10
     assert differs(rows.duration, rows.new_duration).equals(rows.picked & rows.duration.notna())
-    assert_normal((rows.new_duration - rows.duration)[rows.picked].dropna(), source.duration.std() / 2)
+    assert_normal(
+        (rows.new_duration - rows.duration)[rows.picked].dropna(), source.duration.std() / 2
+    )
 
 
 def test_the_drifted_batch_is_a_quarter_with_noisy_ages(spark, medium_dir, source):

@@ -62,7 +62,17 @@ def test_every_job_is_listed_and_documented(capsys):
 
 def test_a_job_runs_from_the_command_line(spark, small_dir, tmp_path):
     lenient = written(tmp_path, "gates.max_null_rate = 1")
-    main(["missing_gate", "--data", small_dir, "--config", lenient, "--save", str(tmp_path / "result")])
+    main(
+        [
+            "missing_gate",
+            "--data",
+            small_dir,
+            "--config",
+            lenient,
+            "--save",
+            str(tmp_path / "result"),
+        ]
+    )
     assert {row.passed for row in spark.read.parquet(str(tmp_path / "result")).collect()} == {True}
 
 

@@ -36,7 +36,9 @@ def contacts(seed: int, shift: int) -> pd.DataFrame:
             "contacted_at": days_from_start(days),
             "received_at": days_from_start(days // 5),
             "smooth": (rng.lognormal(12, 2, SIZE) * (1 + shift * days)).astype(np.int64),
-            "spiked": np.where(rng.random(SIZE) < 0.8, 0, rng.integers(-999, 999 + 999 * shift, SIZE)),
+            "spiked": np.where(
+                rng.random(SIZE) < 0.8, 0, rng.integers(-999, 999 + 999 * shift, SIZE)
+            ),
             "note": rng.choice(np.array([None, "", "a"], dtype=object), SIZE),
         }
     )
@@ -58,9 +60,16 @@ def log() -> pd.DataFrame:
     labels = np.r_[0, 1, 0, 1, rng.random(5996) < 0.3].astype(np.int32)
     days = np.r_[0, 1, 2, 2, rng.choice([3, 4, 9, 400], 5996, p=[0.01, 0.09, 0.4, 0.5])]
     spread = np.where(days < 3, 0.5 + labels * 1e-4, 0.7 * rng.random(6000) + 0.3 * labels)
-    models = [(spread, labels), (spread.round(1), labels), (0.2 + spread * 1e-9, labels), (spread, 0 * labels)]
+    models = [
+        (spread, labels),
+        (spread.round(1), labels),
+        (0.2 + spread * 1e-9, labels),
+        (spread, 0 * labels),
+    ]
     return pd.concat(
-        pd.DataFrame({"model_id": n, "scored_at": days_from_start(days), "y_pred_proba": p, "y_true": y})
+        pd.DataFrame(
+            {"model_id": n, "scored_at": days_from_start(days), "y_pred_proba": p, "y_true": y}
+        )
         for n, (p, y) in enumerate(models)
     )
 
@@ -110,14 +119,18 @@ def test_roc_auc_to_date(either, log, log_dir):
     estimates = evaluation.roc_auc_approx(either, log_dir).collect()
     assert len(estimates) == len(log.groupby(["model_id", "scored_at"]))
     for row in estimates:
-        so_far = log[(log.model_id == row.model_id) & (log.scored_at <= pd.Timestamp(row.score_date))]
-        assert (row.n_positive, row.n_negative) == ((so_far.y_true == 1).sum(), (so_far.y_true == 0).sum())
+        so_far = log[
+            (log.model_id == row.model_id) & (log.scored_at <= pd.Timestamp(row.score_date))
+        ]
+        assert (row.n_positive, row.n_negative) == (
+            (so_far.y_true == 1).sum(), (so_far.y_true == 0).sum()
+        )
         exact = brute_force.roc_auc(so_far.y_true, so_far.y_pred_proba)
         assert row.roc_auc == pytest.approx(exact, abs=0.005)
 
 
 def test_the_thinned_roc_curve_follows_the_exact_one(spark, log_dir):
-    exact = evaluation.roc_curve(spark, log_dir).toPandas().sort_values("point_no").groupby("model_id")
+    exact = evaluation.roc_curve(spark, log_dir).sort("point_no").toPandas().groupby("model_id")
     thinned = evaluation.roc_curve_thinned(spark, log_dir).toPandas().sort_values("point_no")
     assert set(thinned.model_id) == {0, 1, 2}
     for model_id, points in thinned.groupby("model_id"):

@@ -54,7 +54,9 @@ def test_running_totals_match_a_sequential_pass(either):
 
 
 def test_running_totals_spread_one_group_of_tightly_packed_values(wide):
-    rows = wide.range(30_000).select(F.lit("only").alias("group"), (0.5 + F.col("id") * 1e-15).alias("x"))
+    rows = wide.range(30_000).select(
+        F.lit("only").alias("group"), (0.5 + F.col("id") * 1e-15).alias("x")
+    )
     assert largest_task_share(running_totals(rows, ["group"], ["x"], ["x"])) < 0.1
 
 
@@ -102,20 +104,25 @@ def test_dictionary_keeps_null_empty_and_look_alike_values_apart(either):
     )
     probes = [None, "", "007", "unseen"]
     rows = frame(either, serial=[0, 1, 2, 3], short=probes, long=probes, number=[None, 0, 7, 8])
-    found = Dictionary(entries).look_up(rows, ["short", "long", "number"], "_entry").orderBy("serial")
+    found = Dictionary(entries).look_up(rows, ["short", "long", "number"], "_entry").sort("serial")
     assert [row[-3:] for row in found.collect()] == [(0, 0, 0), (1, 1, 5), (3, 3, 2), (None,) * 3]
 
 
 def test_group_distances_are_exact_wherever_the_curves_cross_or_touch(either):
     rng = np.random.default_rng(3)
     reference = np.repeat([-7, 0, 1, 2, 5, 40], [2, 4, 1, 1, 2, 2])
-    groups = [reference, *[rng.choice([-9, -7, 0, 1, 3, 5, 40, 41], 1 + n % 12) for n in range(300)]]
+    groups = [
+        reference, *[rng.choice([-9, -7, 0, 1, 3, 5, 40, 41], 1 + n % 12) for n in range(300)]
+    ]
     rows = frame(
-        either, group=np.repeat(range(len(groups)), [len(g) for g in groups]), x=np.concatenate(groups)
+        either,
+        group=np.repeat(range(len(groups)), [len(group) for group in groups]),
+        x=np.concatenate(groups),
     )
     baseline = NumberBaseline(frame(either, x=reference), ["x"])
     found = baseline.compare(stage(baseline.count(rows, ["group"])), ["group"]).collect()
     assert len(found) == len(groups)
     for row in found:
         gap, area = brute_force.curve_gaps(reference, groups[row.group])
-        assert (row.ks_statistic, row.normed_distance) == pytest.approx((gap, area / reference.std()))
+        assert row.ks_statistic == pytest.approx(gap)
+        assert row.normed_distance == pytest.approx(area / reference.std())

@@ -15,7 +15,6 @@ from tallywatch.operators.staging import concurrently
 from tallywatch.plans import deployment, training
 from tallywatch.settings import Boosting, Streaming
 from tallywatch.sources.workspace import Workspace
-from tallywatch.streaming.monitor import Monitor
 from tallywatch.streaming.scoring import stream_scoring
 from tests import made_up
 from tests.comparing import STATEMENTS, assert_same_rows, run_sql
@@ -30,7 +29,9 @@ def deliver(folder: Path, piece: int) -> str:
     for name in ("current_contacts", "predictions", "outcomes"):
         order = list(range(tables[name].num_rows))
         random.Random(name).shuffle(order)
-        made_up.write(folder / f"{name}.parquet", {str(piece): tables[name].take(order[piece::PIECES])})
+        made_up.write(
+            folder / f"{name}.parquet", {str(piece): tables[name].take(order[piece::PIECES])}
+        )
     return made_up.write(folder, {"train_contacts": tables["train_contacts"]})
 
 
@@ -74,7 +75,8 @@ def test_a_monitor_ends_with_the_batch_result(finished, awkward_dir, name):
 )
 def test_each_finding_is_in_the_alert_log_once(spark, finished, name, keys, condition):
     result, settings = finished[f"stream_{name}"]
-    logged = Monitor(Workspace(spark, "unused", settings), name, keys).alerts.read().select(*keys).collect()
+    alerts = Workspace(spark, "unused", settings).table(f"streams/{name}/alerts").read()
+    logged = alerts.select(*keys).collect()
     found = set(result.where(condition).select(*keys).collect())
     assert found and found <= set(logged) and len(set(logged)) == len(logged)
 
@@ -85,9 +87,13 @@ def test_scoring_resumes_with_its_model_and_scores_each_delivery_once(spark, awk
     expected = deployment.batch_scoring(spark, awkward_dir, settings).distinct()
 
     forget_first_batch(settings)
-    training.train_model(spark, awkward_dir, replace(settings, boosting=Boosting(rounds=1, depth=1)))
+    training.train_model(
+        spark, awkward_dir, replace(settings, boosting=Boosting(rounds=1, depth=1))
+    )
     deliver(tmp_path, 1)
-    assert_same_rows(stream_scoring(spark, deliver(tmp_path, 2), settings).toArrow(), expected.toArrow())
+    assert_same_rows(
+        stream_scoring(spark, deliver(tmp_path, 2), settings).toArrow(), expected.toArrow()
+    )
 
 
 def test_scoring_without_a_model_says_so(spark, small_dir, settings):
