@@ -65,11 +65,6 @@ class Classifier:
         vectors = encoded.withColumn(VECTOR, array_to_vector(ENCODED))
         return self.trees.transform(vectors, params).drop(VECTOR)
 
-    def importances(self) -> dict[str, float]:
-        """Each feature's percentage of the error that the trees' splits removed."""
-        shares = dict(zip(self.features, self.trees.featureImportances.toArray()))
-        return {name: 100 * float(shares.get(name, 0)) for name in self.features}
-
 
 @dataclass(frozen=True)
 class SavedClassifier(Classifier):

@@ -67,7 +67,7 @@ class Lookup:
         # that is run again assigns the same one.
         dealt = salted(rows, F.spark_partition_id() % salts)
         copies = salted(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return dealt.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+        return dealt.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
         """The keys with more rows than one task should get, and how many tasks each needs.

@@ -19,6 +19,7 @@ from tallywatch.operators.staging import stage
 DECISION_THRESHOLD = 0.5
 # The cells of the confusion matrix, by true and predicted class.
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
+WEIGHTED_METRICS = ("weighted_precision", "weighted_recall", "weighted_f1")
 
 
 def is_probability(score: str) -> Column:

@@ -12,7 +12,7 @@ from tallywatch.functions.constants import constant
 from tallywatch.operators.frames import union
 from tallywatch.operators.staging import rows_per_task, stage
 
-MAX_SLICES = 8192
+MAX_SLICES = 32_768
 _SLICES_PER_CORE = 4
 _SAMPLED_PER_SLICE = 32
 

@@ -35,7 +35,7 @@ def weighted_class_metrics(
 ) -> DataFrame:
     """Compute each model's precision, recall and F1, averaged over the classes by their size."""
     counts = _confusion_counts(spark, data_dir, settings)
-    return counts.select(*MODEL, "n_rows", "weighted_precision", "weighted_recall", "weighted_f1")
+    return counts.select(*MODEL, "n_rows", *metrics.WEIGHTED_METRICS)
 
 
 def roc_auc(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

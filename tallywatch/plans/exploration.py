@@ -19,8 +19,8 @@ from tallywatch.sources.workspace import Workspace
 _REPORT_KEYS = {
     "feature": ("feature", "row_feature"),
     "category": ("category", "row_category", "value_text"),
-    "by_feature": ("column_feature",),
-    "by_category": ("column_category",),
+    "by_feature": ("by_feature", "column_feature"),
+    "by_category": ("by_category", "column_category"),
     "position": ("place", "bin_no", "point_no"),
 }
 
@@ -119,8 +119,7 @@ def eda_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     """Produce the whole exploratory report on the training table.
 
     Each section is stored as ``reports/eda/<section>``. The result holds all their figures in long
-    form, one ``measure`` and ``value`` per row. Every section on single features derives from one
-    tally, so the table is read in full only once.
+    form, one ``measure`` and ``value`` per row. All sections on single features share one tally.
     """
     workspace = Workspace(spark, data_dir, settings)
     sections = _report_sections(workspace.read("train_contacts"), settings)
@@ -153,10 +152,13 @@ def _report_sections(rows: DataFrame, settings: Settings) -> dict[str, Callable[
     by_class = stage(tally(rows, roles.numerical, [*roles.text, target], by=[target]))
     overall = stage(by_class.groupBy("feature", *VALUE).agg(F.sum("n").alias("n")))
     texts = overall.where(F.col("feature").isin(list(roles.text)))
+
+    def faceted_boxes() -> DataFrame:
+        boxes = _faceted_boxes(rows, settings).withColumnRenamed(options.facet, "by_category")
+        return boxes.withColumn("by_feature", F.lit(options.facet))
+
     return {
-        "faceted_boxes": lambda: _faceted_boxes(rows, settings)
-        .withColumnRenamed(options.facet, "column_category")
-        .withColumn("column_feature", F.lit(options.facet)),
+        "faceted_boxes": faceted_boxes,
         "boxes": lambda: distributions.box_stats(labelled(by_class, target), [target]),
         "densities": lambda: distributions.densities(by_class, target, options.density_points),
         "crosstabs": lambda: categories.crosstabs(rows, options.crosstabs),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallywatch.errors import NotFound
 from tallywatch.functions.text import matches_glob
 from tallywatch.operators import csv_records
+from tallywatch.operators.staging import spread
 from tallywatch.settings import DEFAULTS, Settings
 from tallywatch.sources.locations import Location
 from tallywatch.sources.readers import read_lines
@@ -92,4 +93,4 @@ def _raw_source(workspace: Workspace) -> Location:
 def _raw_lines(workspace: Workspace, pattern: str) -> DataFrame:
     if workspace.settings.raw_dir:
         return read_lines(_raw_source(workspace), pattern)
-    return workspace.read("raw_lines").where(matches_glob(F.col("file_name"), pattern))
+    return spread(workspace.read("raw_lines").where(matches_glob(F.col("file_name"), pattern)))

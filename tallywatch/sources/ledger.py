@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tallywatch.operators.lookup import Lookup
 from tallywatch.operators.staging import stage
-from tallywatch.sources.tables import REVISION, Commit, Table, newest_revision
+from tallywatch.sources.tables import REVISION, Table, newest_revision
 
 COMPACT_AFTER = 16
+_DWARFING = 4
 _KEY_RANGES = 64
 
 
@@ -29,8 +31,7 @@ class Ledger:
     """A table whose increments are folded together by ``merge`` when it is read.
 
     ``merge`` reduces rows to one per key, and must give the same result on its own output as on
-    the rows behind it, as sums and maxima do. Whenever ``COMPACT_AFTER`` commits of one size have
-    gathered they become one of the next size, so a row is rewritten only a few times in all.
+    the rows behind it, as sums and maxima do. Increments are compacted as they pile up.
     """
 
     def __init__(
@@ -54,16 +55,21 @@ class Ledger:
     def add(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Store an increment, once per ``number``, and read it back."""
         number = self.table.next_number() if number is None else number
-        recent = self.table.live(before=number)[-COMPACT_AFTER:]
-        if len(recent) == COMPACT_AFTER and len({c.number - c.first for c in recent}) == 1:
-            self.compact(recent)
-            return self.add(rows, number)
+        self.compact(COMPACT_AFTER, before=number)
         increment = self._increment(rows, number).sortWithinPartitions(*self.keys)
         return self.table.append(increment, number, **self.details).drop(REVISION)
 
-    def compact(self, commits: Sequence[Commit] = ()) -> None:
-        """Replace consecutive commits, by default all of them, by their merged rows."""
-        if len(commits := commits or self.table.live()) > 1:
+    def compact(self, at_least: int = 2, before: float = math.inf) -> None:
+        """Replace the latest commits by their merged rows, if there are that many.
+
+        A commit that dwarfs all later ones together is left alone until they have caught up, so
+        small increments do not cause a large table to be rewritten.
+        """
+        commits = self.table.live(before)
+        sizes = [commit.folder.size() for commit in commits]
+        while commits and sizes[0] > _DWARFING * sum(sizes[1:]):
+            del commits[0], sizes[0]
+        if len(commits) >= at_least:
             merged = self.merge(self.table.read_commits(commits)).sortWithinPartitions(*self.keys)
             self.table.write(merged, commits[0].first, commits[-1].number, **self.details)
 

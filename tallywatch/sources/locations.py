@@ -52,8 +52,12 @@ class Location:
         found = self._file_system.globStatus(self._path)
         return found[0].getModificationTime() / 1000 if found else None
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def signature(self) -> str:
-        """A short text that changes when files here are added, removed or rewritten."""
+        """A short text that changes when files here are added, removed or resized."""
         summary = self._file_system.getContentSummary(self._path)
         return f"{self}:{summary.getFileCount()}:{summary.getLength()}:{self.modified_at()}"
 

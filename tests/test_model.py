@@ -53,6 +53,16 @@ def toy_rows(spark, size: int = 1500, seed: int = 0):
     return made_up.frame(spark, id=np.arange(size), a=a, b=b, c=c, y=y)
 
 
+def reloaded(classifier, spark, folder):
+    store = Commits(Location(spark, str(folder)))
+    save(classifier, store)
+    return load(store)
+
+
+def importances(saved) -> dict[str, float]:
+    return dict(explain.split_importances(saved).collect())
+
+
 def test_the_model_ranks_unseen_rows_well(scores, held_out):
     assert len(held_out) == math.ceil(len(scores) / 5)
     assert roc_auc(held_out.y, held_out.probability) > 0.8
@@ -173,19 +183,19 @@ def test_training_stops_early_and_keeps_the_best_round(spark, tmp_path):
     best = fitting.best_round(history)
     assert len(history) == best.iteration + 3
 
-    store = Commits(Location(spark, str(tmp_path)))
-    save(classifier, store)
-    scored = load(store).score(checked).toPandas()
+    saved = reloaded(classifier, spark, tmp_path)
+    scored = saved.score(checked).toPandas()
     loss = -np.log(np.where(scored.y == 1, scored.probability, 1 - scored.probability)).mean()
-    assert load(store).trees.getNumTrees == best.iteration + 1
+    assert saved.trees.getNumTrees == best.iteration + 1
     assert best.validation_auc == pytest.approx(roc_auc(scored.y, scored.probability))
     assert best.validation_loss == pytest.approx(loss)
-    assert sum(load(store).importances().values()) == pytest.approx(100)
+    assert sum(importances(saved).values()) == pytest.approx(100)
 
 
-def test_a_column_of_unique_values_leaks_no_labels(spark):
+def test_a_column_of_unique_values_leaks_no_labels(spark, tmp_path):
     rows = toy_rows(spark).withColumn("c", F.col("id"))
-    assert fitting.fit(rows, TOY_ROLES, Boosting(rounds=1), DRAWS).importances()["c"] == 0
+    classifier = fitting.fit(rows, TOY_ROLES, Boosting(rounds=1), DRAWS)
+    assert importances(reloaded(classifier, spark, tmp_path))["c"] == 0
 
 
 def test_the_model_does_not_depend_on_row_order(spark):
@@ -197,27 +207,28 @@ def test_the_model_does_not_depend_on_row_order(spark):
     assert first == second
 
 
-def test_one_class_trains_and_no_rows_do_not(spark):
+def test_one_class_trains_and_no_rows_do_not(spark, tmp_path):
     rows = toy_rows(spark, 50).withColumn("y", F.lit(0))
     classifier, history = fitting.fit_to_best_round(
         rows, rows, TOY_ROLES, Boosting(rounds=2), DRAWS
     )
-    assert history[0].validation_auc is None and set(classifier.importances().values()) == {0}
+    assert history[0].validation_auc is None
+    assert set(importances(reloaded(classifier, spark, tmp_path)).values()) == {0}
     assert classifier.score(rows).where("predicted = 1").isEmpty()
     with pytest.raises(InvalidInput, match="no labelled rows"):
         fitting.fit(rows.limit(0), TOY_ROLES, Boosting(), DRAWS)
 
 
 def test_shapley_values_match_the_sum_over_all_orderings(spark, tmp_path):
-    store = Commits(Location(spark, str(tmp_path)))
-    save(fitting.fit(toy_rows(spark), TOY_ROLES, Boosting(rounds=2, depth=5), DRAWS), store)
-    classifier, rows = load(store), toy_rows(spark, 12, seed=5)
+    fitted = fitting.fit(toy_rows(spark), TOY_ROLES, Boosting(rounds=2, depth=5), DRAWS)
+    classifier, rows = reloaded(fitted, spark, tmp_path), toy_rows(spark, 12, seed=5)
+    weights = classifier.trees.treeWeights
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in classifier.nodes().collect()}
 
     def expected(tree: int, node_id: int, x: list[float], present: tuple[int, ...]) -> float:
         node = nodes[tree, node_id]
         if node.leftChild < 0:
-            return 2 * classifier.trees.treeWeights[tree] * node.prediction
+            return 2 * weights[tree] * node.prediction
         children = [node.leftChild, node.rightChild]
         if node.split.featureIndex in present:
             right = x[node.split.featureIndex] > node.split.leftCategoriesOrThreshold[0]

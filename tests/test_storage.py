@@ -76,6 +76,15 @@ def test_counts_add_up_once_across_replays_and_compactions(spark, folder, monkey
         counts.add(batch, 0)
 
 
+def test_small_increments_do_not_rewrite_a_large_table(spark, folder):
+    counts = Counts(Table(folder / "counts"), ["key"])
+    for size in (20_000, 1, 1):
+        counts.add(spark.range(size).select(F.xxhash64("id").alias("key"), F.lit(1).alias("n")))
+    counts.compact()
+    assert [(commit.first, commit.number) for commit in counts.table.live()] == [(0, 0), (1, 2)]
+    assert counts.read().agg(F.count("*"), F.max("n")).first() == (20_000, 3)
+
+
 def test_upserts_replace_all_rows_of_a_key(spark, folder):
     upserts = Upserts(Table(folder / "latest"), ["key"])
     upserts.add(frame(spark, key=[1, 1, 2], value=["a", "b", "c"]))
