@@ -4,21 +4,16 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant(value: list, data_type: str) -> Column:
-    """A nested list as one literal. ``lit`` would make a call to the JVM for every element."""
+def constant(value: list | dict, data_type: str) -> Column:
+    """A list or dict as one literal. ``lit`` would make a call to the JVM for every element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def translate(
-    key: Column, mapping: Mapping[Any, Any], key_type: str = "string", value_type: str = "string"
-) -> Column:
-    """What the mapping holds for the key, or null. Its entries are searched one by one."""
-    keys = constant(list(mapping), f"array<{key_type}>")
-    values = constant(list(mapping.values()), f"array<{value_type}>")
-    return F.try_element_at(F.map_from_arrays(keys, values), key)
+def translate(key: Column, mapping: Mapping[str, str]) -> Column:
+    """What the mapping holds for the key, or null."""
+    return F.try_element_at(constant(dict(mapping), "map<string, string>"), key)

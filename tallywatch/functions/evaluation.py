@@ -1,4 +1,4 @@
-"""Control over how often Spark evaluates an expression."""
+"""Control over how Spark evaluates costly expressions."""
 
 from __future__ import annotations
 
@@ -13,3 +13,12 @@ def once(value: Column) -> Column:
     not do that with the output of a generator, so this is one that yields a single row.
     """
     return F.explode_outer(F.array(value))
+
+
+def compiled_apart(value: Column) -> Column:
+    """The same value, but the projection that holds it is compiled apart from its stage.
+
+    Whole-stage code is one method, which the JVM optimises late when it is large and never beyond
+    8 KB. Spark compiles a projection with a lambda in it separately, into many small methods.
+    """
+    return F.get(F.transform(F.array(value), lambda same: same), 0)

@@ -29,12 +29,11 @@ class Classifier:
     """Boosted trees over categorical features, each replaced by its category's target rate.
 
     ``rates`` is a table and not part of the trees, so a feature may have any number of categories.
-    A category that training never saw gets ``prior``, the overall rate.
+    A category that training never saw gets its default, the overall rate.
     """
 
     features: tuple[str, ...]
     flags: tuple[str, ...]
-    prior: float
     rates: Dictionary
     trees: GBTClassificationModel
 
@@ -47,7 +46,7 @@ class Classifier:
         """Add ``ENCODED`` to raw contacts: the array of numbers that the trees see."""
         complete = with_many_no(rows, self.flags)
         require_columns(complete, *self.features)
-        rates = [F.coalesce(f"{name}_rate", F.lit(self.prior)) for name in self.features]
+        rates = [f"{name}_rate" for name in self.features]
         found = self.rates.look_up(complete, self.features, "_rate")
         return found.select(*rows.columns, F.array(*rates).alias(ENCODED))
 
@@ -91,7 +90,7 @@ def save(classifier: Classifier, store: Commits, **training: Any) -> Commit:
         return {
             "features": classifier.features,
             "flags": classifier.flags,
-            "prior": classifier.prior,
+            "prior": classifier.rates.default,
             "training": training,
         }
 
@@ -104,11 +103,11 @@ def load(store: Commits, version: int | None = None) -> SavedClassifier:
         raise NotFound(f"there is no saved model in {store.folder}; run train_model first")
     commit = store.version(version)
     folder, details = commit.folder, commit.details
+    rates = folder.spark.read.schema(_RATES_SCHEMA).parquet((folder / "rates").uri)
     return SavedClassifier(
         features=tuple(details["features"]),
         flags=tuple(details["flags"]),
-        prior=details["prior"],
-        rates=Dictionary(folder.spark.read.schema(_RATES_SCHEMA).parquet((folder / "rates").uri)),
+        rates=Dictionary(rates, default=details["prior"]),
         trees=GBTClassificationModel.load((folder / "trees").uri),
         commit=commit,
     )

@@ -68,7 +68,7 @@ def fit(rows: DataFrame, roles: Roles, boosting: Boosting, draws: Draws) -> Clas
         minInstancesPerNode=boosting.min_leaf_rows,
         seed=draws.seed,
     ).fit(matrix.withColumn(VECTOR, array_to_vector(ENCODED)))
-    return Classifier(features, roles.flags, prior, Dictionary(rates), trees)
+    return Classifier(features, roles.flags, Dictionary(rates, default=prior), trees)
 
 
 def fit_to_best_round(

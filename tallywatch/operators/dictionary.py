@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tallywatch.functions.constants import constant, translate
+from tallywatch.functions.constants import constant
+from tallywatch.functions.evaluation import compiled_apart
 from tallywatch.functions.text import as_text
 from tallywatch.operators.lookup import Lookup, Size, uncompressed_bytes
 from tallywatch.operators.staging import broadcast_bytes
@@ -26,32 +28,35 @@ class Dictionary:
     their size allows, and only otherwise by a shuffle.
     """
 
-    def __init__(self, entries: DataFrame):
+    def __init__(self, entries: DataFrame, default: Any = None):
         self.entries = entries.select("feature", "text", "entry")
+        self.default = default
 
     def look_up(self, rows: DataFrame, features: Sequence[str], suffix: str) -> DataFrame:
-        """Add ``<feature><suffix>`` for each of the columns: the entry for its value, or null."""
-        entry_type = self.entries.schema["entry"].dataType.simpleString()
+        """Add ``<feature><suffix>`` for each column: the entry for its value, or the default."""
+        entry_list = f"array<{self.entries.schema['entry'].dataType.simpleString()}>"
         joined, found = rows, []
         for feature in features:
-            inline = [row for row in self._inline if row.feature == feature]
             # Integers are matched as such, which spares turning every one of them into text.
             if isinstance(rows.schema[feature].dataType, IntegralType):
                 key, key_type = F.col(feature).cast("bigint"), "bigint"
             else:
                 key, key_type = as_text(rows.schema, feature), "string"
+            inline = [row for row in self._inline if row.feature == feature]
+            for_null = next((row.entry for row in inline if row.text is None), self.default)
+            known = {row[key_type]: row.entry for row in inline if row[key_type] is not None}
+            # The position is 0 for an unknown key, and null for a null one.
+            keys = constant(list(known), f"array<{key_type}>")
+            position = F.array_position(keys, key if found else compiled_apart(key))
+            choices = constant([self.default, *known.values(), for_null], entry_list)
+            entry = F.get(choices, F.coalesce(position.cast("int"), F.lit(len(known) + 1)))
             if feature in self._long_parts:
                 part = self._keyed.where(F.col("feature") == feature).select(
                     F.col(key_type).alias("_key"), F.col("entry").alias(feature + suffix)
                 )
                 lookup = Lookup(part, ["_key"], self._long_parts[feature])
-                joined, entry = lookup.join(joined.withColumn("_key", key)), F.col(feature + suffix)
-            else:
-                known = {row[key_type]: row.entry for row in inline if row[key_type] is not None}
-                entry = translate(key, known, key_type, entry_type)
-            if for_null := [row.entry for row in inline if row.text is None]:
-                null_entry = constant(for_null, f"array<{entry_type}>")[0]
-                entry = F.when(key.isNull(), null_entry).otherwise(entry)
+                joined = lookup.join(joined.withColumn("_key", key))
+                entry = F.coalesce(feature + suffix, entry)
             found.append(entry.alias(feature + suffix))
         return joined.select(*rows.columns, *found)
 

@@ -46,10 +46,8 @@ def target_encode(
     training = labelled(training, target)
     prior = training.agg(F.avg(target)).first()[0]
     rate = smoothed_rate(F.col("_positives"), F.col("_size"), prior, weight)
-    rates = Dictionary(stage(target_counts(training, features, target).withColumn("entry", rate)))
-    return rates.look_up(rows, features, "_enc").withColumns(
-        {f"{name}_enc": F.coalesce(f"{name}_enc", F.lit(prior)) for name in features}
-    )
+    rates = stage(target_counts(training, features, target).withColumn("entry", rate))
+    return Dictionary(rates, default=prior).look_up(rows, features, "_enc")
 
 
 def ordered_target_encode(
