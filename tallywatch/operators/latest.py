@@ -16,11 +16,16 @@ from tallywatch.operators.frames import union
 from tallywatch.roles import Roles
 
 
-def latest_rows(rows: DataFrame, key: Sequence[str], moment: str) -> DataFrame:
-    """Each key's row with the latest moment. Rows that tie must be copies."""
-    others = [name for name in rows.columns if name not in key]
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*others), moment).alias("_latest"))
-    return latest.select(*key, "_latest.*")
+def latest_values(
+    rows: DataFrame, key: Sequence[str], moment: str, columns: Sequence[str]
+) -> DataFrame:
+    """Some columns of each key's row with the latest moment. Rows that tie must be copies."""
+    return rows.groupBy(*key).agg(*[F.max_by(name, moment).alias(name) for name in columns])
+
+
+def latest_predictions(log: DataFrame, key: str) -> DataFrame:
+    """Each model's last logged score and label for each contact."""
+    return latest_values(log, [key, "model_id"], "scored_at", ["y_pred_proba", "y_true"])
 
 
 def latest_labels(reports: DataFrame, key: str, target: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.arithmetic import holds
+from tallywatch.operators.latest import latest_predictions
 from tallywatch.operators.lookup import Lookup
 from tallywatch.operators.metrics import Ranking, is_usable
 from tallywatch.settings import Gates
@@ -20,13 +21,6 @@ def champion_id(registry: DataFrame) -> int | None:
     return registry.where(F.col("stage") == CHAMPION).agg(F.max("model_id")).first()[0]
 
 
-def latest_predictions(log: DataFrame, key: str) -> DataFrame:
-    """Each model's last logged score and label for each contact."""
-    return log.groupBy(key, "model_id").agg(
-        *[F.max_by(name, "scored_at").alias(name) for name in ("y_pred_proba", "y_true")]
-    )
-
-
 def judge_challengers(log: DataFrame, registry: DataFrame, key: str, gates: Gates) -> DataFrame:
     """Each challenger's gains over the champion on the contacts that both scored, and ``promote``.
 

@@ -9,7 +9,6 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.errors import NotFound
 from tallywatch.functions.calendar import hour_number, hour_start
 from tallywatch.operators import latest
 from tallywatch.operators.perturb import apply_scenario
@@ -50,7 +49,7 @@ def current_batch_drifted(
     workspace, options = Workspace(spark, data_dir, settings), settings.batch
     draws = workspace.draws.fork("batch")
     batch = sample(
-        reference_rows(workspace),
+        workspace.reference(),
         draws,
         lambda size: math.floor(exact_share(size, options.drifted_share)),
     )
@@ -76,19 +75,9 @@ def current_table_merge(
     return latest.delivered_contacts(contacts.read(), roles)
 
 
-def reference_rows(workspace: Workspace) -> DataFrame:
-    """The stored reference table, or ``train_contacts`` while there is none."""
-    table = workspace.table("reference")
-    if table.exists():
-        return table.read()
-    if not workspace.has("train_contacts"):
-        raise NotFound(f"there is no reference table, and no source for one in {workspace.data}")
-    return workspace.read("train_contacts")
-
-
 def stored_reference(workspace: Workspace) -> DataFrame:
     """The stored reference table, frozen from ``train_contacts`` if there is none yet."""
-    table, rows = workspace.table("reference"), reference_rows(workspace)
+    table, rows = workspace.table("reference"), workspace.reference()
     return rows if table.exists() else table.replace(rows)
 
 

@@ -7,23 +7,24 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywatch.model.classifier import Classifier, SavedClassifier, load
 from tallywatch.operators import promotion
 from tallywatch.operators.frames import from_records, union
-from tallywatch.operators.latest import latest_rows
+from tallywatch.operators.latest import latest_values
 from tallywatch.operators.metrics import is_usable
 from tallywatch.operators.staging import spread
 from tallywatch.plans.preparation import stored_split
-from tallywatch.plans.training import saved_model, train
+from tallywatch.plans.training import model_store, saved_model, train
 from tallywatch.settings import DEFAULTS, Settings
 from tallywatch.sources.workspace import Workspace
 
-_REGISTRY_SCHEMA = "model_id bigint, stage string, registered_at timestamp_ntz, model_path string"
+_REGISTRY_SCHEMA = "model_id bigint, stage string, registered_at timestamp_ntz, version bigint"
 
 
 def batch_scoring(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score every row of the feed with the saved classifier, into the table ``scores``."""
     workspace, roles = Workspace(spark, data_dir, settings), settings.roles
-    scored = saved_model(workspace).score(spread(workspace.read("current_contacts")))
+    scored = serving_model(workspace).score(spread(workspace.read("current_contacts")))
     columns = [roles.key, "received_at", roles.target, "probability", "predicted"]
     return workspace.table("scores").replace(scored.select(*columns))
 
@@ -49,28 +50,14 @@ def train_and_promote(
 
     Returns the registry, with the comparison on the new model's row.
     """
-    workspace, key = Workspace(spark, data_dir, settings), settings.roles.key
+    workspace = Workspace(spark, data_dir, settings)
     classifier = train(workspace, stored_split(workspace))
-    registry, model_id = _register(workspace, classifier.commit.folder.uri)
+    registry, model_id = _register(workspace, classifier.commit.number)
     champion = promotion.champion_id(registry)
 
-    trials = workspace.table("trial_predictions")
-    log = union([workspace.read("predictions"), *([trials.read()] if trials.exists() else [])])
-    defended = log.where(
-        (F.col("model_id") == F.lit(champion)) & is_usable("y_true", "y_pred_proba")
-    )
-    # Contacts are scored before they are matched, so that only their scores are shuffled.
-    scores = classifier.score(spread(workspace.read("current_contacts")))
-    latest_scores = scores.groupBy(key).agg(
-        F.max_by("probability", "received_at").alias("y_pred_proba")
-    )
-    labels = latest_rows(defended.select(key, "scored_at", "y_true"), [key], "scored_at")
-    trial = trials.append(
-        labels.join(latest_scores, key).withColumn("model_id", F.lit(model_id).cast("bigint"))
-    )
-
+    log = _trial_log(workspace, classifier, model_id, champion)
     contenders = registry.where(F.col("model_id").isin(champion, model_id))
-    judged = promotion.judge_challengers(union([defended, trial]), contenders, key, settings.gates)
+    judged = promotion.judge_challengers(log, contenders, settings.roles.key, settings.gates)
     comparison = workspace.report("promotion", judged)
     decision = comparison.first()
     if decision.promote:
@@ -80,8 +67,17 @@ def train_and_promote(
     return registry.select("model_id", "stage", is_new).join(comparison, "model_id", "left")
 
 
-def _register(workspace: Workspace, model_path: str) -> tuple[DataFrame, int]:
-    """Add a model to the stored registry as a challenger; return the registry and the new id."""
+def serving_model(workspace: Workspace) -> SavedClassifier:
+    """The model to score with: the champion if it was trained here, else the newest saved one."""
+    if (table := workspace.table("registry")).exists():
+        champions = table.read().where(F.col("stage") == promotion.CHAMPION)
+        if (version := champions.agg(F.max("version")).first()[0]) is not None:
+            return load(model_store(workspace), version)
+    return saved_model(workspace)
+
+
+def _register(workspace: Workspace, version: int) -> tuple[DataFrame, int]:
+    """Add a saved model to the stored registry as a challenger; return that and the new id."""
     table, registry = workspace.table("registry"), workspace.read("model_versions")
     if table.exists():
         stored = table.read()
@@ -91,7 +87,27 @@ def _register(workspace: Workspace, model_path: str) -> tuple[DataFrame, int]:
         "model_id": model_id,
         "stage": promotion.CHALLENGER,
         "registered_at": datetime.now(UTC).replace(tzinfo=None),
-        "model_path": model_path,
+        "version": version,
     }
     newcomer = from_records(workspace.spark, [entry], _REGISTRY_SCHEMA)
     return table.replace(union([registry, newcomer])), model_id
+
+
+def _trial_log(
+    workspace: Workspace, classifier: Classifier, model_id: int, champion: int | None
+) -> DataFrame:
+    """The champion's usable log, with the new model's predictions for the same contacts."""
+    key, trials = [workspace.settings.roles.key], workspace.table("trial_predictions")
+    log = workspace.read("predictions")
+    if trials.exists():
+        log = union([log, trials.read()])
+    is_champion = F.col("model_id") == F.lit(champion)
+    defended = log.where(is_champion & is_usable("y_true", "y_pred_proba"))
+    labels = latest_values(defended, key, "scored_at", ["scored_at", "y_true"])
+
+    # Contacts are scored before they are matched, so that only their scores are shuffled.
+    scored = classifier.score(spread(workspace.read("current_contacts")))
+    scores = latest_values(scored, key, "received_at", ["probability"])
+    trial = labels.join(scores.withColumnRenamed("probability", "y_pred_proba"), key)
+    stored = trials.append(trial.withColumn("model_id", F.lit(model_id).cast("bigint")))
+    return union([defended, stored])

@@ -27,10 +27,11 @@ def drift_all_reports(
 ) -> DataFrame:
     """Compare the feed with the reference, write all monitoring reports and give the verdict.
 
-    The verdict and an alert for each kind of drift found also go to the run log.
+    Without a feed, the stored monitoring batch is compared. The verdict and an alert for each
+    drift found also go to the run log.
     """
     workspace, rules = Workspace(spark, data_dir, settings), settings.drift
-    comparison, target = _compare(workspace), settings.roles.target
+    comparison, target = _compare(workspace, _feed_or_batch(workspace)), settings.roles.target
     columns = workspace.report("data_drift", comparison.drift(rules))
     reports = {
         "drift_verdict": verdict(columns, target, rules),
@@ -54,7 +55,8 @@ def data_drift_report(
 ) -> DataFrame:
     """Report each column's drift, by the test that suits its role, values and sample size."""
     workspace = Workspace(spark, data_dir, settings)
-    return workspace.report("data_drift", _compare(workspace).drift(settings.drift))
+    comparison = _compare(workspace, workspace.read("current_contacts"))
+    return workspace.report("data_drift", comparison.drift(settings.drift))
 
 
 def data_quality_report(
@@ -62,13 +64,14 @@ def data_quality_report(
 ) -> DataFrame:
     """Profile the reference and the feed side by side."""
     workspace = Workspace(spark, data_dir, settings)
-    return workspace.report("data_quality", _compare(workspace).quality())
+    comparison = _compare(workspace, workspace.read("current_contacts"))
+    return workspace.report("data_quality", comparison.quality())
 
 
 def drift_tests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run pass or fail drift tests on the unlabelled ``test_contacts`` before it is scored."""
     workspace = Workspace(spark, data_dir, settings)
-    columns = _compare(workspace, "test_contacts").drift(settings.drift)
+    columns = _compare(workspace, workspace.read("test_contacts")).drift(settings.drift)
     return workspace.report("unlabelled_drift_tests", as_tests(columns, settings.drift))
 
 
@@ -77,7 +80,7 @@ def target_drift_report(
 ) -> DataFrame:
     """Test every delivered batch's target rate against the reference's."""
     workspace = Workspace(spark, data_dir, settings)
-    baseline = RateBaseline(workspace.read("train_contacts"), settings.roles.target)
+    baseline = RateBaseline(workspace.reference(), settings.roles.target)
     counts = baseline.count(workspace.read("current_contacts"), ["batch_id"])
     tested = baseline.compare(counts, settings.drift.target_p_value)
     return workspace.report("batch_target_drift", tested)
@@ -122,7 +125,7 @@ def ks_drift_from_profiles(
         return sketches.thinned(counts, PROFILE_POINTS, by)
 
     feed = workspace.read("current_contacts").withColumn("_day", F.col("contacted_at").cast("date"))
-    workspace.table("profiles/reference").replace(profile(workspace.read("train_contacts")))
+    workspace.table("profiles/reference").replace(profile(workspace.reference()))
     days = profile(feed.dropna(subset="_day"), "_day").withColumnRenamed("_day", "day")
     _daily_profiles(workspace).add(days)
     return weekly_drift(workspace)
@@ -141,18 +144,16 @@ def _daily_profiles(workspace: Workspace) -> Upserts:
     return Upserts(workspace.table("profiles/daily"), ["day"])
 
 
-def _compare(workspace: Workspace, name: str = "current_contacts") -> Comparison:
-    """The comparison of a current table with the reference.
+def _compare(workspace: Workspace, current: DataFrame) -> Comparison:
+    return Comparison.of(workspace.reference(), current, workspace.settings.roles)
 
-    If the current table is absent, the stored monitoring batch stands in for it.
-    """
-    reference, batch = workspace.read("train_contacts"), workspace.table("current_batch")
-    if not workspace.has(name) and batch.exists():
-        log.warning("%s does not exist; comparing %s instead", workspace.locate(name), batch.folder)
-        current = batch.read()
-    else:
-        current = workspace.read(name)
-    return Comparison.of(reference, current, workspace.settings.roles)
+
+def _feed_or_batch(workspace: Workspace) -> DataFrame:
+    feed, batch = workspace.locate("current_contacts"), workspace.table("current_batch")
+    if feed.exists() or not batch.exists():
+        return workspace.read("current_contacts")
+    log.warning("%s does not exist; comparing %s instead", feed, batch.folder)
+    return batch.read()
 
 
 def _alerts(found: Row) -> list[str]:

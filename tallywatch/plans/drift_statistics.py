@@ -1,4 +1,4 @@
-"""Jobs that measure how the feed ``current_contacts`` differs from ``train_contacts``."""
+"""Jobs that measure how the feed ``current_contacts`` differs from the reference."""
 
 from __future__ import annotations
 
@@ -140,7 +140,7 @@ def drift_inputs(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def _sides(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
     workspace = Workspace(spark, data_dir, settings)
-    return workspace.read("train_contacts"), workspace.read("current_contacts")
+    return workspace.reference(), workspace.read("current_contacts")
 
 
 def _joint_codes(reference: DataFrame, current: DataFrame, roles: Roles) -> DataFrame:

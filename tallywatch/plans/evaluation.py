@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tallywatch.functions.arithmetic import holds
 from tallywatch.operators import metrics, score_sketches
 from tallywatch.operators.drift import latest_windows
+from tallywatch.operators.latest import latest_predictions
 from tallywatch.operators.lookup import Lookup
 from tallywatch.operators.metrics import Ranking
-from tallywatch.operators.promotion import latest_predictions
 from tallywatch.operators.staging import stage
 from tallywatch.settings import DEFAULTS, Settings
 from tallywatch.sources.workspace import Workspace

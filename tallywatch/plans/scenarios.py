@@ -9,7 +9,7 @@ from tallywatch.operators import drift
 from tallywatch.operators.frames import tagged_union
 from tallywatch.operators.perturb import applicable_rules, apply_scenarios, perturb
 from tallywatch.operators.staging import concurrently
-from tallywatch.plans.datasets import reference_rows, stored_reference
+from tallywatch.plans.datasets import stored_reference
 from tallywatch.settings import DEFAULTS, Rule, Settings
 from tallywatch.sources.workspace import Workspace
 
@@ -32,7 +32,7 @@ def drift_scenarios_build(
 def drift_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the drift distances on every scenario, to see which injected changes they catch."""
     workspace, roles = Workspace(spark, data_dir, settings), settings.roles
-    reference = reference_rows(workspace)
+    reference = workspace.reference()
     drifted = apply_scenarios(reference, settings.scenarios, roles.target, workspace.draws)
     measured = drift.statistics_by_variant(reference, drifted, roles, "scenario")
     injected = F.lit(False)

@@ -1,4 +1,4 @@
-"""Streaming checks of the arriving feed against the fixed reference ``train_contacts``."""
+"""Streaming checks of the arriving feed against the fixed reference."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ def stream_hourly_drift(
 ) -> DataFrame:
     """Check each hour's calls for categorical drift as they arrive."""
     workspace = Workspace(spark, data_dir, settings)
-    baseline = CategoryBaseline(workspace.read("train_contacts"), settings.roles.categorical)
+    baseline = CategoryBaseline(workspace.reference(), settings.roles.categorical)
     return _watch_hours(workspace, "hourly_drift", baseline, "n_rows", "distance")
 
 
@@ -28,7 +28,7 @@ def stream_hourly_numeric_drift(
 ) -> DataFrame:
     """Check each hour's calls for numerical drift as they arrive."""
     workspace = Workspace(spark, data_dir, settings)
-    baseline = NumberBaseline(workspace.read("train_contacts"), settings.roles.numerical)
+    baseline = NumberBaseline(workspace.reference(), settings.roles.numerical)
     return _watch_hours(workspace, "hourly_numeric_drift", baseline, "n_values", "normed_distance")
 
 
@@ -41,7 +41,7 @@ def stream_weekly_target_drift(
     """
     workspace = Workspace(spark, data_dir, settings)
     target, rules = settings.roles.target, settings.drift
-    baseline = RateBaseline(workspace.read("train_contacts"), target)
+    baseline = RateBaseline(workspace.reference(), target)
     feed = workspace.stream("current_contacts", ["contacted_at", target])
     week = F.window("contacted_at", f"{rules.current_days} days", "1 day")
     monitor = Monitor(workspace, "weekly_target_drift", ["window_start"])

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.model.classifier import SavedClassifier, load
 from tallywatch.operators.staging import spread
-from tallywatch.plans.training import model_store, saved_model
+from tallywatch.plans.deployment import serving_model
+from tallywatch.plans.training import model_store
 from tallywatch.settings import DEFAULTS, Settings
 from tallywatch.sources.ledger import Ledger
 from tallywatch.sources.tables import Commits
@@ -40,6 +41,6 @@ def _pinned_model(workspace: Workspace, job: StreamJob) -> SavedClassifier:
     pin = Commits(job.folder / "model_version")
     if pin.exists():
         return load(model_store(workspace), pin.version().details["version"])
-    classifier = saved_model(workspace)
+    classifier = serving_model(workspace)
     pin.commit(lambda _: {"version": classifier.commit.number})
     return classifier

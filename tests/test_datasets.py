@@ -22,7 +22,7 @@ def test_an_existing_reference_is_kept(spark, awkward_dir, small_dir, settings):
 
 
 def test_the_reference_falls_back_to_the_labelled_table(spark, tmp_path):
-    with pytest.raises(NotFound, match="no source"):
+    with pytest.raises(NotFound, match="no reference table"):
         datasets.reference_build(spark, str(tmp_path))
     made_up.write(tmp_path, {name: TABLES[name] for name in ("train_contacts", "test_contacts")})
     assert_same_rows(

@@ -80,3 +80,4 @@ def test_a_better_model_takes_over_and_an_equal_one_does_not(spark, small_dir, t
     _, holder, equal = run()
     assert (holder.stage, equal.stage, equal.promote) == ("champion", "challenger", False)
     assert (equal.n_common, equal.auc_gain) == (winner.n_common, 0)
+    assert deployment.serving_model(Workspace(spark, folder, settings)).commit.number == 0

@@ -32,8 +32,6 @@ def test_all_reports_are_stored_and_drift_is_alerted(spark, awkward_dir, setting
 
 def test_the_stored_batch_stands_in_for_an_absent_feed(spark, tmp_path, settings):
     settings = replace(settings, drift=Drift(quality_report=False))
-    with pytest.raises(NotFound, match="train_contacts"):
-        drift_reports.drift_all_reports(spark, str(tmp_path), settings)
     folder = made_up.write(tmp_path, {"train_contacts": TABLES["train_contacts"]})
     datasets.current_batch_build(spark, folder, settings)
     verdict = drift_reports.drift_all_reports(spark, folder, settings).first()
@@ -41,6 +39,16 @@ def test_the_stored_batch_stands_in_for_an_absent_feed(spark, tmp_path, settings
     assert not Workspace(spark, folder, settings).table("reports/data_quality").exists()
 
 
+def test_a_reference_is_needed_and_a_stored_one_will_do(spark, tmp_path, settings):
+    feed_only = made_up.write(tmp_path / "feed", {"current_contacts": TABLES["train_contacts"]})
+    with pytest.raises(NotFound, match="no reference table"):
+        drift_reports.drift_all_reports(spark, feed_only, settings)
+    source = made_up.write(tmp_path / "source", {"train_contacts": TABLES["train_contacts"]})
+    datasets.reference_build(spark, source, settings)
+    distances = drift_statistics.js_drift(spark, feed_only, settings).collect()
+    assert {row.distance for row in distances} == {0}
+
+
 def test_only_common_columns_are_compared_with_roles_from_their_types(spark, tmp_path, settings):
     (tmp_path / "train_contacts.csv").write_text(
         "id,size,gone,day,colour\n1,1.5,x,1,red\n2,2.5,x,2,\n"
