@@ -24,8 +24,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--save", help="new folder for the job's result, in place of showing it")
     options = parser.parse_args(arguments)
     if options.job is None:
-        for name, job in jobs.items():
-            print(f"{name:28} {job.__doc__.splitlines()[0]}")
+        lines = [f"{name:28} {job.__doc__.splitlines()[0]}\n" for name, job in jobs.items()]
+        print("".join(lines), end="")
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

@@ -37,7 +37,10 @@ def exclusive_run(folder: Location, lease_seconds: float = LEASE_SECONDS) -> Ite
         expired_before = own.modified_at() - lease_seconds
         for lease in leases.children():
             if lease.name != own.name and (lease.modified_at() or 0) > expired_before:
-                raise RunInProgress(f"another run is using {folder}; its lease is {lease}")
+                raise RunInProgress(
+                    f"another run is using {folder}; if it was killed, its lease {lease.name} "
+                    f"expires within {lease_seconds:.0f} seconds"
+                )
         yield
     finally:
         finished.set()
