@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.operators.features import labelled
@@ -17,7 +17,7 @@ from tallywatch.roles import Roles
 
 
 def latest_values(
-    rows: DataFrame, key: Sequence[str], moment: str, columns: Sequence[str]
+    rows: DataFrame, key: Sequence[str], moment: str | Column, columns: Sequence[str]
 ) -> DataFrame:
     """Some columns of each key's row with the latest moment. Rows that tie must be copies."""
     return rows.groupBy(*key).agg(*[F.max_by(name, moment).alias(name) for name in columns])

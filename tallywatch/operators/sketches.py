@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.arithmetic import integers_between, quotient, total
+from tallywatch.functions.constants import constant
 from tallywatch.operators.frames import grid, union
 from tallywatch.operators.ordered import bounded_running_totals, running_totals
 from tallywatch.operators.staging import stage
@@ -33,7 +34,7 @@ def approximate_tally(
     exactly, and the share at or below any value is off by at most ``1 / points + 0.0001``. Use a
     power of two for ``points``.
     """
-    levels = F.expr(f"array({', '.join(f'{i / points!r}D' for i in range(1, points + 1))})")
+    levels = constant([index / points for index in range(1, points + 1)], "array<double>")
     sketches = [
         F.struct(
             F.count(name).alias("size"),

@@ -9,10 +9,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywatch.errors import NotFound
 from tallywatch.functions.calendar import hour_number, hour_start
 from tallywatch.operators import latest
 from tallywatch.operators.perturb import apply_scenario
 from tallywatch.operators.sampling import exact_share, sample
+from tallywatch.plans.preparation import split_table, stored_split
 from tallywatch.settings import DEFAULTS, Settings
 from tallywatch.sources.ledger import Ledger
 from tallywatch.sources.workspace import Workspace
@@ -22,7 +24,7 @@ def reference_build(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """Build the reference table from features and targets that arrive apart, unless it exists.
 
     ``test_contacts`` is paired by key with the latest labels in ``outcomes``. If either is absent,
-    the labelled ``train_contacts`` is taken instead.
+    the labelled training data is taken instead.
     """
     workspace, roles = Workspace(spark, data_dir, settings), settings.roles
     table = workspace.table("reference")
@@ -49,7 +51,7 @@ def current_batch_drifted(
     workspace, options = Workspace(spark, data_dir, settings), settings.batch
     draws = workspace.draws.fork("batch")
     batch = sample(
-        workspace.reference(),
+        reference_rows(workspace),
         draws,
         lambda size: math.floor(exact_share(size, options.drifted_share)),
     )
@@ -66,22 +68,45 @@ def current_table_merge(
     stop loses only the load under way. They may hold just what is new since the last run.
     """
     workspace, roles = Workspace(spark, data_dir, settings), settings.roles
-    contacts = contact_ledger(workspace)
+    contacts = _contact_ledger(workspace)
     deliveries = _in_loads(workspace.read("current_contacts"), "received_at", settings.merge_loads)
     reports = _in_loads(workspace.read("outcomes"), "reported_at", settings.merge_loads)
     for load in zip(deliveries, reports):
         contacts.add(latest.contact_updates(*load, roles))
     contacts.compact()
-    return latest.delivered_contacts(contacts.read(), roles)
+    return merged_contacts(workspace)
+
+
+def reference_rows(workspace: Workspace) -> DataFrame:
+    """What drift is measured against.
+
+    That is the table ``reference``, or else ``train_contacts``, or else the stored train set, which
+    is all there is when the model is trained straight from raw files.
+    """
+    if (table := workspace.table("reference")).exists():
+        return table.read()
+    if workspace.has("train_contacts"):
+        return workspace.read("train_contacts")
+    if not split_table(workspace).exists():
+        raise NotFound(f"there is no reference table, and no source for one in {workspace.data}")
+    split, roles = stored_split(workspace), workspace.settings.roles
+    return latest.latest_values(
+        split.part("train"), [roles.key], F.struct(*split.key), roles.record
+    )
 
 
 def stored_reference(workspace: Workspace) -> DataFrame:
-    """The stored reference table, frozen from ``train_contacts`` if there is none yet."""
-    table, rows = workspace.table("reference"), workspace.reference()
+    """The table ``reference``, frozen from :func:`reference_rows` if there is none yet."""
+    table, rows = workspace.table("reference"), reference_rows(workspace)
     return rows if table.exists() else table.replace(rows)
 
 
-def contact_ledger(workspace: Workspace) -> Ledger:
+def merged_contacts(workspace: Workspace) -> DataFrame:
+    """One row for each delivered contact, as of the last complete load."""
+    return latest.delivered_contacts(_contact_ledger(workspace).read(), workspace.settings.roles)
+
+
+def _contact_ledger(workspace: Workspace) -> Ledger:
     """The stored table of each contact's latest delivery and latest label report."""
     roles = workspace.settings.roles
     return Ledger(

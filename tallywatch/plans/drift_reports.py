@@ -12,6 +12,7 @@ from tallywatch.operators import drift, sketches
 from tallywatch.operators.baselines import RateBaseline
 from tallywatch.operators.comparison import Comparison, as_tests, verdict
 from tallywatch.operators.staging import concurrently
+from tallywatch.plans.datasets import reference_rows
 from tallywatch.settings import DEFAULTS, Settings
 from tallywatch.sources.ledger import Upserts
 from tallywatch.sources.workspace import Workspace
@@ -80,7 +81,7 @@ def target_drift_report(
 ) -> DataFrame:
     """Test every delivered batch's target rate against the reference's."""
     workspace = Workspace(spark, data_dir, settings)
-    baseline = RateBaseline(workspace.reference(), settings.roles.target)
+    baseline = RateBaseline(reference_rows(workspace), settings.roles.target)
     counts = baseline.count(workspace.read("current_contacts"), ["batch_id"])
     tested = baseline.compare(counts, settings.drift.target_p_value)
     return workspace.report("batch_target_drift", tested)
@@ -125,7 +126,7 @@ def ks_drift_from_profiles(
         return sketches.thinned(counts, PROFILE_POINTS, by)
 
     feed = workspace.read("current_contacts").withColumn("_day", F.col("contacted_at").cast("date"))
-    workspace.table("profiles/reference").replace(profile(workspace.reference()))
+    workspace.table("profiles/reference").replace(profile(reference_rows(workspace)))
     days = profile(feed.dropna(subset="_day"), "_day").withColumnRenamed("_day", "day")
     _daily_profiles(workspace).add(days)
     return weekly_drift(workspace)
@@ -145,7 +146,7 @@ def _daily_profiles(workspace: Workspace) -> Upserts:
 
 
 def _compare(workspace: Workspace, current: DataFrame) -> Comparison:
-    return Comparison.of(workspace.reference(), current, workspace.settings.roles)
+    return Comparison.of(reference_rows(workspace), current, workspace.settings.roles)
 
 
 def _feed_or_batch(workspace: Workspace) -> DataFrame:

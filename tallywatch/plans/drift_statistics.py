@@ -14,6 +14,7 @@ from tallywatch.operators.frames import common_columns, for_each, tagged_union
 from tallywatch.operators.staging import stage
 from tallywatch.operators.tallies import in_value_order, tally
 from tallywatch.operators.two_sample import SIDES
+from tallywatch.plans.datasets import reference_rows
 from tallywatch.roles import Roles
 from tallywatch.settings import DEFAULTS, Settings
 from tallywatch.sources.workspace import Workspace
@@ -140,7 +141,7 @@ def drift_inputs(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def _sides(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
     workspace = Workspace(spark, data_dir, settings)
-    return workspace.reference(), workspace.read("current_contacts")
+    return reference_rows(workspace), workspace.read("current_contacts")
 
 
 def _joint_codes(reference: DataFrame, current: DataFrame, roles: Roles) -> DataFrame:

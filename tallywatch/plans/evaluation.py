@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.functions.arithmetic import holds
-from tallywatch.operators import metrics, score_sketches
-from tallywatch.operators.drift import latest_windows
+from tallywatch.operators import metrics, score_sketches, two_sample
+from tallywatch.operators.drift import latest_windows, with_verdict
 from tallywatch.operators.latest import latest_predictions
 from tallywatch.operators.lookup import Lookup
 from tallywatch.operators.metrics import Ranking
 from tallywatch.operators.staging import stage
+from tallywatch.operators.tallies import tally
 from tallywatch.settings import DEFAULTS, Settings
 from tallywatch.sources.workspace import Workspace
 
@@ -114,6 +115,24 @@ def performance_by_window(
     return workspace.report("performance", report)
 
 
+def prediction_drift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Compare each model's latest scores with its earlier ones: a warning that needs no labels."""
+    log = _log(spark, data_dir, settings)
+    recent = latest_windows(log, "scored_at", settings.drift, "side")
+    counts = tally(recent.where(metrics.is_probability(SCORE)), [SCORE], by=[*MODEL, "side"])
+    earlier, latest = (counts.where(F.col("side") == side) for side in ("reference", "current"))
+    measured = two_sample.compare(stage(two_sample.paired(earlier, latest, by=MODEL)), MODEL)
+    distances = measured.select(
+        *MODEL,
+        *two_sample.SIDES,
+        F.col("ks").alias("ks_statistic"),
+        F.col("normed_wasserstein").alias("normed_distance"),
+    )
+    return with_verdict(distances, "normed_distance", settings.drift)
+
+
 def auc_by_batch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how stable each model's ROC-AUC is across the batches its contacts came in."""
     workspace, key = Workspace(spark, data_dir, settings), settings.roles.key

@@ -38,6 +38,11 @@ def ingest_train_files(
     return ingest(Workspace(spark, data_dir, settings)).accepted
 
 
+def rejected_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the raw training lines that cannot be loaded, with the reason, so they can be fixed."""
+    return ingest(Workspace(spark, data_dir, settings)).rejected
+
+
 def csv_schema_inference(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

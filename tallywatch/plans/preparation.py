@@ -139,7 +139,7 @@ def build_split(
 ) -> Split:
     """Store the split of the contacts, unless a complete one has the same origin and settings."""
     settings, roles = workspace.settings, workspace.settings.roles
-    table, splitting = _split_table(workspace), settings.splitting
+    table, splitting = split_table(workspace), settings.splitting
     recipe = repr((origin, settings.seed, splitting.test_share, splitting.stratify, roles))
     reused = table.exists() and table.version().details["recipe"] == recipe
     if not reused:
@@ -156,14 +156,15 @@ def build_split(
 
 def stored_split(workspace: Workspace, version: int | None = None) -> Split:
     """A version of the split, by default the newest; built from ``train_contacts`` if absent."""
-    table = _split_table(workspace)
+    table = split_table(workspace)
     if version is None and not table.exists():
         return _split_training_table(workspace)
     commit = table.version(version)
     return Split(table.read_commits([commit]), commit, reused=True)
 
 
-def _split_table(workspace: Workspace) -> Table:
+def split_table(workspace: Workspace) -> Table:
+    """The table that holds every version of the split."""
     return workspace.table("split", partition_by=["split_name"])
 
 

@@ -12,7 +12,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.errors import NotFound
 from tallywatch.functions.draws import Draws
 from tallywatch.settings import Settings
 from tallywatch.sources.locations import Location, shared_folder
@@ -72,14 +71,6 @@ class Workspace:
         """An input, as it is now."""
         return read_table(self.locate(name), self._types)
 
-    def reference(self) -> DataFrame:
-        """What drift is measured against: the table ``reference``, or else ``train_contacts``."""
-        if (table := self.table("reference")).exists():
-            return table.read()
-        if not self.has("train_contacts"):
-            raise NotFound(f"there is no reference table, and no {self.locate('train_contacts')}")
-        return self.read("train_contacts")
-
     def stream(self, name: str, columns: Sequence[str]) -> DataFrame:
         """Some columns of an input, with their declared types, as its files arrive."""
         types = {column: self._types[column] for column in columns}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallywatch.functions.calendar import hour_number, hour_start
 from tallywatch.operators.baselines import CategoryBaseline, NumberBaseline, RateBaseline
 from tallywatch.operators.drift import with_verdict
-from tallywatch.operators.staging import stage
+from tallywatch.plans.datasets import reference_rows
 from tallywatch.settings import DEFAULTS, Settings
 from tallywatch.sources.workspace import Workspace
 from tallywatch.streaming.monitor import Monitor
@@ -19,7 +19,7 @@ def stream_hourly_drift(
 ) -> DataFrame:
     """Check each hour's calls for categorical drift as they arrive."""
     workspace = Workspace(spark, data_dir, settings)
-    baseline = CategoryBaseline(workspace.reference(), settings.roles.categorical)
+    baseline = CategoryBaseline(reference_rows(workspace), settings.roles.categorical)
     return _watch_hours(workspace, "hourly_drift", baseline, "n_rows", "distance")
 
 
@@ -28,7 +28,7 @@ def stream_hourly_numeric_drift(
 ) -> DataFrame:
     """Check each hour's calls for numerical drift as they arrive."""
     workspace = Workspace(spark, data_dir, settings)
-    baseline = NumberBaseline(workspace.reference(), settings.roles.numerical)
+    baseline = NumberBaseline(reference_rows(workspace), settings.roles.numerical)
     return _watch_hours(workspace, "hourly_numeric_drift", baseline, "n_values", "normed_distance")
 
 
@@ -41,21 +41,18 @@ def stream_weekly_target_drift(
     """
     workspace = Workspace(spark, data_dir, settings)
     target, rules = settings.roles.target, settings.drift
-    baseline = RateBaseline(workspace.reference(), target)
+    baseline = RateBaseline(reference_rows(workspace), target)
     feed = workspace.stream("current_contacts", ["contacted_at", target])
     week = F.window("contacted_at", f"{rules.current_days} days", "1 day")
     monitor = Monitor(workspace, "weekly_target_drift", ["window_start"])
 
     def handle(changed: DataFrame, number: int) -> None:
-        # Spark saves its state only if the batch is computed, which a replayed write would skip.
-        counts = stage(changed).where("n_labelled > 0")
-        tested = baseline.compare(counts, rules.target_p_value)
+        tested = baseline.compare(changed.where("n_labelled > 0"), rules.target_p_value)
         start = F.col("window.start").alias("window_start")
-        monitor.results.add(
-            tested.select(start, "n_labelled", "positive_rate", "z", "drifted"), number
-        )
+        verdicts = tested.select(start, "n_labelled", "positive_rate", "z", "drifted")
+        monitor.results.add(verdicts, number)
 
-    monitor.run(baseline.count(feed, [week]), handle, mode="update")
+    monitor.run_aggregate(baseline.count(feed, [week]), handle)
     return monitor.results.read()
 
 

@@ -12,14 +12,20 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallywatch.operators.staging import staging_scope
+from tallywatch.operators.staging import stage, staging_scope
 from tallywatch.sources.ledger import Counts, Upserts
 from tallywatch.sources.tables import Table
 from tallywatch.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORES = "8"
+
+Handler = Callable[[DataFrame, int], None]
+
 
 class StreamJob:
     """A streaming query with its checkpoint and its tables, all under ``streams/<name>``."""
@@ -33,22 +39,34 @@ class StreamJob:
         """One of the job's tables."""
         return Table(self.folder / name)
 
-    def run(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> None:
+    def run(self, stream: DataFrame, handle: Handler) -> None:
         """Pass each micro-batch and its number to ``handle``, from where the last run stopped."""
+        _await(self._writer(stream, handle).start())
+
+    def run_aggregate(self, aggregate: DataFrame, handle: Handler) -> None:
+        """:meth:`run` for an aggregation with few groups; ``handle`` gets those that changed."""
+
+        def staged(changed: DataFrame, number: int) -> None:
+            # State is saved only if the batch is computed, which a replayed write would skip.
+            handle(stage(changed), number)
+
+        # A query keeps a state store for each shuffle partition that is set when it starts.
+        conf, writer = aggregate.sparkSession.conf, self._writer(aggregate, staged)
+        usual = conf.get(_SHUFFLE_PARTITIONS)
+        conf.set(_SHUFFLE_PARTITIONS, _STATE_STORES)
+        try:
+            query = writer.outputMode("update").start()
+        finally:
+            conf.set(_SHUFFLE_PARTITIONS, usual)
+        _await(query)
+
+    def _writer(self, stream: DataFrame, handle: Handler) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = (
+        return (
             stream.writeStream.foreachBatch(staging_scope()(handle))
-            .outputMode(mode)
             .option("checkpointLocation", (self.folder / "checkpoint").uri)
             .trigger(**trigger)
-            .start()
         )
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
 
 
 class Monitor(StreamJob):
@@ -69,3 +87,10 @@ class Monitor(StreamJob):
         """Log one alert per key. It stays in the log even if later rows clear the key."""
         if count := self.alerts.add(alerts, number).count():
             log.warning("%s raised %d alerts; see %s", self.name, count, self.alerts.table.folder)
+
+
+def _await(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

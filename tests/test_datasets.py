@@ -53,8 +53,8 @@ def test_merging_ignores_cuts_order_repeats_and_stops(
         tmp_path / "older", {"current_contacts": deliveries[150:], "outcomes": reports[300:]}
     )
     datasets.current_table_merge(spark, newer, settings)
-    stored = datasets.contact_ledger(Workspace(spark, newer, settings))
-    size = stored.read().count()
+    workspace = Workspace(spark, newer, settings)
+    size = datasets.merged_contacts(workspace).count()
 
     def stop_before_sealing(table, write, *_):
         write(table.folder / "00000001-00000001-0")
@@ -63,7 +63,7 @@ def test_merging_ignores_cuts_order_repeats_and_stops(
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Table, "commit", stop_before_sealing)
         datasets.current_table_merge(spark, older, settings)
-    assert stored.read().count() == size
+    assert datasets.merged_contacts(workspace).count() == size
 
     datasets.current_table_merge(spark, older, settings)
     merged = datasets.current_table_merge(spark, older, settings)

@@ -8,7 +8,7 @@ from dataclasses import replace
 import pytest
 
 from tallywatch.errors import NotFound
-from tallywatch.plans.ingest import ingest, ingest_train_files
+from tallywatch.plans.ingest import ingest, ingest_train_files, rejected_lines
 from tallywatch.sources.locations import Location
 from tallywatch.sources.readers import read_lines
 from tallywatch.sources.workspace import Workspace
@@ -30,10 +30,8 @@ def raw_dir(tmp_path) -> str:
 
 
 def test_rejected_lines_are_kept_with_their_reason(spark, awkward_dir, settings):
-    workspace = Workspace(spark, awkward_dir, settings)
-    ingest(workspace)
-    result = ingest(workspace)
-    reasons = {row.line_text: row.reason for row in result.rejected.collect()}
+    rejected = rejected_lines(spark, awkward_dir, settings).collect()
+    reasons = {row.line_text: row.reason for row in rejected}
     assert reasons[made_up.csv_line(age="+5")] == "age is no int"
     assert reasons[made_up.csv_line(balance=2**63)] == "balance is no bigint"
     assert reasons[made_up.csv_line(job='"open')] == "broken quotes"
@@ -43,10 +41,11 @@ def test_rejected_lines_are_kept_with_their_reason(spark, awkward_dir, settings)
 
     candidates = "line_no > 1 AND line_text <> '' AND file_name GLOB '*train*.csv'"
     expected = run_sql(f"FROM raw_lines WHERE {candidates}", awkward_dir).num_rows
-    accepted = result.accepted.toArrow()
-    assert result.summary["n_ingested"] == accepted.num_rows
-    assert result.summary["n_rejected"] == expected - accepted.num_rows
-    assert result.summary["n_missing"] == sum(column.null_count for column in accepted.columns)
+    rerun = ingest(Workspace(spark, awkward_dir, settings))
+    accepted = rerun.accepted.toArrow()
+    assert rerun.summary["n_ingested"] == accepted.num_rows
+    assert rerun.summary["n_rejected"] == expected - accepted.num_rows
+    assert rerun.summary["n_missing"] == sum(column.null_count for column in accepted.columns)
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, raw_dir):

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallywatch.errors import RunInProgress, StageFailed
-from tallywatch.plans import daily, deployment
+from tallywatch.plans import daily, datasets, deployment
 from tallywatch.settings import Boosting, Gates
 from tallywatch.sources.lease import exclusive_run
 from tallywatch.sources.workspace import Workspace
@@ -43,6 +43,9 @@ def test_a_failed_run_is_reported_and_the_next_one_resumes(
     assert list(resumed) == ["ingest", "transform", "train", "validate"]
     assert all(stage["output"].startswith(settings.output_dir) for stage in resumed.values())
 
+    reference = datasets.reference_build(spark, "no tables here", settings).toPandas()
+    assert reference.id.is_unique and 0.95 * run.n_train < len(reference) <= run.n_train
+
 
 def test_a_second_run_keeps_out_of_a_busy_folder(spark, small_dir, settings):
     with exclusive_run(Workspace(spark, small_dir, settings).output), pytest.raises(RunInProgress):

@@ -102,6 +102,13 @@ def test_percentiles_of_few_and_odd_values(spark, awkward_dir):
     assert_percentiles(estimates, feed, made_up.ROLES.numerical)
 
 
+def test_percentiles_of_integers_too_large_for_doubles(spark, tmp_path):
+    feed = pd.DataFrame({"smooth": 2**62 + 2 * np.arange(300) + 1, "spiked": -(2**63)})
+    folder = write_in_pieces(tmp_path, current_contacts=feed)
+    estimates = exploration.quantiles_approx(spark, folder, Settings(roles=ROLES)).toPandas()
+    assert_percentiles(estimates, feed, ROLES.numerical)
+
+
 @pytest.mark.parametrize("folder", ["feed_dir", "awkward_dir"])
 def test_distinct_counts(spark, request, folder):
     folder = request.getfixturevalue(folder)
