@@ -14,6 +14,7 @@ from tallywatch.operators.drift import latest_windows, with_verdict
 from tallywatch.operators.latest import latest_predictions
 from tallywatch.operators.lookup import Lookup
 from tallywatch.operators.metrics import Ranking
+from tallywatch.operators.overlapping import roc_auc_by_membership
 from tallywatch.operators.staging import stage
 from tallywatch.operators.tallies import tally
 from tallywatch.settings import DEFAULTS, Settings
@@ -136,13 +137,9 @@ def prediction_drift(
 def auc_by_batch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how stable each model's ROC-AUC is across the batches its contacts came in."""
     workspace, key = Workspace(spark, data_dir, settings), settings.roles.key
-    deliveries = stage(workspace.read("current_contacts").select(key, "batch_id").distinct())
     scored = metrics.outcomes(workspace.read("predictions"), [key, *MODEL], LABEL, SCORE)
-    # Copies are pooled first, so that a contact in many batches does not multiply them.
-    in_batches = Lookup(deliveries, [key]).join(metrics.score_tally(scored, [key, *MODEL]), "inner")
-    by = [*MODEL, "batch_id"]
-    ranking = Ranking(stage(metrics.score_tally(in_batches, by)), by)
-    batches = stage(ranking.summary().select(*by, "n_rows", "roc_auc"))
+    deliveries = workspace.read("current_contacts")
+    batches = stage(roc_auc_by_membership(scored, deliveries, key, "batch_id", MODEL))
     spread = batches.groupBy(*MODEL).agg(
         F.avg("roc_auc").alias("mean_auc"), F.stddev_pop("roc_auc").alias("std_auc")
     )

@@ -7,9 +7,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tallywatch.operators import overlapping
 from tallywatch.operators.baselines import NumberBaseline
 from tallywatch.operators.dictionary import Dictionary
 from tallywatch.operators.lookup import Lookup, measure
+from tallywatch.operators.metrics import outcomes
 from tallywatch.operators.ordered import running_totals, steps_in_force
 from tallywatch.operators.staging import BROADCAST_BYTES, ROWS_PER_TASK, stage
 from tests import brute_force
@@ -126,3 +128,31 @@ def test_group_distances_are_exact_wherever_the_curves_cross_or_touch(either):
         gap, area = brute_force.curve_gaps(reference, groups[row.group])
         assert row.ks_statistic == pytest.approx(gap)
         assert row.normed_distance == pytest.approx(area / reference.std())
+
+
+def test_keys_with_many_scores_in_many_groups_are_not_multiplied_out(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    members = pd.DataFrame(
+        {
+            "key": np.r_[[0] * 300, [1] * 200, rng.integers(2, 400, 600)],
+            "group": np.r_[range(300), range(150, 350), rng.integers(50, 400, 600)],
+        }
+    )
+    keys = np.r_[[0] * 400, [1] * 400, rng.integers(2, 500, 800)]
+    scored = pd.DataFrame({"key": keys, "model": rng.integers(0, 2 + (keys > 0))}).assign(
+        p=rng.integers(0, 200, len(keys)) / 200, y=rng.integers(0, 2, len(keys))
+    )
+    staged = []
+    monkeypatch.setattr(overlapping, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
+    counted = outcomes(frame(spark, **scored), ["key", "model"], "y", "p")
+    found = overlapping.roc_auc_by_membership(
+        counted, frame(spark, **members), "key", "group", ["model"]
+    ).collect()
+
+    expected = scored.merge(members.drop_duplicates()).groupby(["model", "group"])
+    assert len(found) == len(expected)
+    for row in found:
+        rows = expected.get_group((row.model, row.group))
+        assert row.n_rows == len(rows)
+        assert row.roc_auc == pytest.approx(brute_force.roc_auc(rows.y, rows.p))
+    assert max(table.count() for table in staged) < expected.size().sum() / 20
