@@ -49,9 +49,9 @@ def fit(rows: DataFrame, roles: Roles, boosting: Boosting, draws: Draws) -> Clas
     size, prior = rows.agg(F.count("*"), F.avg(roles.target)).first()
     if size == 0:
         raise InvalidInput("there are no labelled rows to train on")
-    rows = rows.withColumn("_draw", draws.fork("encoding").bits()).withColumn(
-        "_fold", F.pmod("_draw", F.lit(_ENCODING_FOLDS)).cast("int")
-    )
+    dealt = draws.fork("encoding")
+    fold = dealt.below(_ENCODING_FOLDS).cast("int")
+    rows = rows.withColumns({"_draw": dealt.bits(), "_fold": fold})
     rates = stage(_category_rates(rows, features, roles.target, prior, boosting.prior_weight))
 
     out_of_fold = Dictionary(rates.withColumn("entry", F.col("without_fold")))
@@ -151,6 +151,7 @@ def _fixed_layout(matrix: DataFrame, size: int) -> DataFrame:
     independent of the input's order and of the cluster. It also spares the many passes of the fit,
     and any task lost during them, from encoding the rows again.
     """
+    # Every pass pays for each partition, so their number first grows as the root of the rows.
     partitions = math.ceil(max(math.sqrt(size) / 50, size / _MAX_PARTITION_ROWS))
     arranged = matrix.repartition(partitions, "_draw").sortWithinPartitions("_draw")
     return arranged.drop("_draw").checkpoint()

@@ -2,11 +2,13 @@
 
 Repeating the reference for every group would cost groups times reference values. A baseline
 prepares the reference once, in a form in which a group only meets the values that it holds.
+
+``keep`` says where a baseline puts the reference's counts; a stream stores them for good.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +22,15 @@ from tallywatch.operators.staging import stage
 from tallywatch.operators.tallies import has_value, mass, tally
 from tallywatch.operators.two_sample import rate_counts, with_rate_test
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 class RateBaseline:
     """The reference's share of positive targets."""
 
-    def __init__(self, reference: DataFrame, target: str):
+    def __init__(self, reference: DataFrame, target: str, keep: Keep = stage):
         self.target = target
-        self.positives, self.size = reference.agg(*rate_counts(target)).first()
+        self.positives, self.size = keep(self.count(reference, [])).first()
 
     def count(self, rows: DataFrame, by: Sequence[str | Column]) -> DataFrame:
         """Each group's ``n_positive`` and ``n_labelled``. The rows may be a stream."""
@@ -44,11 +48,11 @@ class RateBaseline:
 class CategoryBaseline:
     """The reference's category counts, with null counted as ``missing``."""
 
-    def __init__(self, reference: DataFrame, features: Sequence[str]):
+    def __init__(self, reference: DataFrame, features: Sequence[str], keep: Keep = stage):
         self.features = features
-        self.size = reference.count()
-        counts = self.count(reference, []).withColumnRenamed("n", "n_reference")
-        self.counts = Lookup(stage(counts), ["feature", "text"])
+        counts = keep(self.count(reference, []))
+        self.size = counts.agg(total("n")).first()[0] // len(features)
+        self.counts = Lookup(counts.withColumnRenamed("n", "n_reference"), ["feature", "text"])
 
     def count(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Each group's tally of the features."""
@@ -77,9 +81,9 @@ class CategoryBaseline:
 class NumberBaseline:
     """The reference's distribution functions, with their integrals."""
 
-    def __init__(self, reference: DataFrame, features: Sequence[str]):
+    def __init__(self, reference: DataFrame, features: Sequence[str], keep: Keep = stage):
         self.features = features
-        curves = stage(_distribution(stage(self.count(reference, [])), ["feature"]))
+        curves = stage(_distribution(keep(self.count(reference, [])), ["feature"]))
         off_mean = F.col("number") - F.col("mean")
         # One row per feature.
         self.summary = curves.groupBy("feature").agg(
@@ -107,7 +111,8 @@ class NumberBaseline:
         by_level = self.steps.withColumn("at", -F.col("share_upto"))
         caught_up = Lookup(steps_in_force(crossings, by_level, ["feature"]), ["feature", "at"])
         trough = _signed_area(F.col("step.number"), "step", -F.col("at"), F.col("moment"))
-        turns = caught_up.join(stretches).groupBy(*groups).agg(
+        located = caught_up.join(stretches)
+        turns = located.groupBy(*groups).agg(
             F.sum("n_values").alias("n_values"),
             (2 * (total("peaks") - total(trough))).alias("swings"),
             *[F.max(name).alias(name) for name in ("ks", "mean", "max")],

@@ -31,9 +31,8 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str], key: str) -> DataFra
     sound line and otherwise says why it cannot be used. An unreadable header is listed too.
     """
     records = _records(lines, list(types), keep_broken_headers=True)
-    wanted = F.transform("_positions", lambda position: F.get("_fields", position))
     fields = {name: F.get("_wanted", index) for index, name in enumerate(types)}
-    typed = records.withColumn("_wanted", wanted).withColumns(
+    typed = records.withColumns(
         {name: typed_value(fields[name], kind) for name, kind in types.items()}
     )
     reason = (
@@ -86,7 +85,7 @@ def count_many_no(lines: DataFrame, flags: Sequence[str]) -> DataFrame:
     """Each file's records by ``many_no``, which is 0 throughout a file that lacks a flag."""
     records = _records(lines, flags).where(_is_complete())
     lacking = F.array_contains("_positions", -1)
-    score = F.when(lacking, 0).otherwise(many_no([_field(i) for i in range(len(flags))]))
+    score = F.when(lacking, 0).otherwise(many_no([F.get("_wanted", i) for i in range(len(flags))]))
     return (
         records.groupBy("file_name", score.alias("many_no"), lacking.alias("columns_missing"))
         .agg(F.count("*").alias("n_rows"))
@@ -106,7 +105,8 @@ def _records(
 ) -> DataFrame:
     """The non-empty later lines with their ``_fields``.
 
-    Each also gets its header's ``_width`` and the ``_positions`` of the wanted columns in it.
+    Each also gets its header's ``_width``, the ``_positions`` of the wanted columns in it, -1 if
+    absent, and those columns' fields as ``_wanted``.
     """
     positions = [(F.array_position("_names", name) - 1).cast("int") for name in wanted]
     layouts = _headers(lines).select(
@@ -116,11 +116,8 @@ def _records(
     )
     joined = Lookup(stage(layouts), ["file_name"]).join(lines.where(F.col("line_text") != ""))
     later = (F.col("line_no") > 1) | (F.col("_width").isNull() & keep_broken_headers)
-    return joined.where(later).withColumn("_fields", once(split_fields(F.col("line_text"))))
-
-
-def _field(wanted_index: int) -> Column:
-    return F.get("_fields", F.col("_positions")[wanted_index])
+    split = joined.where(later).withColumn("_fields", once(split_fields(F.col("line_text"))))
+    return split.withColumn("_wanted", F.transform("_positions", lambda at: F.get("_fields", at)))
 
 
 def _is_complete() -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.arithmetic import holds, integers_between
@@ -68,25 +68,28 @@ def latest_windows(rows: DataFrame, moment: str, rules: Drift, tag: str) -> Data
     return recent.withColumn(tag, name)
 
 
+def in_history(time: Column, rules: Drift, lead_in_days: int = 0) -> Column:
+    """Whether a time is known and its date lies from ``history_since`` to ``history_until``."""
+    wanted = time.isNotNull()
+    if rules.history_since:
+        wanted &= time >= day_start(day_number(F.lit(rules.history_since)) - lead_in_days)
+    if rules.history_until:
+        wanted &= time < day_start(day_number(F.lit(rules.history_until)) + 1)
+    return wanted
+
+
 def history(rows: DataFrame, moment: str, roles: Roles, rules: Drift) -> DataFrame:
     """The distances between the two latest windows as they stood on each date in the table.
 
     The rows that the dates from ``history_since`` to ``history_until`` need are read once, into a
     tally per day.
     """
-    time, checked = F.col(moment), F.lit(True)
-    rows = rows.where(time.isNotNull())
-    if rules.history_since:
-        since = day_number(F.lit(rules.history_since))
-        rows = rows.where(time >= day_start(since - rules.current_days - rules.reference_days + 1))
-        checked = F.col("_day") >= since
-    if rules.history_until:
-        rows = rows.where(time < day_start(day_number(F.lit(rules.history_until)) + 1))
-
-    dated = rows.withColumns(
-        {"_day": day_number(time), **as_categories(rows.schema, roles.categorical)}
-    )
+    lead_in = rules.current_days + rules.reference_days - 1
+    rows = rows.where(in_history(F.col(moment), rules, lead_in))
+    filled = rows.withColumns(as_categories(rows.schema, roles.categorical))
+    dated = filled.withColumn("_day", day_number(F.col(moment)))
     daily = stage(tally(dated, roles.numerical, roles.categorical, ["_day"]))
+    checked = in_history(day_start(F.col("_day")), rules)
     check_days = stage(daily.select("_day").where(checked).distinct())
     sliding = _sliding_counts(daily.where(has_value()), rules)
     counts = stage(Lookup(check_days, ["_day"]).join(sliding, "left_semi"))

@@ -7,7 +7,7 @@ into one row per distinct score, so ties are settled before anything is sorted.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -191,7 +191,7 @@ def _with_class_metrics(counts: DataFrame) -> DataFrame:
     tn, fp, fn, tp = (F.col(name) for name in CELLS)
     size = tn + fp + fn + tp
 
-    def weighted(metric) -> Column:
+    def weighted(metric: Callable[[Column, Column, Column], Column]) -> Column:
         classes = ((tp, tp + fn, tp + fp), (tn, tn + fp, tn + fn))
         parts = [
             true * F.coalesce(metric(right, true, said), F.lit(0.0))

@@ -107,9 +107,8 @@ def _edges(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> list
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     sample = rows.select(*columns).sample(fraction, seed=0).withColumn("_place", place)
     edges = sample.where(F.col("_place") % _SAMPLED_PER_SLICE == 0).orderBy(*columns)
-    return [
-        edge for edge, in edges.limit(MAX_SLICES).select(F.to_json(F.struct(*columns))).collect()
-    ]
+    as_json = edges.limit(MAX_SLICES).select(F.to_json(F.struct(*columns)).alias("edge"))
+    return [row.edge for row in as_json.collect()]
 
 
 def _with_slice(rows: DataFrame, columns: Sequence[str], edges: Sequence[str]) -> DataFrame:

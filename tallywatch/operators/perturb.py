@@ -102,7 +102,9 @@ def applicable_rules(
     rules = {}
     for column, rule, for_target in candidates:
         problem = _problem(rows, column, rule, key)
-        if not problem and not for_target == KINDS[rule.kind].for_target == (column == target):
+        if column == target and not for_target:
+            problem = "the target is no feature"
+        elif not problem and KINDS[rule.kind].for_target != for_target:
             problem = "features and the target take different kinds of rule"
         if problem:
             log.warning("skipping rule %s for %s: %s", rule.kind, column, problem)
@@ -237,7 +239,8 @@ def _with_other_values(
     counts = stage(tally(rows, texts=columns).where(has_value()))
     numbered = stage(in_value_order(counts))
     others = {}
-    for column, size, last in counts.groupBy("feature").agg(F.count("*"), F.max("text")).collect():
+    one_row_per_column = counts.groupBy("feature").agg(F.count("*"), F.max("text"))
+    for column, size, last in one_row_per_column.collect():
         if size < 2:
             continue
         own, drawn = as_text(rows.schema, column), F.col(f"_{column}_drawn")

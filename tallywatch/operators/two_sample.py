@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,10 +50,10 @@ def compare(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         counts.withColumn("mass", mass("n_reference")), groups, VALUE, [*SIDES, "mass"], ["number"]
     )
 
-    def shares(count) -> list[Column]:
+    def shares(count: Callable[[str], Column]) -> list[Column]:
         return [ratio(count(side), f"{side}_total") for side in SIDES]
 
-    def gap(count) -> Column:
+    def gap(count: Callable[[str], Column]) -> Column:
         in_reference, in_current = shares(count)
         return F.abs(in_reference - in_current)
 

@@ -38,7 +38,10 @@ def reference_build(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def current_batch_build(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Draw the monitoring batch from the reference: a control that should show no drift."""
+    """Draw the monitoring batch from the reference: a control that should show no drift.
+
+    It has exactly ``batch.size`` rows, or all there are, and is stored as ``current_batch``.
+    """
     workspace = Workspace(spark, data_dir, settings)
     batch = sample(stored_reference(workspace), workspace.draws.fork("batch"), settings.batch.size)
     return workspace.table("current_batch").replace(batch.hint("rebalance"))
@@ -47,7 +50,10 @@ def current_batch_build(
 def current_batch_drifted(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Draw a share of the reference as the monitoring batch, and inject mild drift into it."""
+    """Draw a share of the reference as the monitoring batch, and inject mild drift into it.
+
+    The drift is scaled by the drawn rows' own statistics. It replaces ``current_batch``.
+    """
     workspace, options = Workspace(spark, data_dir, settings), settings.batch
     draws = workspace.draws.fork("batch")
     batch = sample(

@@ -22,7 +22,10 @@ _REGISTRY_SCHEMA = "model_id bigint, stage string, registered_at timestamp_ntz,
 
 
 def batch_scoring(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Score every row of the feed with the saved classifier, into the table ``scores``."""
+    """Score every row of the feed with the saved classifier, into the table ``scores``.
+
+    Repeated rows stay. Nulls and categories that training never saw still get a probability.
+    """
     workspace, roles = Workspace(spark, data_dir, settings), settings.roles
     scored = serving_model(workspace).score(spread(workspace.read("current_contacts")))
     columns = [roles.key, "received_at", roles.target, "probability", "predicted"]
@@ -32,7 +35,11 @@ def batch_scoring(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def promotion_decision(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Decide which challengers beat the champion on the contacts that both have scored."""
+    """Decide which challengers beat the champion on the contacts that both have scored.
+
+    Returns a row per challenger with its gains in accuracy, ROC-AUC and average precision. To be
+    promoted it must reach the minimum gain in the first two and not lose too much in the third.
+    """
     workspace = Workspace(spark, data_dir, settings)
     log, registry = workspace.read("predictions"), workspace.read("model_versions")
     return promotion.judge_challengers(log, registry, settings.roles.key, settings.gates)

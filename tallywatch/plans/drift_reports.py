@@ -54,7 +54,11 @@ def drift_all_reports(
 def data_drift_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Report each column's drift, by the test that suits its role, values and sample size."""
+    """Report each column's drift, by the test that suits its role, values and sample size.
+
+    Returns a row per feature and for the target; :meth:`Comparison.drift` says how the test is
+    chosen.
+    """
     workspace = Workspace(spark, data_dir, settings)
     comparison = _compare(workspace, workspace.read("current_contacts"))
     return workspace.report("data_drift", comparison.drift(settings.drift))
@@ -63,14 +67,22 @@ def data_drift_report(
 def data_quality_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Profile the reference and the feed side by side."""
+    """Profile the reference and the feed side by side.
+
+    Returns a row per side and column: nulls, distinct values, the most frequent value and, for
+    numerical features, range, moments and quartiles.
+    """
     workspace = Workspace(spark, data_dir, settings)
     comparison = _compare(workspace, workspace.read("current_contacts"))
     return workspace.report("data_quality", comparison.quality())
 
 
 def drift_tests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run pass or fail drift tests on the unlabelled ``test_contacts`` before it is scored."""
+    """Run pass or fail drift tests on the unlabelled ``test_contacts`` before it is scored.
+
+    Returns a row per common feature, and the subject ``dataset``, which fails once too large a
+    share of them has drifted.
+    """
     workspace = Workspace(spark, data_dir, settings)
     columns = _compare(workspace, workspace.read("test_contacts")).drift(settings.drift)
     return workspace.report("unlabelled_drift_tests", as_tests(columns, settings.drift))
@@ -79,7 +91,10 @@ def drift_tests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def target_drift_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Test every delivered batch's target rate against the reference's."""
+    """Test every delivered batch's target rate against the reference's.
+
+    Returns a row per batch with a two-proportion z test. A batch without labels is not flagged.
+    """
     workspace = Workspace(spark, data_dir, settings)
     baseline = RateBaseline(reference_rows(workspace), settings.roles.target)
     counts = baseline.count(workspace.read("current_contacts"), ["batch_id"])
@@ -90,7 +105,11 @@ def target_drift_report(
 def drift_time_windows(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Report the drift of the feed's last days against the weeks before them."""
+    """Report the drift of the feed's last days against the weeks before them.
+
+    This catches sudden changes in a feed that has long since moved away from the training data.
+    Rows go by the date of the call.
+    """
     feed = Workspace(spark, data_dir, settings).read("current_contacts")
     recent = drift.latest_windows(feed, "contacted_at", settings.drift, tag="side")
     return Comparison(recent, settings.roles).drift(settings.drift).drop("threshold")
@@ -117,7 +136,8 @@ def ks_drift_from_profiles(
 ) -> DataFrame:
     """Store small daily profiles of the feed and estimate weekly drift from them alone.
 
-    A day's profile outlives its rows: days that have left the feed still count in their week.
+    Only the days from ``history_since`` to ``history_until`` are profiled anew. All others keep
+    their stored profile, even after their rows have left the feed.
     """
     workspace, features = Workspace(spark, data_dir, settings), settings.roles.numerical
 
@@ -125,10 +145,11 @@ def ks_drift_from_profiles(
         counts = sketches.approximate_tally(rows, features, PROFILE_POINTS, by)
         return sketches.thinned(counts, PROFILE_POINTS, by)
 
-    feed = workspace.read("current_contacts").withColumn("_day", F.col("contacted_at").cast("date"))
+    time = F.col("contacted_at")
+    feed = workspace.read("current_contacts").where(drift.in_history(time, settings.drift))
+    days = profile(feed.withColumn("_day", time.cast("date")), "_day")
+    _daily_profiles(workspace).add(days.withColumnRenamed("_day", "day"))
     workspace.table("profiles/reference").replace(profile(reference_rows(workspace)))
-    days = profile(feed.dropna(subset="_day"), "_day").withColumnRenamed("_day", "day")
-    _daily_profiles(workspace).add(days)
     return weekly_drift(workspace)
 
 

@@ -21,7 +21,11 @@ from tallywatch.sources.workspace import Workspace
 
 
 def ks_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Test each numerical feature with the exact two-sample Kolmogorov-Smirnov statistic."""
+    """Test each numerical feature with the exact two-sample Kolmogorov-Smirnov statistic.
+
+    Returns a row per feature with the widest gap between the two distribution functions and its
+    asymptotic p-value. Nulls are left out.
+    """
     measured = drift.statistics(*_sides(spark, data_dir, settings), settings.roles.numerical)
     tested = measured.select(
         "feature", *SIDES, F.col("ks").alias("statistic"), two_sample.ks_p_value().alias("p_value")
@@ -32,7 +36,11 @@ def ks_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 def wasserstein_drift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Measure each numerical feature's exact Wasserstein distance, in reference deviations."""
+    """Measure each numerical feature's exact Wasserstein distance, in reference deviations.
+
+    The distance is the area between the two distribution functions. Unlike a p-value it says how
+    far a feature has moved, whatever the number of rows.
+    """
     measured = drift.statistics(*_sides(spark, data_dir, settings), settings.roles.numerical)
     distances = measured.select(
         "feature",
@@ -44,7 +52,10 @@ def wasserstein_drift(
 
 
 def chi2_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Test each categorical feature with the chi-square test of homogeneity."""
+    """Test each categorical feature with the chi-square test of homogeneity.
+
+    Null counts as the category ``missing``. Rare categories are not pooled.
+    """
     sides = _sides(spark, data_dir, settings)
     tested = drift.statistics(*sides, categories=settings.roles.categorical).select(
         "feature",
@@ -56,7 +67,10 @@ def chi2_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 
 def js_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure each categorical feature's Jensen-Shannon distance."""
+    """Measure each categorical feature's Jensen-Shannon distance.
+
+    It runs from 0 for equal shares to 1 for no category in common. Null counts as ``missing``.
+    """
     sides = _sides(spark, data_dir, settings)
     distances = drift.statistics(*sides, categories=settings.roles.categorical).select(
         "feature",
@@ -69,7 +83,10 @@ def js_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 def proportion_z_drift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Test the yes/no columns and the target for a changed rate with the two-proportion z test."""
+    """Test the yes/no columns and the target for a changed rate with the two-proportion z test.
+
+    Only values that are exactly ``yes`` and ``no``, or 1 and 0, count.
+    """
     roles = settings.roles
     counts = {name: two_sample.rate_counts(name, "yes", "no") for name in roles.flags}
     counts[roles.target] = two_sample.rate_counts(roles.target)
@@ -97,7 +114,11 @@ def proportion_z_drift(
 def batch_numeric_drift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Measure every delivered batch's numerical drift exactly, to find faulty deliveries."""
+    """Measure every delivered batch's numerical drift exactly, to find faulty deliveries.
+
+    Returns a row per batch and feature, each compared with the whole reference. A feature that is
+    all null in a batch has no distance.
+    """
     reference, feed = _sides(spark, data_dir, settings)
     features, by = settings.roles.numerical, ["batch_id"]
     baseline = NumberBaseline(reference, features)
@@ -110,7 +131,10 @@ def batch_numeric_drift(
 def batch_categorical_drift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Measure every delivered batch's categorical drift and count its unseen categories."""
+    """Measure every delivered batch's categorical drift and count its unseen categories.
+
+    Returns a row per batch and feature with its Jensen-Shannon distance from the whole reference.
+    """
     reference, feed = _sides(spark, data_dir, settings)
     baseline, by = CategoryBaseline(reference, settings.roles.categorical), ["batch_id"]
     measured = baseline.compare(stage(baseline.count(feed, by)), by)
@@ -120,13 +144,21 @@ def batch_categorical_drift(
 def joint_category_codes(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Build one category dictionary for both tables, showing new and vanished categories."""
+    """Build one category dictionary for both tables, showing new and vanished categories.
+
+    A feature's codes run from 0 in the order of its categories' text. A count of 0 on one side
+    marks a category that only the other has.
+    """
     codes = _joint_codes(*_sides(spark, data_dir, settings), settings.roles)
     return codes.withColumnsRenamed({"text": "category", "entry": "code"})
 
 
 def drift_inputs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Stack both tables' common columns, with text replaced by codes that both sides share."""
+    """Stack both tables' common columns, with text replaced by codes that both sides share.
+
+    This is the input for outside tools that want numbers only. The codes are those of
+    :func:`joint_category_codes`.
+    """
     reference, current = common_columns(*_sides(spark, data_dir, settings))
     roles = settings.roles.fitted_to(reference.schema)
     both = tagged_union("side", {"reference": reference, "current": current})

@@ -28,7 +28,10 @@ DRAWN_INTERVALS = 100
 def confusion_matrix(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Count each model's predictions by true and predicted class."""
+    """Count each model's predictions by true and predicted class.
+
+    Returns all four cells for every model. Class 1 is predicted above 0.5.
+    """
     return metrics.confusion_matrix(_confusion_counts(spark, data_dir, settings), MODEL)
 
 
@@ -41,7 +44,11 @@ def weighted_class_metrics(
 
 
 def roc_auc(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compute each model's exact area under the ROC curve."""
+    """Compute each model's exact area under the ROC curve.
+
+    That is the chance that a positive outscores a negative, with ties as half. It is null for a
+    model that has seen only one class.
+    """
     summary = _ranking(spark, data_dir, settings).summary()
     return summary.select(*MODEL, "n_positive", "n_negative", "roc_auc")
 
@@ -49,25 +56,37 @@ def roc_auc(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -
 def average_precision(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Compute each model's exact, uninterpolated average precision."""
+    """Compute each model's exact, uninterpolated average precision.
+
+    Rows with the same score pass the threshold together. It is null without positives.
+    """
     summary = _ranking(spark, data_dir, settings).summary()
     return summary.select(*MODEL, "n_rows", "n_positive", "average_precision")
 
 
 def roc_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List every point of each model's ROC curve."""
+    """List every point of each model's ROC curve.
+
+    Point 0 is the origin; then comes a point for each distinct score, from the highest down.
+    """
     return _ranking(spark, data_dir, settings).roc_curve()
 
 
 def pr_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List every point of each model's precision-recall curve."""
+    """List every point of each model's precision-recall curve.
+
+    Point 0 flags nothing; then comes a point for each distinct score, from the highest down.
+    """
     return _ranking(spark, data_dir, settings).precision_recall_curve()
 
 
 def roc_curve_thinned(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Estimate each model's ROC curve at 101 points, few enough to be drawn."""
+    """Estimate each model's ROC curve at 101 points, few enough to be drawn.
+
+    The points are evenly spaced in false positive rate and lie within 0.002 of the exact curve.
+    """
     counts = score_sketches.approximate_score_tally(
         _log(spark, data_dir, settings), MODEL, LABEL, SCORE
     )
@@ -75,7 +94,11 @@ def roc_curve_thinned(
 
 
 def roc_auc_approx(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate each model's ROC-AUC to date for every day, cheaply enough for a dashboard."""
+    """Estimate each model's ROC-AUC to date for every day, cheaply enough for a dashboard.
+
+    Returns a row per model and day on which it scored, with exact class sizes so far and an
+    estimate within 0.005.
+    """
     log = _log(spark, data_dir, settings).withColumn("score_date", F.col("scored_at").cast("date"))
     return score_sketches.roc_auc_to_date(log, MODEL, "score_date", LABEL, SCORE)
 
@@ -83,7 +106,10 @@ def roc_auc_approx(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def performance_gate(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Check every registered model against the minimum ROC-AUC and accuracy."""
+    """Check every registered model against the minimum ROC-AUC and accuracy.
+
+    A model without usable predictions is listed too, and fails.
+    """
     registry = Workspace(spark, data_dir, settings).read("model_versions")
     ranks_well = holds(F.col("roc_auc") >= settings.gates.min_roc_auc)
     is_accurate = holds(F.col("accuracy") >= settings.gates.min_accuracy)
@@ -102,7 +128,11 @@ def performance_gate(
 def performance_by_window(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Compare each model's last days with the weeks before, and alert where it has degraded."""
+    """Compare each model's last days with the weeks before, and alert where it has degraded.
+
+    Returns a row per model and window. The windows end on the latest date in the log, not on
+    today's.
+    """
     workspace, by = Workspace(spark, data_dir, settings), [*MODEL, "window_name"]
     recent = latest_windows(
         workspace.read("predictions"), "scored_at", settings.drift, "window_name"
@@ -119,7 +149,11 @@ def performance_by_window(
 def prediction_drift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Compare each model's latest scores with its earlier ones: a warning that needs no labels."""
+    """Compare each model's latest scores with its earlier ones: a warning that needs no labels.
+
+    Returns a row per model with the distances between the same two windows as
+    :func:`performance_by_window`. Rows count whether or not they have a label.
+    """
     log = _log(spark, data_dir, settings)
     recent = latest_windows(log, "scored_at", settings.drift, "side")
     counts = tally(recent.where(metrics.is_probability(SCORE)), [SCORE], by=[*MODEL, "side"])
@@ -135,7 +169,11 @@ def prediction_drift(
 
 
 def auc_by_batch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure how stable each model's ROC-AUC is across the batches its contacts came in."""
+    """Measure how stable each model's ROC-AUC is across the batches its contacts came in.
+
+    Returns a row per model and batch, with the mean and population deviation of the model's
+    batches. A contact that was delivered in several batches counts once in each.
+    """
     workspace, key = Workspace(spark, data_dir, settings), settings.roles.key
     scored = metrics.outcomes(workspace.read("predictions"), [key, *MODEL], LABEL, SCORE)
     deliveries = workspace.read("current_contacts")
@@ -149,7 +187,10 @@ def auc_by_batch(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def ensemble_average(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Average the models' latest logged probabilities into one prediction per contact."""
+    """Average the models' latest logged probabilities into one prediction per contact.
+
+    Labels play no part, and a model that did not score a contact does not count for it.
+    """
     key = settings.roles.key
     valid = _log(spark, data_dir, settings).where(metrics.is_probability(SCORE))
     return (

@@ -28,14 +28,20 @@ _REPORT_KEYS = {
 def describe_numeric(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Describe each numerical training feature exactly: moments, range and quartiles."""
+    """Describe each numerical training feature exactly: moments, range and quartiles.
+
+    Returns a row per feature. Nulls are left out, but markers such as -1 count as values.
+    """
     features = settings.roles.numerical
     counts = stage(tally(_training(spark, data_dir, settings), features))
     return completed(distributions.describe(counts), ["n_values"], feature=features)
 
 
 def box_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compute the box plot of each numerical feature in each class."""
+    """Compute the box plot of each numerical feature in each class.
+
+    The whiskers are the farthest values within 1.5 interquartile ranges of the box.
+    """
     counts = _numbers_by_class(_training(spark, data_dir, settings), settings)
     return distributions.box_stats(counts, [settings.roles.target])
 
@@ -43,14 +49,20 @@ def box_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 def box_stats_top_jobs(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Compute the box plot of age in each class, for each of the most frequent jobs."""
+    """Compute the box plot of age in each class, for each of the most frequent jobs.
+
+    Jobs are ranked on the whole table, including its rows without an age or a label.
+    """
     return _faceted_boxes(_training(spark, data_dir, settings), settings).drop("feature")
 
 
 def histogram_by_target(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Build each numerical feature's histogram in both classes, on shared bins."""
+    """Build each numerical feature's histogram in both classes, on shared bins.
+
+    Returns a row per feature, class and bin, empty bins included, so the classes can be overlaid.
+    """
     counts = _numbers_by_class(_training(spark, data_dir, settings), settings)
     bins = settings.exploration.histogram_bins
     return distributions.histograms(counts, settings.roles.target, bins)
@@ -59,14 +71,22 @@ def histogram_by_target(
 def density_by_target(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Estimate each numerical feature's density curve in each class."""
+    """Estimate each numerical feature's density curve in each class.
+
+    Returns evenly spaced points per feature and class. Where all values are equal there is no
+    curve.
+    """
     counts = _numbers_by_class(_training(spark, data_dir, settings), settings)
     points = settings.exploration.density_points
     return distributions.densities(counts, settings.roles.target, points)
 
 
 def top_categories(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List each text feature's most frequent categories, as percentages of the training table."""
+    """List each text feature's most frequent categories, as percentages of the training table.
+
+    Null is never listed, but its rows count in the total. Spellings are not unified, so that stray
+    ones show.
+    """
     counts = tally(_training(spark, data_dir, settings), texts=settings.roles.text)
     return categories.top_categories(counts, settings.exploration.top_categories)
 
@@ -83,14 +103,20 @@ def top_category_filter(
 def crosstab_percent(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Cross-tabulate the configured pairs of features as row percentages."""
+    """Cross-tabulate the configured pairs of features as row percentages.
+
+    Returns a row per cell, empty cells included. Rows with a null in the pair are left out.
+    """
     return categories.crosstabs(
         _training(spark, data_dir, settings), settings.exploration.crosstabs
     )
 
 
 def value_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count every value of the feed's features and target, in value order."""
+    """Count every value of the feed's features and target, in value order.
+
+    Returns a row per column and non-null value. Numbers go by size and text by code point.
+    """
     feed = Workspace(spark, data_dir, settings).read("current_contacts")
     counts = stage(tally_as_stored(feed, settings.roles.record))
     return categories.value_shares(counts).withColumnRenamed("feature", "column_name")
@@ -99,7 +125,10 @@ def value_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def quantiles_approx(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Estimate all percentiles of the feed's numerical features in one pass."""
+    """Estimate all percentiles of the feed's numerical features in one pass.
+
+    Returns percentiles 1 to 99 per feature: values that occur, within 0.1% of the exact rank.
+    """
     feed = Workspace(spark, data_dir, settings).read("current_contacts")
     return sketches.percentiles(feed, settings.roles.numerical)
 
@@ -107,7 +136,11 @@ def quantiles_approx(
 def distinct_counts_approx(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Estimate the distinct values of the feed's columns, per day of arrival and overall."""
+    """Estimate the distinct values of the feed's columns, per day of arrival and overall.
+
+    Returns a row per column and ``span``, which is a date or ``all``. The estimates have a standard
+    error of 0.8%; the counts of non-null values are exact.
+    """
     feed = Workspace(spark, data_dir, settings).read("current_contacts")
     columns = [name for name, kind in feed.dtypes if not kind.startswith("timestamp")]
     day = F.col("received_at").cast("date").cast("string")

@@ -34,7 +34,12 @@ class Ingested:
 def ingest_train_files(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Load the raw training files into one typed table, and set unreadable lines aside."""
+    """Load the raw training files into one typed table, and set unreadable lines aside.
+
+    Returns a row per accepted line, identified by file name and line number. Each file is read by
+    its own header. A line is refused for bad quoting, a wrong number of fields, no id, or a field
+    that does not fit its type; implausible values and repeats are kept.
+    """
     return ingest(Workspace(spark, data_dir, settings)).accepted
 
 
@@ -46,13 +51,19 @@ def rejected_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def csv_schema_inference(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Infer every raw file's column types and roles, to spot exports whose layout has changed."""
+    """Infer every raw file's column types and roles, to spot exports whose layout has changed.
+
+    Returns a row per file and header position, judged on all the file's well-formed lines.
+    """
     lines = _raw_lines(Workspace(spark, data_dir, settings), "*")
     return csv_records.infer_schemas(lines, settings.roles.by_column)
 
 
 def many_no_by_file(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count ``many_no`` in every raw CSV file, showing the files for which it falls back to 0."""
+    """Count ``many_no`` in every raw CSV file, showing the files for which it falls back to 0.
+
+    Returns a row per file and score. ``columns_missing`` marks files whose header lacks a flag.
+    """
     lines = _raw_lines(Workspace(spark, data_dir, settings), "*.csv")
     return csv_records.count_many_no(lines, settings.roles.flags)
 

@@ -56,14 +56,21 @@ class Split:
 def transform_dataset(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Add ``many_no`` to the labelled contacts and store them as a train and a test set."""
+    """Add ``many_no`` to the labelled contacts and store them as a train and a test set.
+
+    Rows whose target is not 0 or 1 are left out. The test set has exactly its share of the rest,
+    rounded up, and mirrors their classes. A complete split of the same input is reused.
+    """
     return _split_training_table(Workspace(spark, data_dir, settings)).rows
 
 
 def features_as_text(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give every feature and ``many_no`` as non-null text, for learners that take categories."""
+    """Give every feature and ``many_no`` as non-null text, for learners that take categories.
+
+    Null becomes ``missing``, and the target is left out.
+    """
     roles = settings.roles
     rows = with_many_no(Workspace(spark, data_dir, settings).read("train_contacts"), roles.flags)
     texts = as_categories(rows.schema, [*roles.features, MANY_NO])
@@ -83,7 +90,10 @@ def many_no_distribution(
 
 
 def target_encode(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Encode the unlabelled contacts by each category's smoothed target rate in training."""
+    """Encode the unlabelled contacts by each category's smoothed target rate in training.
+
+    Returns the key and a ``<feature>_enc`` for every feature, numerical ones included.
+    """
     workspace, roles = Workspace(spark, data_dir, settings), settings.roles
     training, unlabelled = workspace.read("train_contacts"), workspace.read("test_contacts")
     encoded = encoding.target_encode(training, unlabelled, list(roles.features), roles.target)
@@ -93,7 +103,11 @@ def target_encode(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def ordered_target_encode(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Encode each training row by the rows shuffled before it, so that none sees its own label."""
+    """Encode each training row by the rows shuffled before it, so that none sees its own label.
+
+    Returns the key, the target, the row's ``place`` in the shuffle and a ``<feature>_enc`` for
+    every feature. The first row of a category gets the overall rate.
+    """
     workspace, roles = Workspace(spark, data_dir, settings), settings.roles
     return encoding.ordered_target_encode(
         workspace.read("train_contacts"),
@@ -104,7 +118,10 @@ def ordered_target_encode(
 
 
 def random_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Split all training rows into sets of exact sizes, without regard to the target."""
+    """Split all training rows into sets of exact sizes, without regard to the target.
+
+    Returns the key, the target and ``split_name``. Rows without a label take part too.
+    """
     workspace, roles = Workspace(spark, data_dir, settings), settings.roles
     rows = workspace.read("train_contacts").select(roles.key, roles.target)
     return sampling.random_split(rows, workspace.draws, settings.splitting.test_share)
@@ -113,7 +130,10 @@ def random_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def stratified_kfold(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Deal the labelled rows into cross-validation folds with equal class shares."""
+    """Deal the labelled rows into cross-validation folds with equal class shares.
+
+    Returns the key, the target and ``fold``, from 1.
+    """
     workspace, roles = Workspace(spark, data_dir, settings), settings.roles
     rows = workspace.read("train_contacts").select(roles.key, roles.target)
     return sampling.stratified_folds(rows, roles.target, workspace.draws, settings.splitting.folds)
@@ -182,6 +202,7 @@ def _assign_sets(rows: DataFrame, draws: Draws, settings: Settings) -> DataFrame
 
 
 def _summarise(rows: DataFrame, target: str) -> dict[str, Any]:
+    """Sum up a split from its 16 combinations of set, class and ``many_no``."""
     sizes, classes, scores = Counter(), Counter(), Counter()
     for name, label, score, count in rows.groupBy("split_name", target, MANY_NO).count().collect():
         sizes[name] += count

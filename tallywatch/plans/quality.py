@@ -24,13 +24,20 @@ def dataset_summary(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def missing_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure the nulls of every feature and target, and fail the columns with too many."""
+    """Measure the nulls of every feature and target, and fail the columns with too many.
+
+    Returns a row per table and column. Only true nulls count, and an empty table fails.
+    """
     rates = _for_each_table(Workspace(spark, data_dir, settings), quality.null_rates)
     return rates.withColumn("passed", holds(F.col("null_rate") <= settings.gates.max_null_rate))
 
 
 def duplicate_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure each contact table's duplicate records, and fail the tables with too many."""
+    """Measure each contact table's duplicate records, and fail the tables with too many.
+
+    Rows are duplicates if their features and target agree, whatever their ids and times. An empty
+    table fails.
+    """
     rates = _for_each_table(Workspace(spark, data_dir, settings), quality.duplicate_rate)
     limit = settings.gates.max_duplicate_rate
     return rates.withColumn("passed", holds(F.col("duplicate_rate") <= limit))
@@ -59,14 +66,22 @@ def batch_quality_gate(
 def expected_values_check(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Count the feed's values that break the ranges and lists declared in ``column_specs``."""
+    """Count the feed's values that break the ranges and lists declared in ``column_specs``.
+
+    Returns a row per spec. A null bound or list is no rule, and a spec for a column that is not
+    monitored is marked as not ``checked``.
+    """
     workspace = Workspace(spark, data_dir, settings)
     feed, specs = workspace.read("current_contacts"), workspace.read("column_specs")
     return quality.check_expected_values(feed, settings.roles.record, specs)
 
 
 def data_dictionary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Write the training table's data dictionary from what its columns actually hold."""
+    """Write the training table's data dictionary from what its columns actually hold.
+
+    Numerical columns get their range and the others their categories, unless there are too many to
+    list. Descriptions come from ``column_specs``.
+    """
     workspace = Workspace(spark, data_dir, settings)
     dictionary = quality.data_dictionary(
         workspace.read("train_contacts"),

@@ -17,7 +17,11 @@ from tallywatch.sources.workspace import Workspace
 def drift_scenarios_build(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write a drifted copy of the reference for each scenario, as ``scenarios/<name>``."""
+    """Write a drifted copy of the reference for each scenario, as ``scenarios/<name>``.
+
+    Returns all copies, told apart by ``scenario``. Point the input ``current_contacts`` at one to
+    run any monitor on it.
+    """
     workspace = Workspace(spark, data_dir, settings)
     drifted = apply_scenarios(
         stored_reference(workspace), settings.scenarios, settings.roles.target, workspace.draws
@@ -30,7 +34,11 @@ def drift_scenarios_build(
 
 
 def drift_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run the drift distances on every scenario, to see which injected changes they catch."""
+    """Run the drift distances on every scenario, to see which injected changes they catch.
+
+    Returns a row per scenario and column. Where ``injected`` and ``drifted`` differ, the monitor's
+    limit misses a change or raises a false alarm.
+    """
     workspace, roles = Workspace(spark, data_dir, settings), settings.roles
     reference = reference_rows(workspace)
     drifted = apply_scenarios(reference, settings.scenarios, roles.target, workspace.draws)
@@ -72,7 +80,10 @@ def perturb_scale_variance(
 def perturb_outliers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Turn exactly a twentieth of the call durations into far outliers."""
+    """Turn exactly a twentieth of the call durations into far outliers.
+
+    Returns each contact's duration before and after, and whether it was ``picked``.
+    """
     return _one_column(Workspace(spark, data_dir, settings), "duration", Rule("outlier_injection"))
 
 
@@ -86,7 +97,10 @@ def perturb_category_shift(
 def perturb_new_category(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give exactly a twentieth of the contacts a job that has never been seen."""
+    """Give exactly a twentieth of the contacts a job that has never been seen.
+
+    This shows how monitors and encoders cope with a value that training lacked.
+    """
     return _one_column(Workspace(spark, data_dir, settings), "job", Rule("new_category"))
 
 
@@ -101,7 +115,11 @@ def perturb_label_flip(
 def perturb_target_noise(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Treat the duration as a continuous target and disturb it in exactly a tenth of the rows."""
+    """Treat the duration as a continuous target and disturb it in exactly a tenth of the rows.
+
+    Picked rows gain normal noise of half the column's deviation. A column of at most ten values is
+    taken for class labels, and they get another of those instead.
+    """
     changed = _one_column(Workspace(spark, data_dir, settings), "duration", Rule("label_flip"))
     return changed.withColumn("new_duration", F.col("new_duration").cast("double"))
 
@@ -109,7 +127,11 @@ def perturb_target_noise(
 def perturb_conditional_shift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Treat the duration as the target and raise it by 30% where the balance exceeds its median."""
+    """Treat the duration as the target and raise it by 30% where the balance exceeds its median.
+
+    This is concept drift in one segment: the features stay as they are, but their link to the
+    target changes.
+    """
     rule = Rule("conditional_shift", condition="balance")
     changed = _one_column(Workspace(spark, data_dir, settings), "duration", rule)
     return changed.withColumnRenamed("picked", "above_median").drop("duration")

@@ -15,5 +15,5 @@ WITH cells AS (
 )
 SELECT feature, y, bin_no::INT AS bin_no, (50 * low + bin_no * span) / 50 AS bin_low,
     (50 * low + (bin_no + 1) * span) / 50 AS bin_high, coalesce(size, 0) AS n_rows
-FROM ranges CROSS JOIN (VALUES (0), (1)) AS classes (y) CROSS JOIN range(50) AS bins (bin_no)
+FROM (SELECT *, unnest(range(50)) AS bin_no FROM (SELECT *, unnest([0, 1]) AS y FROM ranges))
     LEFT JOIN binned USING (feature, y, bin_no)

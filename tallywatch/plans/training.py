@@ -21,7 +21,11 @@ from tallywatch.sources.workspace import Workspace
 
 
 def train_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Train the classifier on the stored split, save it, and score both sets with it."""
+    """Train the classifier on the stored split, save it, and score both sets with it.
+
+    The split is built if there is none. Returns each labelled row's ``probability`` and
+    ``predicted`` class, from the model as it was loaded again.
+    """
     workspace = Workspace(spark, data_dir, settings)
     split = stored_split(workspace)
     scored = train(workspace, split).score(split.rows)
@@ -31,7 +35,10 @@ def train_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 
 def best_iteration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Train the classifier and show, round by round, why the saved model ends where it does."""
+    """Train the classifier and show, round by round, why the saved model ends where it does.
+
+    Returns the ROC-AUC and log loss on the validation rows after each round, with the best marked.
+    """
     workspace = Workspace(spark, data_dir, settings)
     training = train(workspace, stored_split(workspace)).training
     schema = "iteration int, validation_auc double, validation_loss double"
@@ -41,7 +48,10 @@ def best_iteration(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def cv_auc_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Cross-validate the classifier and check that its ROC-AUC is high and stable enough."""
+    """Cross-validate the classifier and check that its ROC-AUC is high and stable enough.
+
+    Returns a row per fold with its ROC-AUC; the mean, deviation and verdict repeat on every row.
+    """
     workspace, gates = Workspace(spark, data_dir, settings), settings.gates
     _, folds = _cross_validate(workspace, settings.splitting.folds, settings.seed)
     passed = (F.col("mean_auc") >= gates.min_roc_auc) & (F.col("std_auc") <= gates.max_cv_std)
@@ -51,7 +61,11 @@ def cv_auc_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def cv_ensemble_predictions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Train a model per fold and average their predictions for the unlabelled ``test_contacts``."""
+    """Train a model per fold and average their predictions for the unlabelled ``test_contacts``.
+
+    Returns each model's probability and their mean. The folds' own ROC-AUC is stored as
+    ``reports/ensemble_folds``.
+    """
     workspace, options = Workspace(spark, data_dir, settings), settings.splitting
     classifiers, folds = _cross_validate(workspace, options.ensemble_folds, options.ensemble_seed)
     workspace.report("ensemble_folds", folds)

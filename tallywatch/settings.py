@@ -75,7 +75,8 @@ class Drift:
 
     A numerical feature with at most ``max_discrete_values`` values is compared like a category.
     Beyond ``max_rows_for_tests`` reference rows a significance test flags every trifle, so a
-    distance is used instead. ``history_since`` and ``history_until`` bound a backfill.
+    distance is used instead. ``history_since`` and ``history_until`` bound the days for which the
+    stored history and profiles are recomputed.
     """
 
     p_value: float = 0.05

@@ -55,11 +55,11 @@ def read_lines(folder: Location, pattern: str) -> DataFrame:
     if not folder.exists():
         raise NotFound(f"there is no folder {folder}")
     text = folder.spark.read.text(folder.uri, pathGlobFilter=pattern)
+    # Spark gives the name as part of a URI, in which a plus is no escape for a space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     lines = stage(
         text.select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias(
-                "file_name"
-            ),
+            name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),

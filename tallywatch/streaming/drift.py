@@ -13,23 +13,35 @@ from tallywatch.settings import DEFAULTS, Settings
 from tallywatch.sources.workspace import Workspace
 from tallywatch.streaming.monitor import Monitor
 
+_HOUR = ["hour_start"]
+
 
 def stream_hourly_drift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Check each hour's calls for categorical drift as they arrive."""
+    """Check each hour's calls for categorical drift as they arrive.
+
+    Returns a row per hour of the call and feature with its Jensen-Shannon distance from the
+    reference. A late row revises its hour.
+    """
     workspace = Workspace(spark, data_dir, settings)
-    baseline = CategoryBaseline(reference_rows(workspace), settings.roles.categorical)
-    return _watch_hours(workspace, "hourly_drift", baseline, "n_rows", "distance")
+    monitor, features = Monitor(workspace, "hourly_drift", _HOUR), settings.roles.categorical
+    baseline = CategoryBaseline(reference_rows(workspace), features, monitor.keep_reference)
+    return _watch_hours(workspace, monitor, baseline, "n_rows", "distance")
 
 
 def stream_hourly_numeric_drift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Check each hour's calls for numerical drift as they arrive."""
+    """Check each hour's calls for numerical drift as they arrive.
+
+    Returns a row per hour of the call and feature with its exact Wasserstein distance, in reference
+    deviations. A late row revises its hour.
+    """
     workspace = Workspace(spark, data_dir, settings)
-    baseline = NumberBaseline(reference_rows(workspace), settings.roles.numerical)
-    return _watch_hours(workspace, "hourly_numeric_drift", baseline, "n_values", "normed_distance")
+    monitor, features = Monitor(workspace, "hourly_numeric_drift", _HOUR), settings.roles.numerical
+    baseline = NumberBaseline(reference_rows(workspace), features, monitor.keep_reference)
+    return _watch_hours(workspace, monitor, baseline, "n_values", "normed_distance")
 
 
 def stream_weekly_target_drift(
@@ -41,10 +53,10 @@ def stream_weekly_target_drift(
     """
     workspace = Workspace(spark, data_dir, settings)
     target, rules = settings.roles.target, settings.drift
-    baseline = RateBaseline(reference_rows(workspace), target)
+    monitor = Monitor(workspace, "weekly_target_drift", ["window_start"])
+    baseline = RateBaseline(reference_rows(workspace), target, monitor.keep_reference)
     feed = workspace.stream("current_contacts", ["contacted_at", target])
     week = F.window("contacted_at", f"{rules.current_days} days", "1 day")
-    monitor = Monitor(workspace, "weekly_target_drift", ["window_start"])
 
     def handle(changed: DataFrame, number: int) -> None:
         tested = baseline.compare(changed.where("n_labelled > 0"), rules.target_p_value)
@@ -58,29 +70,25 @@ def stream_weekly_target_drift(
 
 def _watch_hours(
     workspace: Workspace,
-    name: str,
+    monitor: Monitor,
     baseline: CategoryBaseline | NumberBaseline,
     size: str,
     distance: str,
 ) -> DataFrame:
     """Keep a tally per hour, and judge an hour again whenever rows arrive for it."""
     feed = workspace.stream("current_contacts", ["contacted_at", *baseline.features])
-    timed = feed.dropna(subset="contacted_at").withColumn(
-        "_hour", hour_number(F.col("contacted_at"))
-    )
-    monitor, hour = Monitor(workspace, name, ["hour_start"]), ["_hour"]
+    hour = hour_number(F.col("contacted_at"))
+    by, rules = ["_hour"], workspace.settings.drift
 
     def handle(batch: DataFrame, number: int) -> None:
-        arrived = baseline.count(batch, hour)
-        totals = monitor.accumulate(arrived, number, hour, arrived.drop("_hour", "n").columns)
-        measured = baseline.compare(totals, hour).select(
+        arrived = baseline.count(batch, by)
+        totals = monitor.accumulate(arrived, number, by, within=arrived.drop(*by, "n").columns)
+        measured = baseline.compare(totals, by).select(
             hour_start(F.col("_hour")).alias("hour_start"), "feature", size, distance
         )
-        verdicts = monitor.results.add(
-            with_verdict(measured, distance, workspace.settings.drift), number
-        )
+        verdicts = monitor.results.add(with_verdict(measured, distance, rules), number)
         features = F.sort_array(F.collect_list("feature")).alias("drifted_features")
-        monitor.alert(verdicts.where("drifted").groupBy("hour_start").agg(features), number)
+        monitor.alert(verdicts.where("drifted").groupBy(*_HOUR).agg(features), number)
 
-    monitor.run(timed, handle)
+    monitor.run(feed.where(F.isnotnull("contacted_at")).withColumn("_hour", hour), handle)
     return monitor.results.read()

@@ -39,6 +39,11 @@ class StreamJob:
         """One of the job's tables."""
         return Table(self.folder / name)
 
+    def keep_reference(self, counts: DataFrame) -> DataFrame:
+        """The reference's counts as of the job's first start. A restart does not count again."""
+        table = self.table("reference")
+        return table.read() if table.exists() else table.replace(counts)
+
     def run(self, stream: DataFrame, handle: Handler) -> None:
         """Pass each micro-batch and its number to ``handle``, from where the last run stopped."""
         _await(self._writer(stream, handle).start())

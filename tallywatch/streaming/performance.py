@@ -20,7 +20,10 @@ from tallywatch.streaming.monitor import Monitor
 def stream_performance_alerts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Track each model's daily accuracy and exact ROC-AUC, and alert when either is too low."""
+    """Track each model's daily accuracy and exact ROC-AUC, and alert when either is too low.
+
+    Returns a row per model and day. A late prediction revises its day.
+    """
     workspace, by = Workspace(spark, data_dir, settings), ["day", "model_id"]
     log = workspace.stream("predictions", ["model_id", "scored_at", "y_true", "y_pred_proba"])
     dated = log.withColumn("day", day_number(F.col("scored_at")))
@@ -28,7 +31,8 @@ def stream_performance_alerts(
 
     def handle(batch: DataFrame, number: int) -> None:
         scores = monitor.accumulate(batch, number, by, within=["score"])
-        figures = metrics.Ranking(scores, by).summary().select(
+        summary = metrics.Ranking(scores, by).summary()
+        figures = summary.select(
             "model_id",
             F.date_from_unix_date("day").alias("score_date"),
             *["n_rows", "accuracy", "roc_auc"],

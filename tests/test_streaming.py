@@ -47,7 +47,10 @@ def file_by_file(folder: Path) -> Settings:
 
 @pytest.fixture(scope="module")
 def finished(spark, tmp_path_factory) -> dict:
-    """Each monitor's result and settings after a first piece, a stop, and the other pieces."""
+    """Each monitor's result and settings after a first piece, a stop, and the other pieces.
+
+    The training table changes during the stop, which must not move a stream's reference.
+    """
     folders, jobs = {name: tmp_path_factory.mktemp(name) for name in MONITORS}, all_jobs()
 
     def run(name: str):
@@ -55,7 +58,10 @@ def finished(spark, tmp_path_factory) -> dict:
         jobs[name](spark, deliver(folder, 0), settings)
         forget_first_batch(settings)
         deliver(folder, 1)
-        return jobs[name](spark, deliver(folder, 2), settings), settings
+        deliver(folder, 2)
+        newer_export = made_up.awkward_tables()["train_contacts"][:10]
+        made_up.write(folder, {"train_contacts": newer_export})
+        return jobs[name](spark, str(folder), settings), settings
 
     return concurrently(spark, run, MONITORS)
 
