@@ -38,21 +38,28 @@ class Round:
     validation_loss: float
 
 
-def fit(rows: DataFrame, roles: Roles, boosting: Boosting, draws: Draws) -> Classifier:
+def category_counts(
+    rows: DataFrame, roles: Roles, draws: Draws, by: Sequence[str] = ()
+) -> DataFrame:
+    """The tally that :func:`fit` takes its rates from. Fits on parts of one table can share it."""
+    rows, features = _prepared(rows, roles, draws)
+    return target_counts(rows, features, roles.target, by=[*by, "_fold"])
+
+
+def fit(
+    rows: DataFrame, roles: Roles, boosting: Boosting, draws: Draws, counts: DataFrame | None = None
+) -> Classifier:
     """Fit the classifier to the labelled rows, with all features and ``many_no`` as categories.
 
     A category's rate contains the labels of its own rows, which the trees would learn to read
     back. So they are trained on rates from which a fifth of the rows, the row's own, is left out.
     """
-    rows = with_many_no(labelled(rows, roles.target), roles.flags)
-    features = (*(name for name in roles.features if name in rows.columns), MANY_NO)
+    counts = category_counts(rows, roles, draws) if counts is None else counts
+    rows, features = _prepared(rows, roles, draws)
     size, prior = rows.agg(F.count("*"), F.avg(roles.target)).first()
     if size == 0:
         raise InvalidInput("there are no labelled rows to train on")
-    dealt = draws.fork("encoding")
-    fold = dealt.below(_ENCODING_FOLDS).cast("int")
-    rows = rows.withColumns({"_draw": dealt.bits(), "_fold": fold})
-    rates = stage(_category_rates(rows, features, roles.target, prior, boosting.prior_weight))
+    rates = stage(_category_rates(counts, prior, boosting.prior_weight))
 
     out_of_fold = Dictionary(rates.withColumn("entry", F.col("without_fold")))
     found = out_of_fold.look_up(rows, features, "_rates")
@@ -77,7 +84,7 @@ def fit_to_best_round(
     """Fit the classifier and cut it to the round with the best validation ROC-AUC.
 
     Training ends after ``patience`` rounds without a better one. Spark ML cannot resume a fit, so
-    the number of rounds is doubled until that happens, which at most doubles the work.
+    the number of rounds is doubled until that happens, at twice the cost of the last fit.
     """
     rounds = min(boosting.rounds, 2 * boosting.patience)
     while True:
@@ -127,9 +134,15 @@ def stopping_round(history: Sequence[Round], patience: int) -> int | None:
     return None
 
 
-def _category_rates(
-    rows: DataFrame, features: Sequence[str], target: str, prior: float, weight: float
-) -> DataFrame:
+def _prepared(rows: DataFrame, roles: Roles, draws: Draws) -> tuple[DataFrame, tuple[str, ...]]:
+    """The labelled rows with ``many_no`` and their encoding fold, and the features they have."""
+    rows, dealt = with_many_no(labelled(rows, roles.target), roles.flags), draws.fork("encoding")
+    features = (*(name for name in roles.features if name in rows.columns), MANY_NO)
+    fold = dealt.below(_ENCODING_FOLDS).cast("int")
+    return rows.withColumns({"_draw": dealt.bits(), "_fold": fold}), features
+
+
+def _category_rates(counts: DataFrame, prior: float, weight: float) -> DataFrame:
     """Each category's rate over all rows, as ``entry``, and ``without_fold`` for each fold."""
 
     def rate(included: Column) -> Column:
@@ -137,10 +150,8 @@ def _category_rates(
         return smoothed_rate(positives, size, prior, weight)
 
     without_fold = F.array(*[rate(F.col("_fold") != fold) for fold in range(_ENCODING_FOLDS)])
-    return (
-        target_counts(rows, features, target, by=["_fold"])
-        .groupBy("feature", "text")
-        .agg(rate(F.lit(True)).alias("entry"), without_fold.alias("without_fold"))
+    return counts.groupBy("feature", "text").agg(
+        rate(F.lit(True)).alias("entry"), without_fold.alias("without_fold")
     )
 
 

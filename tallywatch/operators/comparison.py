@@ -50,7 +50,7 @@ class Comparison:
         """
         roles, feature, distinct = self.roles, F.col("feature"), F.col("n_distinct")
         reference, current = (self.counts.where(F.col("side") == side) for side in SIDE_NAMES)
-        statistics = compare(paired(reference, current, roles.categorical))
+        statistics = compare(stage(paired(reference, current, roles.categorical)))
         reference_rows = reference.where(feature == self.columns[0]).agg(total("n")).first()[0]
 
         continuous = feature.isin(list(roles.numerical)) & (distinct > rules.max_discrete_values)

@@ -20,7 +20,7 @@ def drift_scenarios_build(
     """Write a drifted copy of the reference for each scenario, as ``scenarios/<name>``.
 
     Returns all copies, told apart by ``scenario``. Point the input ``current_contacts`` at one to
-    run any monitor on it.
+    run the drift reports on it.
     """
     workspace = Workspace(spark, data_dir, settings)
     drifted = apply_scenarios(

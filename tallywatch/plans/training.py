@@ -129,10 +129,13 @@ def _cross_validate(
     settings, target = workspace.settings, workspace.settings.roles.target
     draws, numbers = Draws([settings.roles.key], seed), range(1, folds + 1)
     rows = sampling.stratified_folds(workspace.read("train_contacts"), target, draws, folds)
+    counts = stage(fitting.category_counts(rows, settings.roles, draws, by=["fold"]))
 
     def hold_out(fold: int) -> tuple[Classifier, DataFrame]:
-        others = rows.where(F.col("fold") != fold)
-        classifier = fitting.fit(others, settings.roles, settings.boosting, draws)
+        others = F.col("fold") != fold
+        classifier = fitting.fit(
+            rows.where(others), settings.roles, settings.boosting, draws, counts.where(others)
+        )
         scored = classifier.score(rows.where(F.col("fold") == fold))
         outcomes = metrics.outcomes(scored, ["fold"], target, "probability")
         return classifier, stage(metrics.score_tally(outcomes, ["fold"]))

@@ -41,13 +41,14 @@ class Workspace:
         self.spark = spark
         self.data = Location(spark, data_dir)
         self.settings = settings
+        self._run_id = uuid.uuid4().hex
 
     @cached_property
     def output(self) -> Location:
         """The configured output folder, or else a new one on the shared file system."""
         if self.settings.output_dir:
             return Location(self.spark, self.settings.output_dir)
-        folder = shared_folder(self.spark) / "runs" / uuid.uuid4().hex
+        folder = shared_folder(self.spark) / "runs" / self._run_id
         log.info("no output_dir is configured; any output goes to %s", folder)
         return folder
 

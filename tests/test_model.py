@@ -19,7 +19,7 @@ from tallywatch.model import explain, fitting
 from tallywatch.model.classifier import ENCODED, load, save
 from tallywatch.model.fitting import Round
 from tallywatch.plans import deployment, training, validation
-from tallywatch.settings import Boosting
+from tallywatch.settings import Boosting, Splitting
 from tallywatch.sources.locations import Location
 from tallywatch.sources.tables import Commits
 from tallywatch.sources.workspace import Workspace
@@ -150,6 +150,14 @@ def test_cross_validation(spark, medium_dir):
     assert folds.passed.all()
 
 
+def test_no_fold_learns_from_its_own_labels(spark, tmp_path):
+    noise = toy_rows(spark).withColumns({"c": F.col("id"), "y": F.pmod(F.hash("id"), F.lit(2))})
+    folder = made_up.write(tmp_path, {"train_contacts": noise.toArrow()})
+    settings = Settings(roles=TOY_ROLES, boosting=Boosting(rounds=1), splitting=Splitting(folds=2))
+    verdict = training.cv_auc_gate(spark, folder, settings).first()
+    assert verdict.mean_auc == pytest.approx(0.5, abs=0.06) and not verdict.passed
+
+
 def test_the_fold_ensemble_predicts_labels_that_come_later(spark, medium_dir):
     predicted = training.cv_ensemble_predictions(spark, medium_dir).toPandas().set_index("id")
     assert len(predicted) == len(read(medium_dir, "test_contacts"))

@@ -11,7 +11,14 @@ import pytest
 
 from tallywatch import Roles
 from tallywatch.errors import NotFound
-from tallywatch.plans import datasets, drift_reports, drift_statistics, exploration, quality
+from tallywatch.plans import (
+    datasets,
+    drift_reports,
+    drift_statistics,
+    exploration,
+    quality,
+    scenarios,
+)
 from tallywatch.settings import Drift
 from tallywatch.sources.workspace import Workspace
 from tests import made_up
@@ -49,6 +56,14 @@ def test_a_reference_is_needed_and_a_stored_one_will_do(spark, tmp_path, setting
     assert {row.distance for row in distances} == {0}
 
 
+def test_the_reports_can_be_pointed_at_a_stored_scenario(spark, medium_dir, settings):
+    scenarios.drift_scenarios_build(spark, medium_dir, settings)
+    inputs = {"current_contacts": f"{settings.output_dir}/scenarios/severe_data_drift"}
+    report = drift_reports.data_drift_report(spark, medium_dir, replace(settings, inputs=inputs))
+    moved = {row.column_name for row in report.collect() if row.score > 0}
+    assert moved == set(settings.scenarios["severe_data_drift"].features)
+
+
 def test_only_common_columns_are_compared_with_roles_from_their_types(spark, tmp_path, settings):
     (tmp_path / "train_contacts.csv").write_text(
         "id,size,gone,day,colour\n1,1.5,x,1,red\n2,2.5,x,2,\n"
