@@ -1,4 +1,4 @@
-"""Control over how Spark evaluates costly expressions."""
+"""Fences that keep Spark from merging a costly expression into its surroundings."""
 
 from __future__ import annotations
 

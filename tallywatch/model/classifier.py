@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.errors import NotFound
-from tallywatch.functions.evaluation import once
+from tallywatch.functions.fences import once
 from tallywatch.operators.dictionary import Dictionary
 from tallywatch.operators.features import with_many_no
 from tallywatch.operators.frames import require_columns

@@ -110,7 +110,11 @@ class NumberBaseline:
         crossings = stretches.where(F.col("at").isNotNull())
         by_level = self.steps.withColumn("at", -F.col("share_upto"))
         caught_up = Lookup(steps_in_force(crossings, by_level, ["feature"]), ["feature", "at"])
-        trough = _signed_area(F.col("step.number"), "step", -F.col("at"), F.col("moment"))
+        trough = _signed_area(
+            F.col("step.number"),
+            share_gap=F.col("step.share_upto") + F.col("at"),
+            moment_gap=F.col("step.moment_upto") - F.col("moment"),
+        )
         located = caught_up.join(stretches)
         turns = located.groupBy(*groups).agg(
             F.sum("n_values").alias("n_values"),
@@ -133,21 +137,17 @@ class NumberBaseline:
 
         For these, ``at`` is minus the share that is caught up with, and ``moment`` the group's.
         """
-        value, below, upto = F.col("number"), F.col("share_below"), F.col("share_upto")
-        found = steps_in_force(
-            counts.withColumn("at", value), self.steps.withColumn("at", value), ["feature"]
+        curves = _distribution(self._with_reference(counts), groups, carried=["reference_upto"])
+        below, upto = F.col("share_below"), F.col("share_upto")
+        reference = F.col("reference_upto")
+        overtakes = (below <= reference) & (reference < upto)
+        is_caught = (F.col("reference_upto_before") < below) & (below <= reference)
+        peak = _signed_area(
+            F.col("number"),
+            share_gap=reference - below,
+            moment_gap=F.col("reference_moment") - F.col("moment_below"),
         )
-        by_value, curves = Lookup(found, ["feature", "at"]), _distribution(counts, groups)
-        for name, at in ("here", value), ("previous", F.col("number_before")):
-            curves = by_value.join(curves.withColumn("at", at)).withColumnRenamed("step", name)
-
-        reference_upto = _field("here", "share_upto")
-        is_shared = F.col("here.number") == value
-        reference_below = F.when(is_shared, F.col("here.share_below")).otherwise(reference_upto)
-        overtakes = (below <= reference_upto) & (reference_upto < upto)
-        is_caught = (_field("previous", "share_upto") < below) & (below <= reference_upto)
-        peak = _signed_area(value, "here", below, F.col("moment_below"))
-        widest_gap = F.greatest(F.abs(reference_upto - upto), F.abs(reference_below - below))
+        widest_gap = F.greatest(F.abs(reference - upto), F.abs(F.col("reference_below") - below))
         return curves.groupBy(*groups, F.when(is_caught, -below).alias("at")).agg(
             F.sum("n").alias("n_values"),
             F.max(widest_gap).alias("ks"),
@@ -157,32 +157,45 @@ class NumberBaseline:
             F.max("number").alias("max"),
         )
 
-
-def _field(step: str, name: str) -> Column:
-    """A share or moment of a step of the reference; 0 before its first step."""
-    return F.coalesce(f"{step}.{name}", F.lit(0.0))
+    def _with_reference(self, counts: DataFrame) -> DataFrame:
+        """Add the reference's share below and up to each value of a tally, and its moment there."""
+        value = F.col("number")
+        found = steps_in_force(
+            counts.withColumn("at", value), self.steps.withColumn("at", value), ["feature"]
+        )
+        is_shared = F.col("step.number") == F.col("at")
+        below = F.when(is_shared, F.col("step.share_below")).otherwise(F.col("step.share_upto"))
+        levels = found.select(
+            "feature",
+            F.col("at").alias("number"),
+            below.alias("reference_below"),
+            F.col("step.share_upto").alias("reference_upto"),
+            F.col("step.moment_upto").alias("reference_moment"),
+        )
+        by_value = Lookup(levels.fillna(0.0), ["feature", "number"])
+        matched = by_value.join(counts)
+        return matched if by_value.size.broadcastable else stage(matched)
 
 
-def _signed_area(x: Column, step: str, share: Column, moment: Column) -> Column:
-    """The area up to x under the reference's curve, at that step, less that under a group's."""
-    return x * (_field(step, "share_upto") - share) - (_field(step, "moment_upto") - moment)
+def _signed_area(x: Column, share_gap: Column, moment_gap: Column) -> Column:
+    """The area up to x between two curves, from the differences of their shares and moments."""
+    return x * share_gap - moment_gap
 
 
-def _distribution(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+def _distribution(
+    counts: DataFrame, groups: Sequence[str], carried: Sequence[str] = ()
+) -> DataFrame:
     """The empirical distribution function just below and at each value of a staged tally.
 
     A ``moment`` is the part of the mean that the values so far contribute. The area under the
     function up to x is then ``x * share - moment``.
     """
-    steps = running_totals(
-        counts.withColumn("mass", mass()), groups, ["number"], ["n", "mass"], ["number"]
-    )
+    weighed = counts.withColumn("mass", mass())
+    steps = running_totals(weighed, groups, ["number"], ["n", "mass"], carried)
     size = F.col("n_total")
     return steps.select(
-        *groups,
-        "number",
-        "number_before",
-        "n",
+        *counts.columns,
+        *[f"{name}_before" for name in carried],
         ((F.col("n_upto") - F.col("n")) / size).alias("share_below"),
         (F.col("n_upto") / size).alias("share_upto"),
         ((F.col("mass_upto") - F.col("mass")) / size).alias("moment_below"),

@@ -18,7 +18,7 @@ from tallywatch.functions.csv_fields import (
     split_fields,
     typed_value,
 )
-from tallywatch.functions.evaluation import once
+from tallywatch.functions.fences import once
 from tallywatch.operators.features import many_no
 from tallywatch.operators.lookup import Lookup
 from tallywatch.operators.staging import stage

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallywatch.functions.constants import constant
-from tallywatch.functions.evaluation import compiled_apart
+from tallywatch.functions.fences import compiled_apart
 from tallywatch.functions.text import as_text
 from tallywatch.operators.lookup import Lookup, Size, uncompressed_bytes
 from tallywatch.operators.staging import broadcast_bytes

@@ -97,12 +97,12 @@ def _edges(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> list
     They come from a sample. Any edges give the right totals; good ones give even slices.
     """
     spark, size = rows.sparkSession, rows.count()
-    if size <= rows_per_task(spark):
+    tasks = size / rows_per_task(spark)
+    if tasks <= 1:
         return []
-    wanted = max(
-        size / rows_per_task(spark), _SLICES_PER_CORE * spark.sparkContext.defaultParallelism
-    )
-    fraction = min(1.0, min(wanted, MAX_SLICES) * _SAMPLED_PER_SLICE / size)
+    # While there are few tasks, finer slices keep the cores evenly loaded.
+    slices = max(tasks, _SLICES_PER_CORE * min(tasks, spark.sparkContext.defaultParallelism))
+    fraction = min(1.0, min(slices, MAX_SLICES) * _SAMPLED_PER_SLICE / size)
     columns = [*groups, *order]
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     sample = rows.select(*columns).sample(fraction, seed=0).withColumn("_place", place)
