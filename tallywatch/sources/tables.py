@@ -59,13 +59,8 @@ class Commits:
 
     def live(self, before: float = math.inf) -> list[Commit]:
         """The commits that make up the content, now or before a commit number; oldest first."""
-        found = [
-            Commit(int(match[1]), int(match[2]), child)
-            for child in self.folder.children()
-            if (match := _COMMIT_NAME.fullmatch(child.name))
-        ]
         live = []
-        for commit in sorted(found, key=lambda commit: (-commit.number, commit.first)):
+        for commit in sorted(self._listed(), key=lambda commit: (-commit.number, commit.first)):
             if commit.number < before and commit.is_sealed():
                 live.append(commit)
                 before = commit.first
@@ -78,6 +73,17 @@ class Commits:
             raise NotFound(f"version {number or 0} is not stored in {self.folder}")
         return live[-1]
 
+    def superseded(self) -> list[Location]:
+        """The folders that a retention job may remove.
+
+        Neither the present content needs them, nor the content before the last write, which a
+        restarted stream reads. A write under way is not listed.
+        """
+        last = self.next_number() - 1
+        needed = {commit.folder.name for commit in (*self.live(), *self.live(before=last))}
+        older = [commit.folder for commit in self._listed() if commit.number < last]
+        return [folder for folder in older if folder.name not in needed]
+
     def next_number(self) -> int:
         """The number that follows the newest finished commit's."""
         return max((commit.number + 1 for commit in self.live()), default=0)
@@ -92,6 +98,13 @@ class Commits:
         (folder / _SEAL).write_text("")
         return Commit(first, number, folder)
 
+    def _listed(self) -> list[Commit]:
+        return [
+            Commit(int(match[1]), int(match[2]), child)
+            for child in self.folder.children()
+            if (match := _COMMIT_NAME.fullmatch(child.name))
+        ]
+
 
 class Table(Commits):
     """A table whose commits are ordinary Parquet folders."""

@@ -24,6 +24,7 @@ def spark() -> SparkSession:
         .config("spark.sql.session.timeZone", "America/Santiago")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

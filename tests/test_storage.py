@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import time
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from tallywatch.sources.lease import exclusive_run
 from tallywatch.sources.ledger import Counts, Upserts
 from tallywatch.sources.locations import Location, shared_folder
 from tallywatch.sources.readers import read_table
-from tallywatch.sources.tables import Table
+from tallywatch.sources.tables import Commits, Table
 from tests.made_up import frame
 
 
@@ -53,6 +55,14 @@ def test_a_write_that_is_not_sealed_is_not_seen(spark, folder):
     assert table.replace(spark.range(2)).count() == table.read().count() == 2
 
 
+def test_only_folders_that_nothing_needs_are_offered_for_removal(folder):
+    commits = Commits(folder / "versions")
+    assert commits.superseded() == []
+    written = [commits.commit(lambda _: {}).folder.name for _ in range(4)]
+    (commits.folder / "00000000-00000004-0/under_way").write_text("")
+    assert sorted(location.name for location in commits.superseded()) == written[:2]
+
+
 def test_partitioned_and_empty_commits_keep_the_schema(spark, folder):
     table = Table(folder / "parts", partition_by=["part"])
     rows = frame(spark, part=["01", "2"], value=[1, 2])
@@ -103,6 +113,19 @@ def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert not Location(spark, passing).exists()
 
 
+def test_only_a_local_session_may_do_without_a_checkpoint_folder():
+    def session(master: str, settings: dict[str, str]) -> Mock:
+        context = Mock(master=master, **{"getCheckpointDir.return_value": None})
+        return Mock(conf=settings, sparkContext=context)
+
+    cluster = session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_folder(cluster).uri == "hdfs:///shared/tallywatch"
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+    with pytest.raises(InvalidInput, match="spark.checkpoint.dir"):
+        shared_folder(session("yarn", {}))
+    assert shared_folder(session("local[2]", {})).uri.startswith(tempfile.gettempdir())
+
+
 def test_one_run_at_a_time_for_as_long_as_it_lives(folder):
     with exclusive_run(folder, lease_seconds=1.5):
         time.sleep(2)
