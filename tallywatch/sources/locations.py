@@ -31,6 +31,10 @@ class Location:
         """The last part of the path."""
         return self.uri.rpartition("/")[2]
 
+    def qualified(self) -> str:
+        """The absolute path with its file system, which means the same on every machine."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
@@ -70,10 +74,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Write a small text file, creating its folder if need be."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Write a small file, creating its folder if need be."""
         stream = self._file_system.create(self._path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
