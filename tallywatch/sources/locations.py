@@ -66,10 +66,14 @@ class Location:
         return f"{self}:{summary.getFileCount()}:{summary.getLength()}:{self.modified_at()}"
 
     def read_text(self) -> str:
+        """The content of a small text file."""
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         """The content of a small file."""
         stream = self._file_system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
