@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.llm import packing, token_files
+from tallywatch.llm import mixing, packing, token_files
+from tallywatch.llm.embedding_dedup import near_duplicate_vectors
+from tallywatch.llm.jaccard import jaccard_join
+from tallywatch.llm.phrase_dedup import remove_repeated_phrases
+from tallywatch.llm.quality import QualityClassifier
+from tallywatch.llm.secret_scan import SHAPES, scan_secrets
+from tallywatch.llm.suffix_dedup import remove_repeated_bytes
 from tallywatch.llm.tokens import tokenizer_file
 from tallywatch.sources.locations import Temporary, shared_folder
 
 SEQUENCE_LENGTH = 4096
+LEAST_QUALITY = 0.3
+SOURCE_WEIGHTS = [3, 1, 2]
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -36,3 +44,80 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder.remove_on_exit()
     stored = token_files.read_token_files(spark, folder.uri)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles have a Jaccard similarity of 0.75 or more."""
+    return jaccard_join(read(spark, data_dir))
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what remains of each document without the 50-byte strings of earlier ones."""
+    return remove_repeated_bytes(read(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what remains of each document without the 13-word phrases of earlier ones."""
+    kept = remove_repeated_phrases(read(spark, data_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings with a cosine of 0.95 or more, and keep the first of each group."""
+    return near_duplicate_vectors(read(spark, data_dir, "embeddings"))
+
+
+def usual_mix(docs: DataFrame) -> mixing.Mix:
+    """Draw one and a half times the corpus, each source at most twice, by the usual weights."""
+    documents = mixing.sized_documents(docs)
+    return mixing.mix_sources(documents, mixing.cyclic_weights(documents, SOURCE_WEIGHTS))
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources, and count the words that the mix takes of each document."""
+    return mixing.taken_words(usual_mix(read(spark, data_dir)))
+
+
+def held_out() -> Column:
+    """Whether a row belongs to the fifth of the documents whose labels are never learnt from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def fitted_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
+    """The classifier of ``labels.quality``, from the texts and their recorded length."""
+    labels = read(spark, data_dir, "labels").where(~held_out())
+    labels = labels.select("doc_id", F.col("quality").alias("label"))
+    return QualityClassifier.fit(read(spark, data_dir), labels, metadata=["n_chars"])
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document, and accept those that reach the least quality."""
+    docs = read(spark, data_dir)
+    score = fitted_classifier(spark, data_dir).score(docs)
+    scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's secrets, with counts and a digest of those that have a known shape."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint")
+
+    shaped = F.filter("spans", lambda span: span["rule"] < len(SHAPES))
+    return scan_secrets(read(spark, data_dir)).select(
+        "doc_id",
+        *[count(shape.kind).alias(f"n_{shape.kind}") for shape in SHAPES],
+        F.sha2(listed(shaped), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
