@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SUMMED_AT_ONCE = 128
+
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient, or null where the denominator is zero."""
@@ -35,3 +39,28 @@ def quotient(numerator: Column, denominator: Column) -> Column:
 def integers_between(first: Column, last: Column) -> Column:
     """The integers from ``first`` to ``last``; null, which explodes to no rows, if none."""
     return F.when(first <= last, F.sequence(first, last))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once for an expression that uses it many times."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def running_sums(values: Column, data_type: str) -> Column:
+    """The running sums of a non-empty array, in two levels because appending copies an array."""
+    zero = F.lit(0).cast(data_type)
+
+    def from_base(part: Column, base: Column) -> Column:
+        start = F.array(base)
+        return F.aggregate(part, start, lambda s, x: F.array_append(s, F.element_at(s, -1) + x))
+
+    def cut(values: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(values), F.lit(_SUMMED_AT_ONCE))
+        return F.transform(firsts, lambda at: F.slice(values, at, _SUMMED_AT_ONCE))
+
+    def add_up(parts: Column) -> Column:
+        totals = F.transform(parts, lambda part: F.aggregate(part, zero, lambda a, b: a + b))
+        sums = F.zip_with(parts, F.slice(from_base(totals, zero), 1, F.size(parts)), from_base)
+        return F.flatten(F.transform(sums, lambda part: F.slice(part, 2, _SUMMED_AT_ONCE)))
+
+    return let(let(values, cut), add_up)
