@@ -17,6 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.functions.arithmetic import let, running_sums
+
 
 class Shape(NamedTuple):
     """A pattern whose ``group`` ends the match and is a secret if it has ``shortest`` characters."""
@@ -55,7 +57,6 @@ ALLOWED = (
     r"(?i:example|placeholder|changeme|abcdefghij|0123456789)",
 )
 _SPANS = "array<struct<start: bigint, rule: int, end: bigint, kind: string, value_start: bigint>>"
-_SUMMED_AT_ONCE = 256
 
 
 def scan_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:
@@ -84,7 +85,7 @@ def secret_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
             found.append(_random_runs(text, characters, rule, allowed))
         return F.sort_array(_without_known(F.concat(*found)))
 
-    return _let(F.coalesce(text, F.lit("")), find)
+    return let(F.coalesce(text, F.lit("")), find)
 
 
 def redacted(text: Column, mask: str = "[SECRET]", allowed: Sequence[str] = ALLOWED) -> Column:
@@ -106,10 +107,10 @@ def redacted(text: Column, mask: str = "[SECRET]", allowed: Sequence[str] = ALLO
             F.sort_array(spans["value_start"]).alias("starts"),
             F.sort_array(spans["end"]).alias("ends"),
         )
-        masked = _let(parts, lambda p: rebuild(p["characters"], p["starts"], p["ends"]))
+        masked = let(parts, lambda p: rebuild(p["characters"], p["starts"], p["ends"]))
         return F.when(F.size(spans) == 0, text).otherwise(masked)
 
-    return _let(secret_spans(text, allowed), apply)
+    return let(secret_spans(text, allowed), apply)
 
 
 def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
@@ -130,18 +131,18 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
                 state["least"].alias("least"),
             )
 
-        return _let(F.position(character, F.lit(alphabet)), update)
+        return let(F.position(character, F.lit(alphabet)), update)
 
     def slide(characters: Column) -> Column:
         def step(state: Column, at: Column) -> Column:
             left = F.when(at < window, state).otherwise(counted(state, characters[at - window], -1))
-            entered = _let(left, lambda state: counted(state, characters[at], 1))
+            entered = let(left, lambda state: counted(state, characters[at], 1))
 
             def noted(state: Column) -> Column:
                 if_full = F.when(at >= window - 1, state["sum"])
                 return state.withField("least", F.least(state["least"], if_full))
 
-            return _let(entered, noted)
+            return let(entered, noted)
 
         empty = F.struct(
             F.lit("\0" * len(alphabet)).alias("counts"),
@@ -150,7 +151,7 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
         )
         return F.aggregate(F.sequence(F.lit(0), F.size(characters) - 1), empty, step)["least"]
 
-    return math.log2(window) - _let(F.split(run, ""), slide) / window
+    return math.log2(window) - let(F.split(run, ""), slide) / window
 
 
 def _shaped(text: Column, shape: Shape, rule: int) -> Column:
@@ -198,12 +199,12 @@ def _spans(
     def placed(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern, -1), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + match["size"])
-        spans = F.zip_with(matches, _let(strides, _running_sums), span).cast(_SPANS)
+        spans = F.zip_with(matches, running_sums(strides, "bigint"), span).cast(_SPANS)
         secrets = F.filter(spans, lambda found: found["value_start"].isNotNull())
         has_secret = F.exists(matches, lambda match: match["value"].isNotNull())
         return F.when(has_secret, secrets).otherwise(F.array().cast(_SPANS))
 
-    return _let(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), judged), placed)
+    return let(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), judged), placed)
 
 
 def _without_known(spans: Column) -> Column:
@@ -220,26 +221,4 @@ def _without_known(spans: Column) -> Column:
     def keyed(span: Column) -> Column:
         return F.struct(span["end"].alias("end"), span["rule"].alias("rule"), span.alias("span"))
 
-    return _let(F.sort_array(F.transform(spans, keyed)), keep_new)
-
-
-def _running_sums(values: Column) -> Column:
-    """The running sums of a non-empty array, in two levels because appending copies an array."""
-
-    def from_base(part: Column, base: Column) -> Column:
-        start = F.array(base.cast("bigint"))
-        return F.aggregate(part, start, lambda s, x: F.array_append(s, F.element_at(s, -1) + x))
-
-    def in_parts(parts: Column) -> Column:
-        totals = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda a, b: a + b))
-        bases = F.slice(from_base(totals, F.lit(0)), 1, F.size(parts))
-        sums = F.zip_with(parts, bases, from_base)
-        return F.flatten(F.transform(sums, lambda part: F.slice(part, 2, _SUMMED_AT_ONCE)))
-
-    firsts = F.sequence(F.lit(1), F.size(values), F.lit(_SUMMED_AT_ONCE))
-    return _let(F.transform(firsts, lambda at: F.slice(values, at, _SUMMED_AT_ONCE)), in_parts)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate a value once for an expression that uses it many times."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return let(F.sort_array(F.transform(spans, keyed)), keep_new)
