@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tallywatch.functions.draws import Draws
 from tallywatch.llm import arrays
 from tallywatch.llm.factorisation_machine import FactorisationMachine
 from tallywatch.llm.quality_features import Features, feature_count, features
@@ -47,14 +48,6 @@ class QualityClassifier:
         document, every score is one half.
         """
         ship(docs.sparkSession)
-        sample = (
-            labels.where(F.col("label").isin(0, 1))
-            .groupBy("doc_id")
-            .agg(F.min("label").cast("int").alias("label"))
-            .join(docs.select("doc_id").distinct().hint("merge"), "doc_id")
-            .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-            .limit(max_rows)
-        )
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in arrays.all_slices(batches):
@@ -66,7 +59,7 @@ class QualityClassifier:
         with staging_scope():
             described = (
                 docs.select(F.col("doc_id").cast("bigint"), *_inputs(docs, metadata))
-                .join(F.broadcast(stage(sample)), "doc_id")
+                .join(F.broadcast(_sample(docs, labels, max_rows, seed)), "doc_id")
                 .mapInArrow(describe, "doc_id long, label int, indexes binary, values binary")
                 .groupBy("doc_id")
                 .agg(F.max(F.struct("label", "indexes", "values")).alias("row"))
@@ -106,11 +99,26 @@ class QualityClassifier:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> QualityClassifier:
         """The classifier that :meth:`save` stored."""
-        settings = json.loads((Location(spark, folder) / "features.json").read_text())
-        model = FactorisationMachine.from_bytes((Location(spark, folder) / "model.npz").read_bytes())
+        stored = Location(spark, folder)
+        settings = json.loads((stored / "features.json").read_text())
+        model = FactorisationMachine.from_bytes((stored / "model.npz").read_bytes())
         return cls(model, tuple(settings["metadata"]), settings["word_bits"])
 
 
+def _sample(docs: DataFrame, labels: DataFrame, size: int, seed: int) -> DataFrame:
+    """The ``doc_id`` and ``label`` of the labelled documents with the smallest draws."""
+    labelled = stage(
+        labels.where(F.col("label").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.min("label").cast("int").alias("label"))
+        .join(docs.select("doc_id").distinct().hint("merge"), "doc_id")
+    )
+    draw = Draws(["doc_id"], seed).uniform()
+    # The cut leaves ample rows to choose from, and spares every task sending its own best.
+    likely = labelled.where(draw * labelled.count() < 2 * size + 100)
+    return stage(likely.orderBy(draw, "doc_id").limit(size))
+
+
 def _inputs(docs: DataFrame, metadata: Sequence[str]) -> list[Column]:
     """The text, then a category for each metadata column. A number's is its order of magnitude."""
     inputs = [F.col("text").cast("string").alias("text")]
