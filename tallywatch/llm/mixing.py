@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.functions.arithmetic import let
 from tallywatch.llm.corpus import SPACE, WORD
 from tallywatch.llm.runtime import stage, with_offsets
 from tallywatch.operators.lookup import Lookup
@@ -121,20 +122,25 @@ def mix_sources(
 
 
 def taken_words(mix: Mix) -> DataFrame:
-    """Per distinct row: ``doc_id``, ``size``, ``source_size``, ``target`` and the words ``taken``."""
+    """Per distinct row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``copies``.
+
+    ``taken`` counts the words that the mix takes of the row's ``copies`` together.
+    """
     taken = mix.excerpts.groupBy("digest").agg(F.sum("length").alias("taken"))
     documents = mix.documents.join(taken.hint("merge"), "digest", "left")
     return (
         Lookup(mix.sources, ["source_key"])
         .join(documents, "inner")
-        .select("doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"))
+        .select("doc_id", "size", "source_size", "target", "taken", "copies")
+        .fillna(0, ["taken"])
     )
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The mix as rows of ``docs``: one for each pass that takes from a row, with the words it takes.
+    """The mix as rows of ``docs``: one for each pass that takes from a row, with those words.
 
     A text that is taken whole is unchanged. So are the other columns, and a repeat keeps its id.
+    Rows that agree in id, source and text are copies, and one of them stands for all.
     """
     spans = F.array_sort(F.collect_list(F.struct("start", "length")))
     passes = mix.excerpts.groupBy("digest", "copy", "epoch").agg(spans.alias("spans"))
@@ -260,7 +266,7 @@ def _excerpt(text: Column, spans: Column) -> Column:
         parts = F.transform(spans, lambda span: F.slice(words, span.start + 1, span.length))
         return F.array_join(F.flatten(parts), "")
 
-    return F.transform(F.array(F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0)), joined)[0]
+    return let(F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0), joined)
 
 
 def _div(dividend: Column, divisor: Column | int) -> Column:
