@@ -114,11 +114,17 @@ def applicable_rules(
 
 
 def perturb(
-    rows: DataFrame, rules: Mapping[str, Rule], draws: Draws, mark: bool = False
+    rows: DataFrame,
+    rules: Mapping[str, Rule],
+    draws: Draws,
+    mark: bool = False,
+    fewest_values: int = 2,
 ) -> DataFrame:
     """Disturb each column by its rule, independently of the others.
 
-    With ``mark``, a column ``<name>_touched`` tells which rows each rule was applied to.
+    With ``mark``, a column ``<name>_touched`` tells which rows each rule was applied to. Rules that
+    swap values leave a column with under ``fewest_values`` distinct ones alone. At 1, the picked
+    nulls of a column with a single value get that value.
     """
     for column, rule in rules.items():
         if problem := _problem(rows, column, rule, draws.key):
@@ -130,7 +136,7 @@ def perturb(
     swapped = [column for column, rule in rules.items() if _swaps_values(rows, column, rule)]
     numeric = [c for c in rules if c not in swapped and _is_a(rows, c, NumericType)]
     moments = _moments(rows, numeric)
-    joined, values = _with_other_values(rows, swapped, draws)
+    joined, values = _with_other_values(rows, swapped, draws, fewest_values)
     for column, rule in rules.items():
         if rule.kind == "new_category":
             values[column] = F.lit(rule.category)
@@ -227,9 +233,9 @@ def _new_number(
 
 
 def _with_other_values(
-    rows: DataFrame, columns: Sequence[str], draws: Draws
+    rows: DataFrame, columns: Sequence[str], draws: Draws, fewest_values: int
 ) -> tuple[DataFrame, dict[str, Column]]:
-    """For each column of two or more values, a uniform choice among those the row does not have.
+    """For each column with enough values, a uniform choice among those the row does not have.
 
     A row draws one of all values but the last, and takes the last if it drew its own. The only
     join is on that uniform draw, so a frequent value causes no skew.
@@ -241,10 +247,10 @@ def _with_other_values(
     others = {}
     one_row_per_column = counts.groupBy("feature").agg(F.count("*"), F.max("text"))
     for column, size, last in one_row_per_column.collect():
-        if size < 2:
+        if size < fewest_values:
             continue
         own, drawn = as_text(rows.schema, column), F.col(f"_{column}_drawn")
-        choices = F.when(own.isNull(), size).otherwise(size - 1)
+        choices = F.when(own.isNull(), size).otherwise(max(size - 1, 1))
         values = numbered.where(F.col("feature") == column).select(
             F.col("place").alias("_place"), F.col("text").alias(f"_{column}_drawn")
         )

@@ -118,9 +118,10 @@ def perturb_target_noise(
     """Treat the duration as a continuous target and disturb it in exactly a tenth of the rows.
 
     Picked rows gain normal noise of half the column's deviation. A column of at most ten values is
-    taken for class labels, and they get another of those instead.
+    taken for class labels, and they get another of those instead, wherever there is one.
     """
-    changed = _one_column(Workspace(spark, data_dir, settings), "duration", Rule("label_flip"))
+    workspace = Workspace(spark, data_dir, settings)
+    changed = _one_column(workspace, "duration", Rule("label_flip"), fewest_values=1)
     return changed.withColumn("new_duration", F.col("new_duration").cast("double"))
 
 
@@ -144,10 +145,11 @@ def _all_numbers(workspace: Workspace, rule: Rule) -> DataFrame:
     return perturb(rows, dict.fromkeys(roles.numerical, rule), workspace.draws.fork(rule.kind))
 
 
-def _one_column(workspace: Workspace, column: str, rule: Rule) -> DataFrame:
+def _one_column(workspace: Workspace, column: str, rule: Rule, fewest_values: int = 2) -> DataFrame:
     """A training column before and after the rule, and whether the rule ``picked`` the row."""
     new = f"new_{column}"
     rows = workspace.read("train_contacts").withColumn(new, F.col(column))
-    changed = perturb(rows, {new: rule}, workspace.draws.fork(rule.kind), mark=True)
+    draws = workspace.draws.fork(rule.kind)
+    changed = perturb(rows, {new: rule}, draws, mark=True, fewest_values=fewest_values)
     picked = F.col(f"{new}_touched").alias("picked")
     return changed.select(workspace.settings.roles.key, column, picked, new)
