@@ -75,9 +75,13 @@ def ingest(workspace: Workspace) -> Ingested:
     One pass writes both, so they always describe the same run.
     """
     roles, pattern = workspace.settings.roles, workspace.settings.raw_pattern
+    if not (source := _raw_source(workspace)).exists():
+        raise NotFound(f"there is no folder or table of raw files at {source}")
+    # Taken first, so that a file which changes while it is read counts as changed next time.
+    origin = f"{source.signature(pattern if workspace.settings.raw_dir else None)}:{pattern}"
     lines = _raw_lines(workspace, pattern)
     if lines.isEmpty():
-        raise NotFound(f"no file in {_raw_source(workspace)} matches {pattern}")
+        raise NotFound(f"no file in {source} matches {pattern}")
     parsed = csv_records.parse_lines(lines, roles.types, roles.key)
     sound = F.col("reason").isNull()
     routed = parsed.withColumns(
@@ -98,7 +102,7 @@ def ingest(workspace: Workspace) -> Ingested:
     ).first()
     summary = {**counts.asDict(), "n_columns": len(roles.types), "column_types": roles.types}
     workspace.record("ingest", **summary)
-    return Ingested(accepted, rejected, summary, f"{_raw_source(workspace).signature()}:{pattern}")
+    return Ingested(accepted, rejected, summary, origin)
 
 
 def _raw_source(workspace: Workspace) -> Location:

@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallywatch.errors import InvalidInput
 
@@ -60,10 +61,19 @@ class Location:
         """The bytes in the file, or in all files below the folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
-    def signature(self) -> str:
-        """A short text that changes when files here are added, removed or resized."""
-        summary = self._file_system.getContentSummary(self._path)
-        return f"{self}:{summary.getFileCount()}:{summary.getLength()}:{self.modified_at()}"
+    def files(self, pattern: str | None = None) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of the data files here.
+
+        With a pattern these are the folder's own files that match, without one all files below it.
+        """
+        scope = {"pathGlobFilter": pattern} if pattern else {"recursiveFileLookup": True}
+        return self.spark.read.load(self.uri, "binaryFile", **scope).drop("content")
+
+    def signature(self, pattern: str | None = None) -> str:
+        """A short text that changes when any of :meth:`files` is added, removed or written to."""
+        if self.is_file():
+            return f"{self}:{self.size()}:{self.modified_at()}"
+        return f"{self}:{listing_digest(self.files(pattern))}"
 
     def read_text(self) -> str:
         """The content of a small text file."""
@@ -101,8 +111,8 @@ class Location:
 class Temporary(Location):
     """A new, uniquely named entry of a folder. It is the only kind of path ever removed."""
 
-    def __init__(self, folder: Location):
-        super().__init__(folder.spark, f"{folder}/{uuid.uuid4().hex}")
+    def __init__(self, folder: Location, prefix: str = ""):
+        super().__init__(folder.spark, f"{folder}/{prefix}{uuid.uuid4().hex}")
 
     def remove(self) -> None:
         """Remove the entry."""
@@ -113,6 +123,12 @@ class Temporary(Location):
         self._file_system.deleteOnExit(self._path)
 
 
+def listing_digest(files: DataFrame) -> str:
+    """The number of rows of :meth:`Location.files`, and a hash of them in any order."""
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return f"{count}:{digest}"
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The library's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
