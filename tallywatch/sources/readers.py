@@ -4,24 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.errors import InvalidInput, NotFound
-from tallywatch.functions.csv_fields import INTEGER_TYPES
 from tallywatch.operators.lookup import Lookup
 from tallywatch.operators.staging import stage
 from tallywatch.sources.locations import Location
 from tallywatch.sources.tables import Table
 
 SUFFIXES = (".parquet", ".csv")
+# An undeclared CSV column gets the first of these types that holds all its values, or is text.
+_INFERRED_TYPES = ("bigint", "double", "timestamp_ntz")
 
 
 def read_table(path: Location, types: Mapping[str, str] | None = None) -> DataFrame:
     """Read a Parquet or CSV file or folder by its suffix, or a table stored by a job.
 
-    CSV needs a header. Its columns get their declared ``types``, except that integers with
-    fractions stay doubles. The types of other columns are inferred from all rows.
+    CSV needs a header. Its columns get their declared ``types``, and a field that does not fit
+    fails the read. Only undeclared columns cost a further pass, to infer their types from all rows.
     """
     if not path.exists():
         raise NotFound(f"there is no table at {path}")
@@ -81,12 +82,20 @@ def read_lines(folder: Location, pattern: str) -> DataFrame:
 
 def _read_csv(path: Location, types: Mapping[str, str]) -> DataFrame:
     options = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
-    inferred = path.spark.read.csv(path.uri, inferSchema=True, **options)
-    chosen = {}
-    for name, found in inferred.dtypes:
-        declared = types.get(name, found)
-        chosen[name] = found if found == "double" and declared in INTEGER_TYPES else declared
-    return path.spark.read.csv(path.uri, schema=_schema(chosen), **options)
+    as_text = path.spark.read.csv(path.uri, **options)
+    if undeclared := [name for name in as_text.columns if name not in types]:
+        found = as_text.agg(*[_narrowest_type(F.col(f"`{name}`")) for name in undeclared]).first()
+        types = {**types, **dict(zip(undeclared, found))}
+    schema = _schema({name: types[name] for name in as_text.columns})
+    return path.spark.read.csv(path.uri, schema=schema, **options)
+
+
+def _narrowest_type(text: Column) -> Column:
+    fitting = [
+        F.when(F.count(text.try_cast(kind)) == F.nullifzero(F.count(text)), kind)
+        for kind in _INFERRED_TYPES
+    ]
+    return F.coalesce(*fitting, F.lit("string"))
 
 
 def _schema(types: Mapping[str, str]) -> str:
