@@ -91,6 +91,7 @@ def save(classifier: Classifier, store: Commits, **training: Any) -> Commit:
             "features": classifier.features,
             "flags": classifier.flags,
             "prior": classifier.rates.default,
+            "rate_sizes": classifier.rates.sizes,
             "training": training,
         }
 
@@ -107,7 +108,7 @@ def load(store: Commits, version: int | None = None) -> SavedClassifier:
     return SavedClassifier(
         features=tuple(details["features"]),
         flags=tuple(details["flags"]),
-        rates=Dictionary(rates, default=details["prior"]),
+        rates=Dictionary(rates, details["prior"], details.get("rate_sizes")),
         trees=GBTClassificationModel.load((folder / "trees").uri),
         commit=commit,
     )

@@ -2,40 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+import operator
+from collections.abc import Mapping, Sequence
+from functools import cached_property, reduce
+from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallywatch.functions.constants import constant
 from tallywatch.functions.fences import compiled_apart
 from tallywatch.functions.text import as_text
-from tallywatch.operators.lookup import Lookup, Size, uncompressed_bytes
-from tallywatch.operators.staging import broadcast_bytes
+from tallywatch.operators.lookup import uncompressed_bytes
+from tallywatch.operators.staging import broadcast_bytes, stage
+from tallywatch.operators.tallies import tally
 
 _MAX_INLINE_ENTRIES = 128
 _MAX_INLINE_BYTES = 2**16
+_SAMPLED_SHARE = 1 / 16
+_MAX_HOT_KEYS = 10_000
+_MAX_HOT_KEY_BYTES = 2048
 
 
 class Dictionary:
     """A staged table of one ``entry`` per ``feature`` and ``text``, null text included.
 
     Hand-typed and numeric categories keep growing with the data, so every feature's part is
-    measured. A short one becomes a literal in the plan. The others are joined: by broadcast if
-    their size allows, and only otherwise by a shuffle.
+    measured, unless its rows and bytes are given as ``sizes``. A short part becomes a literal in
+    the plan. Of the others, the smallest are broadcast while together they stay within the limit.
+    Of the rest only the entries of frequent keys are, and the rows with other keys are shuffled.
     """
 
-    def __init__(self, entries: DataFrame, default: Any = None):
+    def __init__(
+        self,
+        entries: DataFrame,
+        default: Any = None,
+        sizes: Mapping[str, Sequence[int]] | None = None,
+    ):
         self.entries = entries.select("feature", "text", "entry")
         self.default = default
+        if sizes is None:
+            measures = F.array(F.count("*"), uncompressed_bytes(self.entries.schema))
+            sizes = dict(self.entries.groupBy("feature").agg(measures).collect())
+        self.sizes = sizes
 
     def look_up(self, rows: DataFrame, features: Sequence[str], suffix: str) -> DataFrame:
         """Add ``<feature><suffix>`` for each column: the entry for its value, or the default."""
         entry_list = f"array<{self.entries.schema['entry'].dataType.simpleString()}>"
-        joined, found = rows, []
+        long = [feature for feature in self._long_parts if feature in features]
+        totals = accumulate(self.sizes[feature][1] for feature in long)
+        limit = broadcast_bytes(rows.sparkSession)
+        shuffled = [feature for feature, total in zip(long, totals) if total > limit]
+        joined, found = self._join_shuffled(rows, shuffled, suffix), []
         for feature in features:
             # Integers are matched as such, which spares turning every one of them into text.
             if isinstance(rows.schema[feature].dataType, IntegralType):
@@ -50,16 +70,54 @@ class Dictionary:
             position = F.array_position(keys, key if found else compiled_apart(key))
             choices = constant([self.default, *known.values(), for_null], entry_list)
             entry = F.get(choices, F.coalesce(position.cast("int"), F.lit(len(known) + 1)))
-            if feature in self._long_parts:
-                part = self._keyed.where(F.col("feature") == feature).select(
-                    F.col(key_type).alias("_key"), F.col("entry").alias(feature + suffix)
-                )
-                lookup = Lookup(part, ["_key"], self._long_parts[feature])
-                joined = lookup.join(joined.withColumn("_key", key))
+            if feature in long:
                 entry = F.coalesce(feature + suffix, entry)
+            if feature in long and feature not in shuffled:
+                part = _part(self._keyed, feature, F.col(key_type), feature + suffix)
+                joined = joined.join(F.broadcast(part), key == F.col("_key"), "left").drop("_key")
             found.append(entry.alias(feature + suffix))
         return joined.select(*rows.columns, *found)
 
+    def _join_shuffled(self, rows: DataFrame, features: Sequence[str], suffix: str) -> DataFrame:
+        """Add the entries of parts that are too large to broadcast; null where there is none.
+
+        A row whose keys are all hot or null is not shuffled. In any other row such a key is
+        replaced by the row's partition number, which matches nothing and spreads the rows evenly.
+        """
+        if not features:
+            return rows
+        hot, marked, is_settled = self._hot_entries(rows, features), rows, {}
+        for feature in features:
+            text, mark = as_text(rows.schema, feature), f"_{feature}_hot"
+            part = F.broadcast(_part(hot, feature, F.col("text"), mark))
+            marked = marked.join(part, text == F.col("_key"), "left").drop("_key")
+            is_settled[feature] = text.isNull() | F.col(mark).isNotNull()
+        all_settled = reduce(operator.and_, is_settled.values())
+        tail = marked.where(~all_settled)
+        for feature in features:
+            wanted = F.concat(F.lit("="), as_text(rows.schema, feature))
+            key = F.when(is_settled[feature], F.spark_partition_id().cast("string"))
+            part = _part(self.entries, feature, F.concat(F.lit("="), "text"), feature + suffix)
+            tail = tail.withColumn("_key", key.otherwise(wanted))
+            tail = tail.join(part.hint("merge"), "_key", "left").drop("_key")
+        both = tail.unionByName(marked.where(all_settled), allowMissingColumns=True)
+        return both.withColumns(
+            {name + suffix: F.coalesce(f"_{name}_hot.entry", name + suffix) for name in features}
+        )
+
+    def _hot_entries(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        """The most frequent keys of all the features, known or not, from one pass over the rows.
+
+        They come from a sample, which only decides where a key is looked up, not what is found.
+        """
+        counts = tally(rows.select(*features).sample(_SAMPLED_SHARE, seed=0), texts=features)
+        short = counts.where(F.octet_length("text") <= _MAX_HOT_KEY_BYTES)
+        top = short.orderBy(F.desc("n")).limit(_MAX_HOT_KEYS)
+        keys = stage(top.select("feature", "text"))
+        known = self.entries.join(F.broadcast(keys), keys.columns)
+        entries = keys.join(F.broadcast(known), keys.columns, "left")
+        return stage(entries.withColumn("entry", F.struct("entry")))
+
     @cached_property
     def _keyed(self) -> DataFrame:
         """The entries, keyed as ``string`` and, where the text is an integer's, as ``bigint``."""
@@ -68,20 +126,22 @@ class Dictionary:
         return self.entries.withColumns({"string": text, "bigint": as_integer})
 
     @cached_property
-    def _long_parts(self) -> dict[str, Size]:
-        """The size of each feature's part that is too long for a literal."""
-        limit = broadcast_bytes(self.entries.sparkSession)
-        parts = self.entries.groupBy("feature").agg(
-            F.count("*"), uncompressed_bytes(self.entries.schema)
-        )
-        return {
-            feature: Size(count, size <= limit)
-            for feature, count, size in parts.collect()
+    def _long_parts(self) -> list[str]:
+        """The features whose parts are too long for a literal, smallest first."""
+        return [
+            feature
+            for feature, (count, size) in sorted(self.sizes.items(), key=lambda part: part[1][1])
             if count > _MAX_INLINE_ENTRIES or size > _MAX_INLINE_BYTES
-        }
+        ]
 
     @cached_property
     def _inline(self) -> list[Row]:
         """The entries of the short parts, and every feature's entry for null."""
-        short = ~F.col("feature").isin(list(self._long_parts))
+        short = ~F.col("feature").isin(self._long_parts)
         return self._keyed.where(short | F.isnull("text")).collect()
+
+
+def _part(entries: DataFrame, feature: str, key: Column, name: str) -> DataFrame:
+    """One feature's entries under the given name, each with its ``_key``."""
+    own = entries.where(F.col("feature") == feature)
+    return own.select(key.alias("_key"), F.col("entry").alias(name))

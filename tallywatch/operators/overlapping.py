@@ -39,22 +39,31 @@ def roc_auc_by_membership(
     counts once in each group of its key.
     """
     members = stage(members.select(key, group).distinct())
-    scores, heavy = score_tally(scored, [key, *by]), _frequent(members, key)
-    if heavy.size.rows:
-        scores = stage(scores)
-        heavy = _frequent(heavy.join(scores, "left_semi"), key)
+    scores, widespread = score_tally(scored, [key, *by]), _frequent(members, key)
 
-    def tally_by(name: str, memberships: DataFrame) -> DataFrame:
-        return stage(score_tally(Lookup(memberships, [key]).join(scores, "inner"), [*by, name]))
+    def matched(memberships: DataFrame) -> DataFrame:
+        return Lookup(memberships, [key]).join(scores, "inner")
 
-    own = tally_by(group, heavy.join(members, "left_anti") if heavy.size.rows else members)
+    def tally_by(name: str, matches: DataFrame) -> DataFrame:
+        return stage(score_tally(matches, [*by, name]))
+
+    if widespread.size.rows:
+        scores = stage(scores)
+        their_scores = widespread.join(scores, "left_semi")
+        heavy = _frequent(their_scores, key)
+        # Where a key has many groups and few scores, it is the memberships that are dealt out.
+        few_scores = Lookup(stage(heavy.join(their_scores, "left_anti")), [key])
+        dealt = few_scores.join(widespread.join(members, "left_semi"), "inner")
+        own = tally_by(group, union([dealt, matched(widespread.join(members, "left_anti"))]))
+    else:
+        heavy, own = widespread, tally_by(group, matched(members))
     parts = [_margin_within(Ranking(own, [*by, group]))]
     if heavy.size.rows:
         set_aside = stage(heavy.join(members, "left_semi"))
         families = _families(set_aside, key, group)
         family_of = Lookup(families, [group])
         family_keys = stage(family_of.join(set_aside).select(key, "_family").distinct())
-        shared = Ranking(tally_by("_family", family_keys), [*by, "_family"])
+        shared = Ranking(tally_by("_family", matched(family_keys)), [*by, "_family"])
         parts.append(Lookup(stage(_margin_within(shared)), ["_family"]).join(families, "inner"))
         parts.append(_margin_against(family_of.join(own, "inner"), shared))
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallywatch.operators import overlapping
+from tallywatch.operators import dictionary, overlapping
 from tallywatch.operators.baselines import NumberBaseline
 from tallywatch.operators.dictionary import Dictionary
 from tallywatch.operators.lookup import Lookup, measure
@@ -156,3 +156,55 @@ def test_keys_with_many_scores_in_many_groups_are_not_multiplied_out(spark, monk
         assert row.n_rows == len(rows)
         assert row.roc_auc == pytest.approx(brute_force.roc_auc(rows.y, rows.p))
     assert max(table.count() for table in staged) < expected.size().sum() / 20
+
+
+def test_one_key_in_very_many_groups_with_few_scores_is_spread(wide, monkeypatch):
+    number = F.col("id")
+    key = F.when(number % 2 == 0, 0).otherwise(number).alias("key")
+    members = wide.range(20_000).select(key, number.alias("group"))
+    scored = wide.range(20_000).select(number.alias("key"), F.lit(0).alias("model"))
+    scored = scored.withColumn("y", F.explode(F.lit([0, 1]))).withColumn("p", F.col("y") / 2)
+    shares, tally = [], overlapping.score_tally
+
+    def watched(rows, by):
+        if "group" in by:
+            shares.append(largest_task_share(rows))
+        return tally(rows, by)
+
+    monkeypatch.setattr(overlapping, "score_tally", watched)
+    counted = outcomes(scored, ["key", "model"], "y", "p")
+    found = overlapping.roc_auc_by_membership(counted, members, "key", "group", ["model"])
+    assert found.groupBy("n_rows", "roc_auc").count().collect() == [(2, 1.0, 20_000)]
+    assert shares and max(shares) < 0.25
+
+
+def test_dictionary_finds_the_hot_keys_of_all_features_in_one_pass(wide, monkeypatch):
+    features, number = ["a", "b", "c", "d"], F.col("id")
+    entries = wide.range(4000).select(number.cast("string").alias("text"), (-number).alias("entry"))
+    entries = entries.withColumn("feature", F.explode(F.lit(features)))
+    # Half the rows have a known hot key in a, an unknown one in b, and null in c.
+    hot = {"a": F.lit(7), "b": F.lit(99_999), "c": F.lit(None), "d": number}
+    keys = [F.when(number % 2 == 0, key).otherwise(number).alias(name) for name, key in hot.items()]
+    rows, passes, tally = wide.range(8000, numPartitions=32).select(*keys), [], dictionary.tally
+    monkeypatch.setattr(
+        dictionary, "tally", lambda rows, texts: passes.append(texts) or tally(rows, texts=texts)
+    )
+    found = Dictionary(entries, default=1).look_up(rows, features, "_entry")
+    assert [sorted(names) for names in passes] == [features] and largest_task_share(found) < 0.1
+    table = found.toPandas()
+    assert len(table) == 8000
+    for name in features:
+        assert (table[f"{name}_entry"] == (-table[name]).where(table[name] < 4000, 1)).all()
+
+
+def test_the_broadcasts_of_a_dictionary_share_one_limit(spark, monkeypatch):
+    session, features, shuffled = spark.newSession(), ["a", "b", "c"], []
+    entries = session.range(200).selectExpr("string(id) AS text", "id AS entry")
+    parts = Dictionary(entries.withColumn("feature", F.explode(F.lit(features))))
+    session.conf.set(BROADCAST_BYTES, str(2 * parts.sizes["a"][1]))
+    tally = dictionary.tally
+    monkeypatch.setattr(
+        dictionary, "tally", lambda rows, texts: shuffled.extend(texts) or tally(rows, texts=texts)
+    )
+    found = parts.look_up(frame(session, a=[1], b=[2], c=[3]), features, "_entry")
+    assert found.first()[3:] == (1, 2, 3) and len(shuffled) == 1
