@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.errors import InvalidInput
-from tallywatch.functions.arithmetic import total
+from tallywatch.functions.arithmetic import running_sums, total
 from tallywatch.functions.constants import constant
 from tallywatch.functions.draws import Draws
 from tallywatch.model.classifier import ENCODED, VECTOR, Classifier
@@ -54,28 +53,7 @@ def fit(
     A category's rate contains the labels of its own rows, which the trees would learn to read
     back. So they are trained on rates from which a fifth of the rows, the row's own, is left out.
     """
-    counts = category_counts(rows, roles, draws) if counts is None else counts
-    rows, features = _prepared(rows, roles, draws)
-    size, prior = rows.agg(F.count("*"), F.avg(roles.target)).first()
-    if size == 0:
-        raise InvalidInput("there are no labelled rows to train on")
-    rates = stage(_category_rates(counts, prior, boosting.prior_weight))
-
-    out_of_fold = Dictionary(rates.withColumn("entry", F.col("without_fold")))
-    found = out_of_fold.look_up(rows, features, "_rates")
-    by_fold = F.array(*[f"{name}_rates" for name in features])
-    encoded = F.transform(by_fold, lambda choices: choices[F.col("_fold")])
-    matrix = _fixed_layout(found.select("_draw", roles.target, encoded.alias(ENCODED)), size)
-    trees = GBTClassifier(
-        featuresCol=VECTOR,
-        labelCol=roles.target,
-        maxIter=boosting.rounds,
-        maxDepth=boosting.depth,
-        stepSize=boosting.learning_rate,
-        minInstancesPerNode=boosting.min_leaf_rows,
-        seed=draws.seed,
-    ).fit(matrix.withColumn(VECTOR, array_to_vector(ENCODED)))
-    return Classifier(features, roles.flags, Dictionary(rates, default=prior), trees)
+    return _learner(rows, roles, boosting, draws, counts)(boosting.rounds)
 
 
 def fit_to_best_round(
@@ -84,12 +62,14 @@ def fit_to_best_round(
     """Fit the classifier and cut it to the round with the best validation ROC-AUC.
 
     Training ends after ``patience`` rounds without a better one. Spark ML cannot resume a fit, so
-    the number of rounds is doubled until that happens, at twice the cost of the last fit.
+    the number of rounds is doubled until that happens, at twice the cost of the last fit. The rows
+    are counted and encoded only once.
     """
+    fit_rounds = _learner(rows, roles, boosting, draws)
     rounds = min(boosting.rounds, 2 * boosting.patience)
     while True:
-        classifier = fit(rows, roles, replace(boosting, rounds=rounds), draws)
-        history = follow_rounds(classifier, validation, draws.key, roles.target)
+        classifier = fit_rounds(rounds)
+        history = follow_rounds(classifier, validation, roles.target)
         stop = stopping_round(history, boosting.patience)
         if stop is not None or rounds == boosting.rounds:
             break
@@ -99,26 +79,24 @@ def fit_to_best_round(
     return replace(classifier, trees=kept), history
 
 
-def follow_rounds(
-    classifier: Classifier, rows: DataFrame, key: Sequence[str], target: str
-) -> list[Round]:
+def follow_rounds(classifier: Classifier, rows: DataFrame, target: str) -> list[Round]:
     """The exact ROC-AUC and log loss after every round, from a single scoring of the rows."""
-    steps = constant(_leaf_log_odds(classifier.trees), "array<array<double>>")
-    paths = classifier.apply_trees(classifier.encode(rows), leafCol="_leaves").select(
-        *key, target, vector_to_array("_leaves").cast("array<int>").alias("_leaves")
-    )
-    so_far = Window.partitionBy(*key).orderBy("iteration")
-    log_odds = F.sum(steps[F.col("iteration")][F.col("_leaf")]).over(so_far)
-    scored = (
-        paths.repartition(*key)
-        .select(*key, target, F.posexplode("_leaves").alias("iteration", "_leaf"))
-        .withColumn("probability", 1 / (1 + F.exp(-log_odds)))
-    )
+    scored = scores_by_round(classifier, rows, target)
     summary = Ranking.of(scored, ["iteration"], target, "probability").summary()
     rounds = summary.select("iteration", "roc_auc", "log_loss").collect()
     return [Round(*entry) for entry in sorted(rounds)]
 
 
+def scores_by_round(classifier: Classifier, rows: DataFrame, target: str) -> DataFrame:
+    """Each row's target, and its ``probability`` after each ``iteration``."""
+    steps = constant(_leaf_log_odds(classifier.trees), "array<array<double>>")
+    paths = classifier.apply_trees(classifier.encode(rows), leafCol="_leaves")
+    leaves = vector_to_array("_leaves").cast("array<int>")
+    log_odds = running_sums(F.transform(leaves, lambda leaf, tree: steps[tree][leaf]), "double")
+    rounds = paths.select(target, F.posexplode(log_odds).alias("iteration", "log_odds"))
+    return rounds.withColumn("probability", 1 / (1 + F.exp(-F.col("log_odds"))))
+
+
 def best_round(history: Sequence[Round]) -> Round:
     """The earliest round with the highest validation ROC-AUC."""
     return max(history, key=lambda entry: entry.validation_auc or 0.0)
@@ -142,16 +120,56 @@ def _prepared(rows: DataFrame, roles: Roles, draws: Draws) -> tuple[DataFrame, t
     return rows.withColumns({"_draw": dealt.bits(), "_fold": fold}), features
 
 
-def _category_rates(counts: DataFrame, prior: float, weight: float) -> DataFrame:
-    """Each category's rate over all rows, as ``entry``, and ``without_fold`` for each fold."""
+def _learner(
+    rows: DataFrame, roles: Roles, boosting: Boosting, draws: Draws, counts: DataFrame | None = None
+) -> Callable[[int], Classifier]:
+    """Encode the rows, and return a function that fits a given number of rounds to them."""
+    categories = stage(_by_fold(category_counts(rows, roles, draws) if counts is None else counts))
+    # Every row has one of the four values of many_no.
+    overall = categories.where(F.col("feature") == MANY_NO).collect()
+    size = sum(sum(row.sizes) for row in overall)
+    if size == 0:
+        raise InvalidInput("there are no labelled rows to train on")
+    prior = sum(sum(row.positives) for row in overall) / size
+
+    def rate(without: int | None = None) -> Column:
+        folds = [fold for fold in range(_ENCODING_FOLDS) if fold != without]
+        sums = [" + ".join(f"{name}[{fold}]" for fold in folds) for name in ("positives", "sizes")]
+        return smoothed_rate(*map(F.expr, sums), prior, boosting.prior_weight)
 
-    def rate(included: Column) -> Column:
-        positives, size = (total(F.when(included, F.col(c))) for c in ("_positives", "_size"))
-        return smoothed_rate(positives, size, prior, weight)
+    rows, features = _prepared(rows, roles, draws)
+    without_fold = F.array(*map(rate, range(_ENCODING_FOLDS)))
+    out_of_fold = Dictionary(categories.withColumn("entry", without_fold))
+    found = out_of_fold.look_up(rows, features, "_rates")
+    by_fold = F.array(*[f"{name}_rates" for name in features])
+    encoded = F.transform(by_fold, lambda choices: choices[F.col("_fold")])
+    matrix = _fixed_layout(found.select("_draw", roles.target, encoded.alias(ENCODED)), size)
+    rates = Dictionary(categories.withColumn("entry", rate()), prior, out_of_fold.sizes)
+
+    def fit_rounds(rounds: int) -> Classifier:
+        trees = GBTClassifier(
+            featuresCol=VECTOR,
+            labelCol=roles.target,
+            maxIter=rounds,
+            maxDepth=boosting.depth,
+            stepSize=boosting.learning_rate,
+            minInstancesPerNode=boosting.min_leaf_rows,
+            seed=draws.seed,
+        ).fit(matrix.withColumn(VECTOR, array_to_vector(ENCODED)))
+        return Classifier(features, roles.flags, rates, trees)
+
+    return fit_rounds
+
+
+def _by_fold(counts: DataFrame) -> DataFrame:
+    """Each category's ``positives`` and ``sizes``, as arrays over the encoding folds."""
+
+    def spread(count: str) -> Column:
+        folds = range(_ENCODING_FOLDS)
+        return F.array(*[total(F.when(F.col("_fold") == fold, F.col(count))) for fold in folds])
 
-    without_fold = F.array(*[rate(F.col("_fold") != fold) for fold in range(_ENCODING_FOLDS)])
     return counts.groupBy("feature", "text").agg(
-        rate(F.lit(True)).alias("entry"), without_fold.alias("without_fold")
+        spread("_positives").alias("positives"), spread("_size").alias("sizes")
     )
 
 
@@ -170,10 +188,17 @@ def _fixed_layout(matrix: DataFrame, size: int) -> DataFrame:
 
 def _leaf_log_odds(trees: GBTClassificationModel) -> list[list[float]]:
     """What each leaf adds to the log odds, by tree and leaf number."""
-    listings = re.split(r"Tree \d+ \(weight", trees.toDebugString)[1:]
+
+    def predictions(node) -> Iterator[float]:
+        if node.numDescendants() == 0:
+            yield node.prediction()
+        else:
+            yield from predictions(node.leftChild())
+            yield from predictions(node.rightChild())
+
     return [
-        [2 * weight * float(value) for value in re.findall(r"Predict: (\S+)", listing)]
-        for weight, listing in zip(trees.treeWeights, listings, strict=True)
+        [2 * weight * value for value in predictions(tree.rootNode())]
+        for weight, tree in zip(trees.treeWeights, trees._java_obj.trees(), strict=True)
     ]
 
 
