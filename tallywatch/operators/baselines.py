@@ -17,7 +17,7 @@ from tallywatch.functions.arithmetic import ratio, total
 from tallywatch.functions.distances import divergence_term, in_deviations, jensen_shannon_distance
 from tallywatch.functions.text import as_categories
 from tallywatch.operators.lookup import Lookup
-from tallywatch.operators.ordered import running_totals, steps_in_force
+from tallywatch.operators.ordered import join_steps, running_totals
 from tallywatch.operators.staging import stage
 from tallywatch.operators.tallies import has_value, mass, tally
 from tallywatch.operators.two_sample import rate_counts, with_rate_test
@@ -66,7 +66,9 @@ class CategoryBaseline:
         those are accounted for by the reference rows that the group's categories do not cover.
         """
         groups = [*by, "feature"]
-        matched = self.counts.join(running_totals(counts, groups, ["text"], ["n"]))
+        one_feature = counts.where(F.col("feature") == self.features[0])
+        sizes = one_feature.groupBy(*by).agg(F.sum("n").alias("n_total"))
+        matched = self.counts.join(Lookup(stage(sizes), by).join(counts))
         size = F.lit(self.size)
         in_reference = ratio(F.coalesce("n_reference", F.lit(0)), size)
         held = F.sum(divergence_term(in_reference, F.col("n") / F.col("n_total")))
@@ -107,15 +109,13 @@ class NumberBaseline:
         """
         groups = [*by, "feature"]
         stretches = stage(self._stretches(counts, groups))
-        crossings = stretches.where(F.col("at").isNotNull())
         by_level = self.steps.withColumn("at", -F.col("share_upto"))
-        caught_up = Lookup(steps_in_force(crossings, by_level, ["feature"]), ["feature", "at"])
         trough = _signed_area(
             F.col("step.number"),
             share_gap=F.col("step.share_upto") + F.col("at"),
             moment_gap=F.col("step.moment_upto") - F.col("moment"),
         )
-        located = caught_up.join(stretches)
+        located = join_steps(stretches, by_level, "feature")
         turns = located.groupBy(*groups).agg(
             F.sum("n_values").alias("n_values"),
             (2 * (total("peaks") - total(trough))).alias("swings"),
@@ -160,21 +160,15 @@ class NumberBaseline:
     def _with_reference(self, counts: DataFrame) -> DataFrame:
         """Add the reference's share below and up to each value of a tally, and its moment there."""
         value = F.col("number")
-        found = steps_in_force(
-            counts.withColumn("at", value), self.steps.withColumn("at", value), ["feature"]
-        )
-        is_shared = F.col("step.number") == F.col("at")
+        probes, steps = (rows.withColumn("at", value) for rows in (counts, self.steps))
+        is_shared = F.col("step.number") == value
         below = F.when(is_shared, F.col("step.share_below")).otherwise(F.col("step.share_upto"))
-        levels = found.select(
-            "feature",
-            F.col("at").alias("number"),
-            below.alias("reference_below"),
-            F.col("step.share_upto").alias("reference_upto"),
-            F.col("step.moment_upto").alias("reference_moment"),
+        return join_steps(probes, steps, "feature").select(
+            *counts.columns,
+            F.zeroifnull(below).alias("reference_below"),
+            F.zeroifnull("step.share_upto").alias("reference_upto"),
+            F.zeroifnull("step.moment_upto").alias("reference_moment"),
         )
-        by_value = Lookup(levels.fillna(0.0), ["feature", "number"])
-        matched = by_value.join(counts)
-        return matched if by_value.size.broadcastable else stage(matched)
 
 
 def _signed_area(x: Column, share_gap: Column, moment_gap: Column) -> Column:

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from tallywatch.functions.constants import constant
 from tallywatch.operators.frames import union
+from tallywatch.operators.lookup import Lookup, measure
 from tallywatch.operators.staging import rows_per_task, stage
 
 MAX_SLICES = 32_768
@@ -75,6 +80,38 @@ def bounded_running_totals(
     )
 
 
+def with_slices(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, which rises with the order and cuts staged rows into parts for one task."""
+    return _with_slice(rows, [*groups, *order], _edges(rows, groups, order))
+
+
+def join_steps(probes: DataFrame, steps: DataFrame, group: str) -> DataFrame:
+    """Add to each probe the ``step`` of :func:`steps_in_force`, for steps that are all numbers.
+
+    If their measured size allows, the steps are sent to the tasks, which find each probe's by
+    bisection. Otherwise the probes are sorted in among them. They should be staged.
+    """
+    fields = ["at", *steps.drop(group, "at").columns]
+    if not measure(steps).broadcastable:
+        return stage(Lookup(steps_in_force(probes, steps, [group]), [group, "at"]).join(probes))
+    table = steps.toArrow().sort_by([(group, "ascending"), ("at", "ascending")])
+    runs = table.group_by(group).aggregate([([], "count_all")]).sort_by(group)
+    spans = dict(zip(runs[group].to_pylist(), pairwise(accumulate([0, *runs[1].to_pylist()]))))
+    entries = table.select(fields).to_struct_array().combine_chunks()
+    shared = probes.sparkSession.sparkContext.broadcast(entries)
+
+    @F.arrow_udf(StructType([steps.schema[name] for name in fields]).toNullable())
+    def in_force(groups: pa.Array, places: pa.Array) -> pa.Array:
+        starts, found = np.asarray(shared.value.field("at")), np.full(len(places), -1)
+        for name, (first, end) in spans.items():
+            own = pc.indices_nonzero(pc.and_(pc.equal(groups, name), places.is_valid()))
+            passed = np.searchsorted(starts[first:end], places.take(own), side="right")
+            found[own] = np.where(passed > 0, first + passed - 1, -1)
+        return shared.value.take(pa.array(found, mask=found < 0))
+
+    return probes.withColumn("step", in_force(group, "at"))
+
+
 def steps_in_force(probes: DataFrame, steps: DataFrame, groups: Sequence[str]) -> DataFrame:
     """An as-of look-up: the ``step`` in force at each distinct ``at`` of each group of the probes.
 

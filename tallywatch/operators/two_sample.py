@@ -49,35 +49,33 @@ def compare(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     steps = running_totals(
         counts.withColumn("mass", mass("n_reference")), groups, VALUE, [*SIDES, "mass"], ["number"]
     )
-
-    def shares(count: Callable[[str], Column]) -> list[Column]:
-        return [ratio(count(side), f"{side}_total") for side in SIDES]
-
-    def gap(count: Callable[[str], Column]) -> Column:
-        in_reference, in_current = shares(count)
-        return F.abs(in_reference - in_current)
-
-    in_reference, in_current = (F.col(side) for side in SIDES)
-    gap_at_value = gap(lambda side: F.col(f"{side}_upto"))
-    gap_below_value = gap(lambda side: F.col(f"{side}_upto") - F.col(side))
+    in_reference = F.col("n_reference")
+    gap_at_value = _gap(lambda side: F.col(f"{side}_upto"))
+    gap_below_value = _gap(lambda side: F.col(f"{side}_upto") - F.col(side))
     step_width = F.coalesce(difference(F.col("number"), F.col("number_before")), F.lit(0.0))
     off_mean = F.col("number") - ratio("mass_total", "n_reference_total")
     deviation = F.sqrt(ratio(F.sum(in_reference * off_mean * off_mean), F.sum(in_reference)))
     wasserstein = F.sum(gap_below_value * step_width)
-    # For a table of two rows, the sum of (observed - expected)^2 / expected comes to this.
-    imbalance = F.sum(gap(F.col) ** 2 / (in_reference + in_current))
-    chi2 = imbalance * F.sum(in_reference) * F.sum(in_current)
     return steps.groupBy(*groups).agg(
-        *[F.sum(side).alias(side) for side in SIDES],
-        F.count("*").alias("n_distinct"),
+        *_unordered_statistics(),
         F.max(gap_at_value).alias("ks"),
         wasserstein.alias("wasserstein"),
         in_deviations(wasserstein, deviation).alias("normed_wasserstein"),
-        chi2.alias("chi2"),
-        jensen_shannon_distance(F.sum(divergence_term(*shares(F.col)))).alias("jensen_shannon"),
     )
 
 
+def compare_categories(counts: DataFrame) -> DataFrame:
+    """The statistics of :func:`compare` that need no order, and so no sort, for each feature."""
+    totals = counts.groupBy("feature").agg(*[F.sum(side).alias(f"{side}_total") for side in SIDES])
+    shares = counts.join(F.broadcast(totals), "feature")
+    return shares.groupBy("feature").agg(*_unordered_statistics())
+
+
+def jensen_shannon() -> Column:
+    """Aggregate a paired tally with each side's ``_total`` to the Jensen-Shannon distance."""
+    return jensen_shannon_distance(F.sum(divergence_term(*_shares(F.col))))
+
+
 def ks_p_value() -> Column:
     """The p-value of the ``ks`` statistic in a row of :func:`compare`."""
     return kolmogorov_p_value(F.col("ks"), F.col("n_reference"), F.col("n_current"))
@@ -107,3 +105,24 @@ def with_rate_test(
         .withColumn("p_value", normal_p_value(F.col("z")))
         .withColumn("drifted", holds(F.col("p_value") < level))
     )
+
+
+def _shares(count: Callable[[str], Column]) -> list[Column]:
+    return [ratio(count(side), f"{side}_total") for side in SIDES]
+
+
+def _gap(count: Callable[[str], Column]) -> Column:
+    in_reference, in_current = _shares(count)
+    return F.abs(in_reference - in_current)
+
+
+def _unordered_statistics() -> list[Column]:
+    in_reference, in_current = (F.col(side) for side in SIDES)
+    # For a table of two rows, the sum of (observed - expected)^2 / expected comes to this.
+    imbalance = F.sum(_gap(F.col) ** 2 / (in_reference + in_current))
+    return [
+        *[F.sum(side).alias(side) for side in SIDES],
+        F.count("*").alias("n_distinct"),
+        (imbalance * F.sum(in_reference) * F.sum(in_current)).alias("chi2"),
+        jensen_shannon().alias("jensen_shannon"),
+    ]
