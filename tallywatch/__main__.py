@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 from tallywatch.errors import TallywatchError
 from tallywatch.jobs import all_jobs
+from tallywatch.plans.preparation import EXPORT_SPLIT, RAW_SPLIT
 from tallywatch.session import session_builder
 from tallywatch.settings import DEFAULTS, load_settings
+from tallywatch.sources.locations import Location
+from tallywatch.sources.tables import commit_folders
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -22,7 +25,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", help="folder for stored tables, models and the run log")
     parser.add_argument("--config", help="TOML file of settings")
     parser.add_argument("--save", help="new folder for the job's result, in place of showing it")
+    parser.add_argument(
+        "--superseded", metavar="DIR", help="list an output folder's superseded copies and sizes"
+    )
     options = parser.parse_args(arguments)
+    if options.superseded:
+        root = Location(session_builder("tallywatch").getOrCreate(), options.superseded)
+        for folder in superseded_copies(root):
+            print(f"{folder.size()}\t{folder}")
+        return
     if options.job is None:
         lines = [f"{name:28} {job.__doc__.splitlines()[0]}\n" for name, job in jobs.items()]
         print("".join(lines), end="")
@@ -43,5 +54,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
+def superseded_copies(output: Location) -> Iterator[Location]:
+    """The folders that no job reads any more. Old models and splits may be in use and are spared."""
+    for commits in commit_folders(output):
+        if commits.folder.name not in ("model", EXPORT_SPLIT, RAW_SPLIT):
+            yield from commits.superseded()
+
+
 if __name__ == "__main__":
     main()

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.arithmetic import holds
+from tallywatch.operators.frames import union
 from tallywatch.operators.latest import latest_predictions
 from tallywatch.operators.lookup import Lookup
 from tallywatch.operators.metrics import Ranking, is_usable
@@ -69,3 +70,19 @@ def promoted(registry: DataFrame, model_id: int) -> DataFrame:
         .otherwise(F.col("stage"))
     )
     return registry.withColumn("stage", new_stage)
+
+
+def synchronised(stored: DataFrame | None, outside: DataFrame) -> DataFrame:
+    """The stored registry, with the models and stage changes of the outside one since last time.
+
+    ``outside_stage`` remembers each model's stage there, so that what was decided here stands until
+    that changes. A model that has become the champion outside takes over here too.
+    """
+    outside = outside.withColumn("outside_stage", F.col("stage"))
+    if stored is None:
+        return outside
+    known = stored.select(F.struct("model_id", "outside_stage").alias("known"))
+    changed = outside.join(known, F.struct("model_id", "outside_stage") == known.known, "left_anti")
+    registry = union([stored.join(changed, "model_id", "left_anti"), changed])
+    champion = champion_id(changed)
+    return registry if champion is None else promoted(registry, champion)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -51,7 +51,7 @@ def stage(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def staging_scope() -> Iterator[None]:
-    """Remove what the block stages when it ends, so that a long-lived stream leaves no trail."""
+    """Remove what the block stages when it ends. It suits a block whose results are stored."""
     with ExitStack() as scope:
         scope.callback(_SCOPE.reset, _SCOPE.set(scope))
         yield
@@ -72,6 +72,7 @@ def concurrently(
     """Do the work for each item side by side, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         started = {
-            item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
         }
         return {item: future.result() for item, future in started.items()}

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.errors import StageFailed
+from tallywatch.operators.staging import staging_scope
 from tallywatch.plans.ingest import ingest
-from tallywatch.plans.preparation import build_split
+from tallywatch.plans.preparation import RAW_SPLIT, build_split
 from tallywatch.plans.training import train
 from tallywatch.plans.validation import validate
 from tallywatch.settings import DEFAULTS, Settings
@@ -37,7 +38,7 @@ def daily_training_run(
     """
     workspace = Workspace(spark, data_dir, settings)
     stages = _Stages(settings)
-    with exclusive_run(workspace.output):
+    with exclusive_run(workspace.output), staging_scope():
         try:
             return workspace.report("daily_run", _run(workspace, stages))
         finally:
@@ -50,7 +51,7 @@ def _run(workspace: Workspace, stages: _Stages) -> DataFrame:
     stages.note("ingest", **lines, output=workspace.table("ingested").version().folder.uri)
 
     split = stages.attempt(
-        "transform", lambda: build_split(workspace, raw.accepted, LINE_KEY, raw.origin)
+        "transform", lambda: build_split(workspace, raw.accepted, LINE_KEY, raw.origin, RAW_SPLIT)
     )
     sets = {name: split.summary[name] for name in ("n_train", "n_test")}
     status = "success_cached" if split.reused else "success_new"

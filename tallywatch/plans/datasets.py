@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,12 @@ from tallywatch.functions.calendar import hour_number, hour_start
 from tallywatch.operators import latest
 from tallywatch.operators.perturb import apply_scenario
 from tallywatch.operators.sampling import exact_share, sample
-from tallywatch.plans.preparation import split_table, stored_split
-from tallywatch.settings import DEFAULTS, Settings
-from tallywatch.sources.ledger import Ledger
+from tallywatch.plans.preparation import Split, split_source, split_table, split_version
+from tallywatch.roles import Roles
+from tallywatch.settings import DEFAULTS, REFERENCE_SOURCES, Settings
+from tallywatch.sources.ledger import Journal
+from tallywatch.sources.locations import listing_digest
+from tallywatch.sources.readers import SUFFIXES
 from tallywatch.sources.workspace import Workspace
 
 
@@ -32,7 +36,8 @@ def reference_build(spark: SparkSession, data_dir: str, settings: Settings = DEF
         return stored_reference(workspace)
     labels = latest.latest_labels(workspace.read("outcomes"), roles.key, roles.target)
     features = workspace.read("test_contacts").drop(roles.target)
-    return table.replace(features.join(labels.drop("reported_at"), roles.key))
+    paired = features.join(labels.drop("reported_at"), roles.key)
+    return table.replace(paired, made_from="test_contacts and outcomes")
 
 
 def current_batch_build(
@@ -50,18 +55,18 @@ def current_batch_build(
 def current_batch_drifted(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Draw a share of the reference as the monitoring batch, and inject mild drift into it.
+    """Draw a monitoring batch from the reference, and inject the configured drift into it.
 
-    The drift is scaled by the drawn rows' own statistics. It replaces ``current_batch``.
+    It has ``batch.drifted_size`` rows, or else its share of the reference. The drift is scaled by
+    the drawn rows' own statistics. It replaces ``current_batch``.
     """
     workspace, options = Workspace(spark, data_dir, settings), settings.batch
-    draws = workspace.draws.fork("batch")
-    batch = sample(
-        reference_rows(workspace),
-        draws,
-        lambda size: math.floor(exact_share(size, options.drifted_share)),
-    )
-    drifted = apply_scenario(batch, options.drift, settings.roles.target, draws)
+
+    def size(available: int) -> int:
+        share = math.floor(exact_share(available, options.drifted_share))
+        return share if options.drifted_size is None else options.drifted_size
+
+    drifted = drifted_batch(workspace, reference_rows(workspace), size)
     return workspace.table("current_batch").replace(drifted)
 
 
@@ -71,40 +76,68 @@ def current_table_merge(
     """Merge deliveries, corrections and reported labels into a table of one row per contact.
 
     The inputs are taken in ``merge_loads`` loads by time of arrival, each stored on its own, so a
-    stop loses only the load under way. They may hold just what is new since the last run.
+    stop leaves the table readable. Files that an earlier run has merged are not read again.
     """
     workspace, roles = Workspace(spark, data_dir, settings), settings.roles
-    contacts = _contact_ledger(workspace)
-    deliveries = _in_loads(workspace.read("current_contacts"), "received_at", settings.merge_loads)
-    reports = _in_loads(workspace.read("outcomes"), "reported_at", settings.merge_loads)
-    for load in zip(deliveries, reports):
+    contacts, progress = _contact_ledger(workspace), workspace.table("contacts_progress")
+    is_resumed = progress.exists() and contacts.table.exists()
+    marks, loads = dict(progress.version().details) if is_resumed else {}, []
+    for name, moment in (("current_contacts", "received_at"), ("outcomes", "reported_at")):
+        rows, marks[name] = _rows_since(workspace, name, marks.get(name))
+        loads.append(_in_loads(rows, moment, settings.merge_loads))
+    for load in zip(*loads):
         contacts.add(latest.contact_updates(*load, roles))
+    progress.commit(lambda _: marks)
     contacts.compact()
     return merged_contacts(workspace)
 
 
+def drifted_batch(
+    workspace: Workspace, reference: DataFrame, size: int | Callable[[int], int]
+) -> DataFrame:
+    """So many rows of the reference, with the batch's drift rules applied after the draw."""
+    settings, draws = workspace.settings, workspace.draws.fork("batch")
+    batch = sample(reference, draws, size)
+    return apply_scenario(batch, settings.batch.drift, settings.roles.target, draws)
+
+
 def reference_rows(workspace: Workspace) -> DataFrame:
-    """What drift is measured against.
+    """What drift is measured against, as ``drift.reference`` chooses.
 
-    That is the table ``reference``, or else ``train_contacts``, or else the stored train set, which
-    is all there is when the model is trained straight from raw files.
+    By default that is the table ``reference``, or else ``train_contacts``, or else the stored train
+    set, which is all there is when the model is trained straight from raw files. Its source and
+    version go to the run log, and into the details of every report that follows.
     """
-    if (table := workspace.table("reference")).exists():
-        return table.read()
-    if workspace.has("train_contacts"):
-        return workspace.read("train_contacts")
-    if not split_table(workspace).exists():
-        raise NotFound(f"there is no reference table, and no source for one in {workspace.data}")
-    split, roles = stored_split(workspace), workspace.settings.roles
-    return latest.latest_values(
-        split.part("train"), [roles.key], F.struct(*split.key), roles.record
-    )
+    roles, table = workspace.settings.roles, workspace.table("reference")
+    match source := _reference_source(workspace):
+        case "stored":
+            rows, commit = table.read(), table.version()
+            used = {"version": commit.folder.uri, "made_from": commit.details.get("made_from")}
+        case "train_contacts":
+            rows, used = workspace.read(source), {"version": workspace.locate(source).signature()}
+        case _:
+            split = split_version(workspace, split_source(workspace))
+            rows, used = train_records(split, roles), {"version": split.commit.folder.uri}
+    workspace.provenance["reference"] = {"source": source, **used}
+    workspace.record("reference")
+    return rows
+
+
+def train_records(split: Split, roles: Roles) -> DataFrame:
+    """The key, features and target of a train set. Of raw lines with one id, the last counts."""
+    rows = split.part("train")
+    record = [name for name in roles.record if name in rows.columns]
+    if split.key == [roles.key]:
+        return rows.select(roles.key, *record)
+    return latest.latest_values(rows, [roles.key], F.struct(*split.key), record)
 
 
 def stored_reference(workspace: Workspace) -> DataFrame:
-    """The table ``reference``, frozen from :func:`reference_rows` if there is none yet."""
+    """:func:`reference_rows`, which become the table ``reference`` if there is none yet."""
     table, rows = workspace.table("reference"), reference_rows(workspace)
-    return rows if table.exists() else table.replace(rows)
+    if table.exists():
+        return rows
+    return table.replace(rows, made_from=workspace.provenance["reference"]["version"])
 
 
 def merged_contacts(workspace: Workspace) -> DataFrame:
@@ -112,10 +145,45 @@ def merged_contacts(workspace: Workspace) -> DataFrame:
     return latest.delivered_contacts(_contact_ledger(workspace).read(), workspace.settings.roles)
 
 
-def _contact_ledger(workspace: Workspace) -> Ledger:
+def _reference_source(workspace: Workspace) -> str:
+    exists = {
+        "stored": workspace.table("reference").exists,
+        "train_contacts": workspace.locate("train_contacts").exists,
+        "split": split_table(workspace, split_source(workspace)).exists,
+    }
+    chosen = workspace.settings.drift.reference
+    for source in REFERENCE_SOURCES:
+        if chosen in ("auto", source) and exists[source]():
+            return source
+    wanted = "source for one" if chosen == "auto" else f"{chosen!r} source"
+    raise NotFound(f"there is no reference table to use, and no {wanted} in {workspace.data}")
+
+
+def _rows_since(
+    workspace: Workspace, name: str, mark: dict[str, Any] | None
+) -> tuple[DataFrame, dict[str, Any] | None]:
+    """The rows of an input's files that came after a high-water mark, and the new mark.
+
+    A mark is the time of the newest file and a digest of all. If the files up to that time are no
+    longer the same, one of them was changed or came late, and all rows are taken.
+    """
+    location = workspace.locate(name)
+    if not (location.name.endswith(SUFFIXES) and location.exists()):
+        return workspace.read(name), None
+    # Listed before the rows are, so a file that arrives in between is merged again, not missed.
+    files, rows, written = location.files(), workspace.read(name), F.col("modificationTime")
+    if mark:
+        until = F.timestamp_millis(F.lit(mark["until"]))
+        if listing_digest(files.where(written <= until)) == mark["digest"]:
+            rows = rows.where(F.col("_metadata.file_modification_time") > until)
+    newest = files.agg(F.unix_millis(F.max(written))).first()[0] or 0
+    return rows, {"until": newest, "digest": listing_digest(files)}
+
+
+def _contact_ledger(workspace: Workspace) -> Journal:
     """The stored table of each contact's latest delivery and latest label report."""
     roles = workspace.settings.roles
-    return Ledger(
+    return Journal(
         workspace.table("contacts"), [roles.key], lambda rows: latest.merge_contacts(rows, roles)
     )
 

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywatch.errors import InvalidInput, NotFound
 from tallywatch.model.classifier import Classifier, SavedClassifier, load
 from tallywatch.operators import promotion
 from tallywatch.operators.frames import from_records, union
@@ -14,10 +15,12 @@ from tallywatch.operators.latest import latest_values
 from tallywatch.operators.metrics import is_usable
 from tallywatch.operators.staging import spread
 from tallywatch.plans.preparation import stored_split
-from tallywatch.plans.training import model_store, saved_model, train
+from tallywatch.plans.training import model_store, release, releases, train
 from tallywatch.settings import DEFAULTS, Settings
 from tallywatch.sources.workspace import Workspace
 
+# Models trained here are numbered from this id on, apart from those of ``model_versions``.
+FIRST_OWN_ID = 10**15
 _REGISTRY_SCHEMA = "model_id bigint, stage string, registered_at timestamp_ntz, version bigint"
 
 
@@ -52,14 +55,15 @@ def train_and_promote(
 
     The new model scores the latest delivery of every contact in the champion's log, and both are
     judged on those contacts by the promotion rules. Without a champion, or without contacts to
-    compare on, it stays a challenger. The registry is kept as the table ``registry``, seeded from
-    ``model_versions``; the new model's scores are kept too, for the day when it is challenged.
+    compare on, it stays a challenger, and a challenger is never used for scoring. The registry is
+    kept as the table ``registry``, which follows the changes in ``model_versions``. The new model's
+    scores are kept too, for the day when it is challenged.
 
     Returns the registry, with the comparison on the new model's row.
     """
     workspace = Workspace(spark, data_dir, settings)
-    classifier = train(workspace, stored_split(workspace))
-    registry, model_id = _register(workspace, classifier.commit.number)
+    classifier = train(workspace, stored_split(workspace), on_trial=True)
+    registry, model_id = register(workspace, classifier.commit.number)
     champion = promotion.champion_id(registry)
 
     log = _trial_log(workspace, classifier, model_id, champion)
@@ -69,27 +73,37 @@ def train_and_promote(
     decision = comparison.first()
     if decision.promote:
         registry = workspace.table("registry").replace(promotion.promoted(registry, model_id))
+        release(workspace, classifier.commit.number)
     workspace.record("promotion", former_champion=champion, **decision.asDict())
     is_new = (F.col("model_id") == model_id).alias("is_new")
     return registry.select("model_id", "stage", is_new).join(comparison, "model_id", "left")
 
 
 def serving_model(workspace: Workspace) -> SavedClassifier:
-    """The model to score with: the champion if it was trained here, else the newest saved one."""
+    """The model to score with: the champion if it was trained here, else the last one released.
+
+    A missing model is trained only in a folder made for the call. In a named one it means a mistake
+    in the name or the order of jobs, and a model that nobody has judged must not hide that.
+    """
+    settings, store = workspace.settings, model_store(workspace)
     if (table := workspace.table("registry")).exists():
         champions = table.read().where(F.col("stage") == promotion.CHAMPION)
         if (version := champions.agg(F.max("version")).first()[0]) is not None:
-            return load(model_store(workspace), version)
-    return saved_model(workspace)
+            return load(store, version)
+    if (released := releases(workspace)).exists():
+        return load(store, released.version().details["version"])
+    if settings.output_dir or not settings.train_if_missing:
+        raise NotFound(f"there is no saved model to serve in {store.folder}; run train_model first")
+    return train(workspace, stored_split(workspace))
 
 
-def _register(workspace: Workspace, version: int) -> tuple[DataFrame, int]:
+def register(workspace: Workspace, version: int) -> tuple[DataFrame, int]:
     """Add a saved model to the stored registry as a challenger; return that and the new id."""
-    table, registry = workspace.table("registry"), workspace.read("model_versions")
-    if table.exists():
-        stored = table.read()
-        registry = union([stored, registry.join(stored, "model_id", "left_anti")])
-    model_id = (registry.agg(F.max("model_id")).first()[0] or 0) + 1
+    table, outside = workspace.table("registry"), workspace.read("model_versions")
+    if not outside.where(F.col("model_id") >= FIRST_OWN_ID).isEmpty():
+        raise InvalidInput(f"model_versions uses ids from {FIRST_OWN_ID} on, which are reserved")
+    registry = promotion.synchronised(table.read() if table.exists() else None, outside)
+    model_id = FIRST_OWN_ID + version
     entry = {
         "model_id": model_id,
         "stage": promotion.CHALLENGER,
@@ -105,7 +119,7 @@ def _trial_log(
 ) -> DataFrame:
     """The champion's usable log, with the new model's predictions for the same contacts."""
     key, trials = [workspace.settings.roles.key], workspace.table("trial_predictions")
-    log = workspace.read("predictions")
+    log = workspace.read("predictions").where(F.col("model_id") < FIRST_OWN_ID)
     if trials.exists():
         log = union([log, trials.read()])
     is_champion = F.col("model_id") == F.lit(champion)

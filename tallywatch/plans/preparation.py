@@ -20,6 +20,9 @@ from tallywatch.settings import DEFAULTS, Settings
 from tallywatch.sources.tables import Commit, Table
 from tallywatch.sources.workspace import Workspace
 
+# The splits of the training export and of the raw files have different keys, so each has a table.
+EXPORT_SPLIT, RAW_SPLIT = "split", "raw_split"
+
 
 @dataclass(frozen=True)
 class Split:
@@ -29,6 +32,7 @@ class Split:
     read without the other, and pairing them again costs no join.
     """
 
+    table: str
     rows: DataFrame
     commit: Commit
     reused: bool
@@ -155,11 +159,15 @@ def target_share_by_split(
 
 
 def build_split(
-    workspace: Workspace, contacts: DataFrame, key: Sequence[str], origin: str
+    workspace: Workspace,
+    contacts: DataFrame,
+    key: Sequence[str],
+    origin: str,
+    name: str = EXPORT_SPLIT,
 ) -> Split:
     """Store the split of the contacts, unless a complete one has the same origin and settings."""
     settings, roles = workspace.settings, workspace.settings.roles
-    table, splitting = split_table(workspace), settings.splitting
+    table, splitting = split_table(workspace, name), settings.splitting
     recipe = repr((origin, settings.seed, splitting.test_share, splitting.stratify, roles))
     reused = table.exists() and table.version().details["recipe"] == recipe
     if not reused:
@@ -169,23 +177,38 @@ def build_split(
         rows = _assign_sets(ordered, Draws(key, settings.seed), settings)
         summary = _summarise(rows, roles.target)
         table.replace(rows, recipe=recipe, key=list(key), target=roles.target, summary=summary)
-    split = Split(table.read(), table.version(), reused)
+    split = Split(name, table.read(), table.version(), reused)
     workspace.record("transform", reused=reused, **split.summary)
     return split
 
 
-def stored_split(workspace: Workspace, version: int | None = None) -> Split:
-    """A version of the split, by default the newest; built from ``train_contacts`` if absent."""
-    table = split_table(workspace)
-    if version is None and not table.exists():
+def stored_split(workspace: Workspace) -> Split:
+    """The split of ``train_contacts`` under the present settings, built if it is absent or stale.
+
+    Without that input, it is the newest split in the table that :func:`split_source` names.
+    """
+    name = split_source(workspace)
+    if workspace.has("train_contacts") or not split_table(workspace, name).exists():
         return _split_training_table(workspace)
+    return split_version(workspace, name)
+
+
+def split_source(workspace: Workspace) -> str:
+    """The table of the split to work with: that of the raw files only if there is no export."""
+    has_export = workspace.has("train_contacts") or split_table(workspace, EXPORT_SPLIT).exists()
+    return EXPORT_SPLIT if has_export else RAW_SPLIT
+
+
+def split_version(workspace: Workspace, name: str, version: int | None = None) -> Split:
+    """A stored version of a split, by default the newest."""
+    table = split_table(workspace, name)
     commit = table.version(version)
-    return Split(table.read_commits([commit]), commit, reused=True)
+    return Split(name, table.read_commits([commit]), commit, reused=True)
 
 
-def split_table(workspace: Workspace) -> Table:
-    """The table that holds every version of the split."""
-    return workspace.table("split", partition_by=["split_name"])
+def split_table(workspace: Workspace, name: str) -> Table:
+    """The table that holds every version of a split."""
+    return workspace.table(name, partition_by=["split_name"])
 
 
 def _split_training_table(workspace: Workspace) -> Split:

@@ -3,27 +3,37 @@
 from __future__ import annotations
 
 from dataclasses import asdict
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywatch.errors import NotFound
 from tallywatch.functions.arithmetic import holds
 from tallywatch.functions.draws import Draws
 from tallywatch.model import fitting
 from tallywatch.model.classifier import Classifier, SavedClassifier, load, save
 from tallywatch.operators import metrics, sampling
 from tallywatch.operators.frames import completed, from_records, union
-from tallywatch.operators.staging import concurrently, stage
-from tallywatch.plans.preparation import Split, stored_split
+from tallywatch.operators.staging import concurrently, stage, staging_scope
+from tallywatch.plans.preparation import Split, split_source, stored_split
 from tallywatch.settings import DEFAULTS, Settings
 from tallywatch.sources.tables import Commits
 from tallywatch.sources.workspace import Workspace
 
 
+class CrossValidation(NamedTuple):
+    """Each fold's model, all rows as scored by the model that never saw them, and a fold report."""
+
+    classifiers: list[Classifier]
+    scored: DataFrame
+    folds: DataFrame
+
+
 def train_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train the classifier on the stored split, save it, and score both sets with it.
 
-    The split is built if there is none. Returns each labelled row's ``probability`` and
+    The split is built if it is absent or stale. Returns each labelled row's ``probability`` and
     ``predicted`` class, from the model as it was loaded again.
     """
     workspace = Workspace(spark, data_dir, settings)
@@ -53,7 +63,9 @@ def cv_auc_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     Returns a row per fold with its ROC-AUC; the mean, deviation and verdict repeat on every row.
     """
     workspace, gates = Workspace(spark, data_dir, settings), settings.gates
-    _, folds = _cross_validate(workspace, settings.splitting.folds, settings.seed)
+    options = settings.splitting
+    result = _cross_validate(workspace, options.folds, settings.seed, options.best_round_per_fold)
+    folds = result.folds.drop("best_iteration")
     passed = (F.col("mean_auc") >= gates.min_roc_auc) & (F.col("std_auc") <= gates.max_cv_std)
     return workspace.report("cross_validation", folds.withColumn("passed", holds(passed)))
 
@@ -67,7 +79,9 @@ def cv_ensemble_predictions(
     ``reports/ensemble_folds``.
     """
     workspace, options = Workspace(spark, data_dir, settings), settings.splitting
-    classifiers, folds = _cross_validate(workspace, options.ensemble_folds, options.ensemble_seed)
+    classifiers, _, folds = _cross_validate(
+        workspace, options.ensemble_folds, options.ensemble_seed, options.best_round_per_fold
+    )
     workspace.report("ensemble_folds", folds)
     rows = workspace.read("test_contacts")
     members = [f"probability_{fold}" for fold in range(1, len(classifiers) + 1)]
@@ -77,24 +91,32 @@ def cv_ensemble_predictions(
     return rows.select(settings.roles.key, *members, mean.alias("probability"))
 
 
-def train(workspace: Workspace, split: Split) -> SavedClassifier:
+def cv_out_of_fold_scores(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Score every labelled row with a model, cut to its best round, that never saw its fold.
+
+    Such scores are what calibration and stacking need. Each fold's best round and ROC-AUC, with the
+    latter's mean and deviation, are stored as ``reports/out_of_fold``.
+    """
+    workspace, roles = Workspace(spark, data_dir, settings), settings.roles
+    result = _cross_validate(workspace, settings.splitting.folds, settings.seed, choose_round=True)
+    workspace.report("out_of_fold", result.folds)
+    return result.scored.select(roles.key, roles.target, "fold", "best_iteration", "probability")
+
+
+@staging_scope()
+def train(workspace: Workspace, split: Split, on_trial: bool = False) -> SavedClassifier:
     """Fit a new version of the model, save it with its training record and load it again.
 
-    The best round is chosen on rows held out of the train set, so the test set stays unseen.
+    The best round is chosen on rows held out of the train set, so the test set stays unseen. The
+    model is released for scoring, unless it is ``on_trial`` and has yet to win its promotion.
     """
     settings, draws = workspace.settings, Draws(split.key, workspace.settings.seed)
-    inner = sampling.stratified_split(
-        split.part("train"),
-        settings.roles.target,
-        draws.fork("validation"),
-        settings.splitting.validation_share,
-    )
-    fitted, validation = (inner.where(F.col("split_name") == name) for name in ("train", "test"))
-    classifier, rounds = fitting.fit_to_best_round(
-        fitted, validation, settings.roles, settings.boosting, draws
-    )
+    classifier, rounds = _fit_to_best_round(split.part("train"), settings, draws)
     best = fitting.best_round(rounds)
     record = {
+        "split_table": split.table,
         "split_version": split.commit.number,
         "n_train": split.summary["n_train"],
         "n_test": split.summary["n_test"],
@@ -105,16 +127,24 @@ def train(workspace: Workspace, split: Split) -> SavedClassifier:
     }
     store = model_store(workspace)
     commit = save(classifier, store, **record, rounds=[asdict(entry) for entry in rounds])
+    if not on_trial:
+        release(workspace, commit.number)
     workspace.record("train", model=commit.folder.uri, **record)
     return load(store, commit.number)
 
 
 def saved_model(workspace: Workspace) -> SavedClassifier:
-    """The newest saved model. Without one, it is trained if ``train_if_missing`` allows."""
-    store = model_store(workspace)
-    if workspace.settings.train_if_missing and not store.exists():
-        return train(workspace, stored_split(workspace))
-    return load(store)
+    """The newest model of the source that :func:`train_model` learns from, to judge or explain.
+
+    Without one, it is trained if ``train_if_missing`` allows.
+    """
+    store, source = model_store(workspace), split_source(workspace)
+    for commit in store.versions():
+        if commit.details["training"].get("split_table") == source:
+            return load(store, commit.number)
+    if not workspace.settings.train_if_missing:
+        raise NotFound(f"there is no saved model in {store.folder}; run train_model first")
+    return train(workspace, stored_split(workspace))
 
 
 def model_store(workspace: Workspace) -> Commits:
@@ -122,34 +152,57 @@ def model_store(workspace: Workspace) -> Commits:
     return Commits(workspace.output / "model")
 
 
+def releases(workspace: Workspace) -> Commits:
+    """The record of the model versions that were released for scoring."""
+    return Commits(workspace.output / "releases")
+
+
+def release(workspace: Workspace, version: int) -> None:
+    """Release a saved version of the model for scoring."""
+    releases(workspace).commit(lambda _: {"version": version})
+
+
+def _fit_to_best_round(
+    rows: DataFrame, settings: Settings, draws: Draws
+) -> tuple[Classifier, list[fitting.Round]]:
+    """Fit to most of the rows, and choose the round on a stratified share that is held out."""
+    share = settings.splitting.validation_share
+    inner = sampling.stratified_split(rows, settings.roles.target, draws.fork("validation"), share)
+    fitted, validation = (inner.where(F.col("split_name") == name) for name in ("train", "test"))
+    return fitting.fit_to_best_round(fitted, validation, settings.roles, settings.boosting, draws)
+
+
 def _cross_validate(
-    workspace: Workspace, folds: int, seed: int
-) -> tuple[list[Classifier], DataFrame]:
+    workspace: Workspace, folds: int, seed: int, choose_round: bool
+) -> CrossValidation:
     """Fit a model without each fold, side by side, and judge it on that fold."""
-    settings, target = workspace.settings, workspace.settings.roles.target
-    draws, numbers = Draws([settings.roles.key], seed), range(1, folds + 1)
-    rows = sampling.stratified_folds(workspace.read("train_contacts"), target, draws, folds)
-    counts = stage(fitting.category_counts(rows, settings.roles, draws, by=["fold"]))
+    settings, roles = workspace.settings, workspace.settings.roles
+    draws, numbers = Draws([roles.key], seed), range(1, folds + 1)
+    rows = sampling.stratified_folds(workspace.read("train_contacts"), roles.target, draws, folds)
+    counts = None if choose_round else stage(fitting.category_counts(rows, roles, draws, ["fold"]))
 
     def hold_out(fold: int) -> tuple[Classifier, DataFrame]:
         others = F.col("fold") != fold
-        classifier = fitting.fit(
-            rows.where(others), settings.roles, settings.boosting, draws, counts.where(others)
-        )
-        scored = classifier.score(rows.where(F.col("fold") == fold))
-        outcomes = metrics.outcomes(scored, ["fold"], target, "probability")
-        return classifier, stage(metrics.score_tally(outcomes, ["fold"]))
-
-    classifiers, tallies = zip(*concurrently(workspace.spark, hold_out, numbers).values())
-    summary = metrics.Ranking(union(tallies), ["fold"]).summary()
-    sizes = ["n_rows", "n_positive"]
+        if choose_round:
+            classifier, _ = _fit_to_best_round(rows.where(others), settings, draws)
+        else:
+            classifier = fitting.fit(
+                rows.where(others), roles, settings.boosting, draws, counts.where(others)
+            )
+        last_round = F.lit(classifier.trees.getNumTrees - 1).alias("best_iteration")
+        scored = classifier.score(rows.where(~others))
+        scored = scored.select(roles.key, roles.target, "fold", last_round, "probability")
+        return classifier, stage(scored)
+
+    classifiers, parts = zip(*concurrently(workspace.spark, hold_out, numbers).values())
+    scored, by, sizes = union(parts), ["fold", "best_iteration"], ["n_rows", "n_positive"]
+    summary = metrics.Ranking.of(scored, by, roles.target, "probability").summary()
     overall = completed(summary, sizes, fold=numbers).agg(
-        F.collect_list(F.struct("fold", *sizes, "roc_auc")).alias("folds"),
+        F.collect_list(F.struct(*by, *sizes, "roc_auc")).alias("folds"),
         F.sum("n_rows").alias("n_total"),
         F.avg("roc_auc").alias("mean_auc"),
         F.stddev_pop("roc_auc").alias("std_auc"),
     )
     report = overall.select("*", F.inline("folds"))
-    return list(classifiers), report.select(
-        "fold", *sizes, "n_total", "roc_auc", "mean_auc", "std_auc"
-    )
+    report = report.select(*by, *sizes, "n_total", "roc_auc", "mean_auc", "std_auc")
+    return CrossValidation(list(classifiers), scored, report)

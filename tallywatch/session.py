@@ -1,4 +1,4 @@
-"""The Spark settings that suit the jobs. They only affect speed, so any session will do."""
+"""The Spark settings that suit the jobs. They affect no result, so any session will do."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ RECOMMENDED = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # One application runs one job, so its sessions can share their compiled classes.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Remove the checkpoint of a fit's training rows once the fit is over.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every expression doubles the time that plans take to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

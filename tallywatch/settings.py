@@ -13,6 +13,9 @@ from typing import Any, get_args, get_origin, get_type_hints
 from tallywatch.errors import InvalidInput
 from tallywatch.roles import Roles
 
+# What drift can be measured against: the stored table, the training export or the stored train set.
+REFERENCE_SOURCES = ("stored", "train_contacts", "split")
+
 
 def _require_positive(section: object, *names: str) -> None:
     for name in names:
@@ -22,7 +25,10 @@ def _require_positive(section: object, *names: str) -> None:
 
 @dataclass(frozen=True)
 class Splitting:
-    """How labelled rows are divided for training, model selection and cross-validation."""
+    """How labelled rows are divided for training, model selection and cross-validation.
+
+    With ``best_round_per_fold``, the gate and the ensemble cut each fold's model to its best round.
+    """
 
     test_share: float = 0.2
     validation_share: float = 0.2
@@ -30,6 +36,7 @@ class Splitting:
     folds: int = 5
     ensemble_folds: int = 2
     ensemble_seed: int = 0
+    best_round_per_fold: bool = False
 
     def __post_init__(self) -> None:
         _require_positive(self, "test_share", "validation_share")
@@ -76,9 +83,11 @@ class Drift:
     A numerical feature with at most ``max_discrete_values`` values is compared like a category.
     Beyond ``max_rows_for_tests`` reference rows a significance test flags every trifle, so a
     distance is used instead. ``history_since`` and ``history_until`` bound the days for which the
-    stored history and profiles are recomputed.
+    stored history and profiles are recomputed. ``reference`` is one of ``REFERENCE_SOURCES``, or
+    ``auto`` for the first of them that exists.
     """
 
+    reference: str = "auto"
     p_value: float = 0.05
     target_p_value: float = 0.05
     distance: float = 0.1
@@ -93,6 +102,21 @@ class Drift:
 
     def __post_init__(self) -> None:
         _require_positive(self, "reference_days", "current_days")
+        if self.reference not in ("auto", *REFERENCE_SOURCES):
+            raise InvalidInput(f"reference must be auto, {', '.join(REFERENCE_SOURCES)}")
+
+
+@dataclass(frozen=True)
+class Monitoring:
+    """Which checks the scheduled monitoring run makes."""
+
+    quality: bool = True
+    drift: bool = True
+    performance: bool = True
+
+    def __post_init__(self) -> None:
+        if not any(vars(self).values()):
+            raise InvalidInput("at least one monitoring check must be switched on")
 
 
 @dataclass(frozen=True)
@@ -156,9 +180,13 @@ STANDARD_SCENARIOS = {
 
 @dataclass(frozen=True)
 class Batch:
-    """Monitoring batches drawn from the reference: a plain one, and a larger one with drift."""
+    """Monitoring batches drawn from the reference: a plain one, and one with ``drift``.
+
+    The latter has ``drifted_size`` rows if that is set, and else its share of the reference.
+    """
 
     size: int = 500
+    drifted_size: int | None = None
     drifted_share: float = 0.25
     drift: Scenario = Scenario(features={"age": Rule("gaussian_noise", 0.2)})
 
@@ -170,6 +198,7 @@ class Settings:
     Jobs that share an ``output_dir`` reuse each other's split, model and reference table, and
     streams resume where they stopped. Without one, every call works in a new folder under
     ``spark.checkpoint.dir``. ``inputs`` maps an input's name to a path outside the data folder.
+    With ``remove_own_superseded``, a run removes the increments that it wrote and then compacted.
     """
 
     output_dir: str | None = None
@@ -180,6 +209,7 @@ class Settings:
     train_if_missing: bool = True
     top_features: int = 15
     merge_loads: int = 2
+    remove_own_superseded: bool = False
     retries: int = 2
     retry_delay_seconds: float = 1.0
     roles: Roles = Roles()
@@ -187,6 +217,7 @@ class Settings:
     boosting: Boosting = Boosting()
     gates: Gates = Gates()
     drift: Drift = Drift()
+    monitoring: Monitoring = Monitoring()
     exploration: Exploration = Exploration()
     streaming: Streaming = Streaming()
     batch: Batch = Batch()

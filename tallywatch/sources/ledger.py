@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.operators.lookup import Lookup
 from tallywatch.operators.staging import stage
-from tallywatch.sources.tables import REVISION, Table, newest_revision
+from tallywatch.sources.tables import REVISION, Commit, Table, newest_revision
 
 COMPACT_AFTER = 16
 _DWARFING = 4
-_KEY_RANGES = 64
+_KEY_RANGES = 256
+_PAGE_ROWS = 1000
 
 
 class Change(NamedTuple):
@@ -50,13 +50,13 @@ class Ledger:
         """The merged rows."""
         commits = self.table.live()
         rows = self.table.read_commits(commits)
-        return (rows if len(commits) == 1 else self.merge(rows)).drop(REVISION)
+        return (rows if self._are_merged(commits) else self.merge(rows)).drop(REVISION)
 
     def add(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Store an increment, once per ``number``, and read it back."""
         number = self.table.next_number() if number is None else number
         self.compact(COMPACT_AFTER, before=number)
-        increment = self._increment(rows, number).sortWithinPartitions(*self.keys)
+        increment = self._increment(rows, number)
         return self.table.append(increment, number, **self.details).drop(REVISION)
 
     def compact(self, at_least: int = 2, before: float = math.inf) -> None:
@@ -70,7 +70,7 @@ class Ledger:
         while commits and sizes[0] > _DWARFING * sum(sizes[1:]):
             del commits[0], sizes[0]
         if len(commits) >= at_least:
-            merged = self.merge(self.table.read_commits(commits)).sortWithinPartitions(*self.keys)
+            merged = self._arranged(self.merge(self.table.read_commits(commits)))
             self.table.write(merged, commits[0].first, commits[-1].number, **self.details)
 
     def matching(self, wanted: DataFrame, before: int) -> DataFrame | None:
@@ -98,7 +98,38 @@ class Ledger:
         return Change(before, stage(self.merge(before.unionByName(added))))
 
     def _increment(self, rows: DataFrame, number: int) -> DataFrame:
-        return self.merge(rows)
+        return self._arranged(self.merge(rows))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.keys)
+
+    def _are_merged(self, commits: Sequence[Commit]) -> bool:
+        return len(commits) == 1
+
+
+class Index(Ledger):
+    """A ledger for looking up scattered keys.
+
+    Its files hold separate ranges of the keys, in small pages. Parquet's statistics then lead to
+    about one page per key and commit, however long the history is.
+    """
+
+    def __init__(self, table: Table, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]):
+        options = {"parquet.page.row.count.limit": _PAGE_ROWS}
+        super().__init__(table, keys, merge, parquet_options=options)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return super()._arranged(rows.repartitionByRange(*self.keys))
+
+
+class Journal(Ledger):
+    """A ledger of wide rows, whose increments are stored as they come and merged only together."""
+
+    def _increment(self, rows: DataFrame, number: int) -> DataFrame:
+        return rows
+
+    def _are_merged(self, commits: Sequence[Commit]) -> bool:
+        return len(commits) == 1 and commits[0].first < commits[0].number
 
 
 class Counts(Ledger):
@@ -119,15 +150,25 @@ class Upserts(Ledger):
         super().__init__(table, keys, partial(newest_revision, keys=keys), upsert_keys=list(keys))
 
     def _increment(self, rows: DataFrame, number: int) -> DataFrame:
-        return rows.withColumn(REVISION, F.lit(number).cast("bigint"))
-
-
-def _covering_ranges(keys: DataFrame, column: str) -> Column:
-    """A condition of a few ranges that hold all the keys, by which Parquet can skip the rest."""
-    key = F.col(column)
-    low, high = keys.agg(F.min(key), F.max(key)).first()
-    if low is None:
-        return F.lit(False)
-    stretch = F.shiftright(key.cast("bigint"), ((high - low) // _KEY_RANGES).bit_length())
-    ranges = keys.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
-    return reduce(operator.or_, (key.between(first, last) for _, first, last in ranges))
+        return self._arranged(rows.withColumn(REVISION, F.lit(number).cast("bigint")))
+
+
+def _covering_ranges(keys: DataFrame, column: str) -> str:
+    """A condition that holds for all the keys, by which Parquet can skip the other pages.
+
+    A few keys are named one by one. More are covered by a bounded number of ranges.
+    """
+    key, values = F.col(column), keys.select(column).distinct()
+    ranges = [(value, value) for (value,) in values.limit(_KEY_RANGES + 1).collect()]
+    if len(ranges) > _KEY_RANGES:
+        low, high = values.agg(F.min(key), F.max(key)).first()
+        stretch = F.shiftright(key.cast("bigint"), ((high - low) // _KEY_RANGES).bit_length())
+        ranges = values.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+
+    def any_of(ranges: list[tuple[int, int]]) -> str:
+        """Nested so that a row is tested by bisection."""
+        span = f"`{column}` >= {ranges[0][0]}L AND `{column}` <= {ranges[-1][1]}L"
+        half = len(ranges) // 2
+        return f"{span} AND ({any_of(ranges[:half])} OR {any_of(ranges[half:])})" if half else span
+
+    return any_of(sorted(entry[-2:] for entry in ranges)) if ranges else "false"

@@ -2,7 +2,7 @@
 
 Every write goes to a new numbered sub-folder, a *commit*, which counts once it is sealed. A job
 that stops half way leaves the previous state readable, a job may read a table while replacing
-it, and nothing is ever deleted or overwritten.
+it, and nothing is overwritten. No folder is ever removed but by the run that wrote it.
 """
 
 from __future__ import annotations
@@ -10,8 +10,7 @@ from __future__ import annotations
 import json
 import math
 import re
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import Any
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallywatch.errors import InvalidInput, NotFound
-from tallywatch.sources.locations import Location
+from tallywatch.sources.locations import Location, Temporary
 
 REVISION = "_revision"
 _COMMIT_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
@@ -48,10 +47,15 @@ class Commit:
 
 
 class Commits:
-    """A folder of commits, with one writer at a time."""
+    """A folder of commits, with one writer at a time.
 
-    def __init__(self, folder: Location):
+    With ``remove_own``, the commits written through this object are removed once superseded.
+    """
+
+    def __init__(self, folder: Location, remove_own: bool = False):
         self.folder = folder
+        self.remove_own = remove_own
+        self._own: dict[str, Temporary] = {}
 
     def exists(self) -> bool:
         """Whether anything was ever written in full."""
@@ -73,6 +77,10 @@ class Commits:
             raise NotFound(f"version {number or 0} is not stored in {self.folder}")
         return live[-1]
 
+    def versions(self) -> Iterator[Commit]:
+        """The finished commits that are still stored, newest first."""
+        return filter(Commit.is_sealed, sorted(self._listed(), key=lambda commit: -commit.number))
+
     def superseded(self) -> list[Location]:
         """The folders that a retention job may remove.
 
@@ -93,9 +101,13 @@ class Commits:
     ) -> Commit:
         """Let ``write`` fill a new folder, record the details it returns and seal the folder."""
         number = self.next_number() if number is None else number
-        folder = self.folder / f"{first:08d}-{number:08d}-{uuid.uuid4().hex[:8]}"
+        folder = Temporary(self.folder, prefix=f"{first:08d}-{number:08d}-")
         (folder / _DETAILS).write_text(json.dumps(write(folder)))
         (folder / _SEAL).write_text("")
+        if self.remove_own:
+            self._own[folder.name] = folder
+            for name in self._own.keys() & {old.name for old in self.superseded()}:
+                self._own.pop(name).remove()
         return Commit(first, number, folder)
 
     def _listed(self) -> list[Commit]:
@@ -109,8 +121,10 @@ class Commits:
 class Table(Commits):
     """A table whose commits are ordinary Parquet folders."""
 
-    def __init__(self, folder: Location, partition_by: Sequence[str] = ()):
-        super().__init__(folder)
+    def __init__(
+        self, folder: Location, partition_by: Sequence[str] = (), remove_own: bool = False
+    ):
+        super().__init__(folder, remove_own)
         self.partition_by = list(partition_by)
 
     def read(self) -> DataFrame:
@@ -141,7 +155,8 @@ class Table(Commits):
         """Commit the rows as the writes ``first`` to ``number``, and read them back."""
 
         def fill(folder: Location) -> dict[str, Any]:
-            rows.write.parquet(folder.uri, partitionBy=self.partition_by or None)
+            writer = rows.write.options(**details.get("parquet_options", {}))
+            writer.parquet(folder.uri, partitionBy=self.partition_by or None)
             return {"schema": rows.schema.jsonValue(), "partition_by": self.partition_by, **details}
 
         return self.read_commits([self.commit(fill, first, number)])
@@ -160,6 +175,16 @@ class Table(Commits):
         return reduce(DataFrame.unionByName, map(reader.parquet, folders)).select(*schema.names)
 
 
+def commit_folders(root: Location) -> Iterator[Commits]:
+    """The tables and model stores anywhere below a folder."""
+    children = [child for child in root.children() if not child.is_file()]
+    if any(_COMMIT_NAME.fullmatch(child.name) for child in children):
+        yield Commits(root)
+    else:
+        for child in children:
+            yield from commit_folders(child)
+
+
 def newest_revision(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each key, the rows with its highest ``REVISION``."""
     age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(REVISION)))

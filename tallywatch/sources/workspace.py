@@ -31,6 +31,7 @@ FEED_TYPES = {
     "scored_at": "timestamp_ntz",
     "y_pred_proba": "double",
     "y_true": "int",
+    "note": "string",
 }
 
 
@@ -41,6 +42,8 @@ class Workspace:
         self.spark = spark
         self.data = Location(spark, data_dir)
         self.settings = settings
+        # What the job's results rest on. It is stored with every report and log entry.
+        self.provenance: dict[str, Any] = {}
         self._run_id = uuid.uuid4().hex
 
     @cached_property
@@ -79,15 +82,15 @@ class Workspace:
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         """A table in the output folder."""
-        return Table(self.output / name, partition_by)
+        return Table(self.output / name, partition_by, self.settings.remove_own_superseded)
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows as the table ``reports/<name>`` and read them back."""
-        return self.table(f"reports/{name}").replace(rows)
+        return self.table(f"reports/{name}").replace(rows, **self.provenance)
 
     def record(self, job: str, **details: Any) -> None:
         """Append an entry to the run log."""
-        now = datetime.now(UTC)
+        now, details = datetime.now(UTC), self.provenance | details
         entry = json.dumps({"job": job, "logged_at": now.isoformat(), "details": details})
         file = self.output / "run_log" / f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}.json"
         file.write_text(entry + "\n")

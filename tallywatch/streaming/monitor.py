@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -34,10 +35,11 @@ class StreamJob:
         self.name = name
         self.folder = workspace.output / "streams" / name
         self.interval = workspace.settings.streaming.interval
+        self._tables = cache(workspace.table)
 
     def table(self, name: str) -> Table:
         """One of the job's tables."""
-        return Table(self.folder / name)
+        return self._tables(f"streams/{self.name}/{name}")
 
     def keep_reference(self, counts: DataFrame) -> DataFrame:
         """The reference's counts as of the job's first start. A restart does not count again."""

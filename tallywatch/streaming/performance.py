@@ -12,7 +12,7 @@ from tallywatch.operators.frames import union
 from tallywatch.operators.latest import latest_labels
 from tallywatch.roles import Roles
 from tallywatch.settings import DEFAULTS, Settings
-from tallywatch.sources.ledger import Ledger
+from tallywatch.sources.ledger import Index
 from tallywatch.sources.workspace import Workspace
 from tallywatch.streaming.monitor import Monitor
 
@@ -63,7 +63,7 @@ def stream_late_label_confusion(
 
     monitor = Monitor(workspace, "late_label_confusion", ["model_id"])
     keys = [roles.key, "model_id", "predicted", roles.target]
-    known = Ledger(
+    known = Index(
         monitor.table("contacts"),
         keys,
         lambda rows: rows.groupBy(*keys).agg(

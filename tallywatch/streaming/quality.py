@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallywatch.functions.calendar import hour_number, hour_start
 from tallywatch.operators.frames import tagged_union, union
 from tallywatch.settings import DEFAULTS, Settings
-from tallywatch.sources.ledger import Ledger
+from tallywatch.sources.ledger import Index
 from tallywatch.sources.workspace import Workspace
 from tallywatch.streaming.monitor import Monitor
 
@@ -31,7 +31,7 @@ def stream_hourly_quality(
         *[flag.alias(name) for name, flag in nulls.items()],
     )
     monitor = Monitor(workspace, "hourly_quality", ["hour_start"])
-    first_seen = Ledger(
+    first_seen = Index(
         monitor.table("first_seen"),
         [roles.key],
         lambda rows: rows.groupBy(roles.key).agg(F.min("hour").alias("hour")),

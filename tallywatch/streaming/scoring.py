@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.model.classifier import SavedClassifier, load
-from tallywatch.operators.staging import spread
+from tallywatch.operators.staging import spread, stage
 from tallywatch.plans.deployment import serving_model
 from tallywatch.plans.training import model_store
 from tallywatch.settings import DEFAULTS, Settings
-from tallywatch.sources.ledger import Ledger
+from tallywatch.sources.ledger import Index
 from tallywatch.sources.tables import Commits
 from tallywatch.sources.workspace import Workspace
 from tallywatch.streaming.monitor import StreamJob
@@ -23,14 +23,13 @@ def stream_scoring(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     workspace, roles = Workspace(spark, data_dir, settings), settings.roles
     job, delivery = StreamJob(workspace, "scoring"), [roles.key, "received_at"]
     classifier = _pinned_model(workspace, job)
-    scores = Ledger(job.table("scores"), delivery, merge=lambda distinct: distinct)
+    scores = Index(job.table("scores"), delivery, merge=lambda distinct: distinct)
 
     def handle(batch: DataFrame, number: int) -> None:
-        scored = classifier.score(spread(batch))
-        fresh = scored.drop(*roles.features).dropDuplicates(delivery)
-        if (seen := scores.matching(batch.select(*delivery), before=number)) is not None:
+        fresh = stage(batch.dropDuplicates(delivery))
+        if (seen := scores.matching(fresh.select(*delivery), before=number)) is not None:
             fresh = fresh.join(seen, delivery, "left_anti")
-        scores.add(fresh, number)
+        scores.add(stage(classifier.score(spread(fresh)).drop(*roles.features)), number)
 
     job.run(workspace.stream("current_contacts", [*delivery, *roles.record]), handle)
     return scores.read()

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
+import os
 from dataclasses import replace
 
 import pytest
 
 from tallywatch.errors import NotFound
-from tallywatch.plans import datasets
+from tallywatch.plans import datasets, drift_reports, drift_statistics
+from tallywatch.settings import Drift
+from tallywatch.sources.ledger import Journal
 from tallywatch.sources.tables import Table
 from tallywatch.sources.workspace import Workspace
 from tests import made_up
@@ -68,3 +72,46 @@ def test_merging_ignores_cuts_order_repeats_and_stops(
     datasets.current_table_merge(spark, older, settings)
     merged = datasets.current_table_merge(spark, older, settings)
     assert_same_rows(merged.toArrow(), run_sql(STATEMENTS["current_table_merge"], awkward_dir))
+
+
+def test_merged_files_are_read_again_only_if_an_older_one_turns_up(
+    spark, awkward_dir, tmp_path, settings, monkeypatch
+):
+    feed, deliveries = tmp_path / "current_contacts.parquet", TABLES["current_contacts"]
+    made_up.write(tmp_path, {"outcomes": TABLES["outcomes"]})
+    settings, added, add = replace(settings, merge_loads=1), [], Journal.add
+    monkeypatch.setattr(Journal, "add", lambda *args: added.append(add(*args)))
+
+    def merge_with(name: str, rows, written_at: int) -> int:
+        made_up.write(feed, {name: rows})
+        os.utime(feed / f"{name}.parquet", (written_at, written_at))
+        datasets.current_table_merge(spark, str(tmp_path), settings)
+        return added[-1].where("delivery IS NOT NULL").count()
+
+    assert merge_with("first", deliveries[:300], written_at=2000) == 300
+    assert merge_with("second", deliveries[300:400], written_at=3000) == 100
+    assert merge_with("late", deliveries[400:], written_at=1000) == len(deliveries)
+    merged = datasets.merged_contacts(Workspace(spark, str(tmp_path), settings))
+    assert_same_rows(merged.toArrow(), run_sql(STATEMENTS["current_table_merge"], awkward_dir))
+
+
+def test_a_setting_chooses_the_reference_and_reports_record_it(spark, awkward_dir, settings):
+    def with_reference(source: str):
+        return replace(settings, drift=Drift(reference=source))
+
+    def n_reference(source: str) -> int:
+        tested = drift_statistics.ks_drift(spark, awkward_dir, with_reference(source))
+        return tested.where("feature = 'campaign'").first().n_reference
+
+    with pytest.raises(NotFound, match="no reference table"):
+        n_reference("stored")
+    built = datasets.reference_build(spark, awkward_dir, settings).count()
+    assert (n_reference("auto"), n_reference("train_contacts")) == (built, 1100)
+
+    drift_reports.target_drift_report(spark, awkward_dir, settings)
+    workspace = Workspace(spark, awkward_dir, settings)
+    used = workspace.table("reports/batch_target_drift").version().details["reference"]
+    assert used["version"] == workspace.table("reference").version().folder.uri
+    logged = [json.loads(entry.details) for entry in workspace.run_log().sort("logged_at").collect()]
+    sources = [details["reference"]["source"] for details in logged]
+    assert sources == ["stored", "train_contacts", "stored"]

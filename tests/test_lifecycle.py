@@ -9,13 +9,15 @@ from dataclasses import replace
 import pyarrow.parquet as pq
 import pytest
 
-from tallywatch.errors import RunInProgress, StageFailed
-from tallywatch.plans import daily, datasets, deployment
+from tallywatch.errors import InvalidInput, NotFound, RunInProgress, StageFailed
+from tallywatch.operators import promotion
+from tallywatch.plans import daily, datasets, deployment, training
 from tallywatch.settings import Boosting, Gates
 from tallywatch.sources.lease import exclusive_run
 from tallywatch.sources.workspace import Workspace
+from tallywatch.streaming.scoring import stream_scoring
 from tests import made_up
-from tests.comparing import STATEMENTS, run_sql
+from tests.comparing import STATEMENTS, assert_same_rows, run_sql
 
 
 def test_a_failed_run_is_reported_and_the_next_one_resumes(
@@ -84,3 +86,73 @@ def test_a_better_model_takes_over_and_an_equal_one_does_not(spark, small_dir, t
     assert (holder.stage, equal.stage, equal.promote) == ("champion", "challenger", False)
     assert (equal.n_common, equal.auc_gain) == (winner.n_common, 0)
     assert deployment.serving_model(Workspace(spark, folder, settings)).commit.number == 0
+
+
+def test_labels_corrected_in_place_reach_the_split(spark, tmp_path, settings, monkeypatch):
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    settings = replace(settings, raw_dir=str(raw), retries=0)
+    workspace = Workspace(spark, "no tables here", settings)
+    monkeypatch.setattr(daily, "train", lambda *_: 1 / 0)
+
+    def export(positives: int) -> None:
+        lines = [made_up.csv_line(id=n, y=int(n < positives)) for n in range(200)]
+        (raw / "train_1.csv").write_text("\n".join([made_up.HEADER, *lines]))
+
+    def run_until_training() -> tuple[str, int]:
+        with pytest.raises(StageFailed, match="train"):
+            daily.daily_training_run(spark, "no tables here", settings)
+        entry = workspace.run_log().where("job = 'daily_training_run'").sort("logged_at").tail(1)[0]
+        status = json.loads(entry.details)["stages"]["transform"]["status"]
+        return status, workspace.table("raw_split").read().where("y = 1").count()
+
+    export(20)
+    assert run_until_training() == ("success_new", 20)
+    (raw / "test_1.csv").write_text(made_up.HEADER)
+    assert run_until_training() == ("success_cached", 20)
+    export(100)
+    assert run_until_training() == ("success_new", 100)
+
+
+def test_a_rejected_challenger_is_not_served(spark, small_dir, settings):
+    training.train_model(spark, small_dir, replace(settings, boosting=Boosting(rounds=1)))
+    before = deployment.batch_scoring(spark, small_dir, settings).toArrow()
+    weaker = replace(settings, boosting=Boosting(rounds=1, depth=1))
+    assert not deployment.train_and_promote(spark, small_dir, weaker).where("is_new").first().promote
+    assert_same_rows(deployment.batch_scoring(spark, small_dir, settings).toArrow(), before)
+
+
+@pytest.mark.parametrize("job", [deployment.batch_scoring, stream_scoring])
+def test_a_named_folder_without_a_model_is_not_given_one(spark, small_dir, settings, job):
+    with pytest.raises(NotFound, match="no saved model"):
+        job(spark, small_dir, settings)
+
+
+def test_outside_models_cannot_take_the_id_of_one_trained_here(spark, tmp_path, settings):
+    def register(version: int, *outside_ids: int) -> list[int]:
+        rows = [{"model_id": n, "stage": "archived"} for n in outside_ids]
+        folder = made_up.write(tmp_path / str(version), {"model_versions": made_up.table(rows)})
+        registry, _ = deployment.register(Workspace(spark, folder, settings), version)
+        return sorted(row.model_id for row in registry.collect())
+
+    own = deployment.FIRST_OWN_ID
+    assert register(0, 1) == [1, own]
+    assert register(1, 1, 2) == [1, 2, own, own + 1]
+    with pytest.raises(InvalidInput, match="reserved"):
+        register(2, 1, own)
+
+
+def test_the_registry_follows_outside_changes_and_keeps_its_own(spark):
+    stored = made_up.frame(
+        spark,
+        model_id=[1, 2, 3, 9],
+        stage=["archived", "challenger", None, "champion"],
+        outside_stage=["champion", "challenger", None, None],
+    )
+
+    def stages(*outside: str | None) -> list[str | None]:
+        rows = made_up.frame(spark, model_id=[1, 2, 3], stage=outside)
+        return [row.stage for row in promotion.synchronised(stored, rows).sort("model_id").collect()]
+
+    assert stages("champion", "archived", None) == ["archived", "archived", None, "champion"]
+    assert stages("archived", "champion", None) == ["archived", "champion", None, "archived"]

@@ -18,7 +18,7 @@ from tallywatch.functions.draws import Draws
 from tallywatch.model import explain, fitting
 from tallywatch.model.classifier import ENCODED, load, save
 from tallywatch.model.fitting import Round
-from tallywatch.plans import deployment, training, validation
+from tallywatch.plans import deployment, preparation, training, validation
 from tallywatch.settings import Boosting, Splitting
 from tallywatch.sources.locations import Location
 from tallywatch.sources.tables import Commits
@@ -256,3 +256,48 @@ def test_shapley_values_match_the_sum_over_all_orderings(spark, tmp_path):
         np.testing.assert_allclose(
             found.contribution[row.id][list(classifier.features)], gains, atol=1e-12
         )
+
+
+def test_rounds_are_followed_without_a_shuffle_or_a_second_matrix(spark, monkeypatch, capsys):
+    layouts, arrange = [], fitting._fixed_layout
+    monkeypatch.setattr(fitting, "_fixed_layout", lambda *args: layouts.append(1) or arrange(*args))
+    rows, boosting = toy_rows(spark), Boosting(rounds=3, depth=1, patience=1, learning_rate=0.9)
+    classifier, history = fitting.fit_to_best_round(rows, rows, TOY_ROLES, boosting, DRAWS)
+    assert len(history) == 3 and len(layouts) == 1
+    fitting.scores_by_round(classifier, rows, "y").explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_attribution_by_value_sums_up_the_single_attributions(spark, medium_dir, trained, held_out):
+    texts = preparation.features_as_text(spark, medium_dir).toPandas()
+    texts = texts.melt("id", var_name="feature", value_name="value_text")
+    single = validation.shapley_attribution(spark, medium_dir, trained).toPandas().merge(texts)
+    single["size"] = single.contribution.abs()
+    expected = single.groupby(["feature", "value_text"]).agg(
+        n_rows=("id", "count"),
+        mean_contribution=("contribution", "mean"),
+        mean_abs_contribution=("size", "mean"),
+        min_contribution=("contribution", "min"),
+        max_contribution=("contribution", "max"),
+    )
+    places = single.groupby("feature")["size"].mean().rank(method="first", ascending=False)
+    expected = expected.join(places.rename("feature_place"))
+    found = validation.attribution_by_value(spark, medium_dir, trained).toPandas()
+    found = found.set_index(["feature", "value_text"]).sort_index()
+    pd.testing.assert_frame_equal(found, expected, check_dtype=False)
+    mean = found.mean_contribution
+    assert mean["poutcome", "accepted"] > 0 > mean["poutcome", "never asked"]
+    assert mean["contact", "mobile"] > 0 > mean["contact", "not stated"]
+
+
+def test_out_of_fold_scores_match_their_fold_report(spark, medium_dir, settings):
+    settings = replace(settings, splitting=Splitting(folds=3))
+    found = training.cv_out_of_fold_scores(spark, medium_dir, settings).sort("id").toPandas()
+    dealt = preparation.stratified_kfold(spark, medium_dir, settings).sort("id").toPandas()
+    assert found[["id", "y", "fold"]].equals(dealt) and found.probability.between(0, 1).all()
+    report = Workspace(spark, medium_dir, settings).table("reports/out_of_fold").read().collect()
+    assert len(report) == 3 and 0.75 < report[0].mean_auc < 0.95
+    for entry in report:
+        rows = found[found.fold == entry.fold]
+        assert set(rows.best_iteration) == {entry.best_iteration} <= set(range(5))
+        assert entry.roc_auc == pytest.approx(roc_auc(rows.y, rows.probability))

@@ -10,7 +10,8 @@ from tallywatch.errors import InvalidInput
 from tallywatch.functions.draws import Draws
 from tallywatch.operators.perturb import apply_scenario, perturb
 from tallywatch.plans import datasets, scenarios
-from tallywatch.settings import STANDARD_SCENARIOS, Rule, Scenario
+from tallywatch.settings import STANDARD_SCENARIOS, Batch, Rule, Scenario, Settings
+from tests import made_up
 from tests.brute_force import assert_normal, assert_share, read
 from tests.made_up import frame
 
@@ -164,3 +165,27 @@ def test_the_drifted_batch_is_a_quarter_with_noisy_ages(spark, medium_dir, sourc
     assert len(batch) == len(source) // 4
     assert not differs(drawn, batch).drop(columns="age").to_numpy().any()
     assert_normal((batch.age - drawn.age).dropna(), 0.2 * drawn.age.std())
+
+
+@pytest.mark.parametrize("n_values", [1, 2, 10, 11])
+def test_target_noise_at_the_limits_of_few_values(spark, tmp_path, n_values):
+    rows = [{"id": n, "duration": 7 + n // 2 % n_values if n % 2 else None} for n in range(400)]
+    folder = made_up.write(tmp_path, {"train_contacts": made_up.table(rows)})
+    found = scenarios.perturb_target_noise(spark, folder).toPandas()
+    picked, others = found[found.picked], found[~found.picked]
+    filled, was_null = picked[picked.duration.notna()], picked[picked.duration.isna()]
+    assert len(picked) == 40 and len(filled) and len(was_null)
+    assert others.new_duration.equals(others.duration)
+    assert set(filled.new_duration != filled.duration) == {n_values > 1}
+    if n_values <= 10:
+        assert picked.new_duration.isin(range(7, 7 + n_values)).all()
+    else:
+        assert was_null.new_duration.isna().all()
+
+
+def test_a_batch_of_a_fixed_size_takes_feature_and_target_drift(spark, medium_dir, source):
+    drift = Scenario({"job": Rule("new_category", 0.1)}, Rule("label_flip", 0.2))
+    settings = Settings(batch=Batch(drifted_size=120, drift=drift))
+    batch = by_id(datasets.current_batch_drifted(spark, medium_dir, settings))
+    assert len(batch) == 120 and (batch.job == "DRIFT_CATEGORY").sum() == 12
+    assert (batch.y.fillna(-1) != source.y[batch.index].fillna(-1)).sum() == 24

@@ -11,11 +11,12 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from tallywatch.__main__ import main
 from tallywatch.errors import InvalidInput, NotFound, RunInProgress
 from tallywatch.operators.staging import stage, staging_scope
 from tallywatch.sources import ledger
 from tallywatch.sources.lease import exclusive_run
-from tallywatch.sources.ledger import Counts, Upserts
+from tallywatch.sources.ledger import Counts, Index, Upserts
 from tallywatch.sources.locations import Location, shared_folder
 from tallywatch.sources.readers import read_table
 from tallywatch.sources.tables import Commits, Table
@@ -156,3 +157,43 @@ def test_tables_are_read_by_suffix(spark, folder, tmp_path):
         read_table(folder / "rows.json")
     with pytest.raises(NotFound):
         read_table(folder / "absent.parquet")
+
+
+def test_only_undeclared_csv_columns_are_inferred(folder, tmp_path):
+    (tmp_path / "rows.csv").write_text("id,n,x,t,blank\n1,5,1,a,\n2,,2.5,7,\n")
+    types = [kind for _, kind in read_table(folder / "rows.csv", {"id": "string"}).dtypes]
+    assert types == ["string", "bigint", "double", "string", "string"]
+    # The last line is made up to be unreadable. With all columns declared, nothing reads it yet.
+    (tmp_path / "declared.csv").write_text("id\n1\n2,3,4\n")
+    assert read_table(folder / "declared.csv", {"id": "int"}).dtypes == [("id", "int")]
+
+
+def test_scattered_keys_are_found_without_reading_the_history(spark, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    index = Index(Table(Location(session, folder.uri) / "index"), ["id"], lambda rows: rows)
+    index.add(session.range(2_000_000))
+    wanted = session.range(17, 2_000_000, 20_011)
+    found = index.matching(wanted, before=1)
+    assert rows_of(found) == rows_of(wanted)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 100 <= scan.metrics().apply("numOutputRows").value() <= 2_000_000 / 10
+
+    many = session.range(-5000, 2_000_000, 999)
+    assert rows_of(index.matching(many, before=1)) == rows_of(many.where("id >= 0"))
+
+
+def test_a_run_removes_only_its_own_superseded_folders(folder):
+    earlier = Commits(folder / "versions").commit(lambda _: {}).folder.name
+    commits = Commits(folder / "versions", remove_own=True)
+    own = [commits.commit(lambda _: {}).folder.name for _ in range(5)]
+    assert sorted(child.name for child in commits.folder.children()) == [earlier, *own[-2:]]
+
+
+def test_the_command_line_lists_superseded_copies_but_spares_models(folder, capsys):
+    written = {
+        name: [Commits(folder / name).commit(lambda _: {}).folder.uri for _ in range(3)]
+        for name in ("reports/drift", "model")
+    }
+    main(["--superseded", folder.uri])
+    assert capsys.readouterr().out.split()[1:] == written["reports/drift"][:1]

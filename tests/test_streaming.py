@@ -42,7 +42,11 @@ def forget_first_batch(settings: Settings) -> None:
 
 
 def file_by_file(folder: Path) -> Settings:
-    return Settings(output_dir=str(folder / "output"), streaming=Streaming(max_bytes_per_trigger=1))
+    return Settings(
+        output_dir=str(folder / "output"),
+        remove_own_superseded=True,
+        streaming=Streaming(max_bytes_per_trigger=1),
+    )
 
 
 @pytest.fixture(scope="module")
@@ -89,7 +93,8 @@ def test_each_finding_is_in_the_alert_log_once(spark, finished, name, keys, cond
 
 def test_scoring_resumes_with_its_model_and_scores_each_delivery_once(spark, awkward_dir, tmp_path):
     settings = replace(file_by_file(tmp_path), boosting=Boosting(rounds=1))
-    stream_scoring(spark, deliver(tmp_path, 0), settings)
+    training.train_model(spark, deliver(tmp_path, 0), settings)
+    stream_scoring(spark, str(tmp_path), settings)
     expected = deployment.batch_scoring(spark, awkward_dir, settings).distinct()
 
     forget_first_batch(settings)
