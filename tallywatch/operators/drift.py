@@ -1,20 +1,18 @@
-"""Drift distances between whole tables, and between windows that move through time."""
+"""Drift distances between whole tables, and the windows of time to compare."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.arithmetic import holds, integers_between
+from tallywatch.functions.arithmetic import holds
 from tallywatch.functions.calendar import day_number, day_start
-from tallywatch.functions.text import as_categories
 from tallywatch.operators.frames import completed, for_each, tagged_union
-from tallywatch.operators.lookup import Lookup
 from tallywatch.operators.staging import stage
-from tallywatch.operators.tallies import VALUE, has_value, tally
-from tallywatch.operators.two_sample import SIDES, compare, paired
+from tallywatch.operators.tallies import tally
+from tallywatch.operators.two_sample import SIDES, compare, compare_categories, paired
 from tallywatch.roles import Roles
 from tallywatch.settings import Drift
 
@@ -27,7 +25,8 @@ def statistics(
 ) -> DataFrame:
     """The two-sample statistics of the named columns, with a row even for an empty one."""
     sides = [tally(rows, numbers, categories) for rows in (reference, current)]
-    measured = compare(stage(paired(*sides, filled=categories)))
+    counts = stage(paired(*sides, filled=categories))
+    measured = compare(counts) if numbers else compare_categories(counts)
     return completed(measured, [*SIDES, "n_distinct"], feature=[*numbers, *categories])
 
 
@@ -76,60 +75,3 @@ def in_history(time: Column, rules: Drift, lead_in_days: int = 0) -> Column:
     if rules.history_until:
         wanted &= time < day_start(day_number(F.lit(rules.history_until)) + 1)
     return wanted
-
-
-def history(rows: DataFrame, moment: str, roles: Roles, rules: Drift) -> DataFrame:
-    """The distances between the two latest windows as they stood on each date in the table.
-
-    The rows that the dates from ``history_since`` to ``history_until`` need are read once, into a
-    tally per day.
-    """
-    lead_in = rules.current_days + rules.reference_days - 1
-    rows = rows.where(in_history(F.col(moment), rules, lead_in))
-    filled = rows.withColumns(as_categories(rows.schema, roles.categorical))
-    dated = filled.withColumn("_day", day_number(F.col(moment)))
-    daily = stage(tally(dated, roles.numerical, roles.categorical, ["_day"]))
-    checked = in_history(day_start(F.col("_day")), rules)
-    check_days = stage(daily.select("_day").where(checked).distinct())
-    sliding = _sliding_counts(daily.where(has_value()), rules)
-    counts = stage(Lookup(check_days, ["_day"]).join(sliding, "left_semi"))
-    measured = for_each(check_days, feature=roles.features).join(
-        compare(counts, ["_day"]), ["_day", "feature"], "left"
-    )
-    return with_distance(measured.fillna(0, list(SIDES)), roles, rules).select(
-        F.date_from_unix_date("_day").alias("check_date"), "feature", *SIDES, "distance", "drifted"
-    )
-
-
-def _sliding_counts(daily: DataFrame, rules: Drift) -> DataFrame:
-    """Turn a tally per day into a paired tally of the two windows that end on each day.
-
-    A day's count enters the current window, moves on to the reference window and leaves. Summing
-    those three changes along a value's days avoids copying it to every window that holds it.
-    """
-    count = F.col("n")
-    moves = (
-        (0, 0, 1),
-        (rules.current_days, 1, -1),
-        (rules.current_days + rules.reference_days, -1, 0),
-    )
-    changes = [
-        F.struct(
-            (F.col("_day") + after).alias("since"),
-            (count * to_reference).alias("n_reference"),
-            (count * to_current).alias("n_current"),
-        )
-        for after, to_reference, to_current in moves
-    ]
-    calendar = Window.partitionBy("feature", *VALUE).orderBy("since")
-    so_far = calendar.rowsBetween(Window.unboundedPreceding, 0)
-    spans = daily.select("feature", *VALUE, F.inline(F.array(*changes))).select(
-        "feature",
-        *VALUE,
-        *[F.sum(side).over(so_far).alias(side) for side in SIDES],
-        "since",
-        (F.lead("since").over(calendar) - 1).alias("until"),
-    )
-    days = F.explode(integers_between(F.col("since"), F.col("until")))
-    held = spans.where(F.col("n_reference") + F.col("n_current") > 0)
-    return held.withColumn("_day", days).drop("since", "until")

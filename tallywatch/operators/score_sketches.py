@@ -1,28 +1,24 @@
-"""Cheap estimates of ranking metrics, with a guaranteed error, that do not shuffle the scores."""
+"""Cheap estimates of ranking metrics, with a bounded error, that do not shuffle the scores."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.operators.metrics import is_usable, roc_auc, score_tally
-from tallywatch.operators.ordered import bounded_running_totals, running_totals
-from tallywatch.operators.sketches import approximate_tally
-from tallywatch.operators.staging import stage
+from tallywatch.operators.metrics import is_usable, score_tally
+from tallywatch.operators.sketches import Kll, approximate_tally
 
 _SKETCH_POINTS = 1024
-# The largest share of any day's negatives to date that a bin of different scores may hold.
-_BIN_SHARE = 0.007
-# Weights are whole numbers, 2**30 to a bin, so that their running total is exact.
-_BIN_BITS = 30
+_POINTS_PER_CLASS = 512
+_SCORES = Kll("double", k=4096)
 
 
 def approximate_score_tally(
     rows: DataFrame, by: Sequence[str], label: str, score: str
 ) -> DataFrame:
-    """A score tally of bounded size per group, whose rates in both classes are within 0.0011."""
+    """A score tally of bounded size per group, whose rates in both classes are within 0.0014."""
     usable = rows.where(is_usable(label, score))
     counts = approximate_tally(usable, [score], _SKETCH_POINTS, [*by, label])
     positives = F.col("n") * F.col(label).cast("int")
@@ -40,65 +36,50 @@ def roc_auc_to_date(
 ) -> DataFrame:
     """Each group's exact class sizes and its ROC-AUC, within 0.005, up to each of its days.
 
-    All days of a group share one set of score bins, so a day's histogram is the previous day's
-    plus its own rows. Treating a bin's scores as tied costs at most half its share of the
-    negatives; see :func:`_daily_bins` for how that share is kept small on every day.
+    Each day and class has one sketch of its scores, and these are merged along the calendar. The
+    estimate is the exact ROC-AUC of 512 evenly spaced quantiles of either class, which stand for it
+    within ``1 / 1024``. Only sketches are shuffled.
     """
-    counts = stage(approximate_score_tally(rows, [*by, day], label, score))
-    days = stage(_days(counts, by, day))
-    changes = _daily_bins(counts.join(days, [*by, day]), by)
+    usable = rows.where(is_usable(label, score))
+    scores = usable.select(*by, day, label, (F.col(score) + 0.0).alias("score"))
+    calendar = Window.partitionBy(*by).orderBy(day)
 
-    history = Window.partitionBy(*by, "bin").orderBy("day_no")
-    unchanged_until = F.coalesce(F.lead("day_no").over(history) - 1, "n_days")
-    histograms = changes.select(
-        *by,
-        "bin",
-        F.sum("positives").over(history).alias("positives"),
-        F.sum("negatives").over(history).alias("negatives"),
-        F.sequence("day_no", unchanged_until).alias("days"),
-    ).withColumn("day_no", F.explode("days"))
-
-    each_day = [*by, "day_no"]
-    steps = bounded_running_totals(histograms, each_day, ["bin"], ["positives", "negatives"])
-    estimates = steps.groupBy(*each_day).agg(roc_auc().alias("roc_auc"))
-    return days.join(estimates, each_day).select(*by, day, "n_positive", "n_negative", "roc_auc")
-
-
-def _days(counts: DataFrame, by: Sequence[str], day: str) -> DataFrame:
-    """Each group's days, numbered, with the class sizes to date."""
-    daily = counts.groupBy(*by, day).agg(
-        F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives")
+    def to_date(value: int) -> Column:
+        return _SCORES.merged(F.when(F.col(label) == value, F.col("sketch"))).over(calendar)
+
+    days = (
+        _SCORES.by_group(scores, ["score"], [*by, day, label])
+        .withColumns({"positives": to_date(1), "negatives": to_date(0)})
+        .withColumn("is_first", F.row_number().over(calendar) == F.rank().over(calendar))
+        .where("is_first")
     )
-    calendar = Window.partitionBy(*by).orderBy(day)
-    return daily.select(
+    sizes = _SCORES.size("positives"), _SCORES.size("negatives")
+    levels = [(index + 0.5) / _POINTS_PER_CLASS for index in range(_POINTS_PER_CLASS)]
+    estimate = _share_won(*(_SCORES.quantiles(name, levels) for name in ("positives", "negatives")))
+    return days.select(
         *by,
         day,
-        F.row_number().over(calendar).alias("day_no"),
-        F.count("*").over(Window.partitionBy(*by)).cast("int").alias("n_days"),
-        F.sum("positives").over(calendar).alias("n_positive"),
-        F.sum("negatives").over(calendar).alias("n_negative"),
+        sizes[0].alias("n_positive"),
+        sizes[1].alias("n_negative"),
+        F.when(F.least(*sizes) > 0, estimate).alias("roc_auc"),
     )
 
 
-def _daily_bins(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each day's own outcomes by score bin, with bins numbered from the highest scores down.
+def _share_won(positives: Column, negatives: Column) -> Column:
+    """The share of all pairs of quantiles in which the positive is higher, ties counting half.
 
-    A negative weighs one over the number of negatives up to its day, which is the most that it
-    ever counts for. Bins of equal weight are therefore fine enough for every day, early ones too,
-    and their number only grows with the logarithm of the rows.
+    The negatives are sorted in twice, before and after equal positives, and each positive adds the
+    number that it has passed.
     """
-    weight = F.col("negatives") / F.greatest("n_negative", F.lit(1))
-    # A score's list has at most one entry per calendar day.
-    scores = counts.groupBy(*by, "n_days", (-F.col("score")).alias("descending")).agg(
-        F.sum(F.ceil(weight / _BIN_SHARE * 2**_BIN_BITS)).alias("weight"),
-        F.collect_list(F.struct("day_no", "positives", "negatives")).alias("daily"),
-    )
-    totals = running_totals(stage(scores), by, ["descending"], ["weight"])
-    # Adding the bins in which a score starts and ends gives one that crosses an edge its own bin.
-    end = F.col("weight_upto")
-    own_bin = F.shiftright(end - F.col("weight"), _BIN_BITS) + F.shiftright(end, _BIN_BITS)
-    return (
-        totals.select(*by, "n_days", own_bin.alias("bin"), F.inline("daily"))
-        .groupBy(*by, "bin", "n_days", "day_no")
-        .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
-    )
+
+    def tagged(scores: Column, turn: int) -> Column:
+        return F.transform(scores, lambda x: F.struct(x.alias("score"), F.lit(turn).alias("turn")))
+
+    def step(counts: Column, entry: Column) -> Column:
+        passed, wins = counts[0], counts[1]
+        at_positive = F.when(entry["turn"] == 1, F.array(passed, wins + passed))
+        return at_positive.otherwise(F.array(passed + 1, wins))
+
+    entries = F.concat(tagged(negatives, 0), tagged(positives, 1), tagged(negatives, 2))
+    wins = F.aggregate(F.sort_array(entries), F.lit([0, 0]), step)[1]
+    return wins / (2 * _POINTS_PER_CLASS**2)

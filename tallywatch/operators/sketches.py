@@ -2,49 +2,75 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.arithmetic import integers_between, quotient, total
+from tallywatch.functions.arithmetic import quotient, total
 from tallywatch.functions.constants import constant
 from tallywatch.operators.frames import grid, union
-from tallywatch.operators.ordered import bounded_running_totals, running_totals
 from tallywatch.operators.staging import stage
-from tallywatch.operators.tallies import as_numbers, has_value, tally
+from tallywatch.operators.tallies import as_numbers
 from tallywatch.operators.two_sample import compare, paired
 
 # Every task emits a sketch per group. They are merged in this many shards first, so that no task
 # has to merge the sketches of all the others.
 _SHARDS = 128
-_RANK_ACCURACY = 10_000
-# The quantile sketch holds doubles, which from here on cannot tell integers apart.
-_EXACT_DOUBLES = 2.0**53
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _LOG2_REGISTERS = 14
 
 
+@dataclass(frozen=True)
+class Kll:
+    """KLL quantile sketches of ``bigint`` or ``double`` values, which they hold exactly.
+
+    A sketch is exact up to ``k`` values. Beyond that it draws at random which ones to keep, and its
+    ranks are off by less than ``3 / k`` in 99 of 100 cases.
+    """
+
+    kind: str
+    k: int
+
+    def by_group(self, values: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
+        """One ``sketch`` for each group and ``feature`` that has values, from one pass."""
+        sketches = [self._call("sketch_agg", name, F.lit(self.k)).alias(name) for name in names]
+        merged = _sharded(values, by, sketches).groupBy(*by, "feature")
+        return merged.agg(self.merged("sketch").alias("sketch")).where(self.size("sketch") > 0)
+
+    def merged(self, sketch: Column | str) -> Column:
+        """Aggregate sketches to one."""
+        return self._call("merge_agg", sketch, F.lit(self.k))
+
+    def size(self, sketch: Column | str) -> Column:
+        """The exact number of values behind a sketch."""
+        return self._call("sketch_get_n", sketch)
+
+    def quantiles(self, sketch: Column | str, levels: Iterable[float]) -> Column:
+        """For each level, the least value with that share of all at or below it."""
+        return self._call("sketch_get_quantile", sketch, constant(list(levels), "array<double>"))
+
+    def _call(self, name: str, *arguments: Column | str) -> Column:
+        return F.call_function(f"kll_{name}_{self.kind}", *arguments)
+
+
 def approximate_tally(
     rows: DataFrame, numbers: Sequence[str], points: int, by: Sequence[str] = ()
 ) -> DataFrame:
-    """A numeric tally with a bounded number of rows per group and feature, from one pass.
+    """A numeric tally with at most ``points`` rows per group and feature, from one pass.
 
     Each row is a value that occurs, standing for itself and a few smaller ones. Counts add up
-    exactly, and the share at or below any value is off by at most ``1 / points + 0.0001``. Use a
-    power of two for ``points``.
+    exactly, and the share at or below any value is off by at most ``1.4 / points``. Use a power of
+    two for ``points``, up to 4096.
     """
-    levels = constant([index / points for index in range(1, points + 1)], "array<double>")
-    sketches = [
-        F.struct(
-            F.count(name).alias("size"),
-            F.percentile_approx(name, levels, _RANK_ACCURACY).alias("quantiles"),
-        ).alias(name)
-        for name in numbers
-    ]
     values = rows.select(*by, *as_numbers(rows.schema, numbers))
-    quantiles = _sharded(values, by, sketches).select(
-        *by, "feature", "sketch.size", F.posexplode("sketch.quantiles").alias("index", "number")
+    kll = Kll(values.dtypes[-1][1], k=8 * points)
+    found = kll.quantiles("sketch", [index / points for index in range(1, points + 1)])
+    quantiles = (
+        kll.by_group(values, numbers, by)
+        .withColumn("size", kll.size("sketch"))
+        .select(*by, "feature", "size", F.posexplode(found).alias("index", "number"))
     )
 
     def rank(index: Column) -> Column:
@@ -54,20 +80,8 @@ def approximate_tally(
     return weighted.where("n > 0").groupBy(*by, "feature", "number").agg(F.sum("n").alias("n"))
 
 
-def thinned(approximate: DataFrame, points: int, by: Sequence[str] = ()) -> DataFrame:
-    """Cut an approximate tally to ``points`` rows per feature, for ``1 / points`` more error.
-
-    Values are pooled by the rank at which they start, so a frequent value is the last of its pool
-    and keeps its exact place.
-    """
-    totals = bounded_running_totals(approximate, [*by, "feature"], ["number"], ["n"])
-    pool = quotient((F.col("n_upto") - F.col("n")) * points, F.col("n_total"))
-    pooled = totals.groupBy(*by, "feature", pool.alias("pool"))
-    return pooled.agg(F.max("number").alias("number"), F.sum("n").alias("n")).drop("pool")
-
-
 def compare_profiles(reference: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Two-sample statistics between a thinned tally and each group of another.
+    """Two-sample statistics between an approximate tally and each group of another.
 
     The reference's size is fixed by its number of points, so it can be repeated for every group.
     """
@@ -78,18 +92,14 @@ def compare_profiles(reference: DataFrame, groups: DataFrame, by: Sequence[str])
 
 def percentiles(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
     """Percentiles 1 to 99 of each column: values that occur, within 0.1% of the exact rank."""
-    counts = stage(approximate_tally(rows, numbers, points=2048))
-    if not counts.where(F.abs(F.col("number").cast("double")) >= _EXACT_DOUBLES).isEmpty():
-        counts = stage(tally(rows, numbers).where(has_value()))
-    totals = running_totals(counts, ["feature"], ["number"], ["n"])
-    upto, size = F.col("n_upto"), F.col("n_total")
-    first = quotient((upto - F.col("n")) * 100, size) + 1
-    last = F.least(quotient(upto * 100, size), F.lit(99))
-    return totals.select(
-        "feature",
-        F.explode(integers_between(first.cast("int"), last.cast("int"))).alias("pct"),
-        size.alias("n_values"),
-        F.col("number").alias("estimate"),
+    values = rows.select(*as_numbers(rows.schema, numbers))
+    kll = Kll(values.dtypes[-1][1], k=8192)
+    found = kll.quantiles("sketch", [pct / 100 for pct in range(1, 100)])
+    return (
+        kll.by_group(values, numbers, by=[])
+        .withColumn("n_values", kll.size("sketch"))
+        .select("feature", "n_values", F.posexplode(found).alias("index", "estimate"))
+        .select("feature", (F.col("index") + 1).alias("pct"), "n_values", "estimate")
     )
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.functions.calendar import week_start
-from tallywatch.operators import drift, sketches
+from tallywatch.operators import drift, drift_history, sketches
 from tallywatch.operators.baselines import RateBaseline
 from tallywatch.operators.comparison import Comparison, as_tests, verdict
-from tallywatch.operators.staging import concurrently
+from tallywatch.operators.staging import concurrently, staging_scope
 from tallywatch.plans.datasets import reference_rows
 from tallywatch.settings import DEFAULTS, Settings
 from tallywatch.sources.ledger import Upserts
@@ -19,10 +19,11 @@ from tallywatch.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-# Profiles of this many points place every value within 0.4% of its true rank.
+# Profiles of this many points place every value within 0.3% of its true rank.
 PROFILE_POINTS = 512
 
 
+@staging_scope()
 def drift_all_reports(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -31,24 +32,8 @@ def drift_all_reports(
     Without a feed, the stored monitoring batch is compared. The verdict and an alert for each
     drift found also go to the run log.
     """
-    workspace, rules = Workspace(spark, data_dir, settings), settings.drift
-    comparison, target = _compare(workspace, _feed_or_batch(workspace)), settings.roles.target
-    columns = workspace.report("data_drift", comparison.drift(rules))
-    reports = {
-        "drift_verdict": verdict(columns, target, rules),
-        "target_drift": columns.where(F.col("column_name") == target),
-        "drift_tests": as_tests(columns, rules),
-    }
-    if rules.quality_report:
-        reports["data_quality"] = comparison.quality()
-    stored = concurrently(spark, lambda name: workspace.report(name, reports[name]), reports)
-
-    found = stored["drift_verdict"].first()
-    alerts = _alerts(found)
-    for alert in alerts:
-        log.warning("%s", alert)
-    workspace.record("drift", **found.asDict(), alerts=alerts)
-    return stored["drift_verdict"]
+    workspace = Workspace(spark, data_dir, settings)
+    return write_reports(workspace, _compare(workspace, _feed_or_batch(workspace)))
 
 
 def data_drift_report(
@@ -115,6 +100,7 @@ def drift_time_windows(
     return Comparison(recent, settings.roles).drift(settings.drift).drop("threshold")
 
 
+@staging_scope()
 def drift_history_backfill(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -126,7 +112,7 @@ def drift_history_backfill(
     workspace, day = Workspace(spark, data_dir, settings), ["check_date"]
     feed = workspace.read("current_contacts")
     history = Upserts(workspace.table("drift_history", partition_by=day), day)
-    checks = drift.history(feed, "contacted_at", settings.roles, settings.drift)
+    checks = drift_history.history(feed, "contacted_at", settings.roles, settings.drift)
     history.add(checks.repartition(spark.sparkContext.defaultParallelism, *day))
     return history.read()
 
@@ -142,8 +128,7 @@ def ks_drift_from_profiles(
     workspace, features = Workspace(spark, data_dir, settings), settings.roles.numerical
 
     def profile(rows: DataFrame, *by: str) -> DataFrame:
-        counts = sketches.approximate_tally(rows, features, PROFILE_POINTS, by)
-        return sketches.thinned(counts, PROFILE_POINTS, by)
+        return sketches.approximate_tally(rows, features, PROFILE_POINTS, by)
 
     time = F.col("contacted_at")
     feed = workspace.read("current_contacts").where(drift.in_history(time, settings.drift))
@@ -153,6 +138,35 @@ def ks_drift_from_profiles(
     return weekly_drift(workspace)
 
 
+def write_reports(
+    workspace: Workspace, comparison: Comparison, dataset: str | None = None
+) -> DataFrame:
+    """Store the monitoring reports of a comparison, log its alerts and return its verdict.
+
+    The reports on a named ``dataset`` go to a folder of that name, and its log entry names it.
+    """
+    rules, target = workspace.settings.drift, workspace.settings.roles.target
+    folder = f"{dataset}/" if dataset else ""
+    columns = workspace.report(f"{folder}data_drift", comparison.drift(rules))
+    reports = {
+        "drift_verdict": verdict(columns, target, rules),
+        "target_drift": columns.where(F.col("column_name") == target),
+        "drift_tests": as_tests(columns, rules),
+    }
+    if rules.quality_report:
+        reports["data_quality"] = comparison.quality()
+    stored = concurrently(
+        workspace.spark, lambda name: workspace.report(folder + name, reports[name]), reports
+    )
+
+    found = stored["drift_verdict"].first()
+    alerts = _alerts(found)
+    for alert in alerts:
+        log.warning("%s%s", f"{dataset}: " if dataset else "", alert)
+    workspace.record("drift", dataset=dataset, **found.asDict(), alerts=alerts)
+    return stored["drift_verdict"]
+
+
 def weekly_drift(workspace: Workspace) -> DataFrame:
     """Each week's Kolmogorov-Smirnov statistics, within 0.01, from the stored profiles."""
     reference, by = workspace.table("profiles/reference").read(), ["week_start"]
