@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tomllib
 from pathlib import Path
 
 import duckdb
@@ -15,6 +16,12 @@ STATEMENTS = {
         Path(tallywatch.__file__).parent.glob("*/sql/*.sql")
     )
 }
+RESULT_COLUMNS = {
+    job: [tuple(column.split()) for column in columns.split(",")]
+    for job, columns in tomllib.loads(
+        Path(__file__).with_name("result_columns.toml").read_text()
+    ).items()
+}
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:

@@ -50,12 +50,12 @@ def either(request) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -73,3 +73,9 @@ def empty_dir(tmp_path_factory) -> str:
 def settings(tmp_path) -> Settings:
     """Default settings with an output folder of the test's own."""
     return Settings(output_dir=str(tmp_path / "output"), retry_delay_seconds=0)
+
+
+def _sample_dir(name: str) -> str:
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(root) / name)

@@ -8,7 +8,7 @@ import pytest
 
 from tallywatch.jobs import all_jobs
 from tests import made_up
-from tests.comparing import STATEMENTS, assert_same_rows, run_sql
+from tests.comparing import RESULT_COLUMNS, STATEMENTS, assert_same_rows, run_sql
 
 JOBS = all_jobs()
 
@@ -40,7 +40,8 @@ def results(request):
     cases = [item.callspec.params["case"] for item in tests]
 
     def run(session, data_dir, name):
-        return JOBS[name](session, data_dir).toArrow(), run_sql(STATEMENTS[name], data_dir)
+        result = JOBS[name](session, data_dir)
+        return result.dtypes, result.toArrow(), run_sql(STATEMENTS[name], data_dir)
 
     pool = ThreadPoolExecutor(4)
     yield {
@@ -51,4 +52,6 @@ def results(request):
 
 @pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case[1]}-{case[2]}")
 def test_job_matches_its_statement(results, case):
-    assert_same_rows(*results[case].result())
+    columns, found, expected = results[case].result()
+    assert columns == RESULT_COLUMNS[case[2]]
+    assert_same_rows(found, expected)
