@@ -114,7 +114,7 @@ class _Search:
                     yield content
 
     def _fillings(self, largest: int) -> Iterator[tuple[int, Bin]]:
-        """Each way to fill a bin around ``largest`` in descending sizes, with the room it leaves."""
+        """Each way to fill a bin around ``largest`` in descending sizes, with the room left."""
         content, room, limit = [largest], self.capacity - largest, largest
         used = Counter(content)
         while True:

@@ -38,7 +38,7 @@ class Links:
                 self.roots = higher
 
     def summary(self) -> pa.Table:
-        """For each linked row its ``id``, the smallest id that it is known to reach, and its count."""
+        """For each linked row its ``id``, the smallest id that it reaches here, and its count."""
         linked = np.flatnonzero(self.counts)
         roots = self.ids[self.by_id[self.roots[self.rank[linked]]]]
         return pa.table({"id": self.ids[linked], "root": roots, "n_links": self.counts[linked]})

@@ -36,7 +36,7 @@ _ROUNDING = 1e-6
 def near_duplicate_vectors(
     vectors: DataFrame, threshold: float = 0.95, dimensions: int = 8, block_rows: int = 8192
 ) -> DataFrame:
-    """Link the rows whose ``embedding`` has a cosine of at least the threshold, in double precision.
+    """Link the rows whose ``embedding`` cosine, in double precision, reaches the threshold.
 
     Returns per vector ``vec_id``, ``n_links`` (the vectors linked to it directly), ``component_id``
     (the smallest id reachable by links, its own included) and ``kept``, true for that smallest id.
@@ -168,7 +168,7 @@ def _near_blocks(blocks: DataFrame, epsilon: float, n_blocks: int) -> DataFrame:
 
 
 def _join_blocks(pair: pa.Table, threshold: float, epsilon: float) -> pa.Table:
-    """Join two blocks, or a block with itself, halving intervals until they are distant or small."""
+    """Join two blocks, or one with itself, halving intervals until they are distant or small."""
     pair = pair.sort_by("rank")
     units, widths = _unit_vectors(pair["embedding"])
     points = np.asarray(pc.list_flatten(pair["point"])).reshape(len(pair), -1)

@@ -44,7 +44,7 @@ def likeness(left: Column, right: Column) -> Column:
     greatly in length and give 0.
     """
     (left_size, *lefts), (right_size, *rights) = (
-        [F.split_part(side, F.lit(":"), F.lit(part)) for part in (1, 2, 3)] for side in (left, right)
+        [F.split_part(side, F.lit(":"), F.lit(n)) for n in (1, 2, 3)] for side in (left, right)
     )
 
     def compared(a: Column, b: Column) -> Column:

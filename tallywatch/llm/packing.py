@@ -47,7 +47,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> D
                 }
             )
 
-    return texts(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return texts(docs).mapInArrow(cut, schema)
 
 
 @staged_result

@@ -21,7 +21,7 @@ from tallywatch.functions.arithmetic import let, running_sums
 
 
 class Shape(NamedTuple):
-    """A pattern whose ``group`` ends the match and is a secret if it has ``shortest`` characters."""
+    """A pattern whose ``group`` ends the match, and is a secret from ``shortest`` characters."""
 
     kind: str
     pattern: str

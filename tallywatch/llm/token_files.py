@@ -16,6 +16,7 @@ names, and Spark commits the manifest rows of one attempt.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -137,7 +138,7 @@ class TokenShard:
         return ids.values.to_numpy(zero_copy_only=True), mask.values
 
     def documents(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Runs of whole documents: their ``doc_id``, their token ids and the bounds between them."""
+        """Runs of whole documents: their ``doc_id``, token ids and the bounds between them."""
 
         def values(name: str) -> list[pa.Array]:
             return [batch[name].flatten() for batch in self.batches]
@@ -207,4 +208,5 @@ class _ShardWriter:
 
 def _resolve(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """PyArrow's file system and path for a path as Spark writes it, which is not escaped."""
+    uri = re.sub("^s3a:", "s3:", uri)
     return pyarrow.fs.FileSystem.from_uri(quote(uri, safe="/:@") if ":/" in uri else uri)

@@ -32,7 +32,7 @@ def test_likeness_falls_with_the_edit(spark):
         other,
         words[:20],
     ]
-    pairs = spark.createDataFrame([(" ".join(words), " ".join(own)) for own in variants], ["a", "b"])
+    pairs = spark.createDataFrame([(" ".join(words), " ".join(v)) for v in variants], ["a", "b"])
     a, b = fingerprint(F.col("a")), fingerprint(F.col("b"))
     scores, mirrored = zip(*pairs.select(likeness(a, b), likeness(b, a)).collect())
     same, shifted, scattered, spliced, tail, unrelated, tiny = scores

@@ -82,7 +82,7 @@ def test_every_piece_of_every_row_is_placed_once(spark, texts):
 
 
 def test_a_piece_that_cannot_fit_is_refused(spark):
-    pieces = spark.createDataFrame([(1, 0, 11), (2, 0, None)], "doc_id long, piece int, length long")
+    pieces = spark.createDataFrame([(1, 0, 11), (2, 0, None)], "doc_id int, piece int, length int")
     with pytest.raises(InvalidInput, match="2 pieces"):
         pack(pieces, 10)
 

@@ -61,10 +61,10 @@ def test_the_mix_is_packed_with_its_repeats(tables):
 
 def test_redaction_keeps_every_untidy_row(spark, small_dir, texts):
     docs = untidy(spark, texts)
-    redacted = corpus_pipeline.redact_secrets(spark, docs, small_dir)
+    redacted = corpus_pipeline.redact_secrets(spark, docs, small_dir).drop("n_chars")
     # A long run of the letter a has the shape of a hexadecimal secret.
     expected = docs.withColumn("text", F.regexp_replace("text", "^a{32,}$", "[SECRET]"))
-    assert Counter(redacted.drop("n_chars").collect()) == Counter(expected.drop("n_chars").collect())
+    assert Counter(redacted.collect()) == Counter(expected.drop("n_chars").collect())
 
 
 def test_no_documents(spark, no_documents, tmp_path):

@@ -21,6 +21,7 @@ from tests.llm.corpora import by_id, untidy
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 TRICKY = [*"aZé語Σİ1 \n\t.,!' \u0085 　́\x1c😀", "'s", "'re", "<|endoftext|>", "  "]
+TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY), max_size=30).map("".join)
 
 
 @pytest.fixture(scope="module", params=[BYTE_LEVEL, "word_bpe_49k.json"])
@@ -38,7 +39,7 @@ def stream_of(texts: dict) -> dict[int, tuple[int, int, bytes]]:
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.lists(st.none() | st.lists(st.sampled_from(TRICKY), max_size=30).map("".join), max_size=5))
+@given(st.lists(st.none() | TRICKY_TEXTS, max_size=5))
 def test_fragments_give_the_ids_of_whole_texts(encoder, batch):
     assert encoder.by_fragment
     ids, bounds = encoder.encode(pa.array(batch, pa.string()), 7)
