@@ -55,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def superseded_copies(output: Location) -> Iterator[Location]:
-    """The folders that no job reads any more. Old models and splits may be in use and are spared."""
+    """The folders that no job reads any more. Old models and splits may be in use, so stay."""
     for commits in commit_folders(output):
         if commits.folder.name not in ("model", EXPORT_SPLIT, RAW_SPLIT):
             yield from commits.superseded()

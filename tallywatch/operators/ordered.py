@@ -42,12 +42,12 @@ def running_totals(
     """
     edges = _edges(rows, groups, order)
     if not edges:
-        return bounded_running_totals(rows, groups, order, sums, carried)
+        return _windowed_totals(rows, groups, order, sums, carried)
 
     sliced = _with_slice(rows, [*groups, *order], edges)
     cell = [*groups, "_slice"]
     carry = _carry(sliced, groups, sums, carried)
-    local = bounded_running_totals(sliced, cell, order, sums, carried)
+    local = _windowed_totals(sliced, cell, order, sums, carried)
     corrected = {}
     for name in sums:
         corrected[f"{name}_upto"] = F.col(f"{name}_upto") + F.coalesce(f"_{name}_in", F.lit(0))
@@ -61,7 +61,7 @@ def running_totals(
     )
 
 
-def bounded_running_totals(
+def _windowed_totals(
     rows: DataFrame,
     groups: Sequence[str],
     order: Sequence[str],

@@ -70,7 +70,7 @@ def drift_simulation_run(
     """Rehearse monitoring: drift the stored train set in known ways and report on each result.
 
     The reference, each scenario and a drifted batch of ``batch.size`` rows are stored under
-    ``simulation``, apart from the tables in real use, and their reports under ``reports/<dataset>``.
+    ``simulation``, apart from the tables in real use, and the reports under ``reports/<dataset>``.
     Returns a row per dataset, with the columns that did change next to those found to drift.
     """
     workspace, roles = Workspace(spark, data_dir, settings), settings.roles

@@ -67,11 +67,11 @@ def test_average_precision(expect):
 
 
 def test_precision_recall_curve(expect):
-    with_ties = [(0, None, 0, 1, 0), (1, 0.9, 1, 1, 0.5), (2, 0.7, 3, 2 / 3, 1), (3, 0.5, 4, 0.5, 1)]
+    tied = [(0, None, 0, 1, 0), (1, 0.9, 1, 1, 0.5), (2, 0.7, 3, 2 / 3, 1), (3, 0.5, 4, 0.5, 1)]
     one_class = [(0, None, 0, 1, 0), (1, 0.6, 1, 0, None), (2, 0.2, 2, 0, None)]
     expect(
         "pr_curve",
-        [(1, *point) for point in with_ties] + [(2, *point) for point in one_class],
+        [(1, *point) for point in tied] + [(2, *point) for point in one_class],
         predictions=log(1, TIED) + log(2, NO_POSITIVES),
     )
 

@@ -112,6 +112,6 @@ def test_a_setting_chooses_the_reference_and_reports_record_it(spark, awkward_di
     workspace = Workspace(spark, awkward_dir, settings)
     used = workspace.table("reports/batch_target_drift").version().details["reference"]
     assert used["version"] == workspace.table("reference").version().folder.uri
-    logged = [json.loads(entry.details) for entry in workspace.run_log().sort("logged_at").collect()]
-    sources = [details["reference"]["source"] for details in logged]
+    logged = workspace.run_log().sort("logged_at").collect()
+    sources = [json.loads(entry.details)["reference"]["source"] for entry in logged]
     assert sources == ["stored", "train_contacts", "stored"]

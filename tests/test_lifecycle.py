@@ -118,7 +118,8 @@ def test_a_rejected_challenger_is_not_served(spark, small_dir, settings):
     training.train_model(spark, small_dir, replace(settings, boosting=Boosting(rounds=1)))
     before = deployment.batch_scoring(spark, small_dir, settings).toArrow()
     weaker = replace(settings, boosting=Boosting(rounds=1, depth=1))
-    assert not deployment.train_and_promote(spark, small_dir, weaker).where("is_new").first().promote
+    registry = deployment.train_and_promote(spark, small_dir, weaker)
+    assert not registry.where("is_new").first().promote
     assert_same_rows(deployment.batch_scoring(spark, small_dir, settings).toArrow(), before)
 
 
@@ -152,7 +153,7 @@ def test_the_registry_follows_outside_changes_and_keeps_its_own(spark):
 
     def stages(*outside: str | None) -> list[str | None]:
         rows = made_up.frame(spark, model_id=[1, 2, 3], stage=outside)
-        return [row.stage for row in promotion.synchronised(stored, rows).sort("model_id").collect()]
+        return [row.stage for row in sorted(promotion.synchronised(stored, rows).collect())]
 
     assert stages("champion", "archived", None) == ["archived", "archived", None, "champion"]
     assert stages("archived", "champion", None) == ["archived", "champion", None, "archived"]

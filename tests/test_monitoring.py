@@ -21,7 +21,7 @@ from tests.comparing import STATEMENTS, run_sql
 TABLES = made_up.awkward_tables()
 
 
-def test_the_run_agrees_with_the_single_checks_on_the_period(spark, awkward_dir, tmp_path, settings):
+def test_the_run_agrees_with_the_single_checks(spark, awkward_dir, tmp_path, settings):
     last = pc.max(TABLES["current_contacts"]["contacted_at"]).as_py().date()
     end = datetime(last.year, last.month, last.day) + timedelta(days=1)
     period = {
@@ -68,8 +68,9 @@ def test_an_empty_feed_alerts_for_quality_alone(spark, empty_dir):
 def test_a_rerun_replaces_only_its_own_date(spark, awkward_dir, small_dir, settings):
     quality = replace(settings, monitoring=Monitoring(drift=False, performance=False))
     performance = replace(settings, monitoring=Monitoring(drift=False, quality=False))
-    for folder, chosen in ((awkward_dir, quality), (small_dir, quality), (awkward_dir, performance)):
-        monitoring_run(spark, folder, chosen)
+    monitoring_run(spark, awkward_dir, quality)
+    monitoring_run(spark, small_dir, quality)
+    monitoring_run(spark, awkward_dir, performance)
     stored = Workspace(spark, small_dir, settings).table("monitoring").read()
     sizes = stored.groupBy("check_date").count().sort("check_date")
     assert [size for _, size in sizes.collect()] == [18, 2]
