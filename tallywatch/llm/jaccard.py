@@ -4,8 +4,12 @@
 2. Two similar sets share one of their rarest few shingles. A set whose rarest few are its own
    is finished; any other goes to the group of each such shingle's leader, usually just one.
 3. Equal sets are reduced to one that carries their number. A large group is cut into tiles.
-4. A prefix tree joins each tile with itself and with each other tile of its group.
+4. A prefix tree joins each tile with itself and with the first tile of its group.
 5. Tasks return link counts and spanning trees rather than pairs, and these are merged.
+6. The sets that this left outside their group's largest component are joined with the whole group.
+
+So a large group of near copies costs work in proportion to its size. Only counting every link
+takes a join of all its tiles.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.errors import InvalidInput
@@ -30,16 +34,19 @@ from tallywatch.llm.runtime import attach, block_bytes, part_count, stage, stage
 from tallywatch.operators.lookup import Lookup
 
 _SETS = "doc_id long, n_shingles long, digest binary, tokens binary, groups array<long>"
-_SET_OVERHEAD = 1024
+# A set counts as at least this many bytes, which bounds the sets in a tile.
+_LEAST_SIZE = 1024
 _RARITY_BITS = 6
 
 
 @staged_result
-def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, width: int = 5, threshold: float = 0.75, count_links: bool = False
+) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles reach the similarity threshold.
 
     Returns per document ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by
-    links, its own included) and ``n_links`` (the documents linked to it directly).
+    links, its own included) and, with ``count_links``, ``n_links`` (those linked to it directly).
 
     A to Z are lower-cased. A text with fewer words is one shingle; a null or blank one has none and
     links with nothing. A pair exactly at the threshold is linked. Texts of any length are used
@@ -61,10 +68,9 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> Da
     kinds = candidates.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
     kinds = stage(kinds)
     distinct = candidates.select(F.col("doc_id").alias("id"), "n_shingles", "tokens", "groups")
-    summaries = _bundles(attach(distinct, kinds.drop("digest"), "id", "inner")).applyInArrow(
-        lambda bundle: _join_bundle(bundle, least), LINK_SUMMARY
-    )
-    by_kind = kinds.join(classes(summaries).hint("merge"), "id", "left").select(
+    join = _GroupJoin(attach(distinct, kinds.drop("digest"), "id", "inner"), least)
+    found = join.all_links() if count_links else join.spanning_links()
+    by_kind = kinds.join(found.hint("merge"), "id", "left").select(
         "digest",
         F.coalesce("component_id", "id").alias("component_id"),
         (F.zeroifnull("n_links") + F.col("n") - 1).alias("n_links"),
@@ -72,9 +78,9 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> Da
     members = candidates.select("digest", "doc_id", "n_shingles")
     linked = Lookup(stage(by_kind), ["digest"]).join(members, "inner").drop("digest")
     alone = sets.where("digest IS NULL").select("doc_id", "n_shingles")
-    return linked.unionByName(
-        alone.withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
-    )
+    alone = alone.withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
+    result = linked.unionByName(alone)
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -139,34 +145,106 @@ def _ordered_sets(docs: pa.Table, census: Census, width: int, least: Fraction) -
     )
 
 
-def _bundles(sets: DataFrame):
-    """Deal the sets to cells of one or two tiles of a group, and the cells to even bundles."""
-    spark = sets.sparkSession
-    members = sets.withColumn("group", F.explode("groups"))
-    size = F.sum(F.greatest(8 * F.col("n_shingles"), F.lit(_SET_OVERHEAD)))
-    n_tiles = F.least(F.ceil(size / block_bytes(spark)), F.count("*"))
-    groups = members.groupBy("group").agg(
-        F.count("*").alias("n_sets"), n_tiles.alias("n_tiles"), (size * n_tiles).alias("load")
-    )
-    groups = stage(groups.where("n_sets > 1"))
-    n_bundles = part_count(spark, groups.agg(F.sum("load")).first()[0] or 0, block_bytes(spark))
-    tile, other = F.pmod(F.xxhash64("id"), "n_tiles"), F.col("other")
-    cell = F.least(tile, other) * F.col("n_tiles") + F.greatest(tile, other)
-    return (
-        Lookup(groups.select("group", "n_tiles"), ["group"])
-        .join(members, "inner")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-        .withColumns({"cell": cell, "is_probe": tile > other})
-        .withColumn("bundle", F.pmod(F.xxhash64("group", "cell"), F.lit(n_bundles)))
-        .groupBy("bundle")
-    )
+class _GroupJoin:
+    """Joins distinct sets within their groups, in cells of one or two tiles of bounded size."""
+
+    def __init__(self, sets: DataFrame, least: Fraction):
+        self.least, self.spark = least, sets.sparkSession
+        size = F.greatest(8 * F.col("n_shingles"), F.lit(_LEAST_SIZE))
+        members = sets.withColumn("size", size).withColumn("group", F.explode("groups"))
+        groups = members.groupBy("group").agg(*_extent()).where("n_sets > 1")
+        self.groups = stage(groups.withColumn("n_tiles", self._tiles("size", "n_sets")))
+        tiled = Lookup(self.groups.select("group", "n_tiles"), ["group"])
+        self.members = tiled.join(members, "inner").withColumn("tile", _dealt(F.col("n_tiles")))
+
+    def all_links(self) -> DataFrame:
+        """The :func:`classes` of all links, each counted once."""
+        cells = self.members.withColumn("other", F.explode(_below(F.col("n_tiles"))))
+        return classes(self._join(cells, self._total(self.groups, "size * n_tiles")))
+
+    def spanning_links(self) -> DataFrame:
+        """The :func:`classes` of enough links to connect all that any links connect."""
+        # A pair may be found twice here, so a set need not know its other groups.
+        members = self.members.withColumn("groups", F.array("group"))
+        tile, n_tiles, n_open = F.col("tile"), F.col("n_tiles"), F.col("n_open")
+        others = F.when(tile == 0, _below(n_tiles)).otherwise(F.array(F.lit(0), tile))
+        cells = members.withColumn("other", F.explode(others))
+        found = stage(classes(self._join(cells, self._total(self.groups, "size"))))
+
+        large = attach(members.where(n_tiles > 1), found, "id").drop("n_tiles")
+        large = large.withColumn("component_id", F.coalesce("component_id", "id"))
+        unsettled = stage(self._unsettled_groups(large))
+        if not (load := self._total(unsettled, "size * n_open")):
+            return found
+        is_open = F.col("component_id") != F.col("largest")
+        retiled = F.when(is_open, _dealt(n_open)).otherwise(n_open + _dealt(n_tiles - n_open))
+        cells = (
+            Lookup(unsettled.drop("size"), ["group"])
+            .join(large, "inner")
+            .withColumn("tile", retiled)
+            .withColumn("other", F.explode(_below(F.when(is_open, n_tiles).otherwise(n_open))))
+        )
+        known = found.withColumnRenamed("component_id", "root")
+        return classes(known.unionByName(self._join(cells, load)))
+
+    def _unsettled_groups(self, members: DataFrame) -> DataFrame:
+        """Groups with several components: the ``largest``, and the tiles of the rest and all."""
+        groups = (
+            members.groupBy("group", "component_id")
+            .agg(*_extent())
+            .groupBy("group")
+            .agg(
+                *[F.sum(name).alias(name) for name in ("size", "n_sets")],
+                F.max(F.struct("size", "n_sets", "component_id")).alias("top"),
+            )
+        )
+        n_open = self._tiles("size - top.size", "n_sets - top.n_sets")
+        return groups.where(n_open > 0).select(
+            "group",
+            "size",
+            F.col("top.component_id").alias("largest"),
+            n_open.alias("n_open"),
+            (n_open + self._tiles("top.size", "top.n_sets")).alias("n_tiles"),
+        )
+
+    def _join(self, cells: DataFrame, load: int) -> DataFrame:
+        """Deal the cells, in which a ``tile`` meets an ``other``, to even bundles and join them."""
+        least, n_bundles = self.least, part_count(self.spark, load, block_bytes(self.spark))
+        tile, other = F.col("tile"), F.col("other")
+        cell = F.least(tile, other) * F.col("n_tiles") + F.greatest(tile, other)
+        return (
+            cells.withColumns({"cell": cell, "side": F.signum(tile - other)})
+            .select("group", "cell", "side", "id", "n", "n_shingles", "tokens", "groups")
+            .withColumn("bundle", F.pmod(F.xxhash64("group", "cell"), F.lit(n_bundles)))
+            .groupBy("bundle")
+            .applyInArrow(lambda bundle: _join_bundle(bundle, least), LINK_SUMMARY)
+        )
+
+    def _tiles(self, size: str, n_sets: str) -> Column:
+        return F.least(F.ceil(F.expr(size) / block_bytes(self.spark)), F.expr(n_sets))
+
+    @staticmethod
+    def _total(groups: DataFrame, amount: str) -> int:
+        return groups.agg(F.sum(F.expr(amount))).first()[0] or 0
+
+
+def _extent() -> list[Column]:
+    return [F.sum("size").alias("size"), F.count("*").alias("n_sets")]
+
+
+def _dealt(count: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), count)
+
+
+def _below(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
 
 
 def _join_bundle(bundle: pa.Table, least: Fraction) -> pa.Table:
-    """Join each cell of a bundle. A pair that meets in several groups counts in the first only."""
+    """Join each cell of a bundle. A pair with several ``groups`` counts in the first only."""
     bundle = bundle.sort_by([("group", "ascending"), ("cell", "ascending")]).combine_chunks()
-    group, cell, ids, weights, sizes, is_probe = (
-        np.asarray(bundle[name]) for name in ("group", "cell", "id", "n", "n_shingles", "is_probe")
+    group, cell, side, ids, weights, sizes = (
+        np.asarray(bundle[name]) for name in ("group", "cell", "side", "id", "n", "n_shingles")
     )
     tokens, bounds = arrays.unblob(bundle["tokens"], np.uint64)
     all_groups = np.asarray(pc.list_flatten(bundle["groups"]))
@@ -177,12 +255,10 @@ def _join_bundle(bundle: pa.Table, least: Fraction) -> pa.Table:
     links = Links(distinct, weights[firsts])
     for first, end in pairwise(arrays.run_bounds(group, cell)):
         rows, own, met = slice(first, end), bounds[first : end + 1], edges[first : end + 1]
-        n_tiles = bundle["n_tiles"][first].as_py()
-        has_two_tiles = cell[first] // n_tiles != cell[first] % n_tiles
-        probes = np.flatnonzero(is_probe[rows]) if has_two_tiles else None
+        probes = np.flatnonzero(side[rows] > 0) if side[first] else None
         sets = Sets(tokens[own[0] : own[-1]], own - own[0], sizes[rows])
         meetings = Sets(earlier[met[0] : met[-1]], met - met[0], sizes[rows]).bits
-        for row, partners in similar_pairs(sets, np.flatnonzero(~is_probe[rows]), probes, least):
+        for row, partners in similar_pairs(sets, np.flatnonzero(side[rows] <= 0), probes, least):
             partners = partners[~(meetings[partners] & meetings[row]).any(axis=1)]
             links.add(np.full(len(partners), nodes[first + row]), nodes[first + partners])
     return links.summary()

@@ -34,17 +34,33 @@ def all_pairs(texts: dict, width: int = 5, percent: int = 75) -> dict:
     return {doc_id: (len(own), least[doc_id], degree[doc_id]) for doc_id, own in sets.items()}
 
 
+def without_counts(expected: dict) -> dict:
+    return {doc_id: row[:2] for doc_id, row in expected.items()}
+
+
 def test_awkward_documents(any_limits, texts):
-    assert by_id(jaccard_join(untidy(any_limits, texts))) == all_pairs(texts)
+    assert by_id(jaccard_join(untidy(any_limits, texts), count_links=True)) == all_pairs(texts)
+
+
+def test_stragglers_of_a_large_group_find_their_only_partners(tight):
+    # Each variant swaps a few of 30 words for one of two others, so no word is rare.
+    draw, variants = random.Random(8), []
+    for _ in range(260):
+        swapped = draw.sample(range(30), draw.choice([1, 1, 4, 5]))
+        variants.append(" ".join(f"{n}{draw.choice('xy') * (n in swapped)}" for n in range(30)))
+    texts = dict(enumerate(variants))
+    found = jaccard_join(frame(tight, texts.items()), width=1)
+    assert by_id(found) == without_counts(all_pairs(texts, 1))
 
 
 def test_other_width_and_threshold(spark, texts):
-    assert by_id(jaccard_join(frame(spark, texts.items()), 2, 0.4)) == all_pairs(texts, 2, 40)
+    found = jaccard_join(frame(spark, texts.items()), 2, 0.4, count_links=True)
+    assert by_id(found) == all_pairs(texts, 2, 40)
 
 
 def test_sample_documents(spark, small_dir):
     texts = dict(queries.read(spark, small_dir).select("doc_id", "text").collect())
-    assert by_id(queries.ngram_jaccard_join(spark, small_dir)) == all_pairs(texts)
+    assert by_id(queries.ngram_jaccard_join(spark, small_dir)) == without_counts(all_pairs(texts))
 
 
 def test_a_pair_at_the_threshold_is_one_group_and_keeps_its_first_row(spark):
