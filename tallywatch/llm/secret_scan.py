@@ -74,16 +74,16 @@ def secret_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
     """The secrets of a whole text, ordered by start and then by rule.
 
     Each has its ``kind``, its ``start`` and exclusive ``end`` in code points from 0, and the
-    ``value_start``, which leaves out the name of an assignment. Those of one kind do not overlap.
-    Entropy only adds to what the shapes find: it does not report their values again, and
-    the ``allowed`` patterns apply to it alone. A null or empty text has no secrets.
+    ``value_start``, which leaves out the name of an assignment. Those of one kind do not overlap,
+    but several rules may report one secret. Entropy only adds to what the shapes find, and the
+    ``allowed`` patterns apply to it alone. A null or empty text has no secrets.
     """
 
     def find(text: Column) -> Column:
         found = [_shaped(text, shape, rule) for rule, shape in enumerate(SHAPES)]
         for rule, characters in enumerate(CLASSES, len(SHAPES)):
             found.append(_random_runs(text, characters, rule, allowed))
-        return F.sort_array(_without_known(F.concat(*found)))
+        return F.sort_array(F.concat(*found))
 
     return let(F.coalesce(text, F.lit("")), find)
 
@@ -205,20 +205,3 @@ def _spans(
         return F.when(has_secret, secrets).otherwise(F.array().cast(_SPANS))
 
     return let(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), judged), placed)
-
-
-def _without_known(spans: Column) -> Column:
-    """Leave out the entropy spans that are just the value, or its end, of an earlier rule."""
-
-    def keep_new(by_end: Column) -> Column:
-        def is_new(entry: Column, at: Column) -> Column:
-            span, other = entry["span"], F.get(by_end, at - 1)["span"]
-            is_known = (other["end"] == span["end"]) & (other["value_start"] <= span["start"])
-            return (at == 0) | (span["rule"] < len(SHAPES)) | ~is_known
-
-        return F.filter(by_end, is_new)["span"]
-
-    def keyed(span: Column) -> Column:
-        return F.struct(span["end"].alias("end"), span["rule"].alias("rule"), span.alias("span"))
-
-    return let(F.sort_array(F.transform(spans, keyed)), keep_new)
