@@ -59,7 +59,8 @@ def with_census(
 ) -> DataFrame:
     """Apply ``work`` to the documents, a few at a time, together with the census of their hashes.
 
-    ``hashes_of`` gives the hashes of some documents and the row that holds each.
+    ``hashes_of`` gives the hashes of some documents and the holder of each, numbered from 0: its
+    row, or a part of the row that is to count as a document of its own.
     """
     spark = corpus.rows.sparkSession
     ship(spark)
@@ -68,10 +69,10 @@ def with_census(
     def report(block: pa.Table) -> pa.Table:
         keys, holders, done = [], [], 0
         for docs in arrays.slices(block.sort_by("doc_id")):
-            hashes, rows = hashes_of(docs)
+            hashes, numbers = hashes_of(docs)
             keys.append(_keys(hashes, n_buckets))
-            holders.append((rows + done).astype(np.int32))
-            done += len(docs)
+            holders.append((numbers + done).astype(np.int32))
+            done += numbers.max(initial=0) + 1
         return _report(block["block"][0].as_py(), np.concatenate(keys), np.concatenate(holders))
 
     def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
