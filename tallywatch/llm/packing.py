@@ -15,14 +15,27 @@ from tallywatch.errors import InvalidInput
 from tallywatch.llm import arrays, tokens
 from tallywatch.llm.bin_completion import complete_bins
 from tallywatch.llm.corpus import texts
-from tallywatch.llm.runtime import ship, stage, staged_result, with_offsets
+from tallywatch.llm.runtime import attach, ship, stage, staged_result, with_offsets
+
+
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+    """The :func:`cut_pieces` of the rows, each with its ``sequence_id`` and ``offset``.
+
+    Token ids outweigh their text, so only lengths go through :func:`pack`. The ids come from a
+    second tokenizing, in which a repeated row takes part once.
+    """
+    key = F.struct("doc_id", "text_hash", "piece").alias("key")
+    placed = pack(cut_pieces(docs, tokenizer, end_id, capacity).drop("ids"), capacity)
+    pieces = cut_pieces(texts(docs).distinct(), tokenizer, end_id, capacity).select("*", key)
+    return attach(pieces, placed.select(key, "sequence_id", "offset"), "key", "inner").drop("key")
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
     """Tokenize each row, append ``end_id`` and cut the ids into pieces of at most ``capacity``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before the piece),
-    ``length`` and ``ids`` (little-endian unsigned 32-bit integers).
+    ``length``, ``ids`` (little-endian unsigned 32-bit integers) and ``text_hash``, which tells
+    apart the texts of one id.
 
     A null or empty text is the end id alone. Every row counts, so a repeated row gives its pieces
     again and a null id stays null. Other columns are ignored, and no rows give no pieces.
@@ -44,11 +57,12 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> D
                     "start": piece * capacity,
                     "length": np.diff(edges),
                     "ids": arrays.blobs(ids, edges),
+                    "text_hash": batch["text_hash"].take(row),
                 }
             )
 
-    schema = "doc_id long, piece int, start long, length long, ids binary"
-    return texts(docs).mapInArrow(cut, schema)
+    schema = "doc_id long, piece int, start long, length long, ids binary, text_hash long"
+    return texts(docs).withColumn("text_hash", F.xxhash64("text")).mapInArrow(cut, schema)
 
 
 @staged_result
@@ -61,19 +75,18 @@ def pack(
     gets the corpus's mix of lengths however many pieces tie. A shard starts from its best-fit
     packing and improves on it by bin completion, with ``steps_per_piece`` bounding the search.
 
-    ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Ties go by the
-    first two, so reruns agree. Other columns are kept, unless they have the new columns' names.
+    ``pieces`` needs a ``length`` from 1 to ``capacity``. Ties go by a hash of the whole row, so
+    reruns agree. Other columns are kept, unless they have the new columns' names.
     """
     ship(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
-    order = ["length", "doc_id", "piece"]
-    numbered = pieces.select(*order, F.struct("*").alias("row"))
+    numbered = pieces.select("length", F.xxhash64("*").alias("turn"), F.struct("*").alias("row"))
     numbered = stage(numbered.withColumn("copy", F.monotonically_increasing_id()))
     fitting = F.count_if(F.col("length").between(1, capacity))
     count, n_fitting = numbered.agg(F.count("*"), fitting).first()
     if n_fitting < count:
         raise InvalidInput(f"{count - n_fitting} pieces have no length from 1 to {capacity}")
-    ranked = with_offsets(numbered, "rank", F.lit(1), [*order, "copy"])
+    ranked = with_offsets(numbered, "rank", F.lit(1), ["length", "turn", "copy"])
     shard = F.col("rank") % max(math.ceil(count / shard_size), 1)
 
     def place(table: pa.Table) -> pa.Table:

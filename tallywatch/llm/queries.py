@@ -15,6 +15,7 @@ from tallywatch.llm.suffix_dedup import remove_repeated_bytes
 from tallywatch.llm.tokens import tokenizer_file
 from tallywatch.sources.locations import Temporary, shared_folder
 
+WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 SEQUENCE_LENGTH = 4096
 LEAST_QUALITY = 0.3
 SOURCE_WEIGHTS = [3, 1, 2]
@@ -25,21 +26,23 @@ def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFr
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies in sequences of 4,096 tokens, and its checksum."""
-    pieces = packing.cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), 1, SEQUENCE_LENGTH)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+def usual_packing(docs: DataFrame) -> DataFrame:
+    """Each piece of the documents with its ids and its place in sequences of 4,096 tokens."""
+    return packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER), 1, SEQUENCE_LENGTH)
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into as few sequences as possible; one row per piece."""
-    return packed_pieces(read(spark, data_dir))
+    """Pack all documents into as few sequences as possible: each piece's place and checksum."""
+    tokenizer = tokenizer_file(WORD_TOKENIZER)
+    pieces = packing.cut_pieces(read(spark, data_dir), tokenizer, 1, SEQUENCE_LENGTH)
+    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "text_hash")
+    return packing.pack(digests, SEQUENCE_LENGTH)
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum as read back."""
     folder = Temporary(shared_folder(spark) / "tokens")
-    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    tokenizer = tokenizer_file(BYTE_TOKENIZER)
     token_files.write_token_files(read(spark, data_dir), folder.uri, tokenizer, end_id=2)
     folder.remove_on_exit()
     stored = token_files.read_token_files(spark, folder.uri)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -81,6 +82,15 @@ def test_every_piece_of_every_row_is_placed_once(spark, texts):
     assert Counter(again.collect()) == Counter(rows)
 
 
+def test_packed_documents_keep_repeats_and_agree_with_their_checksums(spark, texts, tmp_path):
+    docs = untidy(spark, texts)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    digests = queries.best_fit_packing(spark, str(tmp_path)).collect()
+    packed = queries.usual_packing(docs).collect()
+    assert len({(row.sequence_id, row.offset) for row in packed}) == len(packed)
+    assert Counter((*r[:4], zlib.crc32(r.ids)) for r in packed) == Counter(r[:5] for r in digests)
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     pieces = spark.createDataFrame([(1, 0, 11), (2, 0, None)], "doc_id int, piece int, length int")
     with pytest.raises(InvalidInput, match="2 pieces"):
@@ -88,4 +98,4 @@ def test_a_piece_that_cannot_fit_is_refused(spark):
 
 
 def test_no_documents(no_documents):
-    assert queries.packed_pieces(no_documents).collect() == []
+    assert queries.usual_packing(no_documents).collect() == []
