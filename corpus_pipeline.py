@@ -49,8 +49,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens, repeats included, in sequences. A null text is one end token."""
-    return queries.packed_pieces(docs)
+    """Place every row's token ids, repeats included, in sequences: one row per piece.
+
+    A null text is one end token. ``packing.sequences`` joins the pieces of each sequence.
+    """
+    return queries.usual_packing(docs)
 
 
 STAGES = [
