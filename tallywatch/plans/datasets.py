@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from tallywatch.plans.preparation import Split, split_source, split_table, split
 from tallywatch.roles import Roles
 from tallywatch.settings import DEFAULTS, REFERENCE_SOURCES, Settings
 from tallywatch.sources.ledger import Journal
-from tallywatch.sources.locations import listing_digest
+from tallywatch.sources.locations import Listing
 from tallywatch.sources.readers import SUFFIXES
 from tallywatch.sources.workspace import Workspace
 
@@ -81,7 +80,8 @@ def current_table_merge(
     workspace, roles = Workspace(spark, data_dir, settings), settings.roles
     contacts, progress = _contact_ledger(workspace), workspace.table("contacts_progress")
     is_resumed = progress.exists() and contacts.table.exists()
-    marks, loads = dict(progress.version().details) if is_resumed else {}, []
+    stored = progress.version().details if is_resumed else {}
+    marks, loads = {name: Listing(*mark) for name, mark in stored.items() if mark}, []
     for name, moment in (("current_contacts", "received_at"), ("outcomes", "reported_at")):
         rows, marks[name] = _rows_since(workspace, name, marks.get(name))
         loads.append(_in_loads(rows, moment, settings.merge_loads))
@@ -160,8 +160,8 @@ def _reference_source(workspace: Workspace) -> str:
 
 
 def _rows_since(
-    workspace: Workspace, name: str, mark: dict[str, Any] | None
-) -> tuple[DataFrame, dict[str, Any] | None]:
+    workspace: Workspace, name: str, mark: Listing | None
+) -> tuple[DataFrame, Listing | None]:
     """The rows of an input's files that came after a high-water mark, and the new mark.
 
     A mark is the time of the newest file and a digest of all. If the files up to that time are no
@@ -173,11 +173,10 @@ def _rows_since(
     # Listed before the rows are, so a file that arrives in between is merged again, not missed.
     files, rows, written = location.files(), workspace.read(name), F.col("modificationTime")
     if mark:
-        until = F.timestamp_millis(F.lit(mark["until"]))
-        if listing_digest(files.where(written <= until)) == mark["digest"]:
+        until = F.timestamp_millis(F.lit(mark.newest))
+        if Listing.of(files.where(written <= until)) == mark:
             rows = rows.where(F.col("_metadata.file_modification_time") > until)
-    newest = files.agg(F.unix_millis(F.max(written))).first()[0] or 0
-    return rows, {"until": newest, "digest": listing_digest(files)}
+    return rows, Listing.of(files)
 
 
 def _contact_ledger(workspace: Workspace) -> Journal:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +74,7 @@ class Location:
         """A short text that changes when any of :meth:`files` is added, removed or written to."""
         if self.is_file():
             return f"{self}:{self.size()}:{self.modified_at()}"
-        return f"{self}:{listing_digest(self.files(pattern))}"
+        return f"{self}:{Listing.of(self.files(pattern)).digest}"
 
     def read_text(self) -> str:
         """The content of a small text file."""
@@ -123,10 +124,18 @@ class Temporary(Location):
         self._file_system.deleteOnExit(self._path)
 
 
-def listing_digest(files: DataFrame) -> str:
-    """The number of rows of :meth:`Location.files`, and a hash of them in any order."""
-    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
-    return f"{count}:{digest}"
+class Listing(NamedTuple):
+    """A ``digest`` of some files in any order, and when the ``newest`` was written, in ms."""
+
+    digest: str
+    newest: int
+
+    @classmethod
+    def of(cls, files: DataFrame) -> Listing:
+        """Sum up rows of :meth:`Location.files`."""
+        hashed, newest = F.xxhash64(*files.columns), F.unix_millis(F.max("modificationTime"))
+        count, digest, newest = files.agg(F.count("*"), F.bit_xor(hashed), newest).first()
+        return cls(f"{count}:{digest}", newest or 0)
 
 
 def shared_folder(spark: SparkSession) -> Location:
