@@ -10,11 +10,11 @@ from __future__ import annotations
 import functools
 import json
 import os
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -22,10 +22,10 @@ from tokenizers import Tokenizer
 from tallywatch.errors import InvalidInput
 from tallywatch.llm import arrays
 
-TEXT_PER_CALL = 2 * 2**20
+TEXT_PER_CALL = 4 * 2**20
 _REMEMBERED = 600_000
 _LONGEST_REMEMBERED = 40
-_FRAGMENTS_PER_CALL = 4096
+_FRAGMENTS_PER_CALL = 256
 # The pattern by which word-level BPE vocabularies split text, and the normalisers that act on
 # single characters or within white space.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -75,24 +75,31 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         fragments = arrays.blobs(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(fragments.dictionary.to_pylist()), pa.large_binary())
+        encoded = self._look_up(fragments.dictionary)
         ids, edges = arrays.unblob(encoded.take(fragments.indices), "<u4")
         edges = edges[np.searchsorted(cuts, bounds)]
         return np.insert(ids, edges[1:], end_id), edges + np.arange(len(edges))
 
-    def _look_up(self, fragments: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, fragments))
-        unknown = (at for at, ids in enumerate(encoded) if ids is None)
-        while places := list(islice(unknown, _FRAGMENTS_PER_CALL)):
-            batch = [fragments[at].decode(errors="replace") for at in places]
-            found = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            lists = pa.array([encoding.ids for encoding in found], pa.list_(pa.uint32()))
-            packed = arrays.blobs(np.asarray(lists.values), np.asarray(lists.offsets))
-            for at, ids in zip(places, packed.to_pylist()):
-                encoded[at] = ids
-                if len(self._known) < _REMEMBERED and len(fragments[at]) <= _LONGEST_REMEMBERED:
-                    self._known[fragments[at]] = ids
-        return encoded
+    def _look_up(self, fragments: pa.Array) -> pa.Array:
+        """The packed ids of distinct fragments. New short ones are kept while there is room."""
+        keys = np.asarray(fragments)
+        encoded = pa.array(list(map(self._known.get, keys)), pa.binary())
+        unknown = np.flatnonzero(encoded.is_null())
+        fresh = self._tokenize([key.decode(errors="replace") for key in keys[unknown]])
+        sizes = np.asarray(pc.binary_length(fragments))[unknown]
+        kept = np.flatnonzero(sizes <= _LONGEST_REMEMBERED)[: _REMEMBERED - len(self._known)]
+        self._known.update(zip(keys[unknown[kept]], np.asarray(fresh.take(kept))))
+        return pc.replace_with_mask(encoded, encoded.is_null(), fresh)
+
+    def _tokenize(self, fragments: list[str]) -> pa.Array:
+        """Encode each fragment on its own. As the words of one input, they share a call."""
+        ids, counts = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
+        for first in range(0, len(fragments), _FRAGMENTS_PER_CALL):
+            words = fragments[first : first + _FRAGMENTS_PER_CALL]
+            found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(found.ids, "<u4"))
+            counts.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(words)))
+        return arrays.blobs(np.concatenate(ids), arrays.offsets(np.concatenate(counts)))
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
