@@ -14,7 +14,7 @@ from tallywatch.errors import StageFailed
 from tallywatch.operators.staging import staging_scope
 from tallywatch.plans.ingest import ingest
 from tallywatch.plans.preparation import RAW_SPLIT, build_split
-from tallywatch.plans.training import train
+from tallywatch.plans.training import release, train
 from tallywatch.plans.validation import validate
 from tallywatch.settings import DEFAULTS, Settings
 from tallywatch.sources.lease import exclusive_run
@@ -34,7 +34,8 @@ def daily_training_run(
     """Ingest, transform, train and validate in one run, and record how each stage went.
 
     Stages hand their results on through the output folder, which one run holds at a time. A
-    complete split of the same raw files is reused. The run record is logged even if a stage fails.
+    complete split of the same raw files is reused. The model is released for scoring only if it
+    passes its gate. The run record is logged even if a stage fails.
     """
     workspace = Workspace(spark, data_dir, settings)
     stages = _Stages(settings)
@@ -57,13 +58,15 @@ def _run(workspace: Workspace, stages: _Stages) -> DataFrame:
     status = "success_cached" if split.reused else "success_new"
     stages.note("transform", **sets, status=status, output=split.commit.folder.uri)
 
-    classifier = stages.attempt("train", lambda: train(workspace, split))
+    classifier = stages.attempt("train", lambda: train(workspace, split, on_trial=True))
     best_iteration = classifier.training["best_iteration"]
     stages.note("train", best_iteration=best_iteration, output=classifier.commit.folder.uri)
 
     judged = stages.attempt("validate", lambda: validate(workspace, classifier))
     gate = judged.select("n_test", "roc_auc", "passed").first().asDict()
     stages.note("validate", **gate, output=(workspace.output / "reports").uri)
+    if gate["passed"]:
+        release(workspace, classifier.commit.number)
 
     sizes = {**lines, "n_labelled": sum(sets.values()), **sets}
     return judged.select(

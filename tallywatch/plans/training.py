@@ -110,7 +110,7 @@ def train(workspace: Workspace, split: Split, on_trial: bool = False) -> SavedCl
     """Fit a new version of the model, save it with its training record and load it again.
 
     The best round is chosen on rows held out of the train set, so the test set stays unseen. The
-    model is released for scoring, unless it is ``on_trial`` and has yet to win its promotion.
+    model is released for scoring, unless it is ``on_trial`` and has yet to prove itself.
     """
     settings, draws = workspace.settings, Draws(split.key, workspace.settings.seed)
     classifier, rounds = _fit_to_best_round(split.part("train"), settings, draws)
@@ -136,7 +136,7 @@ def train(workspace: Workspace, split: Split, on_trial: bool = False) -> SavedCl
 def saved_model(workspace: Workspace) -> SavedClassifier:
     """The newest model of the source that :func:`train_model` learns from, to judge or explain.
 
-    Without one, it is trained if ``train_if_missing`` allows.
+    Without one, it is trained if ``train_if_missing`` allows, but not released for scoring.
     """
     store, source = model_store(workspace), split_source(workspace)
     for commit in store.versions():
@@ -144,7 +144,7 @@ def saved_model(workspace: Workspace) -> SavedClassifier:
             return load(store, commit.number)
     if not workspace.settings.train_if_missing:
         raise NotFound(f"there is no saved model in {store.folder}; run train_model first")
-    return train(workspace, stored_split(workspace))
+    return train(workspace, stored_split(workspace), on_trial=True)
 
 
 def model_store(workspace: Workspace) -> Commits:

@@ -25,7 +25,7 @@ def test_a_failed_run_is_reported_and_the_next_one_resumes(
 ):
     settings = replace(settings, gates=Gates(min_roc_auc=0.999))
     with monkeypatch.context() as patch, pytest.raises(StageFailed) as failure:
-        patch.setattr(daily, "train", lambda *_: 1 / 0)
+        patch.setattr(daily, "train", lambda *_, **__: 1 / 0)
         daily.daily_training_run(spark, medium_dir, settings)
     assert (failure.value.stage, failure.value.finished) == ("train", ["ingest", "transform"])
 
@@ -35,6 +35,7 @@ def test_a_failed_run_is_reported_and_the_next_one_resumes(
     assert run.n_test == run.n_labelled - run.n_train == math.ceil(run.n_labelled / 5)
     assert run.transform_status == "success_cached"
     assert run.roc_auc > 0.7 and not run.passed
+    assert not training.releases(Workspace(spark, medium_dir, settings)).exists()
 
     entries = Workspace(spark, medium_dir, settings).run_log().where("job = 'daily_training_run'")
     failed, resumed = (
@@ -93,7 +94,7 @@ def test_labels_corrected_in_place_reach_the_split(spark, tmp_path, settings, mo
     raw.mkdir()
     settings = replace(settings, raw_dir=str(raw), retries=0)
     workspace = Workspace(spark, "no tables here", settings)
-    monkeypatch.setattr(daily, "train", lambda *_: 1 / 0)
+    monkeypatch.setattr(daily, "train", lambda *_, **__: 1 / 0)
 
     def export(positives: int) -> None:
         lines = [made_up.csv_line(id=n, y=int(n < positives)) for n in range(200)]
