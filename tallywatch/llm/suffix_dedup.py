@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallywatch.llm import arrays
 from tallywatch.llm.corpus import Corpus
 from tallywatch.llm.repeats import RepeatFinder
-from tallywatch.llm.runtime import attach, staged_result
+from tallywatch.llm.runtime import staged_result
 from tallywatch.llm.suffix_array import common_prefixes, suffix_array
 
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
@@ -31,7 +31,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     documents give no rows.
     """
     corpus = Corpus.of(docs)
-    return attach(corpus.rows, _repeated_spans(corpus, length), "doc_id").mapInArrow(_cut, _RESULT)
+    spans = _repeated_spans(corpus, length).hint("merge")
+    return corpus.rows.join(spans, "doc_id", "left").mapInArrow(_cut, _RESULT)
 
 
 @staged_result
