@@ -33,12 +33,15 @@ _SEGMENTS = "doc_id long, start long, leader long, content binary"
 _REPEATS = "doc_id long, start long, end long, seen_by long, content binary"
 _UNSETTLED = "windows array<struct<content: binary, doc_id: long, starts: array<long>>>"
 _SHARDS_PER_BLOCK = 4
+# A long document takes part as stretches of so many windows, so that no segment outgrows a shard.
+_STRETCH = 8192
 
 
 class Runs(NamedTuple):
-    """Runs of consecutive windows: their text's row, their first window and the one after."""
+    """Runs of windows: their text's row and stretch, their first window and the next."""
 
     rows: np.ndarray
+    stretches: np.ndarray
     firsts: np.ndarray
     ends: np.ndarray
 
@@ -96,23 +99,27 @@ class RepeatFinder:
         window_ends = np.maximum(units.bounds[1:] - self.width + 1, units.bounds[:-1])
         is_edge = np.zeros(units.bounds[-1] + 1, bool)
         is_edge[1 : max(len(minima), 1)] = minima[1:] != minima[:-1]
-        is_edge[units.bounds] = is_edge[window_ends] = True
+        counts = -(-np.diff(units.bounds) // _STRETCH)
+        rows = np.repeat(np.arange(len(counts)), counts)
+        cuts = units.bounds[rows] + _STRETCH * arrays.ranges(np.zeros_like(counts), counts)
+        cuts = np.append(cuts, units.bounds[-1])
+        is_edge[cuts] = is_edge[window_ends] = True
         edges = np.flatnonzero(is_edge)
-        rows = arrays.owners(np.searchsorted(edges, units.bounds))
-        inside = np.flatnonzero(edges[:-1] < window_ends[rows])
-        runs = Runs(rows[inside], edges[inside], edges[inside + 1])
+        stretches = arrays.owners(np.searchsorted(edges, cuts))
+        inside = np.flatnonzero(edges[:-1] < window_ends[rows][stretches])
+        runs = Runs(rows[stretches[inside]], stretches[inside], edges[inside], edges[inside + 1])
         return arrays.mix(minima[runs.firsts]), runs
 
     def _anchor_hashes(self, docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         anchors, runs = self._anchors(self.units(docs["text"]))
-        return anchors, runs.rows
+        return anchors, runs.stretches
 
     def _segments(self, docs: pa.Table, census: Census) -> pa.Table:
-        """The stretches of text whose anchors other documents have too, cut where leaders change."""
+        """The text whose anchors occur elsewhere too, cut where the leader changes."""
         units = self.units(docs["text"])
         anchors, runs = self._anchors(units)
         _, leaders = census.look_up(anchors)
-        bounds = arrays.run_bounds(runs.rows, leaders)
+        bounds = arrays.run_bounds(runs.stretches, leaders)
         shared = leaders[bounds[:-1]] >= 0
         first, last = bounds[:-1][shared], bounds[1:][shared] - 1
         return pa.table(

@@ -72,6 +72,12 @@ def test_digests_of_sample_documents(spark, small_dir):
     }
 
 
+def test_only_blank_documents(spark):
+    texts = {1: None, 2: "", 3: " "}
+    assert by_id(remove_repeated_bytes(frame(spark, texts.items()))) == without_bytes(texts)
+    assert by_id(remove_repeated_phrases(frame(spark, texts.items()))) == without_words(texts)
+
+
 def test_no_documents(no_documents):
     assert remove_repeated_bytes(no_documents).collect() == []
     assert remove_repeated_phrases(no_documents).collect() == []
