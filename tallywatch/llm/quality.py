@@ -64,13 +64,8 @@ class QualityClassifier:
                 .groupBy("doc_id")
                 .agg(F.max(F.struct("label", "indexes", "values")).alias("row"))
                 .select("doc_id", "row.*")
-                .toArrow()
-                .sort_by("doc_id")
             )
-        indexes, bounds = arrays.unblob(described["indexes"], np.int32)
-        rows = Features(indexes, arrays.unblob(described["values"], np.float32)[0], bounds)
-        targets, size = np.asarray(described["label"]), feature_count(word_bits)
-        model = FactorisationMachine.fit(rows, targets, size, rank, seed=seed)
+            model = _fitted(described, feature_count(word_bits), rank, seed)
         return cls(model, tuple(metadata), word_bits)
 
     def score(self, docs: DataFrame) -> Column:
@@ -119,6 +114,17 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int, seed: int) -> DataFra
     return stage(likely.orderBy(draw, "doc_id").limit(size))
 
 
+def _fitted(described: DataFrame, n_features: int, rank: int, seed: int) -> FactorisationMachine:
+    """Gather the described sample, a partition at a time, and fit the model to it."""
+    rows = sorted(stage(described).toLocalIterator(), key=lambda row: row["doc_id"])
+    bounds = arrays.offsets([len(row["indexes"]) // 4 for row in rows])
+    indexes = np.frombuffer(b"".join(row["indexes"] for row in rows), np.int32)
+    values = np.frombuffer(b"".join(row["values"] for row in rows), np.float32)
+    labels = np.array([row["label"] for row in rows])
+    matrix = Features(indexes, values, bounds)
+    return FactorisationMachine.fit(matrix, labels, n_features, rank, seed=seed)
+
+
 def _inputs(docs: DataFrame, metadata: Sequence[str]) -> list[Column]:
     """The text, then a category for each metadata column. A number's is its order of magnitude."""
     inputs = [F.col("text").cast("string").alias("text")]
