@@ -15,7 +15,7 @@ from tallywatch.errors import InvalidInput
 from tallywatch.llm import arrays, tokens
 from tallywatch.llm.bin_completion import complete_bins
 from tallywatch.llm.corpus import texts
-from tallywatch.llm.runtime import attach, ship, stage, staged_result, with_offsets
+from tallywatch.llm.runtime import ship, stage, staged_result, with_offsets
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
@@ -27,7 +27,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int)
     key = F.struct("doc_id", "text_hash", "piece").alias("key")
     placed = pack(cut_pieces(docs, tokenizer, end_id, capacity).drop("ids"), capacity)
     pieces = cut_pieces(texts(docs).distinct(), tokenizer, end_id, capacity).select("*", key)
-    return attach(pieces, placed.select(key, "sequence_id", "offset"), "key", "inner").drop("key")
+    return pieces.join(placed.select(key, "sequence_id", "offset").hint("merge"), "key").drop("key")
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
