@@ -17,11 +17,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.arithmetic import let
+from tallywatch.functions.arithmetic import let, quotient
 from tallywatch.llm.corpus import SPACE, WORD
-from tallywatch.llm.runtime import stage, with_offsets
+from tallywatch.llm.runtime import part_count, stage, with_offsets
 from tallywatch.operators.lookup import Lookup
 from tallywatch.operators.ordered import running_totals
+from tallywatch.operators.staging import rows_per_task
 
 _SHUFFLE_PASSES = 24
 _TICKETS_PER_PAGE = 4096
@@ -201,6 +202,7 @@ def _targets(documents: DataFrame, weights: DataFrame, volume: float, epochs: fl
 
 def _draw_slots(plans: DataFrame, block_length: int, per_shard: int, seed: int) -> DataFrame:
     """Each ``slot`` of each ``shard``, its ``source_key`` and which ``draw`` of the source it is."""
+    spark = plans.sparkSession
     quota = F.col("n_epochs") * F.col("n_blocks") + F.ceil(F.col("rest") / block_length)
     quotas = plans.select("source_key", quota.alias("quota"))
     n_sources, n_slots = quotas.agg(F.count("*"), F.zeroifnull(F.sum("quota"))).first()
@@ -210,7 +212,7 @@ def _draw_slots(plans: DataFrame, block_length: int, per_shard: int, seed: int)
     urn = running_totals(quotas, [], ["source_key"], ["quota"]).withColumn("page", pages)
 
     ticket = permuted(F.col("id"), F.lit(max(n_slots, 1)), F.lit(seed))
-    drawn = plans.sparkSession.range(n_slots).select(
+    drawn = spark.range(n_slots).select(
         _div(F.col("id"), per_shard).alias("shard"),
         (F.col("id") % per_shard).alias("slot"),
         ticket.alias("ticket"),
@@ -223,6 +225,8 @@ def _draw_slots(plans: DataFrame, block_length: int, per_shard: int, seed: int)
         .agg(F.count("*").alias("count"), F.array_sort(F.collect_list("slot")).alias("slots"))
     )
     counts = with_offsets(counts, "earlier", F.col("count"), ["shard"], ["source_key"])
+    # A row of counts is small but stands for much work, so the tasks are sized by slots.
+    counts = counts.repartition(part_count(spark, n_slots, rows_per_task(spark)), "shard")
     slots = counts.select("*", F.posexplode("slots").alias("nth", "slot"))
     return slots.select("shard", "slot", "source_key", F.expr("earlier + nth").alias("draw"))
 
@@ -270,4 +274,4 @@ def _excerpt(text: Column, spans: Column) -> Column:
 
 
 def _div(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
+    return quotient(dividend, F.lit(divisor))
