@@ -30,12 +30,22 @@ class Links:
         """Record a link between each two rows. No pair may be given twice."""
         np.add.at(self.counts, left, self.weights[right])
         np.add.at(self.counts, right, self.weights[left])
-        left, right = self.rank[left], self.rank[right]
-        while (apart := self.roots[left] != self.roots[right]).any():
-            left, right = self.roots[left[apart]], self.roots[right[apart]]
-            np.minimum.at(self.roots, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(higher := self.roots[self.roots], self.roots):
-                self.roots = higher
+        self._connect(left, right)
+
+    def add_matrix(self, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> None:
+        """Record the links that a boolean matrix marks between ``left`` and ``right`` rows.
+
+        One partner for each row connects a group of near copies, so only the links that still
+        bridge two components after that are listed.
+        """
+        self.counts[left] += linked @ self.weights[right]
+        self.counts[right] += self.weights[left] @ linked
+        for own, others, marks in ((left, right, linked), (right, left, linked.T)):
+            has_partner = marks.any(axis=1)
+            self._connect(own[has_partner], others[marks.argmax(axis=1)[has_partner]])
+        apart = self.roots[self.rank[left], None] != self.roots[self.rank[right]]
+        i, j = np.nonzero(linked & apart)
+        self._connect(left[i], right[j])
 
     def summary(self) -> pa.Table:
         """For each linked row its ``id``, the smallest id that it reaches here, and its count."""
@@ -43,6 +53,14 @@ class Links:
         roots = self.ids[self.by_id[self.roots[self.rank[linked]]]]
         return pa.table({"id": self.ids[linked], "root": roots, "n_links": self.counts[linked]})
 
+    def _connect(self, left: np.ndarray, right: np.ndarray) -> None:
+        left, right = self.rank[left], self.rank[right]
+        while (apart := self.roots[left] != self.roots[right]).any():
+            left, right = self.roots[left[apart]], self.roots[right[apart]]
+            np.minimum.at(self.roots, np.maximum(left, right), np.minimum(left, right))
+            while not np.array_equal(higher := self.roots[self.roots], self.roots):
+                self.roots = higher
+
 
 def classes(summaries: DataFrame) -> DataFrame:
     """Merge the tasks' link summaries into ``id``, ``n_links`` and ``component_id``."""

@@ -7,39 +7,44 @@ whose bounding boxes are more than epsilon apart are skipped, any others are spl
 upper levels, down to pairs of blocks, and a task does the rest.
 
 The result is exact. How much is skipped depends on the data: vectors that spread evenly over many
-dimensions leave no interval provably distant, and then every pair of blocks is compared.
+dimensions leave no interval provably distant, and then every pair of blocks is compared. The pairs
+are joined in waves, so that even then only a few copies of the vectors are on disk at a time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.errors import InvalidInput
 from tallywatch.llm import arrays
 from tallywatch.llm.components import LINK_SUMMARY, Links, classes
-from tallywatch.llm.runtime import attach, ship, stage, staged_result, with_offsets
+from tallywatch.llm.runtime import attach, block_bytes, ship, stage, staged_result, with_offsets
+from tallywatch.operators.frames import union
 from tallywatch.operators.lookup import Lookup
 
 _FAN_OUT = 16
 _LEAF_ROWS = 512
 _ROUNDING = 1e-6
+_COPIES_PER_WAVE = 4
+_WAVES_PER_MERGE = 32
 
 
 @staged_result
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.95, dimensions: int = 8, block_rows: int = 8192
+    vectors: DataFrame, threshold: float = 0.95, dimensions: int = 8, block_rows: int | None = None
 ) -> DataFrame:
     """Link the rows whose ``embedding`` cosine, in double precision, reaches the threshold.
 
     Returns per vector ``vec_id``, ``n_links`` (the vectors linked to it directly), ``component_id``
     (the smallest id reachable by links, its own included) and ``kept``, true for that smallest id.
+    ``block_rows`` changes no result. By default it suits the vectors' length and the cluster.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do two vectors of different lengths. Equal vectors are linked. A row without an id
@@ -66,15 +71,14 @@ def near_duplicate_vectors(
     distinct = attach(distinct, kinds.drop("digest"), "id", "inner")
 
     epsilon = math.sqrt(2 - 2 * threshold) + _ROUNDING
-    blocks = _grid_order(distinct, epsilon, dimensions, block_rows)
-    pairs = _near_blocks(blocks, epsilon, math.ceil(kinds.count() / block_rows))
-    either = F.explode(F.array_distinct(F.array("left", "right")))
-    summaries = (
-        Lookup(stage(pairs.withColumn("block", either)), ["block"])
-        .join(blocks, "inner")
-        .groupBy("left", "right")
-        .applyInArrow(lambda pair: _join_blocks(pair, threshold, epsilon), LINK_SUMMARY)
-    )
+    count = kinds.count()
+    width = rows.where("digest IS NOT NULL").agg(F.max(F.size("embedding"))).first()[0] or 1
+    block_rows = block_rows or _rows_per_block(vectors.sparkSession, count, width)
+    n_blocks = math.ceil(count / block_rows)
+    axes = _principal_axes(distinct, width, dimensions)
+    blocks = _grid_order(distinct, axes, epsilon, block_rows)
+    pairs = stage(_near_blocks(blocks, epsilon, n_blocks))
+    summaries = _in_waves(blocks, pairs, n_blocks, lambda p: _join_blocks(p, threshold, epsilon))
     by_kind = kinds.join(classes(summaries).hint("merge"), "id", "left").select(
         "digest",
         (F.zeroifnull("n_links") + F.col("n") - 1).alias("n_links"),
@@ -87,19 +91,30 @@ def near_duplicate_vectors(
     return linked.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
+def _rows_per_block(spark: SparkSession, count: int, width: int) -> int:
+    """As many as a worker can hold, but few enough that there are pairs of blocks for all cores.
+
+    A block is shuffled once for each block near it, so larger blocks move less. One component of
+    a vector takes a worker about as much memory as one byte of text.
+    """
+    n_blocks = math.isqrt(2 * spark.sparkContext.defaultParallelism)
+    return max(min(block_bytes(spark) // width, math.ceil(count / n_blocks)), 1)
+
+
 def _unit_vectors(column) -> tuple[np.ndarray, np.ndarray]:
     """The vectors at length 1, padded with zeros to the widest, and the width of each."""
     widths = np.asarray(pc.list_value_length(column))
     matrix = np.zeros((len(widths), widths.max()))
     matrix[np.arange(matrix.shape[1]) < widths[:, None]] = np.asarray(pc.list_flatten(column))
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True), widths
+    np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1], out=matrix)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix, widths
 
 
-def _principal_axes(vectors: DataFrame, count: int) -> np.ndarray:
+def _principal_axes(vectors: DataFrame, width: int, count: int) -> np.ndarray:
     """The leading eigenvectors of the covariance of all unit vectors, as columns."""
-    side = (vectors.agg(F.max(F.size("embedding"))).first()[0] or 1) + 1
+    side = width + 1
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # With a leading 1 in each vector, one matrix holds the count, the sums and the products.
@@ -119,9 +134,8 @@ def _principal_axes(vectors: DataFrame, count: int) -> np.ndarray:
     return np.linalg.eigh(covariance).eigenvectors[:, ::-1][:, :count].copy()
 
 
-def _grid_order(vectors: DataFrame, epsilon: float, dimensions: int, block_rows: int) -> DataFrame:
+def _grid_order(vectors: DataFrame, axes: np.ndarray, epsilon: float, block_rows: int) -> DataFrame:
     """Add each vector's projected ``point``, its ``rank`` in grid order and its ``block``."""
-    axes = _principal_axes(vectors, dimensions)
 
     @F.arrow_udf("array<double>")
     def project(column: pa.Array) -> pa.Array:
@@ -167,10 +181,36 @@ def _near_blocks(blocks: DataFrame, epsilon: float, n_blocks: int) -> DataFrame:
     return pairs
 
 
+def _in_waves(
+    blocks: DataFrame, pairs: DataFrame, n_blocks: int, join: Callable[[pa.Table], pa.Table]
+) -> DataFrame:
+    """The link summaries of all pairs of blocks. Each wave of pairs is stored before the next.
+
+    That frees its shuffle files, and the loss of an executor costs no finished wave.
+    """
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    n_waves = max(math.ceil(pairs.count() / max(n_blocks * _COPIES_PER_WAVE / 2, 2 * cores)), 1)
+    either = F.explode(F.array_distinct(F.array("left", "right")))
+    done = []
+    for wave in range(n_waves):
+        own = pairs.where(F.pmod(F.xxhash64("left", "right"), F.lit(n_waves)) == wave)
+        members = Lookup(own.withColumn("block", either), ["block"]).join(blocks, "inner")
+        done.append(stage(members.groupBy("left", "right").applyInArrow(join, LINK_SUMMARY)))
+        if len(done) == _WAVES_PER_MERGE:
+            done = [stage(union(done).groupBy("id", "root").agg(F.sum("n_links").alias("n_links")))]
+    return union(done)
+
+
 def _join_blocks(pair: pa.Table, threshold: float, epsilon: float) -> pa.Table:
-    """Join two blocks, or one with itself, halving intervals until they are distant or small."""
+    """Join two blocks, or one with itself, halving intervals until they are distant or small.
+
+    Small intervals are screened in single precision, with room for its worst rounding error. Only
+    cosines in double precision make links.
+    """
     pair = pair.sort_by("rank")
     units, widths = _unit_vectors(pair["embedding"])
+    singles = units.astype(np.float32)
+    nearly = threshold - (units.shape[1] + 2) * float(np.finfo(np.float32).eps)
     points = np.asarray(pc.list_flatten(pair["point"])).reshape(len(pair), -1)
     links = Links(np.asarray(pair["id"]), np.asarray(pair["n"]))
 
@@ -189,10 +229,12 @@ def _join_blocks(pair: pa.Table, threshold: float, epsilon: float) -> pa.Table:
             for part in parts:
                 join(*part)
             return
-        hits = np.flatnonzero(units[left] @ units[right].T >= threshold)
-        i, j = left.start + hits // len(b), right.start + hits % len(b)
-        linked = (i < j) & (widths[i] == widths[j])
-        links.add(i[linked], j[linked])
+        close = singles[left] @ singles[right].T >= nearly
+        if close.any():
+            i = left.start + np.flatnonzero(close.any(axis=1))
+            j = right.start + np.flatnonzero(close.any(axis=0))
+            comparable = (i[:, None] < j) & (widths[i, None] == widths[j])
+            links.add_matrix(i, j, comparable & (units[i] @ units[j].T >= threshold))
 
     bounds = arrays.run_bounds(np.asarray(pair["block"]))
     join(slice(*bounds[:2]), slice(*bounds[-2:]))

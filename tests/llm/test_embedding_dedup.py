@@ -6,8 +6,10 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from tallywatch.llm.components import Links
 from tallywatch.llm.embedding_dedup import near_duplicate_vectors
 from tests.llm.corpora import CLASHING, by_id, components
 
@@ -38,6 +40,30 @@ def test_intervals_are_halved_within_a_task(spark):
     assert by_id(found) == all_pairs(matrix, 0.9995)
 
 
+def test_double_precision_decides_at_the_threshold_in_every_wave(spark, monkeypatch):
+    monkeypatch.setattr("tallywatch.llm.embedding_dedup._WAVES_PER_MERGE", 2)
+    bases = np.linalg.qr(np.random.default_rng(7).normal(size=(200, 64, 2))).Q
+    cosines = 0.95 + np.tile([1e-12, -1e-12], 100)[:, None]
+    turned = cosines * bases[..., 0] + np.sqrt(1 - cosines**2) * bases[..., 1]
+    vectors = spark.createDataFrame(enumerate([*bases[..., 0].tolist(), *turned.tolist()]), SCHEMA)
+    # No block of these evenly spread vectors is distant, so their pairs take several waves.
+    found = by_id(near_duplicate_vectors(vectors, block_rows=50))
+    assert [found[vec_id][0] for vec_id in range(400)] == [1, 0] * 200
+
+
+@pytest.mark.parametrize("density", [0.0, 0.01, 0.04, 0.5, 1.0])
+def test_a_matrix_of_links_sums_up_like_its_pairs(density):
+    random = np.random.default_rng(8)
+    ids, weights = random.permutation(100), random.integers(1, 5, 100)
+    left, right = np.arange(70), np.arange(30, 100)
+    linked = (random.random((70, 70)) < density) & (left[:, None] < right)
+    by_matrix, by_pair = Links(ids, weights), Links(ids, weights)
+    by_matrix.add_matrix(left, right, linked)
+    i, j = np.nonzero(linked)
+    by_pair.add(left[i], right[j])
+    assert by_matrix.summary() == by_pair.summary()
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(1, [3.0, 4.0]), (2, [3e200, 4e200]), (3, [3e-200, 4e-200]), (4, [3.0, 4.0, 0.0])]
