@@ -201,7 +201,7 @@ def _targets(documents: DataFrame, weights: DataFrame, volume: float, epochs: fl
 
 
 def _draw_slots(plans: DataFrame, block_length: int, per_shard: int, seed: int) -> DataFrame:
-    """Each ``slot`` of each ``shard``, its ``source_key`` and which ``draw`` of the source it is."""
+    """Each ``slot`` of each ``shard``, its ``source_key`` and its ``draw`` of that source."""
     spark = plans.sparkSession
     quota = F.col("n_epochs") * F.col("n_blocks") + F.ceil(F.col("rest") / block_length)
     quotas = plans.select("source_key", quota.alias("quota"))
