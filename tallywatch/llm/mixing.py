@@ -143,23 +143,25 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     A text that is taken whole is unchanged. So are the other columns, and a repeat keeps its id.
     Rows that agree in id, source and text are copies, and one of them stands for all.
     """
-    spans = F.array_sort(F.collect_list(F.struct("start", "length")))
-    passes = mix.excerpts.groupBy("digest", "copy", "epoch").agg(spans.alias("spans"))
-    passes = passes.join(mix.documents.select("digest", "size").hint("merge"), "digest")
+    passes = _passes(mix).join(mix.documents.select("digest", "size").hint("merge"), "digest")
     taken = F.aggregate("spans.length", F.lit(0).cast("bigint"), lambda total, n: total + n)
     cuts = F.when(taken < F.col("size"), F.col("spans"))
     rows = _distinct_rows(docs).join(passes.select("digest", cuts.alias("cuts")), "digest")
     text = F.when(F.col("cuts").isNull(), F.col("row.text"))
-    text = text.otherwise(_excerpt(F.col("row.text"), F.col("cuts")))
+    text = text.otherwise(F.array_join(_with_texts(F.col("cuts"), F.col("row.text"))["text"], ""))
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The mix as blocks: ``shard``, ``slot`` and ``parts``, each a ``doc_id`` and its ``text``."""
-    rows = _distinct_rows(docs).join(mix.excerpts.hint("merge"), "digest")
-    text = _excerpt(F.col("row.text"), F.array(F.struct("start", "length")))
-    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", text.alias("text"))))
-    return rows.groupBy("shard", "slot").agg(parts.alias("parts"))
+    """The mix as blocks: ``shard``, ``slot`` and ``parts``, each a ``doc_id`` and its ``text``.
+
+    A text is split into words once for each pass that takes from it, however many blocks it spans.
+    """
+    passes = _passes(mix, "shard", "slot", "offset", "doc_id")
+    rows = _distinct_rows(docs).join(passes.hint("merge"), "digest")
+    excerpts = rows.select(F.inline(_with_texts(F.col("spans"), F.col("row.text"))))
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "text")))
+    return excerpts.groupBy("shard", "slot").agg(parts.alias("parts"))
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
@@ -263,14 +265,20 @@ def _distinct_rows(docs: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["digest"])
 
 
-def _excerpt(text: Column, spans: Column) -> Column:
-    """The words of the spans, each with the white space that follows it."""
+def _passes(mix: Mix, *details: str) -> DataFrame:
+    """The ``spans`` that each pass takes from a row, in order: at most one per block of the row."""
+    spans = F.array_sort(F.collect_list(F.struct("start", "length", *details)))
+    return mix.excerpts.groupBy("digest", "copy", "epoch").agg(spans.alias("spans"))
+
+
+def _with_texts(spans: Column, text: Column) -> Column:
+    """Add to each span the ``text`` of its words, each with the white space that follows it."""
 
-    def joined(words: Column) -> Column:
-        parts = F.transform(spans, lambda span: F.slice(words, span.start + 1, span.length))
-        return F.array_join(F.flatten(parts), "")
+    def filled(span: Column, words: Column) -> Column:
+        return span.withField("text", F.array_join(F.slice(words, span.start + 1, span.length), ""))
 
-    return let(F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0), joined)
+    split = F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0)
+    return let(split, lambda words: F.transform(spans, lambda span: filled(span, words)))
 
 
 def _div(dividend: Column, divisor: Column | int) -> Column:

@@ -84,6 +84,16 @@ def test_blocks_and_documents_hold_the_same_words_on_every_run(spark):
     assert drawn <= given + given and abs(drawn.total() - 1.5 * given.total()) <= len(SOURCES) / 2
 
 
+def test_a_very_long_text_fills_thousands_of_blocks(spark):
+    size = 160_000
+    docs = frame(spark, [(1, " ".join(map(str, range(size))), "a")])
+    blocks = mixing.mixed_blocks(docs, small_mix(docs)).select("parts.text").collect()
+    contents = [list(map(int, words_of(text))) for ((text,),) in blocks]
+    assert all(content == list(range(content[0], content[0] + 16)) for content in contents)
+    uses = Counter(content[0] for content in contents)
+    assert Counter(uses.values()) == {1: size // 32, 2: size // 32}
+
+
 @pytest.mark.parametrize("size", [1, 2, 7, 1000])
 def test_permutations_are_bijections(spark, size):
     places = spark.range(size).select(mixing.permuted(F.col("id"), F.lit(size), F.lit(5)))
