@@ -4,6 +4,10 @@ The documents are dealt into blocks of bounded size. A block reports each distin
 the bucket responsible for it, and the bucket answers only for hashes that several documents hold.
 So a hash that occurs everywhere costs one entry per block, and a unique one costs six bytes.
 
+With very many blocks, a bucket would hear from too many of them, in rows of a hash or two. Reports
+then pass through relays, each of which adds up what some blocks tell some buckets. Every block,
+relay and bucket deals with about the square root of their number, and the answers are the same.
+
 Hashes travel as their bucket and 32 more bits, and two of them may be taken for one. That can make
 a hash look more common than it is, but all holders of a hash always get the same answer.
 """
@@ -11,30 +15,31 @@ a hash look more common than it is, but all holders of a hash always get the sam
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallywatch.llm import arrays
 from tallywatch.llm.corpus import Corpus
 from tallywatch.llm.runtime import block_bytes, part_count, ship
+from tallywatch.operators.staging import rows_per_task
 
+_KEY_BITS = 32
 _HOLDER_BITS = 16
+# A report is wider than the usual row of a task, and counts as so many.
+_ROWS_PER_REPORT = 4
+_REPORTS = "block long, bucket long, keys binary, counts binary, holders binary"
+_ANSWERS = "block long, bucket long, keys binary, counts binary, leaders binary"
 
 
 class Census:
     """What a block has learnt about its hashes."""
 
-    def __init__(self, answers: pa.Table, n_buckets: int):
-        answers = answers.sort_by("bucket")
-        low, bounds = arrays.unblob(answers["keys"], np.uint32)
-        keys = np.repeat(np.asarray(answers["bucket"]), np.diff(bounds)) << 32 | low
-        self._n_buckets = n_buckets
-        self._keys = np.append(keys, np.iinfo(np.int64).max)
-        self._counts = np.append(arrays.unblob(answers["counts"], np.int64)[0], 1)
-        self._leaders = np.append(arrays.unblob(answers["leaders"], np.int64)[0], -1)
+    def __init__(self, known: _Entries, n_buckets: int):
+        self._known, self._n_buckets = known, n_buckets
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each hash's count in the corpus and its leader; 1 and -1 if one document alone has it.
@@ -43,12 +48,7 @@ class Census:
         The hashes of a copied passage mostly share it, which makes it a key for bringing the
         copies together in one piece.
         """
-        keys = _keys(hashes, self._n_buckets)
-        order = np.argsort(keys)
-        at = np.empty(len(keys), np.int64)
-        at[order] = np.searchsorted(self._keys, keys[order])
-        at[self._keys[at] != keys] = -1
-        return self._counts[at], self._leaders[at]
+        return self._known.find(_keys(hashes, self._n_buckets))
 
 
 def with_census(
@@ -65,6 +65,9 @@ def with_census(
     spark = corpus.rows.sparkSession
     ship(spark)
     n_blocks = n_buckets = part_count(spark, corpus.n_bytes, block_bytes(spark))
+    is_direct = n_blocks * _ROWS_PER_REPORT <= rows_per_task(spark)
+    relay_bits = 0 if is_direct else n_blocks.bit_length() // 2
+    hop = _Hop(_KEY_BITS + relay_bits, _HOLDER_BITS)
 
     def report(block: pa.Table) -> pa.Table:
         keys, holders, done = [], [], 0
@@ -73,63 +76,159 @@ def with_census(
             keys.append(_keys(hashes, n_buckets))
             holders.append((numbers + done).astype(np.int32))
             done += numbers.max(initial=0) + 1
-        return _report(block["block"][0].as_py(), np.concatenate(keys), np.concatenate(holders))
+        number = block["block"][0].as_py()
+        return hop.reports(_distinct(number, np.concatenate(keys), np.concatenate(holders)))
 
     def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
-        census = Census(answers, n_buckets)
+        census = Census(hop.answered(answers), n_buckets)
         return pa.concat_tables(work(docs, census) for docs in arrays.slices(block))
 
     blocks = corpus.rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
-    route = "block long, bucket long, keys binary, counts binary"
-    reports = blocks.groupBy("block").applyInArrow(report, f"{route}, holders binary")
-    answers = reports.groupBy("bucket").applyInArrow(_answer, f"{route}, leaders binary")
+    reports = blocks.groupBy("block").applyInArrow(report, _REPORTS)
+    answers = _ask_buckets(reports, hop) if is_direct else _ask_relays(reports, hop, relay_bits)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
 
 
+class _Entries(NamedTuple):
+    """Keys with their counts and their leaders. A leader is a block above a holder's number."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    leaders: np.ndarray
+
+    def merged(self) -> tuple[_Entries, np.ndarray]:
+        """One entry for each key, in ascending order, and the one that each entry went into."""
+        order = np.argsort(self.keys)
+        runs = arrays.run_bounds(self.keys[order])
+        places = np.empty(len(order), np.int64)
+        places[order] = arrays.owners(runs)
+        counts = np.add.reduceat(self.counts[order], runs[:-1])
+        leaders = np.minimum.reduceat(self.leaders[order], runs[:-1])
+        return _Entries(self.keys[order[runs[:-1]]], counts, leaders), places
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys' counts and leaders in ascending entries, whose last stands for all others."""
+        order = np.argsort(keys)
+        at = np.empty(len(keys), np.int64)
+        at[order] = np.searchsorted(self.keys, keys[order])
+        at[self.keys[at] != keys] = -1
+        return self.counts[at], self.leaders[at]
+
+
+class _Hop(NamedTuple):
+    """The rows that carry reports one step and their answers back.
+
+    A row lists so many low bits of its keys and leaders. Its ``bucket`` and ``block`` are the rest.
+    """
+
+    key_bits: int
+    holder_bits: int
+
+    def reports(self, entries: _Entries) -> pa.Table:
+        """A sender's ascending entries, as one row for each receiver."""
+        keys, counts, leaders = entries
+        bounds = arrays.run_bounds(keys >> self.key_bits)
+        return pa.table(
+            {
+                "block": leaders[bounds[:-1]] >> self.holder_bits,
+                "bucket": keys[bounds[:-1]] >> self.key_bits,
+                "keys": arrays.blobs(_low_bits(keys, self.key_bits), bounds),
+                "counts": arrays.blobs(counts.astype(self._count_type), bounds),
+                "holders": arrays.blobs(_low_bits(leaders, self.holder_bits), bounds),
+            }
+        )
+
+    def reported(self, reports: pa.Table) -> _Entries:
+        """The entries of reports, row after row."""
+        return _Entries(
+            _whole(reports["bucket"], reports["keys"], self.key_bits),
+            arrays.unblob(reports["counts"], self._count_type)[0].astype(np.int64),
+            _whole(reports["block"], reports["holders"], self.holder_bits),
+        )
+
+    def answers(self, reports: pa.Table, counts: np.ndarray, leaders: np.ndarray) -> pa.Table:
+        """Each report's shared keys, given the final count and leader of every reported entry."""
+        keys, bounds = arrays.unblob(reports["keys"], _unsigned(self.key_bits))
+        shared = np.flatnonzero(counts > 1)
+        bounds = np.searchsorted(shared, bounds)
+        answers = {
+            "block": reports["block"],
+            "bucket": reports["bucket"],
+            "keys": arrays.blobs(keys[shared], bounds),
+            "counts": arrays.blobs(counts[shared], bounds),
+            "leaders": arrays.blobs(leaders[shared], bounds),
+        }
+        return pa.table(answers).filter(np.diff(bounds) > 0)
+
+    def answered(self, answers: pa.Table) -> _Entries:
+        """The entries of a sender's answers, in ascending order, and a last one for unique keys."""
+        answers = answers.sort_by("bucket")
+        keys = _whole(answers["bucket"], answers["keys"], self.key_bits)
+        return _Entries(
+            np.append(keys, np.iinfo(np.int64).max),
+            np.append(arrays.unblob(answers["counts"], np.int64)[0], 1),
+            np.append(arrays.unblob(answers["leaders"], np.int64)[0], -1),
+        )
+
+    @property
+    def _count_type(self) -> np.dtype:
+        return _unsigned(2 * self.holder_bits)
+
+
+def _ask_buckets(reports: DataFrame, hop: _Hop) -> DataFrame:
+    """The answers to reports that go straight to their buckets."""
+
+    def answer(heard: pa.Table) -> pa.Table:
+        totals, places = hop.reported(heard).merged()
+        return hop.answers(heard, totals.counts[places], totals.leaders[places])
+
+    return reports.groupBy("bucket").applyInArrow(answer, _ANSWERS)
+
+
+def _ask_relays(reports: DataFrame, hop: _Hop, bits: int) -> DataFrame:
+    """The answers to reports that meet in relays for ``2 ** bits`` blocks and as many buckets."""
+    onward = _Hop(hop.key_bits - bits, hop.holder_bits + bits)
+
+    def by_relay(rows: DataFrame, block_bits: int, bucket_bits: int) -> GroupedData:
+        relay = F.shiftright("block", block_bits) * 2**32 + F.shiftright("bucket", bucket_bits)
+        return rows.withColumn("relay", relay).groupBy("relay")
+
+    def pass_on(heard: pa.Table) -> pa.Table:
+        return onward.reports(hop.reported(heard).merged()[0])
+
+    def pass_back(heard: pa.Table, answers: pa.Table) -> pa.Table:
+        return hop.answers(heard, *onward.answered(answers).find(hop.reported(heard).keys))
+
+    relays = by_relay(reports, bits, 0)
+    answers = _ask_buckets(relays.applyInArrow(pass_on, _REPORTS), onward)
+    return relays.cogroup(by_relay(answers, 0, bits)).applyInArrow(pass_back, _ANSWERS)
+
+
 def _keys(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    """A hash's bucket, above its low 32 bits."""
-    buckets = (hashes >> 32) * np.uint64(n_buckets) >> 32
-    return (buckets << 32 | hashes & 0xFFFFFFFF).view(np.int64)
+    """A hash's bucket, above its low bits."""
+    buckets = (hashes >> _KEY_BITS) * np.uint64(n_buckets) >> (64 - _KEY_BITS)
+    return (buckets << _KEY_BITS | hashes & (2**_KEY_BITS - 1)).view(np.int64)
 
 
-def _report(block: int, keys: np.ndarray, holders: np.ndarray) -> pa.Table:
-    """One row per bucket, with the block's distinct keys, their counts and their first holders."""
+def _distinct(block: int, keys: np.ndarray, holders: np.ndarray) -> _Entries:
+    """A block's keys in ascending order. One that has a single holder counts once."""
     order = np.argsort(keys)
     keys, holders = keys[order], holders[order]
     runs = arrays.run_bounds(keys)
     first, last = np.minimum.reduceat(holders, runs[:-1]), np.maximum.reduceat(holders, runs[:-1])
-    counts = np.where(first == last, 1, np.diff(runs))
-    keys = keys[runs[:-1]]
-    bounds = arrays.run_bounds(keys >> 32)
-    return pa.table(
-        {
-            "block": np.full(len(bounds) - 1, block),
-            "bucket": keys[bounds[:-1]] >> 32,
-            "keys": arrays.blobs(keys.astype(np.uint32), bounds),
-            "counts": arrays.blobs(counts.astype(np.uint32), bounds),
-            "holders": arrays.blobs(first.astype(np.uint16), bounds),
-        }
-    )
+    leaders = np.int64(block << _HOLDER_BITS) | _low_bits(first, _HOLDER_BITS)
+    return _Entries(keys[runs[:-1]], np.where(first == last, 1, np.diff(runs)), leaders)
 
 
-def _answer(reports: pa.Table) -> pa.Table:
-    """One row per block, with those of its keys in this bucket that several documents hold."""
-    keys, bounds = arrays.unblob(reports["keys"], np.uint32)
-    blocks = np.asarray(reports["block"])
-    holders = np.repeat(blocks << _HOLDER_BITS, np.diff(bounds))
-    holders |= arrays.unblob(reports["holders"], np.uint16)[0]
-    counts = arrays.unblob(reports["counts"], np.uint32)[0].astype(np.int64)
-    order = np.argsort(keys)
-    runs = arrays.run_bounds(keys[order])
-    counts[order] = np.repeat(np.add.reduceat(counts[order], runs[:-1]), np.diff(runs))
-    holders[order] = np.repeat(np.minimum.reduceat(holders[order], runs[:-1]), np.diff(runs))
-    shared = np.flatnonzero(counts > 1)
-    bounds = np.searchsorted(shared, bounds)
-    answers = {
-        "block": blocks,
-        "bucket": reports["bucket"],
-        "keys": arrays.blobs(keys[shared], bounds),
-        "counts": arrays.blobs(counts[shared], bounds),
-        "leaders": arrays.blobs(holders[shared], bounds),
-    }
-    return pa.table(answers).filter(np.diff(bounds) > 0)
+def _unsigned(bits: int) -> np.dtype:
+    return np.min_scalar_type(2**bits - 1)
+
+
+def _low_bits(values: np.ndarray, bits: int) -> np.ndarray:
+    return (values & (2**bits - 1)).astype(_unsigned(bits))
+
+
+def _whole(high: pa.ChunkedArray, low: pa.ChunkedArray, bits: int) -> np.ndarray:
+    """Numbers from the upper bits that a row's entries share and the low ones that it lists."""
+    values, bounds = arrays.unblob(low, _unsigned(bits))
+    return np.repeat(np.asarray(high) << bits, np.diff(bounds)) | values.astype(np.int64)
