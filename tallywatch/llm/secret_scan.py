@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.arithmetic import let, running_sums
+from tallywatch.functions.arithmetic import let, quotient, running_sums
 
 
 class Shape(NamedTuple):
@@ -57,6 +57,8 @@ ALLOWED = (
     r"(?i:example|placeholder|changeme|abcdefghij|0123456789)",
 )
 _SPANS = "array<struct<start: bigint, rule: int, end: bigint, kind: string, value_start: bigint>>"
+# Finding a code point takes a scan from the start, so a text is first cut into pages of so many.
+_PAGE = 256
 
 
 def scan_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:
@@ -91,30 +93,30 @@ def secret_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
 def redacted(text: Column, mask: str = "[SECRET]", allowed: Sequence[str] = ALLOWED) -> Column:
     """The text with one mask in place of each secret value, or of each group that overlaps."""
 
-    def rebuild(characters: Column, starts: Column, ends: Column) -> Column:
+    def rebuild(pages: Column, starts: Column, ends: Column) -> Column:
         # With starts and ends sorted apart, what lies between an end and the next start is kept.
         def before(start: Column, at: Column) -> Column:
             end = F.zeroifnull(F.get(ends, at - 1))
-            gap = F.array_join(F.slice(characters, end + 1, start - end), "")
+            gap = _between(pages, end, start)
             return F.when((at == 0) | (at == F.size(ends)) | (start > end), gap)
 
-        edges = F.array_append(starts, F.size(characters).cast("bigint"))
+        edges = F.array_append(starts, F.size(pages).cast("bigint") * _PAGE)
         return F.array_join(F.transform(edges, before), mask)
 
     def apply(spans: Column) -> Column:
         parts = F.struct(
-            F.split(text, "").alias("characters"),
+            F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}"), 0).alias("pages"),
             F.sort_array(spans["value_start"]).alias("starts"),
             F.sort_array(spans["end"]).alias("ends"),
         )
-        masked = let(parts, lambda p: rebuild(p["characters"], p["starts"], p["ends"]))
+        masked = let(parts, lambda p: rebuild(p["pages"], p["starts"], p["ends"]))
         return F.when(F.size(spans) == 0, text).otherwise(masked)
 
     return let(secret_spans(text, allowed), apply)
 
 
 def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
-    """The highest Shannon entropy, in bits, of any window of a run of the alphabet's characters.
+    """The highest Shannon entropy, in bits, of any window of a run from an ASCII alphabet.
 
     The entropy is ``log2(window) - sum(c * log2(c)) / window`` over the characters' counts. A step
     changes two counts, and so two terms of the sum. The counts are kept as the code points of a
@@ -133,10 +135,13 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
 
         return let(F.position(character, F.lit(alphabet)), update)
 
-    def slide(characters: Column) -> Column:
+    def slide(octets: Column) -> Column:
+        def character(at: Column) -> Column:
+            return F.substring(octets, at + 1, 1).cast("string")
+
         def step(state: Column, at: Column) -> Column:
-            left = F.when(at < window, state).otherwise(counted(state, characters[at - window], -1))
-            entered = let(left, lambda state: counted(state, characters[at], 1))
+            left = F.when(at < window, state).otherwise(counted(state, character(at - window), -1))
+            entered = let(left, lambda state: counted(state, character(at), 1))
 
             def noted(state: Column) -> Column:
                 if_full = F.when(at >= window - 1, state["sum"])
@@ -149,9 +154,16 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
             F.lit(0.0).alias("sum"),
             F.lit(math.inf).alias("least"),
         )
-        return F.aggregate(F.sequence(F.lit(0), F.size(characters) - 1), empty, step)["least"]
+        return F.aggregate(F.sequence(F.lit(0), F.length(octets) - 1), empty, step)["least"]
+
+    return math.log2(window) - let(run.cast("binary"), slide) / window
+
 
-    return math.log2(window) - let(F.split(run, ""), slide) / window
+def _between(pages: Column, start: Column, end: Column) -> Column:
+    """The code points of a paged text from ``start`` up to the exclusive ``end``."""
+    first, last = (quotient(place, F.lit(_PAGE)) for place in (start, end))
+    covering = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+    return F.substring(covering, (start % _PAGE + 1).cast("int"), (end - start).cast("int"))
 
 
 def _shaped(text: Column, shape: Shape, rule: int) -> Column:
