@@ -2,18 +2,29 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and all but the
 last return the columns of ``docs``, extra ones included. No documents give no rows.
+
+As a script, it takes the data folder and an output folder: see :func:`run_resumably`.
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.llm import queries
 from tallywatch.llm.jaccard import drop_near_duplicates
 from tallywatch.llm.mixing import mixed_documents
-from tallywatch.llm.runtime import staged_result
+from tallywatch.llm.runtime import freeing_shuffles, staged_result
 from tallywatch.llm.secret_scan import redacted
+from tallywatch.operators.staging import staging_scope
+from tallywatch.session import session_builder
+from tallywatch.sources.locations import Location
+from tallywatch.sources.tables import Table
+
+log = logging.getLogger("corpus_pipeline")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,7 +85,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """:func:`run`, keeping each stage's result in ``output_dir`` as a table of the stage's name.
+
+    A stage that was completed for the same files of documents and labels is not done again, so a
+    stopped run goes on where it was. After changing a stage or the tokenizer, use a new folder.
+    """
+    data, output = Location(spark, sf_dir), Location(spark, output_dir)
+    origin = [(data / f"{name}.parquet").signature() for name in ("documents", "labels")]
+    docs = queries.read(spark, sf_dir)
+    for name, function in STAGES:
+        table = Table(output / name)
+        if not table.exists() or table.version().details["made_from"] != origin:
+            with staging_scope(), freeing_shuffles(spark):
+                table.replace(function(spark, docs, sf_dir), made_from=origin)
+        docs, folder = table.read(), table.version().folder
+        origin = [folder.name]
+        log.info("%s: %d rows in %s", name, docs.count(), folder)
+    return docs
+
+
+def main() -> None:
+    """Turn a folder's documents into packed training sequences, or resume doing so."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of the documents and their labels")
+    parser.add_argument("--output", required=True, help="folder for the stages' results")
+    options = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
+    run_resumably(session_builder("corpus pipeline").getOrCreate(), options.data, options.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` in line with the texts."""
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+
+
+if __name__ == "__main__":
+    main()

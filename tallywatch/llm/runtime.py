@@ -8,7 +8,8 @@ import io
 import math
 import weakref
 import zipfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -53,15 +54,21 @@ def ship(spark: SparkSession) -> None:
     _SHIPPED_TO.add(context)
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder, and free the shuffle files that it took at once."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each write in the block free the shuffle files that it took at once."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return staging.stage(rows)
+        yield
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Write the rows to the shared folder, and free the shuffle files that it took."""
+    with freeing_shuffles(rows.sparkSession):
+        return staging.stage(rows)
 
 
 def staged_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -12,7 +12,7 @@ import corpus_pipeline
 from tallywatch.llm import queries
 from tallywatch.llm.runtime import stage
 from tallywatch.llm.tokens import tokenizer_file
-from tests.llm.corpora import untidy, words_of
+from tests.llm.corpora import frame, untidy, words_of
 
 # Made up for the test.
 LEAK = " password=madeup7x9q2w4z"
@@ -67,6 +67,34 @@ def test_redaction_keeps_every_untidy_row(spark, small_dir, texts):
     assert Counter(redacted.collect()) == Counter(expected.drop("n_chars").collect())
 
 
+def test_a_stopped_run_resumes_until_its_input_changes(spark, tmp_path, monkeypatch):
+    data, output, started, failing = str(tmp_path / "data"), str(tmp_path / "out"), [], {"b"}
+
+    def appending(letter: str):
+        def function(spark, docs, sf_dir):
+            started.append(letter)
+            suffix = F.raise_error("stopped") if letter in failing else F.lit(letter)
+            return docs.withColumn("text", F.concat("text", suffix))
+
+        return letter, function
+
+    def run() -> list[str]:
+        result = corpus_pipeline.run_resumably(spark, data, output)
+        return sorted(row.text for row in result.collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(appending, "abc")])
+    frame(spark, [(1, "x")]).write.parquet(f"{data}/documents.parquet")
+    spark.range(1).write.parquet(f"{data}/labels.parquet")
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    failing.clear()
+    assert run() == run() == ["xabc"] and "".join(started) == "abbc"
+    frame(spark, [(2, "y")]).write.parquet(f"{data}/documents.parquet", mode="append")
+    assert run() == ["xabc", "yabc"] and "".join(started[4:]) == "abc"
+    spark.range(1).write.parquet(f"{data}/labels.parquet", mode="append")
+    assert run() == ["xabc", "yabc"] and "".join(started[7:]) == "abc"
+
+
 def test_no_documents(spark, no_documents, tmp_path):
     no_documents.write.parquet(str(tmp_path / "documents.parquet"))
     labels = spark.createDataFrame([], "doc_id long, quality int")
