@@ -10,7 +10,9 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.functions.arithmetic import difference
 from tallywatch.operators.lookup import Lookup
+from tallywatch.operators.ordered import running_totals
 from tallywatch.operators.staging import stage
 from tallywatch.sources.tables import REVISION, Commit, Table, newest_revision
 
@@ -156,14 +158,17 @@ class Upserts(Ledger):
 def _covering_ranges(keys: DataFrame, column: str) -> str:
     """A condition that holds for all the keys, by which Parquet can skip the other pages.
 
-    A few keys are named one by one. More are covered by a bounded number of ranges.
+    A few keys are named one by one. More are covered by a bounded number of ranges, which leave out
+    the widest gaps. So a late key among many recent ones still has a range to itself.
     """
-    key, values = F.col(column), keys.select(column).distinct()
-    ranges = [(value, value) for (value,) in values.limit(_KEY_RANGES + 1).collect()]
+    values = keys.select(F.col(column).alias("key")).dropna()
+    ranges = [(value, value) for (value,) in values.distinct().limit(_KEY_RANGES + 1).collect()]
     if len(ranges) > _KEY_RANGES:
-        low, high = values.agg(F.min(key), F.max(key)).first()
-        stretch = F.shiftright(key.cast("bigint"), ((high - low) // _KEY_RANGES).bit_length())
-        ranges = values.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+        steps = running_totals(values, [], ["key"], carried=["key"]).select("key", "key_before")
+        gap = difference(F.col("key").cast("bigint"), F.col("key_before"))
+        widest = steps.orderBy(gap.desc_nulls_first()).limit(_KEY_RANGES)
+        starts, befores = zip(*sorted(widest.collect()))
+        ranges = list(zip(starts, [*befores[1:], values.agg(F.max("key")).first()[0]]))
 
     def any_of(ranges: list[tuple[int, int]]) -> str:
         """Nested so that a row is tested by bisection."""
@@ -171,4 +176,4 @@ def _covering_ranges(keys: DataFrame, column: str) -> str:
         half = len(ranges) // 2
         return f"{span} AND ({any_of(ranges[:half])} OR {any_of(ranges[half:])})" if half else span
 
-    return any_of(sorted(entry[-2:] for entry in ranges)) if ranges else "false"
+    return any_of(sorted(ranges)) if ranges else "false"

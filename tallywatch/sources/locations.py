@@ -49,9 +49,11 @@ class Location:
         """What the folder holds; nothing if it does not exist."""
         if not self.exists():
             return []
-        return [
-            self / item.getPath().getName() for item in self._file_system.listStatus(self._path)
-        ]
+        # The paths cross from the JVM as one text, as a long-lived stream lists very many.
+        jvm, entries = self.spark._jvm, self._file_system.listStatus(self._path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [self / path.rpartition("/")[2] for path in joined.split("\0") if path]
 
     def modified_at(self) -> float | None:
         """Seconds since the epoch by the file system's clock, or None if nothing is here."""

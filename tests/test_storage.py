@@ -168,13 +168,14 @@ def test_only_undeclared_csv_columns_are_inferred(folder, tmp_path):
     assert read_table(folder / "declared.csv", {"id": "int"}).dtypes == [("id", "int")]
 
 
-def test_scattered_keys_are_found_without_reading_the_history(spark, folder):
+@pytest.mark.parametrize("n_fresh", [0, 5000])
+def test_scattered_keys_are_found_without_reading_the_history(spark, folder, n_fresh):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     index = Index(Table(Location(session, folder.uri) / "index"), ["id"], lambda rows: rows)
     index.add(session.range(2_000_000))
     wanted = session.range(17, 2_000_000, 20_011)
-    found = index.matching(wanted, before=1)
+    found = index.matching(wanted.union(session.range(10**7, 10**7 + n_fresh)), before=1)
     assert rows_of(found) == rows_of(wanted)
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert 100 <= scan.metrics().apply("numOutputRows").value() <= 2_000_000 / 10
@@ -183,6 +184,22 @@ def test_scattered_keys_are_found_without_reading_the_history(spark, folder):
     assert rows_of(index.matching(many, before=1)) == rows_of(many.where("id >= 0"))
 
 
+def test_repeated_and_extreme_keys_are_all_found(either, folder):
+    extremes = either.range(1).select(F.explode(F.lit([-(2**63), 2**63 - 1])))
+    index = Index(Table(Location(either, folder.uri) / "index"), ["id"], lambda rows: rows)
+    index.add(either.range(3000).union(extremes))
+    wanted = either.range(0, 3000, 7).union(extremes)
+    assert rows_of(index.matching(wanted.union(wanted), before=1)) == rows_of(wanted)
+
+
+def test_children_keep_their_names(folder, tmp_path):
+    assert folder.children() == (folder / "absent").children() == []
+    names = ["a, b", "50% é", "line\nbreak"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert sorted(child.name for child in folder.children()) == sorted(names)
+
+
 def test_a_run_removes_only_its_own_superseded_folders(folder):
     earlier = Commits(folder / "versions").commit(lambda _: {}).folder.name
     commits = Commits(folder / "versions", remove_own=True)
