@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.arithmetic import difference
-from tallywatch.operators.lookup import Lookup
+from tallywatch.operators.lookup import Lookup, hot_keys
 from tallywatch.operators.ordered import running_totals
-from tallywatch.operators.staging import stage
+from tallywatch.operators.staging import rows_per_task, stage
 from tallywatch.sources.tables import REVISION, Commit, Table, newest_revision
 
 COMPACT_AFTER = 16
@@ -51,8 +51,8 @@ class Ledger:
     def read(self) -> DataFrame:
         """The merged rows."""
         commits = self.table.live()
-        rows = self.table.read_commits(commits)
-        return (rows if self._are_merged(commits) else self.merge(rows)).drop(REVISION)
+        read = self.table.read_commits if self._are_merged(commits) else self._merged
+        return read(commits).drop(REVISION)
 
     def add(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Store an increment, once per ``number``, and read it back."""
@@ -72,7 +72,7 @@ class Ledger:
         while commits and sizes[0] > _DWARFING * sum(sizes[1:]):
             del commits[0], sizes[0]
         if len(commits) >= at_least:
-            merged = self._arranged(self.merge(self.table.read_commits(commits)))
+            merged = self._arranged(self._merged(commits))
             self.table.write(merged, commits[0].first, commits[-1].number, **self.details)
 
     def matching(self, wanted: DataFrame, before: int) -> DataFrame | None:
@@ -99,6 +99,9 @@ class Ledger:
         before = stage(known)
         return Change(before, stage(self.merge(before.unionByName(added))))
 
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
+        return self.merge(self.table.read_commits(commits))
+
     def _increment(self, rows: DataFrame, number: int) -> DataFrame:
         return self._arranged(self.merge(rows))
 
@@ -125,7 +128,29 @@ class Index(Ledger):
 
 
 class Journal(Ledger):
-    """A ledger of wide rows, whose increments are stored as they come and merged only together."""
+    """A ledger of wide rows, whose increments are stored as they come and merged only together.
+
+    To shuffle or aggregate wide rows, a task buffers all that it has. So files, and the tasks on
+    both sides of the shuffle, are sized by their rows rather than by compressed bytes.
+    """
+
+    def __init__(self, table: Table, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]):
+        options = {"maxRecordsPerFile": rows_per_task(table.folder.spark)}
+        super().__init__(table, keys, merge, parquet_options=options)
+
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
+        spark, stored = self.table.folder.spark, self.table.read_commits(commits)
+        tasks = math.ceil(stored.count() / rows_per_task(spark))
+        if tasks <= 1:
+            return self.merge(stored)
+        rows, hot = self.table.read_by_file(commits), F.broadcast(hot_keys(stored, self.keys))
+        if not hot.isEmpty():
+            # Keys too frequent for one task are first combined in the tasks that read them.
+            is_hot = F.struct(*self.keys) == F.col("_hot_key")
+            combined = self.merge(rows.join(hot, is_hot, "left_semi"))
+            rows = rows.join(hot, is_hot, "left_anti").unionByName(combined)
+        tasks = max(tasks, spark.sparkContext.defaultParallelism)
+        return self.merge(rows.repartition(tasks, *self.keys))
 
     def _increment(self, rows: DataFrame, number: int) -> DataFrame:
         return rows

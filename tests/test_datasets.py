@@ -6,9 +6,13 @@ import json
 import os
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallywatch.errors import NotFound
+from tallywatch.operators import latest
+from tallywatch.operators.staging import ROWS_PER_TASK
 from tallywatch.plans import datasets, drift_reports, drift_statistics
 from tallywatch.settings import Drift
 from tallywatch.sources.ledger import Journal
@@ -95,6 +99,37 @@ def test_merged_files_are_read_again_only_if_an_older_one_turns_up(
     assert_same_rows(merged.toArrow(), run_sql(STATEMENTS["current_table_merge"], awkward_dir))
 
 
+@pytest.mark.parametrize("is_compacted", [True, False])
+@pytest.mark.parametrize("n_copies", [1, 6000])
+def test_no_task_merges_many_more_rows_than_its_share(
+    spark, tmp_path, settings, monkeypatch, n_copies, is_compacted
+):
+    known = TABLES["current_contacts"]
+    fresh = known.take([row % len(known) for row in range(6000)])
+    fresh = fresh.set_column(0, "id", pa.array(range(10**12, 10**12 + 6000)))
+    deliveries = pa.concat_tables([known, fresh, known.take([100] * n_copies)])
+    feed = made_up.write(tmp_path, {"current_contacts": deliveries, "outcomes": TABLES["outcomes"]})
+    session, largest, frames = spark.newSession(), [], type(spark.range(0))
+    session.conf.set(ROWS_PER_TASK, "500")
+
+    def measured(step):
+        def measure_and_run(rows, *args):
+            tasks = rows.groupBy(F.spark_partition_id()).count()
+            largest.append(tasks.agg(F.max("count")).first()[0])
+            return step(rows, *args)
+
+        return measure_and_run
+
+    monkeypatch.setattr(latest, "merge_contacts", measured(latest.merge_contacts))
+    monkeypatch.setattr(frames, "repartition", measured(frames.repartition))
+    if not is_compacted:
+        monkeypatch.setattr(Journal, "compact", lambda *args, **options: None)
+    merged = datasets.current_table_merge(session, feed, settings)
+    # Besides its share, a task may get a key that is just too rare to be split.
+    assert max(largest) < 2 * 500
+    assert_same_rows(merged.toArrow(), run_sql(STATEMENTS["current_table_merge"], feed))
+
+
 def test_a_setting_chooses_the_reference_and_reports_record_it(spark, awkward_dir, settings):
     def with_reference(source: str):
         return replace(settings, drift=Drift(reference=source))

@@ -16,7 +16,7 @@ from tallywatch.errors import InvalidInput, NotFound, RunInProgress
 from tallywatch.operators.staging import stage, staging_scope
 from tallywatch.sources import ledger
 from tallywatch.sources.lease import exclusive_run
-from tallywatch.sources.ledger import Counts, Index, Upserts
+from tallywatch.sources.ledger import Counts, Index, Journal, Upserts
 from tallywatch.sources.locations import Location, shared_folder
 from tallywatch.sources.readers import read_table
 from tallywatch.sources.tables import Commits, Table
@@ -72,6 +72,15 @@ def test_partitioned_and_empty_commits_keep_the_schema(spark, folder):
     assert rows_of(table.read()) == rows_of(rows)
 
 
+def test_reading_by_file_leaves_the_session_as_it_is(spark, folder):
+    table, settings = Table(folder / "rows"), spark.conf.getAll
+    table.replace(spark.range(500, numPartitions=1), parquet_options={"maxRecordsPerFile": 5})
+    rows = table.read_by_file(table.live())
+    assert rows.select(F.spark_partition_id()).distinct().count() == 100
+    assert rows_of(rows) == rows_of(spark.range(500))
+    assert rows.sparkSession is spark and spark.conf.getAll == settings
+
+
 def test_counts_add_up_once_across_replays_and_compactions(spark, folder, monkeypatch):
     monkeypatch.setattr(ledger, "COMPACT_AFTER", 2)
     counts = Counts(Table(folder / "counts"), ["key"])
@@ -96,6 +105,18 @@ def test_small_increments_do_not_rewrite_a_large_table(spark, folder):
     assert counts.read().agg(F.count("*"), F.max("n")).first() == (20_000, 3)
 
 
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_journal_merges_every_row_of_a_frequent_key_once(either, folder, hot_key):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    journal = Journal(Table(Location(either, folder.uri) / "journal"), ["key"], add_up)
+    for _ in range(2):
+        journal.add(frame(either, key=[hot_key] * 100 + [1, 2, 2], n=[1] * 103))
+    merged = journal.read().sort("key").collect()
+    assert list(map(tuple, merged)) == [(hot_key, 200), (1, 2), (2, 4)]
+
+
 def test_upserts_replace_all_rows_of_a_key(spark, folder):
     upserts = Upserts(Table(folder / "latest"), ["key"])
     upserts.add(frame(spark, key=[1, 1, 2], value=["a", "b", "c"]))
