Shuffle only values and counts in batch_numeric_drift

Symptom: batch_numeric_drift wrote and read 153 MB of shuffle for 0.04 GB of input.
Evidence: 114 MB came from ordering each batch's values, where every row carried three doubles looked up in the reference and a fourth for a running sum.
Fix: Look the reference up after that shuffle and take the batch's moment from a plain sum. stream_hourly_numeric_drift shares this code. Nothing new is broadcast, and a reference too large to broadcast is still looked up first.
Effect: at 1 GB of input CPU 568 -> 437 s, shuffle 1.63 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.40 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1845 -> 1654 s, shuffle 9.87 -> 4.97 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.53 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 503 -> 429 s, shuffle 1.32 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.36 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 281 -> 235 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallywatch.functions.arithmetic import ratio, total
 from tallywatch.functions.distances import divergence_term, in_deviations, jensen_shannon_distance
 from tallywatch.functions.text import as_categories
-from tallywatch.operators.lookup import Lookup
+from tallywatch.operators.lookup import Lookup, measure
 from tallywatch.operators.ordered import join_steps, running_totals
 from tallywatch.operators.staging import stage
 from tallywatch.operators.tallies import has_value, mass, tally
@@ -93,7 +93,14 @@ class NumberBaseline:
             F.max("number").alias("reference_max"),
             F.sqrt(F.sum(F.col("n") * off_mean * off_mean) / F.sum("n")).alias("deviation"),
         )
-        self.steps = curves.select("feature", "number", "share_below", "share_upto", "moment_upto")
+        self.by_value = curves.select(
+            "feature", F.col("number").alias("at"), "share_below", "share_upto", "moment_upto"
+        )
+        # With shares negated, the step in force is the first value that reaches a share.
+        self.by_level = curves.select(
+            "feature", (-F.col("share_upto")).alias("at"), "number", "moment_upto"
+        )
+        self.size = measure(self.by_value)
 
     def count(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Each group's tally of the features, without nulls."""
@@ -105,65 +112,58 @@ class NumberBaseline:
         Let D(x) be the signed area up to x between the reference's curve and the group's. The
         distance is D's total rise and fall, and D turns only where the curves cross: it peaks
         where a step of the group overtakes the reference, and bottoms out where the reference
-        catches up. So the reference is looked up at the group's values, and at those few crossings.
+        catches up. So the reference is looked up at the group's values and at its shares. D ends at
+        the difference of the means, which makes the distance that difference plus twice the falls.
         """
         groups = [*by, "feature"]
-        stretches = stage(self._stretches(counts, groups))
-        by_level = self.steps.withColumn("at", -F.col("share_upto"))
-        trough = _signed_area(
-            F.col("step.number"),
-            share_gap=F.col("step.share_upto") + F.col("at"),
-            moment_gap=F.col("step.moment_upto") - F.col("moment"),
-        )
-        located = join_steps(stretches, by_level, "feature")
+        located = join_steps(self._stretches(counts, groups), self.by_level, "feature")
+        reached = F.col("step.number")
+        is_caught = (F.col("number_before") < reached) & (reached <= F.col("number"))
+        trough = _signed_area(reached, F.col("at") - F.col("step.at"), F.col("step.moment_upto"))
         turns = located.groupBy(*groups).agg(
-            F.sum("n_values").alias("n_values"),
-            (2 * (total("peaks") - total(trough))).alias("swings"),
-            *[F.max(name).alias(name) for name in ("ks", "mean", "max")],
+            F.sum("n").alias("n_values"),
+            F.sum(F.col("fall") - F.when(is_caught, trough).otherwise(0)).alias("falls"),
+            (F.sum("mass") / F.sum("n")).alias("mean"),
+            F.max("number").alias("max"),
+            F.max("ks").alias("ks"),
         )
-        # D ends at the difference of the means, falling if the reference has the longer tail.
-        end = F.col("mean") - F.col("reference_mean")
-        last_leg = F.when(F.col("reference_max") > F.col("max"), -end).otherwise(end)
-        distance = in_deviations(F.abs(F.col("swings") + last_leg), F.col("deviation"))
+        # A reference with the longer tail catches up at its end, where its moment is its mean.
+        tail = F.when(F.col("reference_max") > F.col("max"), F.col("reference_mean")).otherwise(0)
+        area = F.col("mean") - F.col("reference_mean") + 2 * (F.col("falls") + tail)
         return turns.join(F.broadcast(self.summary), "feature", "left").select(
             *groups,
             "n_values",
             F.when(F.col("reference_max").isNotNull(), F.col("ks")).alias("ks_statistic"),
-            distance.alias("normed_distance"),
+            in_deviations(F.abs(area), F.col("deviation")).alias("normed_distance"),
         )
 
     def _stretches(self, counts: DataFrame, groups: Sequence[str]) -> DataFrame:
-        """Sum up each group's values, keeping apart those before which the reference catches up.
+        """The gaps at each group's values, with minus the share to catch up with as ``at``.
 
-        For these, ``at`` is minus the share that is caught up with, and ``moment`` the group's.
+        The reference's shares are most of a row's bytes, so they are added after the shuffle that
+        puts the values in order. If the reference is too large to broadcast, look-ups shuffle too.
+        Then the bare tally is looked up, and all but the few crossings are summed up in advance.
         """
-        curves = _distribution(self._with_reference(counts), groups, carried=["reference_upto"])
-        below, upto = F.col("share_below"), F.col("share_upto")
-        reference = F.col("reference_upto")
-        overtakes = (below <= reference) & (reference < upto)
-        is_caught = (F.col("reference_upto_before") < below) & (below <= reference)
-        peak = _signed_area(
-            F.col("number"),
-            share_gap=reference - below,
-            moment_gap=F.col("reference_moment") - F.col("moment_below"),
-        )
-        widest_gap = F.greatest(F.abs(reference - upto), F.abs(F.col("reference_below") - below))
-        return curves.groupBy(*groups, F.when(is_caught, -below).alias("at")).agg(
-            F.sum("n").alias("n_values"),
-            F.max(widest_gap).alias("ks"),
-            F.sum(F.when(overtakes, peak)).alias("peaks"),
-            F.max("moment_below").alias("moment"),
-            F.max("mean").alias("mean"),
-            F.max("number").alias("max"),
+        below = F.col("share_below")
+        if self.size.broadcastable:
+            curves = self._with_reference(_distribution(counts, groups, carried=["number"]))
+            return _with_gaps(curves).withColumn("at", -below)
+        curves = _distribution(self._with_reference(counts), groups, ["number", "reference_upto"])
+        is_caught = (F.col("reference_upto_before") < below) & (below <= F.col("reference_upto"))
+        stretches = _with_gaps(curves).groupBy(*groups, F.when(is_caught, -below).alias("at"))
+        return stage(
+            stretches.agg(
+                *[F.sum(name).alias(name) for name in ("n", "mass", "fall")],
+                *[F.max(name).alias(name) for name in ("ks", "number", "number_before")],
+            )
         )
 
     def _with_reference(self, counts: DataFrame) -> DataFrame:
         """Add the reference's share below and up to each value of a tally, and its moment there."""
         value = F.col("number")
-        probes, steps = (rows.withColumn("at", value) for rows in (counts, self.steps))
-        is_shared = F.col("step.number") == value
+        is_shared = F.col("step.at") == value
         below = F.when(is_shared, F.col("step.share_below")).otherwise(F.col("step.share_upto"))
-        return join_steps(probes, steps, "feature").select(
+        return join_steps(counts.withColumn("at", value), self.by_value, "feature").select(
             *counts.columns,
             F.zeroifnull(below).alias("reference_below"),
             F.zeroifnull("step.share_upto").alias("reference_upto"),
@@ -171,9 +171,28 @@ class NumberBaseline:
         )
 
 
-def _signed_area(x: Column, share_gap: Column, moment_gap: Column) -> Column:
-    """The area up to x between two curves, from the differences of their shares and moments."""
-    return x * share_gap - moment_gap
+def _with_gaps(curves: DataFrame) -> DataFrame:
+    """Add each value's ``mass``, its widest gap ``ks`` to the reference and its part of a ``fall``.
+
+    A fall is a peak minus the next trough. Of the group's own moments at the two, all cancels but
+    the values between them, at which the group is ahead. So its moment needs no running total.
+    """
+    below, upto, reference = F.col("share_below"), F.col("share_upto"), F.col("reference_upto")
+    is_ahead, was_behind = reference < upto, below <= reference
+    peak = _signed_area(F.col("number"), reference - below, F.col("reference_moment"))
+    fall = F.when(was_behind, peak).otherwise(0) - mass() / F.col("n_total")
+    return curves.withColumns(
+        {
+            "mass": mass(),
+            "ks": F.greatest(F.abs(reference - upto), F.abs(F.col("reference_below") - below)),
+            "fall": F.when(is_ahead, fall).otherwise(0),
+        }
+    )
+
+
+def _signed_area(x: Column, share_gap: Column, reference_moment: Column) -> Column:
+    """The area up to x between the reference's curve and a group's, but for the group's moment."""
+    return x * share_gap - reference_moment
 
 
 def _distribution(
@@ -190,9 +209,9 @@ def _distribution(
     return steps.select(
         *counts.columns,
         *[f"{name}_before" for name in carried],
+        size,
         ((F.col("n_upto") - F.col("n")) / size).alias("share_below"),
         (F.col("n_upto") / size).alias("share_upto"),
-        ((F.col("mass_upto") - F.col("mass")) / size).alias("moment_below"),
         (F.col("mass_upto") / size).alias("moment_upto"),
         (F.col("mass_total") / size).alias("mean"),
     )

@@ -135,6 +135,23 @@ def test_target_drift(expect):
     )
 
 
+def test_batch_distances_with_nulls_repeated_ids_and_either_tail_longer(expect):
+    # The reference's deviation is 1. A null batch is listed, but no rows are matched to it.
+    expect(
+        "batch_numeric_drift",
+        [
+            (None, "age", 0, None, None, False),
+            (1, "age", 4, 0.0, 0.0, False),
+            (2, "age", 2, 0.5, 1.0, True),
+            (3, "age", 4, 0.5, 2.0, True),
+            (4, "age", 0, None, None, False),
+        ],
+        train_contacts=contacts(age=[0, None, 2]),
+        current_contacts=2
+        * contacts(batch_id=[None, 1, 1, 1, 2, 3, 3, 4], age=[7, 0, 2, None, 1, -1, 5, None]),
+    )
+
+
 def test_description(expect):
     # The central moments of 0, 0, 0 and 4 are 3, 6 and 21.
     expect(

@@ -43,6 +43,12 @@ def columns_read(scan: str) -> list[str]:
     return re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2])
 
 
+def shuffled_columns(plans: str) -> list[list[str]]:
+    """The columns of the rows that enter each shuffle."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans)
+    return [re.findall(r"(\w+)#", columns) for columns in inputs]
+
+
 def test_ranking_reads_three_columns_once_with_its_filters_pushed_down(plans_of):
     (scan,) = scans(plans_of("roc_auc"), "predictions")
     assert columns_read(scan) == ["model_id", "y_pred_proba", "y_true"]
@@ -71,3 +77,9 @@ def test_exact_selections_shuffle_no_rows(plans_of, name):
 def test_no_plan_pairs_all_rows_or_funnels_them_into_one_task(plans_of, name):
     plans = plans_of(name)
     assert not UNSCALABLE.search(plans) and "SinglePartition" not in plans
+
+
+def test_the_values_of_batches_are_shuffled_with_nothing_but_their_counts(plans_of):
+    shuffles = shuffled_columns(plans_of("batch_numeric_drift"))
+    of_values = [columns for columns in shuffles if {"batch_id", "number"} <= set(columns)]
+    assert [len(columns) for columns in of_values] == [4, 4]

@@ -130,6 +130,20 @@ def test_group_distances_are_exact_wherever_the_curves_cross_or_touch(either):
         assert row.normed_distance == pytest.approx(area / reference.std())
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_group_distances_are_exact_across_the_slices_of_a_large_group(spark, broadcast_bytes):
+    session, rng = spark.newSession(), np.random.default_rng(5)
+    session.conf.set(ROWS_PER_TASK, "50")
+    session.conf.set(BROADCAST_BYTES, str(broadcast_bytes))
+    reference, large, small = (rng.normal(10**6, 9, size).round(1) for size in (900, 2000, 3))
+    rows = frame(session, group=[None] * 2000 + [1] * 3, x=np.r_[large, small])
+    baseline = NumberBaseline(frame(session, x=reference), ["x"])
+    found = baseline.compare(stage(baseline.count(rows, ["group"])), ["group"]).sort("group")
+    for row, values in zip(found.collect(), [large, small], strict=True):
+        gap, area = brute_force.curve_gaps(reference, values)
+        assert row[2:] == pytest.approx((len(values), gap, area / reference.std()))
+
+
 def test_keys_with_many_scores_in_many_groups_are_not_multiplied_out(spark, monkeypatch):
     rng = np.random.default_rng(4)
     members = pd.DataFrame(
