Shuffle each record as one column in batch_quality_gate

Symptom: batch_quality_gate wrote and read 140 MB of shuffle for 0.03 GB of input.
Evidence: 138 MB came from grouping by the batch and 17 columns. 1.72M of 1.82M rows are left after the map-side combine, and each takes eight bytes a column plus padded text.
Fix: Group by one escaped, comma-separated line of the text and integer columns, and read the nulls back from it. The line loses nothing, so counts stay exact. Other types remain columns, and no scan or broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 414 -> 387 s, shuffle 1.48 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 572 -> 572 MB; at 6 GB of input CPU 1742 -> 1527 s, shuffle 9.38 -> 4.18 GB, spill 12.95 -> 7.15 GB, read 2.80 -> 2.81 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 1352 -> 1352 MB; with hot keys, at 1 GB of input CPU 416 -> 411 s, shuffle 1.50 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 573 -> 573 MB.

@@ -16,6 +16,9 @@ from tallywatch.operators.tallies import has_value, tally, tally_as_stored, valu
 from tallywatch.roles import Roles
 from tallywatch.settings import Gates
 
+# No value is written like this in a record's line, since percent signs are escaped.
+_NULL_FIELD = "%"
+
 
 def table_summary(rows: DataFrame) -> DataFrame:
     """One row: the table's shape, column names, null cells and columns of each kind."""
@@ -57,11 +60,11 @@ def duplicate_rate(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def judge_batches(rows: DataFrame, batch: str, roles: Roles, gates: Gates) -> DataFrame:
     """Each batch's duplicate rate and emptiest feature, with the ``reason`` if it fails."""
     record = [name for name in roles.record if name in rows.columns]
-    records = rows.groupBy(batch, *record).agg(F.count("*").alias("_copies"))
+    records = _count_records(rows, record, by=[batch])
     # The least struct is the feature with the fewest values; ties go by name.
     fill = [
         F.struct(
-            total(F.when(F.isnotnull(name), F.col("_copies"))).alias("n_values"),
+            total(F.when(F.col(f"_has_{name}"), F.col("_copies"))).alias("n_values"),
             F.lit(name).alias("feature"),
         )
         for name in roles.features
@@ -155,3 +158,37 @@ def data_dictionary(rows: DataFrame, roles: Roles, specs: DataFrame, max_listed:
         "max_value",
         F.when(listed, F.coalesce("categories", F.array())).alias("categories"),
     )
+
+
+def _count_records(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Each group's distinct records: their ``_copies``, and ``_has_<column>`` where it isn't null.
+
+    Nearly all records differ, so nearly all are shuffled, and Spark spends at least eight bytes on
+    each column of a shuffled row. Text and integers therefore travel as one comma-separated line,
+    which is equal only for equal values. Other types stay columns, as their text would not compare
+    as they do: 0.0 equals -0.0, and two instants can show the same local time.
+    """
+    fields = {}
+    for name in columns:
+        data_type = rows.schema[name].dataType
+        if data_type == StringType():
+            fields[name] = _escaped(F.col(name))
+        elif isinstance(data_type, IntegralType):
+            fields[name] = F.col(name).cast("string")
+    others = [name for name in columns if name not in fields]
+    line = F.concat_ws(",", *[F.coalesce(field, F.lit(_NULL_FIELD)) for field in fields.values()])
+    records = rows.groupBy(*by, line.alias("_line"), *others).agg(F.count("*").alias("_copies"))
+    return records.withColumn("_fields", F.split("_line", ",")).select(
+        *by,
+        "_copies",
+        *[
+            (F.col("_fields")[place] != _NULL_FIELD).alias(f"_has_{name}")
+            for place, name in enumerate(fields)
+        ],
+        *[F.isnotnull(name).alias(f"_has_{name}") for name in others],
+    )
+
+
+def _escaped(text: Column) -> Column:
+    """The text with its percent signs and commas written as in a URL."""
+    return F.replace(F.replace(text, F.lit("%"), F.lit("%25")), F.lit(","), F.lit("%2C"))

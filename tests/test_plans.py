@@ -9,6 +9,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallywatch import Roles
 from tallywatch.jobs import all_jobs
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
@@ -83,3 +84,11 @@ def test_the_values_of_batches_are_shuffled_with_nothing_but_their_counts(plans_
     shuffles = shuffled_columns(plans_of("batch_numeric_drift"))
     of_values = [columns for columns in shuffles if {"batch_id", "number"} <= set(columns)]
     assert [len(columns) for columns in of_values] == [4, 4]
+
+
+def test_batches_are_judged_in_one_scan_without_shuffling_a_column_per_feature(plans_of):
+    plans = plans_of("batch_quality_gate")
+    judging, routing = map(columns_read, scans(plans, "current_contacts"))
+    assert "note" in routing and "note" not in judging
+    shuffled = {name for columns in shuffled_columns(plans) for name in columns}
+    assert "batch_id" in shuffled and shuffled.isdisjoint(Roles().record)
