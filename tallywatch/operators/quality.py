Shuffle each record as one column in duplicate_gate

Symptom: duplicate_gate wrote and read 218 MB of shuffle for 0.04 GB of input.
Evidence: Each table was grouped by all its features and its target. Nearly all records are distinct, so the feed alone sent 1.72M of its 1.82M rows, 134 MB.
Fix: Count records by the lossless line that the batch gate uses. Counts stay exact, copies still combine before the shuffle, each table is scanned once and nothing is broadcast. monitoring_run shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 312 -> 289 s, shuffle 2.22 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 1606 -> 925 s, shuffle 11.81 -> 5.52 GB, spill 4.53 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 42 -> 21 s, peak JVM execution memory of a task 1107 -> 638 MB; with hot keys, at 1 GB of input CPU 318 -> 288 s, shuffle 2.22 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -50,8 +50,7 @@ def null_rates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def duplicate_rate(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row: how many rows repeat another in all the columns, null being equal to null."""
-    records = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    counts = records.agg(
+    counts = _count_records(rows, columns).agg(
         total("_copies").alias("n_rows"), total(F.col("_copies") - 1).alias("n_duplicates")
     )
     return counts.withColumn("duplicate_rate", ratio("n_duplicates", "n_rows"))

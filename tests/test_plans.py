@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from tallywatch import Roles
 from tallywatch.jobs import all_jobs
+from tallywatch.plans.quality import CONTACT_TABLES
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
@@ -92,3 +93,9 @@ def test_batches_are_judged_in_one_scan_without_shuffling_a_column_per_feature(p
     assert "note" in routing and "note" not in judging
     shuffled = {name for columns in shuffled_columns(plans) for name in columns}
     assert "batch_id" in shuffled and shuffled.isdisjoint(Roles().record)
+
+
+def test_duplicates_are_counted_in_one_scan_of_each_table_with_narrow_shuffles(plans_of):
+    plans = plans_of("duplicate_gate")
+    assert [len(scans(plans, table)) for table in CONTACT_TABLES] == [1, 1, 1]
+    assert max(map(len, shuffled_columns(plans))) == 2 and "Broadcast" not in plans
